@@ -9,6 +9,10 @@ COMMON_SETTINGS = {
     # Split a hot join key even when the next stage then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and stream batches repeat the same stages, so their compiled code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -19,6 +23,8 @@ def build_session(local_cores: int | None = None, local_memory: str = "8g") -> S
         builder = builder.master(f"local[{local_cores}]").config(
             map={
                 "spark.driver.memory": local_memory,
+                "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+                "spark.buffer.pageSize": "4m",
                 "spark.ui.showConsoleProgress": "false",
                 "spark.sql.shuffle.partitions": local_cores,
                 # By default every partition folder is listed in a task of its own.
