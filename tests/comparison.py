@@ -1,54 +1,70 @@
 """Comparing Spark results with DuckDB's, or with rows written out by hand."""
 
-import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 TOLERANCE = 1e-9
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table in ``data_dir``."""
-    database = duckdb.connect()
-    for table in Path(data_dir).glob("*.parquet"):
-        database.read_parquet(str(table)).create_view(table.stem)
-    return database
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """Run ``sql`` in an in-process DuckDB that has a view for each table in ``data_dir``."""
+    with duckdb.connect() as database:
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
+        return pa.table(database.sql(sql))
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns of all rows, or all columns, in a fixed order."""
-    table = (rows.select(*columns) if columns else rows).toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_order)
+    table = _sorted((rows.select(*columns) if columns else rows).toArrow())
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) -> None:
     """Both hold the same rows equally often, with floats allowed a rounding error."""
-    got = tuples(actual)
-    wanted = tuples(expected, *actual.columns) if isinstance(expected, DataFrame) else sorted(expected, key=_order)
-    for mine, theirs in zip(got, wanted):
-        same = len(mine) == len(theirs) and (mine == theirs or all(map(_close, mine, theirs)))
-        assert same, f"{actual.columns}\n     got {mine}\nexpected {theirs}\n({len(got)} rows against {len(wanted)})"
-    assert len(got) == len(wanted), f"extra: {got[len(wanted):][:3]}, missing: {wanted[len(got):][:3]}"
+    got = actual.toArrow()
+    if isinstance(expected, DataFrame):
+        wanted = expected.select(*actual.columns).toArrow()
+    else:
+        rows = [dict(zip(got.column_names, row, strict=True)) for row in expected]
+        wanted = pa.Table.from_pylist(rows, pa.schema(zip(got.column_names, got.schema.types)))
+    _assert_equal(got, wanted)
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """``actual`` has the columns and rows that ``sql`` gives on the tables in ``data_dir``."""
-    with connect(data_dir) as database:
-        expected = database.sql(sql)
-        assert actual.columns == expected.columns
-        assert_rows(actual, expected.fetchall())
+    """``actual`` has the columns, types and rows that ``sql`` gives on the tables in ``data_dir``."""
+    _assert_equal(actual.toArrow(), run_sql(sql, data_dir))
 
 
-def _order(row: Sequence) -> tuple:
+def _assert_equal(got: pa.Table, wanted: pa.Table) -> None:
+    assert got.column_names == wanted.column_names
+    assert got.schema.types == wanted.schema.types
+    got, wanted = _sorted(got), _sorted(wanted)
+    length = min(len(got), len(wanted))
+    same = [_same(mine[:length], theirs[:length]) for mine, theirs in zip(got.columns, wanted.columns)]
+    differing = np.flatnonzero(~np.logical_and.reduce(same))
+    first = int(differing[0]) if len(differing) else length
+    assert first == len(got) == len(wanted), (
+        f"{len(got)} rows against {len(wanted)}\n"
+        f"     got {got.slice(first, 1).to_pylist()}\n"
+        f"expected {wanted.slice(first, 1).to_pylist()}"
+    )
+
+
+def _sorted(table: pa.Table) -> pa.Table:
     """Floats are compared last, so that a rounding error does not change which rows are lined up."""
-    exact = repr([None if isinstance(value, float) else value for value in row])
-    return exact, [value if isinstance(value, float) else -math.inf for value in row]
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
 
 
-def _close(mine: object, theirs: object) -> bool:
-    if isinstance(mine, float) and isinstance(theirs, float):
-        return math.isclose(mine, theirs, rel_tol=TOLERANCE, abs_tol=TOLERANCE)
-    return mine == theirs
+def _same(mine: pa.ChunkedArray, theirs: pa.ChunkedArray) -> np.ndarray:
+    both_null = pc.and_(mine.is_null(), theirs.is_null()).to_numpy()
+    if pa.types.is_floating(mine.type):
+        return both_null | np.isclose(mine.to_numpy(), theirs.to_numpy(), rtol=TOLERANCE, atol=TOLERANCE)
+    return both_null | pc.equal(mine, theirs).fill_null(False).to_numpy()

@@ -2,12 +2,12 @@
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.operators.graphs import connected_components, follow_chains
 from weightbook.operators.joins import broadcast_if_small
-from weightbook.operators.succession import transitions, with_calendar
+from weightbook.operators.refinement import holding_history
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize
 
@@ -33,38 +33,35 @@ def issuer_identity(raw: DataFrame) -> DataFrame:
     return issuers.select("ticker", "issuer_key", "n_tickers", "n_names")
 
 
-def code_changes(refined: DataFrame) -> DataFrame:
+def code_changes(dated: DataFrame) -> DataFrame:
     """Each ``ticker`` that leaves an index just as a ``successor`` with its name, type and quantity enters.
 
-    The case of ASCII letters is ignored. Of several matching entrants, the smallest is taken before the
-    join, so exits and entries are never paired.
+    Takes refined rows `with_calendar`. The case of ASCII letters is ignored, so a snapshot may hold a code
+    twice. Of several matching entrants the smallest is taken before the join, so none are ever paired.
     """
-    traits = ["acao", "tipo", "n_acoes_teoricas"]
-    code = F.translate("ticker", string.ascii_lowercase, string.ascii_uppercase)
-    rows = refined.select(*INDEX_DAY, code.alias("ticker"), *traits)
-    held = with_calendar(rows.drop(*traits)).where(F.col("ticker") != "").repartition("indice", "ticker").distinct()
-    moves = (
-        transitions(held, ["anomesdia"])
-        .where(F.col("before").isNull() | F.col("after").isNull())
-        .select(
-            "indice",
-            "ticker",
-            F.coalesce("before.anomesdia", "after.anomesdia").alias("anomesdia"),
-            F.col("anomesdia").alias("changed_on"),
-            F.col("before").isNull().alias("enters"),
-        )
+    ticker, traits = F.col("ticker"), ["acao", "tipo", "n_acoes_teoricas"]
+    raised = F.translate(ticker, string.ascii_lowercase, string.ascii_uppercase)
+    history = holding_history()
+    same_day = history.rangeBetween(Window.currentRow, Window.currentRow)
+    movers = materialize(
+        dated.where(ticker != "")
+        .withColumn("ticker", F.when(ticker.rlike("[a-z]"), raised).otherwise(ticker))
+        .withColumn("enters", ~F.lag("anomesdia").over(history).eqNullSafe(F.col("previous_day")))
+        .withColumn("leaves", ~F.lead("anomesdia").over(history).eqNullSafe(F.col("next_day")))
+        .where(F.col("enters") | F.col("leaves"))
+        .withColumns({move: F.bool_and(move).over(same_day) for move in ("enters", "leaves")})
+        .where((F.col("acao") != "") & (F.col("n_acoes_teoricas") > 0))
+        .select(*INDEX_DAY, "next_day", "ticker", *traits, "enters", "leaves")
     )
-    recognisable = rows.where((F.col("acao") != "") & (F.col("n_acoes_teoricas") > 0))
-    movers = materialize(recognisable.join(broadcast_if_small(moves), [*INDEX_DAY, "ticker"]))
-    match = ["indice", "changed_on", *traits]
-    entrants = broadcast_if_small(movers.where("enters").groupBy(*match).agg(F.min("ticker").alias("successor")))
-    return movers.where(~F.col("enters")).join(entrants, match).select("indice", "changed_on", "ticker", "successor")
+    entrants = movers.where("enters").groupBy(*INDEX_DAY, *traits).agg(F.min(ticker).alias("successor"))
+    leavers = movers.where("leaves").withColumn("anomesdia", F.col("next_day"))
+    return leavers.join(broadcast_if_small(entrants), [*INDEX_DAY, *traits]).select(*INDEX_DAY, "ticker", "successor")
 
 
-def ticker_lineage(refined: DataFrame) -> DataFrame:
+def ticker_lineage(dated: DataFrame) -> DataFrame:
     """Each changed code's latest successor and the code that the chain ends in; null if it goes in a circle."""
-    latest = F.min(F.struct(-F.unix_date("changed_on"), "successor"))["successor"]
-    successors = code_changes(refined).groupBy("ticker").agg(latest).toDF("node", "successor")
+    latest = F.min(F.struct(-F.unix_date("anomesdia"), "successor"))["successor"]
+    successors = code_changes(dated).groupBy("ticker").agg(latest).toDF("node", "successor")
     return follow_chains(successors).select(
         F.col("node").alias("ticker"),
         "successor",

@@ -1,17 +1,21 @@
-"""Who is in an index and when. Snapshots are compared with the index's previous one, however old it is."""
+"""Who is in an index and when.
+
+Snapshots are compared with the index's previous one, however old it is, so the functions take refined rows
+`operators.succession.with_calendar`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.operators.succession import stay_start, transitions, with_calendar
+from weightbook.operators.succession import stay_start, transitions
 from weightbook.schemas import HOLDING, INDEX_DAY
 
 
-def membership_changes(refined: DataFrame) -> DataFrame:
+def membership_changes(dated: DataFrame) -> DataFrame:
     """Each ``entry`` and ``exit``, with the name and weight from the snapshot that holds the security."""
     entered, held = F.col("before").isNull(), F.coalesce("after", "before")
     return (
-        transitions(with_calendar(refined), ["acao", "part_pct"])
+        transitions(dated, ["acao", "part_pct"])
         .where(entered | F.col("after").isNull())
         .select(
             *INDEX_DAY,
@@ -24,11 +28,10 @@ def membership_changes(refined: DataFrame) -> DataFrame:
     )
 
 
-def membership_spells(refined: DataFrame) -> DataFrame:
+def membership_spells(dated: DataFrame) -> DataFrame:
     """Each security's unbroken stays in an index, and whether the history cuts them off at either end."""
     return (
-        with_calendar(refined)
-        .withColumn("first_day", stay_start())
+        dated.withColumn("first_day", stay_start())
         .groupBy(*HOLDING, "first_day")
         .agg(
             F.max("anomesdia").alias("last_day"),
@@ -41,11 +44,11 @@ def membership_spells(refined: DataFrame) -> DataFrame:
     )
 
 
-def turnover(refined: DataFrame) -> DataFrame:
+def turnover(dated: DataFrame) -> DataFrame:
     """Half the weight that moved between successive snapshots, with the entries, exits and resizings."""
     moved = F.abs(F.zeroifnull("after.part_pct") - F.zeroifnull("before.part_pct"))
     return (
-        transitions(with_calendar(refined), ["part_pct", "n_acoes_teoricas"])
+        transitions(dated, ["part_pct", "n_acoes_teoricas"])
         .groupBy(*INDEX_DAY, "previous_day")
         .agg(
             (F.sum(moved) / 2).alias("turnover"),
@@ -56,12 +59,11 @@ def turnover(refined: DataFrame) -> DataFrame:
     )
 
 
-def calendar_fill(refined: DataFrame) -> DataFrame:
+def calendar_fill(dated: DataFrame) -> DataFrame:
     """A gap-free daily panel, in which each snapshot stands until the index's next one."""
     extra_days = F.zeroifnull(F.datediff("next_day", "anomesdia") - 1)
     return (
-        with_calendar(refined)
-        .withColumn("age", F.explode(F.sequence(F.lit(0), extra_days)))
+        dated.withColumn("age", F.explode(F.sequence(F.lit(0), extra_days)))
         .select(
             "indice",
             F.date_add("anomesdia", "age").alias("anomesdia"),

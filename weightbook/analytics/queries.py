@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weightbook.analytics import identity, membership, series, similarity, sketches, summaries, weights
-from weightbook.operators.refinement import refine_range
+from weightbook.operators.refinement import refine, refine_range
 from weightbook.operators.snapshots import portfolios
+from weightbook.operators.succession import snapshots_with_calendar
 from weightbook.scratch import new_folder
 from weightbook.sinks.folders import by_month, store
 from weightbook.sources.tables import Tables
@@ -14,6 +15,10 @@ def _refined(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine_range(Tables(spark, data_dir).raw)
 
 
+def _dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refine(snapshots_with_calendar(Tables(spark, data_dir).raw))
+
+
 def _portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios(Tables(spark, data_dir).raw)
 
@@ -125,22 +130,22 @@ def quantity_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The securities that enter and leave each index."""
-    return membership.membership_changes(_refined(spark, data_dir))
+    return membership.membership_changes(_dated(spark, data_dir))
 
 
 def membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each security's unbroken stays in each index."""
-    return membership.membership_spells(_refined(spark, data_dir))
+    return membership.membership_spells(_dated(spark, data_dir))
 
 
 def index_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much weight moved between each index's successive snapshots."""
-    return membership.turnover(_refined(spark, data_dir))
+    return membership.turnover(_dated(spark, data_dir))
 
 
 def calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily panel in which each index's last portfolio covers its missing days."""
-    return membership.calendar_fill(_refined(spark, data_dir))
+    return membership.calendar_fill(_dated(spark, data_dir))
 
 
 def index_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +165,7 @@ def nearest_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def large_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the large constituents of each index move together."""
-    return similarity.large_pair_correlation(_refined(spark, data_dir))
+    return similarity.large_pair_correlation(_dated(spark, data_dir))
 
 
 def issuer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +175,7 @@ def issuer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code that was changed, followed to its present one."""
-    return identity.ticker_lineage(_refined(spark, data_dir))
+    return identity.ticker_lineage(_dated(spark, data_dir))
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ FLAT = 1e-6
 
 
 def _calendar_days(first: int, last: int) -> WindowSpec:
-    return Window.partitionBy(*HOLDING).orderBy(F.unix_date("anomesdia")).rangeBetween(first, last)
+    return holding_history().orderBy(F.unix_date("anomesdia")).rangeBetween(first, last)
 
 
 def _n_days() -> Column:
@@ -51,8 +51,8 @@ def smoothed_weight(refined: DataFrame, daily_decay: float = 0.75) -> DataFrame:
     weight, day, history = F.col("part_pct"), F.unix_date("anomesdia"), holding_history()
     origin = F.col("epoch") * epoch_days
     move = (F.lag(weight).over(history) - weight) * F.pow(daily_decay, origin - F.lag(day).over(history))
-    this_epoch = F.sum("move").over(Window.partitionBy(*HOLDING, "epoch").orderBy("anomesdia"))
-    last_epoch = F.sum("move").over(Window.partitionBy(*HOLDING).orderBy("epoch").rangeBetween(-1, -1))
+    this_epoch = F.sum("move").over(Window.partitionBy("ticker", "indice", "epoch").orderBy("anomesdia"))
+    last_epoch = F.sum("move").over(history.orderBy("epoch").rangeBetween(-1, -1))
     moves = F.zeroifnull(this_epoch) + F.zeroifnull(last_epoch) * daily_decay**epoch_days
     return (
         refined.where(weight.isNotNull())

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.analytics.series import FLAT
+from weightbook.operators.correlation import pair_moments
 from weightbook.operators.graphs import connected_components
 from weightbook.operators.joins import broadcast_if_small, grid_join
 from weightbook.operators.neighbours import nearest_by_cosine
 from weightbook.operators.overlap import identical_sets, similar_representatives
-from weightbook.operators.refinement import restricted_to
-from weightbook.schemas import HOLDING, INDEX_DAY
 from weightbook.scratch import materialize
 
 
@@ -24,9 +23,8 @@ def index_overlap(portfolios: DataFrame, threshold: float = 0.5) -> DataFrame:
     members = materialize(_members(portfolios))
     sets = identical_sets(members)
     with_copies = sets.where((F.col("copies") > 1) & (F.col("set_id") == F.col("representative")))
-    links = materialize(
-        similar_representatives(members, sets, threshold).union(with_copies.select("set_id", "set_id", "size", F.lit(1.0)))
-    )
+    self_links = with_copies.select("set_id", "set_id", "size", F.lit(1.0))
+    links = materialize(similar_representatives(members, sets, threshold).union(self_links))
     copies = sets.select("representative", "set_id")
     pairs = grid_join(
         links.join(copies.toDF("small", "one"), "small"),
@@ -36,9 +34,8 @@ def index_overlap(portfolios: DataFrame, threshold: float = 0.5) -> DataFrame:
     return (
         pairs.join(members.toDF("one", "member", "one_weight"), "one")
         .join(members.toDF("other", "member", "other_weight"), ["other", "member"])
-        .groupBy(
-            F.least("one", "other").alias("indice_a"), F.greatest("one", "other").alias("indice_b"), "n_common", "jaccard"
-        )
+        .withColumns({"indice_a": F.least("one", "other"), "indice_b": F.greatest("one", "other")})
+        .groupBy("indice_a", "indice_b", "n_common", "jaccard")
         .agg(F.sum(F.least("one_weight", "other_weight")).alias("common_weight"))
     )
 
@@ -58,7 +55,8 @@ def index_families(portfolios: DataFrame, threshold: float = 0.5) -> DataFrame:
         .groupBy("representative")
         .agg(F.sum("copies").alias("linked"))
     )
-    graph = materialize(linked_copies.join(connected_components(links).toDF("representative", "component"), "representative", "left"))
+    components = connected_components(links).toDF("representative", "component")
+    graph = broadcast_if_small(linked_copies.join(components, "representative", "left"))
     assigned = materialize(
         portfolios.select("indice")
         .distinct()
@@ -79,27 +77,27 @@ def nearest_indices(portfolios: DataFrame, k: int = 3, accuracy: float = 1.0) ->
     return nearest_by_cosine(vectors, k, accuracy).withColumnRenamed("vector_id", "indice")
 
 
-def large_pair_correlation(refined: DataFrame, min_days: int = 20) -> DataFrame:
+def large_pair_correlation(dated: DataFrame, min_days: int = 20) -> DataFrame:
     """The correlation of daily changes for each pair of an index's currently large constituents.
 
-    Only the large ones are paired. Each weighs over 1 percent, so a sound snapshot has fewer than a
-    hundred, whatever the index's size. `grid_join` shares out the work should a corrupt one have more.
+    Takes refined rows `with_calendar`. Each large constituent weighs over 1 percent, so a sound snapshot
+    has fewer than a hundred, whatever the index's size. Should a corrupt one have more, the work is
+    shared out in blocks. A holding's series is no longer than the calendar.
     """
-    last_days = refined.groupBy("indice").agg(F.max("anomesdia").alias("anomesdia"))
-    large = restricted_to(refined.where(F.col("nivel_participacao") == "grande"), last_days).select(*HOLDING)
-    moves = materialize(
-        refined.join(broadcast_if_small(large), HOLDING, "left_semi").select(*INDEX_DAY, "ticker", "diff_part_pct").dropna()
-    )
-    spread_a, spread_b = F.stddev_samp("a"), F.stddev_samp("b")
-    return (
-        grid_join(moves.toDF(*INDEX_DAY, "ticker_a", "a"), moves.toDF(*INDEX_DAY, "ticker_b", "b"), INDEX_DAY)
-        .where(F.col("ticker_a") < F.col("ticker_b"))
-        .groupBy("indice", "ticker_a", "ticker_b")
+    change = F.col("diff_part_pct")
+    series = (
+        dated.groupBy(F.col("indice").alias("group"), F.col("ticker").alias("name"))
         .agg(
-            F.count("*").cast("int").alias("n_days"),
-            F.try_divide(F.covar_samp("a", "b"), spread_a * spread_b).alias("correlation"),
-            F.least(spread_a, spread_b).alias("spread"),
+            F.bool_or(F.col("next_day").isNull() & (F.col("nivel_participacao") == "grande")).alias("is_large"),
+            F.collect_list(F.when(change.isNotNull(), F.struct("anomesdia", change))).alias("moves"),
         )
-        .where((F.col("n_days") >= min_days) & (F.col("spread") > FLAT))
-        .drop("spread")
+        .where(F.col("is_large") & (F.size("moves") >= min_days))
+        .select("group", "name", F.col("moves.anomesdia").alias("days"), F.col("moves.diff_part_pct").alias("values"))
+    )
+    correlation = F.col("covariance") / (F.col("spread_a") * F.col("spread_b"))
+    return (
+        pair_moments(series)
+        .where((F.col("n_days") >= min_days) & (F.least("spread_a", "spread_b") > FLAT))
+        .select("group", "name_a", "name_b", "n_days", correlation)
+        .toDF("indice", "ticker_a", "ticker_b", "n_days", "correlation")
     )

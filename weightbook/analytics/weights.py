@@ -41,8 +41,8 @@ def top_movers(refined: DataFrame, n: int = 5) -> DataFrame:
 
 def weight_ranks(refined: DataFrame) -> DataFrame:
     """Each positive weight's rank in its snapshot, the weight down to it, and the places gained overnight."""
-    gained = day_before("rank", same=()) - F.col("rank")
-    return _ranked(refined).select(*INDEX_DAY, "ticker", "part_pct", "rank", "cum_part_pct", gained.alias("rank_change"))
+    gained = (day_before("rank", same=()) - F.col("rank")).alias("rank_change")
+    return _ranked(refined).select(*INDEX_DAY, "ticker", "part_pct", "rank", "cum_part_pct", gained)
 
 
 def concentration(refined: DataFrame) -> DataFrame:
@@ -93,10 +93,11 @@ def peer_comparison(refined: DataFrame) -> DataFrame:
         .where(F.col("n_days") > 1)
         .withColumn("rounded", F.round("growth", 9))
     )
-    placed = materialize(cumulative_counts(holdings.groupBy(*peers, "growth", "rounded").count(), peers, F.desc("growth")))
+    growths = holdings.groupBy(*peers, "growth", "rounded").count()
+    placed = materialize(cumulative_counts(growths, peers, F.desc("growth")))
     medians = placed.groupBy(*peers).agg(F.sum("count").alias("n_peers"), median_of("growth").alias("peer_median"))
     ranks = placed.groupBy(*peers, "rounded").agg((F.min("before") + 1).alias("peer_rank"))
-    standings = materialize(ranks.join(broadcast_if_small(medians), peers))
+    standings = broadcast_if_small(ranks.join(broadcast_if_small(medians), peers))
     return holdings.join(standings, [*peers, "rounded"]).select(
         "indice", "month", "ticker", "start_tier", "growth", "n_peers", "peer_median", "peer_rank"
     )

@@ -8,9 +8,9 @@ from weightbook.functions.paths import decode_path, folder_date, is_data_file
 from weightbook.operators.arrivals import distinct_messages, message_records
 from weightbook.operators.listing import data_files
 from weightbook.operators.running import cumulative_counts, percentile_of
-from weightbook.operators.snapshots import current_first, raw_files
+from weightbook.operators.snapshots import counted_files, current_first
 from weightbook.schemas import INDEX_DAY
-from weightbook.scratch import materialize
+from weightbook.scratch import materialize, measure
 
 
 def reconcile_announcements(events: DataFrame, listing: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def reconcile_announcements(events: DataFrame, listing: DataFrame) -> DataFrame:
 def arrival_lateness(listing: DataFrame, scheduled_hour: int = 3, late_after_seconds: int = 3600) -> DataFrame:
     """Per day, exact percentiles of how long after the schedule each folder's first data file landed."""
     scheduled = at_hour(F.col("anomesdia"), scheduled_hour)
-    delay = F.floor(F.timestamp_diff("MICROSECOND", scheduled, "first_at").cast("decimal(19)") / 1_000_000)
+    delay = F.floor((F.col("first_at") - scheduled).cast("decimal(20, 6)"))
     delays = materialize(
         data_files(listing)
         .groupBy("folder")
@@ -65,9 +65,10 @@ def arrival_lateness(listing: DataFrame, scheduled_hour: int = 3, late_after_sec
     )
 
 
-def _date_span(rows: DataFrame) -> tuple[Column, Column]:
-    first, last = rows.agg(F.min("anomesdia"), F.max("anomesdia")).first()
-    return F.lit(first).cast("date"), F.lit(last).cast("date")
+def _with_date_span(rows: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """The rows, materialized, and their first and last day."""
+    rows, span = measure(rows, first=F.min("anomesdia"), last=F.max("anomesdia"))
+    return rows, F.lit(span.first).cast("date"), F.lit(span.last).cast("date")
 
 
 def missing_day_gaps(feeds: DataFrame, raw: DataFrame) -> DataFrame:
@@ -75,8 +76,7 @@ def missing_day_gaps(feeds: DataFrame, raw: DataFrame) -> DataFrame:
 
     An index that never delivered is treated as if it had last done so just before the history began.
     """
-    delivered = materialize(raw.select(*INDEX_DAY).distinct())
-    first, last = _date_span(delivered)
+    delivered, first, last = _with_date_span(raw.select(*INDEX_DAY).distinct())
     next_delivery = F.lead("anomesdia").over(Window.partitionBy("indice").orderBy("anomesdia"))
     start, end = F.col("gap_start"), F.col("gap_end")
     return (
@@ -99,8 +99,7 @@ def portfolio_as_known(raw: DataFrame, hour: int = 10) -> DataFrame:
     Files are not paired with days. Each competes only on the first morning that sees it, and the best
     so far is carried along the index's mornings.
     """
-    files = materialize(raw_files(raw))
-    first, last = _date_span(files)
+    files, first, last = _with_date_span(counted_files(raw))
     written_on = F.col("modified_at").cast("date")
     visible_on = F.date_add(written_on, (F.col("modified_at") > at_hour(written_on, hour)).cast("int"))
     mornings = Window.partitionBy("indice").orderBy("morning")

@@ -1,10 +1,13 @@
 """Audits of the extract job, which by design turns bad numbers into 0 and a failed page into the end."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.functions.cleaning import clean_text, parse_number, parse_percentage
 from weightbook.functions.documents import parse_array_field, unpack
+from weightbook.operators.joins import broadcast_if_small
 from weightbook.operators.pages import (
     HTTP_OK,
     ITEM_KEYS,
@@ -18,6 +21,9 @@ from weightbook.operators.pages import (
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize
 
+# The characters that JSON values other than numbers start with.
+JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
+
 
 def _run_ends(runs: DataFrame, pages: DataFrame, stops: DataFrame) -> DataFrame:
     """Where and why each run stopped, and how many items lie before and after that page."""
@@ -32,8 +38,8 @@ def _run_ends(runs: DataFrame, pages: DataFrame, stops: DataFrame) -> DataFrame:
             F.bool_or((page == stop) & F.col("has_array")).alias("saw_empty_array"),
         )
     )
-    nothing = {"stop_page": 1, "stop_reason": "no_response", "n_items": 0, "n_items_unread": 0, "saw_empty_array": False}
-    return dated_runs(runs).join(logged, "run_id", "left").fillna(nothing)
+    unanswered = {"stop_page": 1, "stop_reason": "no_response", "saw_empty_array": False}
+    return dated_runs(runs).join(logged, "run_id", "left").fillna(unanswered).fillna(0, ["n_items", "n_items_unread"])
 
 
 def _page_outcomes(responses: DataFrame, *extra: Column) -> DataFrame:
@@ -44,7 +50,7 @@ def _page_outcomes(responses: DataFrame, *extra: Column) -> DataFrame:
 def ingest_counts(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per run: the items read, the rows left after deduplication, why it stopped and what it missed."""
     pages = _page_outcomes(responses, F.col("items.cod").alias("codes"))
-    stops = materialize(stop_pages(pages))
+    stops = broadcast_if_small(stop_pages(pages))
     kept = (
         pages.join(stops, "run_id")
         .where(F.col("page").between(1, F.col("stop_page")))
@@ -70,7 +76,7 @@ def retry_plan(runs: DataFrame, responses: DataFrame) -> DataFrame:
     saved = F.col("stop_page") > 1
     latest = F.max(F.struct("started_at", "run_id", "stop_page"))
     return (
-        _run_ends(runs, pages, stop_pages(pages))
+        _run_ends(runs, pages, broadcast_if_small(stop_pages(pages)))
         .groupBy(*INDEX_DAY)
         .agg(
             F.count("*").alias("n_runs"),
@@ -88,8 +94,9 @@ def parse_failures(responses: DataFrame) -> DataFrame:
     """Every quantity and weight, on any good page, that the cleaners turn into 0. ``""`` is no failure."""
 
     def check(field: str, parsed: Column, percent_only: Column) -> Column:
-        failure = F.struct(F.lit(field).alias("field"), F.col(field).alias("raw_value"), percent_only.alias("percent_only"))
-        return F.when(parsed.isNull() & ~F.col(field).eqNullSafe(""), failure)
+        text = F.col(field)
+        failure = F.struct(F.lit(field).alias("field"), text.alias("raw_value"), percent_only.alias("percent_only"))
+        return F.when(parsed.isNull() & ~text.eqNullSafe(""), failure)
 
     weight = F.col("part")
     checks = F.array(
@@ -104,7 +111,7 @@ def dropped_duplicates(responses: DataFrame) -> DataFrame:
     """The items that lose to an earlier one with their code, and whether their numbers disagree with it."""
     item = F.struct("page", "pos", F.struct("theoricalQty", "part").alias("numbers"))
     items = items_read(responses).select("run_id", clean_text(F.col("cod")).alias("codigo"), item.alias("item"))
-    repeated = materialize(
+    repeated = broadcast_if_small(
         items.groupBy("run_id", "codigo")
         .agg(F.min("item").alias("kept"), F.count("*").alias("n_items"))
         .where(F.col("n_items") > 1)
@@ -125,12 +132,9 @@ def dropped_duplicates(responses: DataFrame) -> DataFrame:
 
 
 def _json_type(value: Column) -> Column:
-    spark_type = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(spark_type.isin("string", "boolean", "array", "object"), spark_type)
-        .otherwise("number")
-    )
+    """A JSON value's type, which its first character gives away."""
+    opening = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
+    return F.coalesce(F.create_map(*map(F.lit, chain(*JSON_TYPES.items())))[opening], F.lit("number"))
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
@@ -141,12 +145,11 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     body = F.when(F.col("status") == HTTP_OK, F.col("body"))
     shape = F.col("shape")
     shapes = materialize(
-        responses.select(*PAGE, "fetched_at", unpack(parse_array_field(body, "results", "map<string, variant>")))
-        .select(*PAGE, "fetched_at", F.posexplode("elements").alias("pos", "item"))
+        responses.dropDuplicates(PAGE)
+        .select("run_id", "fetched_at", unpack(parse_array_field(body, "results", "map<string, variant>")))
+        .select("run_id", F.col("fetched_at").cast("date").alias("fetch_day"), F.explode("elements").alias("item"))
         .where(F.col("item").isNotNull())
         .withColumn("shape", F.to_json(F.transform_values("item", lambda _, value: _json_type(value))))
-        .select(*PAGE, "pos", F.col("fetched_at").cast("date").alias("fetch_day"), shape)
-        .distinct()
         .groupBy("fetch_day", "run_id", "shape")
         .count()
     )

@@ -8,7 +8,6 @@ from weightbook.operators.exports import exported_snapshots
 from weightbook.operators.joins import broadcast_if_small
 from weightbook.operators.refinement import IDENTITY, day_before, restricted_to
 from weightbook.operators.snapshots import newest_files, raw_files, snapshots, with_newest_file
-from weightbook.operators.succession import with_calendar
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize
 
@@ -43,8 +42,8 @@ def stale_deltas(raw: DataFrame) -> DataFrame:
     )
 
 
-def delta_null_reasons(refined: DataFrame) -> DataFrame:
-    """Per index and month, how many rows have a day-over-day change and why the others do not."""
+def delta_null_reasons(dated: DataFrame) -> DataFrame:
+    """Per index and month, how many refined rows `with_calendar` have a change and why the others do not."""
     previous_day = F.col("previous_day")
     reason = (
         F.when(previous_day.isNull(), "first_day")
@@ -56,8 +55,7 @@ def delta_null_reasons(refined: DataFrame) -> DataFrame:
         .otherwise("has_delta")
     )
     return (
-        with_calendar(refined)
-        .withColumn("reason", reason)
+        dated.withColumn("reason", reason)
         .groupBy("indice", month_start("anomesdia").alias("month"), "reason")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("ticker").alias("n_tickers"))
     )

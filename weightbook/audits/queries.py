@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weightbook.audits import deliveries, extraction, history, reports
-from weightbook.operators.refinement import refine_range
+from weightbook.operators.refinement import refine, refine_range
+from weightbook.operators.succession import snapshots_with_calendar
 from weightbook.scratch import new_folder
 from weightbook.sources.tables import Tables
 
@@ -65,7 +66,7 @@ def stale_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delta_null_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why refined rows lack a weight change, per index and month."""
-    return history.delta_null_reasons(refine_range(Tables(spark, data_dir).raw))
+    return history.delta_null_reasons(refine(snapshots_with_calendar(Tables(spark, data_dir).raw)))
 
 
 def frozen_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ DEFAULT_SEGMENT = "1"
 
 
 def _ascii_only(character: Column) -> Column:
-    units = F.lower(F.hex(F.encode(character, "UTF-16BE")))
+    units = F.translate(F.hex(F.encode(character, "UTF-16BE")), "ABCDEF", "abcdef")
     return F.when(F.ascii(character).between(32, 126), character).otherwise(
         F.regexp_replace(units, "....", r"\\u$0")
     )

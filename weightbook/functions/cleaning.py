@@ -15,10 +15,15 @@ def clean_text(text: Column) -> Column:
     return F.coalesce(F.trim(F.regexp_replace(text, f"{SPACE}+", " ")), F.lit(""))
 
 
+def _matched(text: Column, pattern: str) -> Column:
+    """The pattern's group, or null. A cast of null costs nothing, unlike one that fails."""
+    return F.nullif(F.regexp_extract(text, rf"\A{pattern}\z", 1), F.lit(""))
+
+
 def parse_number(text: Column) -> Column:
     """A 64-bit integer whose digits may be grouped by dots or white space; null for anything else."""
-    digits = F.regexp_replace(text, rf"\.|{SPACE}", "")
-    return F.regexp_extract(digits, rf"\A{INTEGER}\z", 0).try_cast("bigint")
+    digits = F.regexp_replace(F.replace(text, F.lit(".")), SPACE, "")
+    return _matched(digits, f"({INTEGER})").try_cast("bigint")
 
 
 def parse_percentage(text: Column, strip_percent: bool = True) -> Column:
@@ -26,8 +31,8 @@ def parse_percentage(text: Column, strip_percent: bool = True) -> Column:
 
     The value stays on its 0-100 scale. Without ``strip_percent`` a ``%`` makes the text unreadable.
     """
-    dotted = F.translate(text, ",%" if strip_percent else ",", ".")
-    value = F.regexp_extract(dotted, rf"\A{SPACE}*+({DECIMAL}){SPACE}*+\z", 1).try_cast("double")
+    dotted = F.replace(F.replace(text, F.lit("%")) if strip_percent else text, F.lit(","), F.lit("."))
+    value = _matched(dotted, f"{SPACE}*+({DECIMAL}){SPACE}*+").try_cast("double")
     return F.when(F.abs(value) < float("inf"), value)
 
 

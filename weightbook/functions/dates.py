@@ -28,9 +28,19 @@ def at_hour(day: Column, hour: Column | int) -> Column:
     return F.timestamp_add("HOUR", F.lit(hour), day.cast("timestamp_ntz"))
 
 
-def epoch_micros(time: Column) -> Column:
-    """A zone-less time as microseconds since 1970."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+def zoneless(time: dt.datetime) -> Column:
+    """A time as a literal without a zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
+def elapsed(time: Column) -> Column:
+    """A zone-less time as the interval since the start of the calendar, which can be negated and divided."""
+    return time - zoneless(dt.datetime.min)
+
+
+def slot_of(time: Column, length: dt.timedelta) -> Column:
+    """The number of the fixed-length slot that a zone-less time falls in."""
+    return F.call_function("div", elapsed(time), F.lit(length))
 
 
 def weekdays_between(first: Column, last: Column) -> Column:

@@ -1,6 +1,6 @@
 """Strict reading of JSON documents with declared schemas."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,12 +17,15 @@ def opens_with(text: Column, bracket: str) -> Column:
 def quote_numbers(text: Column, keys: Iterable[str]) -> Column:
     """Turn the numbers under ``keys`` into strings, so that they are read exactly as they were written.
 
-    Left alone, Spark would hand back ``12345678.0`` as ``1.2345678E7``.
+    Left alone, Spark would hand back ``12345678.0`` as ``1.2345678E7``. Whole numbers are safe, so the
+    rewriting is skipped for the many documents that hold no others.
     """
-    return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({NUMBER})(?=\s*+[,}}])', '$1"$2"')
+    any_key = "|".join(keys)
+    quoted = F.regexp_replace(text, rf'("(?:{any_key})"\s*+:\s*+)({NUMBER})(?=\s*+[,}}])', '$1"$2"')
+    return F.when(text.rlike(r":\s*+-?[0-9]++[.eE]"), quoted).otherwise(text)
 
 
-def once(value: Column, use) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` evaluated a single time however often ``use`` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 

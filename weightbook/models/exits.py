@@ -36,7 +36,7 @@ def _labelled_holdings(refined: DataFrame, as_of: dt.date, horizon_days: int) ->
             "part_pct",
             F.last(F.when(F.col("part_pct") > 0, F.col("part_pct")), ignorenulls=True).over(so_far).alias("weight"),
             (F.lag("anomesdia").over(history).isNull() & F.col("previous_day").isNotNull()).alias("newcomer"),
-            F.when(F.col("observed"), ~exists_later(*HOLDING)).cast("double").alias("label"),
+            F.when(F.col("observed"), ~exists_later("ticker", "indice")).cast("double").alias("label"),
         )
         .where(F.col("anomesdia") <= as_of)
     )
@@ -61,9 +61,9 @@ def predict_exits(refined: DataFrame, as_of: dt.date, folder: str, horizon_days:
         "is_newcomer": F.col("newcomer").cast("double"),
         "odd_code": ((F.col("ticker") == "") | F.col("ticker").rlike("[a-z]")).cast("double"),
     }
-    rows = materialize(ranked.withColumns(features))
+    rows = ranked.withColumns(features)
 
-    training.train_classifier(rows.where(matured), features, folder)
+    training.train_classifier(rows.where(matured), features, resolution=0.05, folder=folder)
     scored = materialize(training.score(rows.where(current), folder))
     training.save_report(training.classifier_quality(scored), folder)
     return scored.select(*HOLDING, "part_pct", F.col("chance").alias("exit_probability"))

@@ -1,5 +1,6 @@
 """The few common factors, such as sectors, that drive many securities' weights at once."""
 
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,8 +11,7 @@ from weightbook.models.next_day import JUMP
 from weightbook.operators.joins import broadcast_if_small
 from weightbook.operators.refinement import day_before
 from weightbook.schemas import INDEX_DAY
-from weightbook.scratch import materialize
-from weightbook.sinks.folders import partitions_of
+from weightbook.scratch import materialize, measure
 
 EXPOSURES = "ticker string, factor int, exposure double, factor_share double, explained double, n_days int"
 
@@ -23,9 +23,10 @@ def security_returns(refined: DataFrame) -> DataFrame:
     snapshot counts the more the better that mean is known. Jumps and days without any move are left out.
     """
     move = F.col("move")
+    overnight = F.log("part_pct") - F.log(day_before("part_pct", ["n_acoes_teoricas"]))
     moves = materialize(
         refined.where((F.col("part_pct") > 0) & (F.col("ticker") != ""))
-        .select(*INDEX_DAY, "ticker", (F.log("part_pct") - F.log(day_before("part_pct", ["n_acoes_teoricas"]))).alias("move"))
+        .select(*INDEX_DAY, "ticker", overnight.alias("move"))
         .where(F.abs(move) < JUMP)
     )
     benchmarks = (
@@ -50,18 +51,19 @@ def common_factors(refined: DataFrame, folder: str, n_factors: int = 5, min_days
     are saved to ``folder/factor_returns``.
     """
     spark = refined.sparkSession
-    returns = materialize(security_returns(refined))
-    days = sorted(partitions_of(returns))
-    series = materialize(
+    returns, traded = measure(security_returns(refined), days=F.collect_set("anomesdia"))
+    days = sorted(traded.days)
+    series, kept = measure(
         returns.groupBy("ticker")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("anomesdia", "move"))).alias("moves"),
             F.sqrt(F.sum(F.col("move") ** 2)).alias("norm"),
             F.count("*").cast("int").alias("n_days"),
         )
-        .where((F.col("n_days") >= min_days) & (F.col("norm") > 0))
+        .where((F.col("n_days") >= min_days) & (F.col("norm") > 0)),
+        n_series=F.count("*"),
     )
-    n_factors = min(n_factors, len(days), series.count() - 1)
+    n_factors = min(n_factors, len(days), kept.n_series - 1)
     if n_factors < 1:
         return spark.createDataFrame([], EXPOSURES)
 
@@ -70,8 +72,8 @@ def common_factors(refined: DataFrame, folder: str, n_factors: int = 5, min_days
     model = Pipeline(stages=[PCA(k=n_factors, inputCol="features", outputCol="exposures")]).fit(vectors)
     model.save(f"{folder}/model")
     components = model.stages[0]
-    daily_values = zip(days, components.pc.toArray().tolist())
-    spark.createDataFrame(daily_values, "anomesdia date, returns array<double>").coalesce(1).write.parquet(f"{folder}/factor_returns")
+    daily_values = pa.table({"anomesdia": days, "returns": components.pc.toArray().tolist()})
+    spark.createDataFrame(daily_values).write.parquet(f"{folder}/factor_returns")
 
     exposures = vector_to_array(F.col("exposures"))
     return (

@@ -69,7 +69,8 @@ def score_files(measures: DataFrame, model: DataFrame) -> DataFrame:
     overall = model.where(F.col("indice").isNull()).select("measure", norm.alias("overall"))
     floors = F.create_map(*(F.lit(item) for pair in LEAST_SPREAD.items() for item in pair))
     chosen = F.coalesce("own", "overall")
-    score = F.zeroifnull(F.abs(F.col("value") - chosen["usual"]) / F.greatest(chosen["spread"], floors[F.col("measure")]))
+    spread = F.greatest(chosen["spread"], floors[F.col("measure")])
+    score = F.zeroifnull(F.abs(F.col("value") - chosen["usual"]) / spread)
     finding = F.struct(score.alias("score"), F.col("measure").alias("reason"), "value", chosen["usual"].alias("usual"))
     return (
         measures.join(own, ["indice", "measure"], "left")

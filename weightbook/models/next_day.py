@@ -73,7 +73,7 @@ def forecast_weights(refined: DataFrame, cutoff: dt.date, folder: str) -> DataFr
     label = F.signum(next_move) * F.least(F.abs(next_move), F.lit(JUMP))
     past, held_out = _split(materialize(recent_moves(refined)).withColumns({**features, "label": label}), cutoff)
 
-    training.train_regressor(past, features, folder)
+    training.train_regressor(past, features, resolution=0.001, folder=folder)
     scored = training.score(held_out, folder).withColumn("forecast_pct", weight * F.exp("prediction"))
     right_way = F.when(actual != weight, F.signum(forecast - weight) == F.signum(actual - weight))
     report = scored.agg(
@@ -101,13 +101,13 @@ def predict_tier_changes(refined: DataFrame, cutoff: dt.date, folder: str) -> Da
         "distance": F.log1p(F.least(moves_away, F.lit(10.0))),
         "closeness": F.exp(-moves_away),
         "heading": F.tanh(F.signum(gap) * F.col("momentum") / F.col("typical")) / (1 + moves_away),
-        "jumped_across": ((F.abs("move") >= JUMP) & (size_tier(weight * F.exp(-F.col("move"))) != tier)).cast("double"),
+        "jumped_across": ((F.abs("move") >= JUMP) & (size_tier(weight / F.exp("move")) != tier)).cast("double"),
     }
     rows = materialize(recent_moves(refined)).withColumns({"gap": nearest, "nivel_participacao": size_tier(weight)})
     label = (size_tier(F.col("next_weight")) != tier).cast("double")
     past, held_out = _split(rows.withColumns({**features, "label": label}), cutoff)
 
-    training.train_classifier(past, features, folder)
+    training.train_classifier(past, features, resolution=0.05, folder=folder)
     scored = training.score(held_out, folder)
     training.save_report(training.classifier_quality(scored), folder)
     return scored.select(*INDEX_DAY, "ticker", tier, F.col("chance").alias("change_probability"))

@@ -16,26 +16,42 @@ from weightbook.scratch import materialize
 REGULARIZATION = 1e-4
 
 
-def _fit(estimator: Estimator, examples: DataFrame, features: list[str], prior_labels: int, folder: str) -> None:
-    """Fit on the rows that have a ``label`` and save to ``folder/model``.
+def _condensed(examples: DataFrame, features: list[str], resolution: float, *also_by: str) -> DataFrame:
+    """Replace the labelled examples in each cell of a grid over the features by their mean and their count.
+
+    Every example counts, but the fit then iterates over a table that does not grow with the history.
+    """
+    cell = [F.floor(F.col(name) / resolution) for name in features]
+    return (
+        examples.where(F.col("label").isNotNull())
+        .groupBy(*cell, *(F.col(name).alias(f"by_{name}") for name in also_by))
+        .agg(F.count("*").alias("n_examples"), *(F.avg(name).alias(name) for name in ["label", *features]))
+        .select("n_examples", "label", *features)
+    )
+
+
+def _fit(estimator: Estimator, cells: DataFrame, prior_labels: int, folder: str) -> None:
+    """Fit on `_condensed` examples and save to ``folder/model``.
 
     One featureless pseudo-example of each label from 0 acts as a prior, which keeps the fit defined
     when the history is too short to show every outcome.
     """
-    prior = examples.sparkSession.range(0, prior_labels, 1, 1).select("id", *(F.lit(0.0) for _ in features))
-    labelled = examples.where(F.col("label").isNotNull()).select(*(F.col(name).cast("double") for name in ["label", *features]))
-    stages = [VectorAssembler(inputCols=features, outputCol="features"), estimator]
-    Pipeline(stages=stages).fit(labelled.union(prior)).save(f"{folder}/model")
+    features = cells.columns[2:]
+    prior = cells.sparkSession.range(0, prior_labels, 1, 1).select(F.lit(1), "id", *(F.lit(0.0) for _ in features))
+    stages = [VectorAssembler(inputCols=features, outputCol="features"), estimator.setWeightCol("n_examples")]
+    Pipeline(stages=stages).fit(materialize(cells.union(prior))).save(f"{folder}/model")
 
 
-def train_classifier(examples: DataFrame, features: Iterable[str], folder: str) -> None:
+def train_classifier(examples: DataFrame, features: Iterable[str], resolution: float, folder: str) -> None:
     """Fit and save a logistic regression, whose probabilities are calibrated without further work."""
-    _fit(LogisticRegression(regParam=REGULARIZATION, maxIter=40, tol=1e-4), examples, list(features), 2, folder)
+    cells = _condensed(examples, list(features), resolution, "label")
+    _fit(LogisticRegression(regParam=REGULARIZATION, maxIter=40, tol=1e-4), cells, 2, folder)
 
 
-def train_regressor(examples: DataFrame, features: Iterable[str], folder: str) -> None:
-    """Fit and save a ridge regression through the origin, in a single pass over the examples."""
-    _fit(LinearRegression(regParam=REGULARIZATION, fitIntercept=False, solver="normal"), examples, list(features), 1, folder)
+def train_regressor(examples: DataFrame, features: Iterable[str], resolution: float, folder: str) -> None:
+    """Fit and save a ridge regression through the origin."""
+    cells = _condensed(examples, list(features), resolution)
+    _fit(LinearRegression(regParam=REGULARIZATION, fitIntercept=False, solver="normal"), cells, 1, folder)
 
 
 def score(rows: DataFrame, folder: str) -> DataFrame:
@@ -58,11 +74,13 @@ def classifier_quality(scored: DataFrame) -> DataFrame:
             F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
         )
     )
-    ordered = running_sums(by_chance.withColumn("scored", F.col("chance").isNotNull()), ["scored"], ["chance"], below=negatives)
+    one_group = by_chance.withColumn("scored", F.col("chance").isNotNull())
+    ordered = running_sums(one_group, ["scored"], ["chance"], below=negatives)
     n_known = F.sum(positives + negatives)
+    right_pairs = F.sum(positives * (F.col("below") - negatives / 2))
     return ordered.agg(
         F.zeroifnull(n_known).alias("n_held_out"),
-        F.try_divide(F.sum(positives * (F.col("below") - negatives / 2)) / F.nullifzero(F.sum(positives)), F.sum(negatives)).alias("auc"),
+        F.try_divide(right_pairs, F.sum(positives).cast("double") * F.sum(negatives)).alias("auc"),
         F.try_divide(F.sum((positives + negatives) * F.col("chance")), n_known).alias("expected_rate"),
         F.try_divide(F.sum(positives), n_known).alias("true_rate"),
     )

@@ -46,8 +46,8 @@ def decode_messages(events: DataFrame) -> DataFrame:
 
 
 def distinct_messages(events: DataFrame) -> DataFrame:
-    """`decode_messages`, with a message that was delivered several times counted once."""
-    return decode_messages(events).dropDuplicates(["event_id"])
+    """`decode_messages`, with a message that was delivered several times parsed and counted once."""
+    return decode_messages(events.dropDuplicates(["event_id"]))
 
 
 def message_records(messages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weightbook.functions.dates import iso_date
 from weightbook.functions.documents import STRICT, opens_with, parse_document, unpack
+from weightbook.operators.joins import broadcast_if_small
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize
 
@@ -12,7 +13,10 @@ EXPORTED_ROW = "codigo string, acao string, tipo string, qtde_teorica bigint, pa
 
 
 def decode_exports(exports: DataFrame) -> DataFrame:
-    """Add ``elements``, the JSON text of each array element, and ``error``, null for a readable export."""
+    """Add ``elements``, the JSON text of each array element, and ``error``, null for a readable export.
+
+    Exports are few and large, so they are shared out among the tasks before they are parsed.
+    """
     elements = parse_document(F.col("content"), "array<string>").alias("elements")
     all_objects = F.forall("elements", lambda text: text.isNotNull() & opens_with(text, "{"))
     error = (
@@ -20,7 +24,7 @@ def decode_exports(exports: DataFrame) -> DataFrame:
         .when(F.col("elements").isNull(), "the content is not a JSON array")
         .when(~all_objects, "the array holds something other than objects")
     )
-    return exports.select("*", unpack(F.struct(elements))).withColumn("error", error)
+    return exports.repartition("export_id").select("*", unpack(F.struct(elements))).withColumn("error", error)
 
 
 def exported_rows(decoded: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def exported_rows(decoded: DataFrame) -> DataFrame:
 def exported_snapshots(exports: DataFrame) -> DataFrame:
     """For each index and day, the latest export that covers it, with its first row for each code."""
     rows = materialize(exported_rows(decode_exports(exports)).where(F.col("codigo").isNotNull()))
-    latest = (
+    latest = broadcast_if_small(
         rows.select(*INDEX_DAY, "exported_at", "export_id")
         .distinct()
         .groupBy(*INDEX_DAY)

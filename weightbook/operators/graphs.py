@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weightbook.operators.joins import broadcast_if_small, lookup
 from weightbook.scratch import materialize
 
 
@@ -17,21 +18,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct())
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = _small_star(_large_star(links))
     return links.toDF("node", "component")
 
 
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return broadcast_if_small(links.groupBy("high").agg(F.min("low").alias("smallest")))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at the smallest node around it."""
-    smallest = links.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    return links.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low")).distinct()
+    around = links.join(_smallest_neighbours(links).toDF("low", "smallest"), "low", "left")
+    return materialize(around.select("high", F.coalesce("smallest", "low").alias("low")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the smallest of them."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
+    around = links.join(_smallest_neighbours(links), "high")
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(smallest, "high").select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+    return materialize(around.select(moved.alias("high"), F.col("smallest").alias("low")).distinct())
 
 
 def _all_stars(links: DataFrame) -> bool:
@@ -48,23 +53,17 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     an open chain has covered. While any finite chain is open, a pass finishes at least one, so chains
     left after a pass without progress run into a cycle; they get nulls.
     """
-    chains = materialize(
-        successors.withColumns({"end": F.col("successor"), "steps": F.lit(1).cast("bigint"), "done": F.lit(False)})
-    )
-    was_open, still_open = None, chains.count()
-    while still_open and still_open != was_open:
-        onward = chains.select("node", "end", "steps", "done").toDF("end", "next_end", "next_steps", "next_done")
-        advanced = (
-            chains.where(~F.col("done"))
-            .join(onward, "end", "left")
-            .withColumns(
-                {
-                    "end": F.coalesce("next_end", "end"),
-                    "steps": F.col("steps") + F.coalesce("next_steps", F.lit(0)),
-                    "done": F.coalesce("next_done", F.lit(True)),
-                }
-            )
-        )
-        chains = materialize(chains.where("done").union(advanced.select(*chains.columns)).hint("rebalance"))
-        was_open, still_open = still_open, chains.where(~F.col("done")).count()
-    return chains.withColumns({name: F.when(F.col("done"), F.col(name)) for name in ("end", "steps")}).drop("done")
+    done = F.col("done")
+    first_steps = {"end": F.col("successor"), "steps": F.lit(1).cast("bigint"), "done": F.lit(False)}
+    chains, was_open = lookup(successors.withColumns(first_steps), n_open=F.count_if(~done)), None
+    while chains.figures.n_open not in (0, was_open):
+        onward = chains.side.select("node", "end", "steps", "done").toDF("end", "next_end", "next_steps", "next_done")
+        jump = {
+            "end": F.coalesce("next_end", "end"),
+            "steps": F.col("steps") + F.zeroifnull("next_steps"),
+            "done": F.coalesce("next_done", F.lit(True)),
+        }
+        advanced = chains.rows.where(~done).join(onward, "end", "left").withColumns(jump).select(*chains.rows.columns)
+        was_open = chains.figures.n_open
+        chains = lookup(chains.rows.where(done).union(advanced).hint("rebalance"), n_open=F.count_if(~done))
+    return chains.rows.withColumns({name: F.when(done, F.col(name)) for name in ("end", "steps")}).drop("done")

@@ -1,24 +1,56 @@
 """Joins that stay safe when a side grows or a key is hot."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from weightbook.scratch import materialize
-from weightbook.settings import BROADCAST_BYTES, JOIN_BLOCK_ROWS, SHUFFLE_PARTITIONS
+from weightbook.scratch import measure
+from weightbook.settings import BROADCAST_BYTES, JOIN_BLOCK_ROWS, JOIN_FAN_OUT, SHUFFLE_PARTITIONS
 
+# What a field takes in a broadcast hash table, apart from the bytes of its text.
 FIELD_BYTES = 16
 
 
-def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Materialize and measure a join side of flat columns, and broadcast it only if it fits.
+class Lookup(NamedTuple):
+    """A join side that has been materialized and measured."""
 
-    Measuring first spares the other side the shuffle that adaptive execution would already have begun.
-    A side that is too large is joined by a shuffle, in which adaptive execution splits hot keys.
-    """
-    side = materialize(side)
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in side.dtypes if kind == "string"]
-    size = side.agg(F.sum(sum(texts, F.lit(FIELD_BYTES * len(side.columns))))).first()[0] or 0
-    return F.broadcast(side) if size <= BROADCAST_BYTES.of(side.sparkSession) else side
+    rows: DataFrame
+    figures: Row
+
+    @property
+    def is_empty(self) -> bool:
+        return not self.figures.n_bytes
+
+    @property
+    def side(self) -> DataFrame:
+        """The rows, marked for a broadcast if they fit and for a shuffle join if they do not.
+
+        Knowing this beforehand spares the other side the shuffle that adaptive execution would already
+        have begun. In the shuffle join, adaptive execution splits the other side's hot keys.
+        """
+        fits = self.is_empty or self.figures.n_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
+        return self.rows.hint("broadcast" if fits else "merge")
+
+
+def lookup(rows: DataFrame, **figures: Column) -> Lookup:
+    """Materialize a join side, and take its size and any other ``figures`` in the same pass."""
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
+    return Lookup(*measure(rows, n_bytes=F.sum(row_bytes), **figures))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` as a join side that is broadcast only if it was measured to fit."""
+    return lookup(rows).side
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType | ArrayType | MapType):
+        value = F.to_json(value)
+    elif not isinstance(kind, StringType | BinaryType):
+        return F.lit(FIELD_BYTES)
+    return F.zeroifnull(F.octet_length(value)) + FIELD_BYTES
 
 
 def grid_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
@@ -26,17 +58,21 @@ def grid_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
 
     Adaptive execution judges skew by input size and so misses a key whose *output* is huge. Here each
     side of a crowded key is salted into blocks, and every pair of blocks is joined in a cell of its
-    own. Both inputs are read twice, so pass them materialized if they are costly.
+    own. If ``left`` has only a few rows of every key, this is a plain lookup and ``right`` is read once.
+    Otherwise it is read twice.
     """
     spark = left.sparkSession
     block_rows = JOIN_BLOCK_ROWS.of(spark)
-    sides = left.select(*key, F.lit(True).alias("_left")).union(right.select(*key, F.lit(False)))
+    stored = lookup(left)
+    repeated = lookup(stored.rows.groupBy(*key).count().where(F.col("count") > JOIN_FAN_OUT.of(spark)))
+    if repeated.is_empty:
+        return stored.side.join(right, key)
+
     crowded = broadcast_if_small(
-        sides.groupBy(*key)
-        .agg(
-            F.ceil(F.count_if("_left") / block_rows).alias("_rows"),
-            F.ceil(F.count_if(~F.col("_left")) / block_rows).alias("_columns"),
-        )
+        right.select(*key)
+        .join(repeated.side, key)
+        .groupBy(*key, F.ceil(F.col("count") / block_rows).alias("_rows"))
+        .agg(F.ceil(F.count("*") / block_rows).alias("_columns"))
         .where(F.col("_rows") * F.col("_columns") > 1)
     )
     cell = [*key, "_row", "_column"]
@@ -51,5 +87,5 @@ def grid_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
             .repartition(SHUFFLE_PARTITIONS.of(spark), *cell)
         )
 
-    joined = spread(left, "_row", "_column").join(spread(right, "_column", "_row").hint("merge"), cell)
+    joined = spread(stored.rows, "_row", "_column").join(spread(right, "_column", "_row").hint("merge"), cell)
     return joined.drop("_row", "_column")

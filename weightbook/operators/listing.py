@@ -12,7 +12,7 @@ from weightbook.functions.paths import (
     previous_day_path,
 )
 from weightbook.operators.snapshots import newest_first, with_newest_file
-from weightbook.scratch import materialize
+from weightbook.scratch import measure
 
 
 def data_files(listing: DataFrame) -> DataFrame:
@@ -40,10 +40,13 @@ def previous_files(listing: DataFrame) -> DataFrame:
     A candidate may lie at any depth below the previous day's folder. To make that an equality match,
     each file is entered under each of its ancestors, from the shallowest depth that anything asks for.
     """
-    files = materialize(data_files(listing).withColumn("depth", depth_of(F.col("folder"))).drop("size_bytes"))
-    dated = files.where(F.col("anomesdia").isNotNull())
-    shallowest = dated.agg(F.min("depth")).first()[0] or 0
-    probes = dated.select(
+    is_dated = F.col("anomesdia").isNotNull()
+    files, found = measure(
+        data_files(listing).withColumn("depth", depth_of(F.col("folder"))).drop("size_bytes"),
+        shallowest=F.min(F.when(is_dated, F.col("depth"))),
+    )
+    shallowest = found.shallowest or 0
+    probes = files.where(is_dated).select(
         "file_path",
         "anomesdia",
         "modified_at",

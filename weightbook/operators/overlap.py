@@ -11,7 +11,7 @@ enumerated through shared members, since one popular member would pair nearly ev
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import grid_join
+from weightbook.operators.joins import broadcast_if_small, grid_join
 from weightbook.operators.running import running_sums
 from weightbook.scratch import materialize
 
@@ -22,13 +22,15 @@ def identical_sets(members: DataFrame) -> DataFrame:
     Sets count as identical if their sizes and 128-bit order-free fingerprints agree.
     """
     fingerprint = ["size", "first_half", "second_half"]
-    sets = members.groupBy("set_id").agg(
-        F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64(F.lit(1), "member")).alias("first_half"),
-        F.bit_xor(F.xxhash64(F.lit(2), "member")).alias("second_half"),
+    sets = materialize(
+        members.groupBy("set_id").agg(
+            F.count("*").alias("size"),
+            F.bit_xor(F.xxhash64(F.lit(1), "member")).alias("first_half"),
+            F.bit_xor(F.xxhash64(F.lit(2), "member")).alias("second_half"),
+        )
     )
     groups = sets.groupBy(*fingerprint).agg(F.min("set_id").alias("representative"), F.count("*").alias("copies"))
-    return materialize(sets.join(groups, fingerprint).select("set_id", "size", "representative", "copies"))
+    return materialize(sets.join(broadcast_if_small(groups), fingerprint).drop(*fingerprint[1:]))
 
 
 def similar_representatives(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -69,8 +71,8 @@ def _rarest_first(members: DataFrame, sets: DataFrame) -> DataFrame:
     representatives = sets.where(F.col("set_id") == F.col("representative")).select("set_id", "size")
     held = members.select("set_id", "member").join(representatives, "set_id")
     shared = held.groupBy("member").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    commonest_first = [F.desc("holders"), "member"]
-    return materialize(running_sums(materialize(held.join(shared, "member")), ["set_id"], commonest_first, left=F.lit(1)))
+    counted = held.join(broadcast_if_small(shared), "member")
+    return materialize(running_sums(counted, ["set_id"], [F.desc("holders"), "member"], left=F.lit(1)))
 
 
 def _prefixes(ranked: DataFrame, side: str, share: float) -> DataFrame:

@@ -50,9 +50,10 @@ def decode_answers(answers: DataFrame) -> DataFrame:
 def decode_pages(responses: DataFrame) -> DataFrame:
     """One decoded row per run and page; a response that was logged several times counts once.
 
-    Decoding comes first, so that a query that needs only the outcome shuffles neither bodies nor items.
+    Parsing a body costs several times more than shuffling it, so copies are dropped first. That also
+    shares the parsing among all tasks, however few and tightly compressed the stored files are.
     """
-    return decode_answers(responses).dropDuplicates(PAGE)
+    return decode_answers(responses.dropDuplicates(PAGE))
 
 
 def stop_pages(pages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ or however widely a security is held, a window is never longer than the calendar
 """
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,8 +25,8 @@ ONE_DAY = dt.timedelta(days=1)
 
 
 def holding_history(scope: str = "indice") -> WindowSpec:
-    """One security's rows in one index, in date order."""
-    return Window.partitionBy(scope, "ticker").orderBy("anomesdia")
+    """One security's rows in one index, in date order. The ticker leads because it sorts apart sooner."""
+    return Window.partitionBy("ticker", scope).orderBy("anomesdia")
 
 
 def day_before(column: str, same: Sequence[str] = IDENTITY, scope: str = "indice") -> Column:
@@ -68,23 +68,3 @@ def refine_range(raw: DataFrame, first: dt.date | None = None, last: dt.date | N
 def restricted_to(rows: DataFrame, index_days: DataFrame) -> DataFrame:
     """The rows that belong to the given index-days."""
     return rows.join(broadcast_if_small(index_days.select(*INDEX_DAY)), INDEX_DAY, "left_semi")
-
-
-def affected_by(changed: DataFrame) -> DataFrame:
-    """The index-days whose refined rows depend on the ``changed`` ones: those and the days after them."""
-    return _shifted(changed, 0, 1)
-
-
-def days_around(days: Iterable[dt.date]) -> list[dt.date]:
-    """The days whose raw rows are needed to refine ``days`` and the days after them."""
-    return sorted({day + step * ONE_DAY for day in days for step in (-1, 0, 1)})
-
-
-def snapshots_around(raw: DataFrame, changed: DataFrame) -> DataFrame:
-    """The snapshot rows that are needed to refine everything `affected_by` the ``changed`` index-days."""
-    return snapshots(restricted_to(raw, _shifted(changed, -1, 0, 1)))
-
-
-def _shifted(index_days: DataFrame, *offsets: int) -> DataFrame:
-    days = F.array(*(F.date_add("anomesdia", offset) for offset in offsets))
-    return index_days.select("indice", F.explode(days).alias("anomesdia")).distinct()

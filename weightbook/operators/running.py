@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import broadcast_if_small
+from weightbook.operators.joins import broadcast_if_small, lookup
 from weightbook.scratch import materialize
 from weightbook.settings import HOT_GROUP_ROWS, SHUFFLE_PARTITIONS
 
@@ -83,15 +83,14 @@ def _running(
 ) -> DataFrame:
     spark = rows.sparkSession
     sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
-    hot = materialize(sizes.where(F.col("_size") > HOT_GROUP_ROWS.of(spark)).select(*group))
-    if hot.isEmpty():
+    hot = lookup(sizes.where(F.col("_size") > HOT_GROUP_ROWS.of(spark)).select(*group))
+    if hot.is_empty:
         return _windowed(rows, group, order, values, aggregate)
 
-    hot = broadcast_if_small(hot)
-    ordinary = _windowed(rows.join(hot, group, "left_anti"), group, order, values, aggregate)
+    ordinary = _windowed(rows.join(hot.side, group, "left_anti"), group, order, values, aggregate)
     # Slice borders are sampled, so they are fixed by materializing before two branches read them.
     sliced = materialize(
-        rows.join(hot, group, "left_semi")
+        rows.join(hot.side, group, "left_semi")
         .repartitionByRange(SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark), *group, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
@@ -100,7 +99,7 @@ def _running(
         *(aggregate(value).alias(f"_own_{name}") for name, value in values.items())
     )
     carried = {f"_carried_{name}": F.col(f"_own_{name}") for name in values}
-    carries = _windowed(subtotals, group, ["_slice"], carried, aggregate, last_row=-1)
+    carries = broadcast_if_small(_windowed(subtotals, group, ["_slice"], carried, aggregate, last_row=-1))
     stitched = (
         _windowed(sliced, piece, order, values, aggregate)
         .join(carries, piece)

@@ -7,8 +7,8 @@ day's *snapshot* and the others are superseded. The snapshot of an index's last
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.functions.dates import epoch_micros
-from weightbook.operators.joins import broadcast_if_small
+from weightbook.functions.dates import elapsed
+from weightbook.operators.joins import Lookup, broadcast_if_small, lookup
 from weightbook.operators.running import running_max
 from weightbook.schemas import INDEX_DAY
 
@@ -17,7 +17,7 @@ FILE = [*INDEX_DAY, "file_path", "modified_at"]
 
 def newest_first() -> Column:
     """A key that is smallest for the latest ``modified_at``, and among equals for the smallest path."""
-    return F.struct((-epoch_micros(F.col("modified_at"))).alias("age"), "file_path", "modified_at")
+    return F.struct((-elapsed(F.col("modified_at"))).alias("age"), "file_path", "modified_at")
 
 
 def current_first() -> Column:
@@ -26,14 +26,21 @@ def current_first() -> Column:
 
 
 def raw_files(raw: DataFrame) -> DataFrame:
-    """One row per raw file, with its ``n_rows``. The rows are counted before they are shuffled."""
+    """One row per raw file. A file's rows are combined before they are shuffled."""
+    return raw.select(*FILE).distinct()
+
+
+def counted_files(raw: DataFrame) -> DataFrame:
+    """`raw_files` with each one's ``n_rows``."""
     return raw.groupBy(*FILE).agg(F.count("*").alias("n_rows"))
 
 
 def newest_files(files: DataFrame) -> DataFrame:
-    """The file that counts for each index and day, and ``n_files``, the number that it was chosen from."""
-    chosen = files.groupBy(*INDEX_DAY).agg(F.min(newest_first()).alias("file"), F.count("*").alias("n_files"))
-    return chosen.select(*INDEX_DAY, "file.file_path", "file.modified_at", "n_files")
+    """The row of the file that counts for each index and day, and ``n_files``, how many it was chosen from."""
+    details = [name for name in files.columns if name not in FILE]
+    newest = F.min(F.struct(newest_first().alias("key"), *details))
+    chosen = files.groupBy(*INDEX_DAY).agg(newest.alias("file"), F.count("*").alias("n_files"))
+    return chosen.select(*INDEX_DAY, "file.key.file_path", "file.key.modified_at", "file.*", "n_files").drop("key")
 
 
 def rows_of(raw: DataFrame, files: DataFrame) -> DataFrame:
@@ -57,6 +64,18 @@ def snapshots(raw: DataFrame) -> DataFrame:
     return raw.join(winners, superseded, "left_anti")
 
 
+def snapshot_lookup(newest: DataFrame, *details: str, **figures: Column) -> Lookup:
+    """Some `newest_files` as a join side for `snapshots_in`. A path is kept only where it has rivals."""
+    winner = F.when(F.col("n_files") > 1, F.col("file_path"))
+    return lookup(newest.select(*INDEX_DAY, winner.alias("_winner"), *details), **figures)
+
+
+def snapshots_in(raw: DataFrame, chosen: Lookup) -> DataFrame:
+    """The raw rows of the snapshots in a `snapshot_lookup`, each with its snapshot's details."""
+    counts = F.col("_winner").isNull() | (F.col("file_path") == F.col("_winner"))
+    return raw.join(chosen.side, INDEX_DAY).where(counts).drop("_winner")
+
+
 def portfolios(raw: DataFrame) -> DataFrame:
     """The rows of each index's current file."""
     current = F.min(current_first())["file"]["file_path"].alias("file_path")

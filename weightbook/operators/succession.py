@@ -7,23 +7,31 @@ from pyspark.sql import functions as F
 
 from weightbook.operators.joins import broadcast_if_small
 from weightbook.operators.refinement import holding_history
+from weightbook.operators.snapshots import newest_files, raw_files, snapshot_lookup, snapshots_in
 from weightbook.schemas import HOLDING, INDEX_DAY
 
 
-def snapshot_calendar(rows: DataFrame) -> DataFrame:
-    """Each index's snapshot days, with the ``previous_day`` and ``next_day`` on which it has one."""
+def _with_neighbours(index_days: DataFrame) -> DataFrame:
     days = Window.partitionBy("indice").orderBy("anomesdia")
-    return (
-        rows.select(*INDEX_DAY)
-        .distinct()
-        .withColumn("previous_day", F.lag("anomesdia").over(days))
-        .withColumn("next_day", F.lead("anomesdia").over(days))
+    return index_days.withColumns(
+        {"previous_day": F.lag("anomesdia").over(days), "next_day": F.lead("anomesdia").over(days)}
     )
 
 
-def with_calendar(rows: DataFrame) -> DataFrame:
-    """Add the days of the index's previous and next snapshot to every row."""
-    return rows.join(broadcast_if_small(snapshot_calendar(rows)), INDEX_DAY)
+def snapshot_calendar(rows: DataFrame) -> DataFrame:
+    """Each index's snapshot days, with the ``previous_day`` and ``next_day`` on which it has one."""
+    return _with_neighbours(rows.select(*INDEX_DAY).distinct())
+
+
+def with_calendar(rows: DataFrame, index_days: DataFrame | None = None) -> DataFrame:
+    """Add the days of the index's previous and next snapshot, among ``index_days`` or those of the rows."""
+    return rows.join(broadcast_if_small(snapshot_calendar(rows if index_days is None else index_days)), INDEX_DAY)
+
+
+def snapshots_with_calendar(raw: DataFrame) -> DataFrame:
+    """`with_calendar` of the raw history's snapshots. One look at the files serves for both steps."""
+    calendar = _with_neighbours(newest_files(raw_files(raw)))
+    return snapshots_in(raw, snapshot_lookup(calendar, "previous_day", "next_day"))
 
 
 def stay_start(same: Sequence[str] = ()) -> Column:

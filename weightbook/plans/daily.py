@@ -7,12 +7,14 @@ the work and doubles nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weightbook.operators.backlog import days_around
+from weightbook.operators.joins import lookup
 from weightbook.operators.listing import data_files
-from weightbook.operators.refinement import ONE_DAY, days_around, refine
+from weightbook.operators.refinement import ONE_DAY, refine
 from weightbook.operators.snapshots import runs_as_files, snapshots
 from weightbook.plans.extract import raw_folder, store_snapshots
 from weightbook.schemas import INDEX_DAY, REFINED
-from weightbook.sinks.folders import FolderTable, partitions_of
+from weightbook.sinks.folders import FolderTable
 from weightbook.sinks.progress import Progress
 from weightbook.sources.tables import list_data_files
 
@@ -36,15 +38,16 @@ def refine_new_files(lake: str, table: FolderTable, history: DataFrame | None =
     spark = table.spark
     raw, progress = raw_folder(spark, lake), Progress(spark, f"{lake}/refined_files")
     new_files = progress.pending(data_files(list_data_files(spark, raw.path)))
-    days = partitions_of(new_files)
-    if not days:
+    if new_files.is_empty:
         return
 
+    days = new_files.figures.days
     rows = runs_as_files(raw.read(days_around(days)))
+    with_run = lookup(rows.select(*INDEX_DAY).distinct())
     if history is not None:
         stored = history.where(F.col("anomesdia").isin(days_around(days)))
-        without_run = stored.join(rows.select(*INDEX_DAY).distinct(), INDEX_DAY, "left_anti")
-        rows = rows.unionByName(without_run, allowMissingColumns=True)
+        rows = rows.unionByName(stored.join(with_run.side, INDEX_DAY, "left_anti"), allowMissingColumns=True)
     affected = F.col("anomesdia").isin([*days, *(day + ONE_DAY for day in days)])
-    table.replace_groups(refine(snapshots(rows)).where(affected & F.col("run_id").isNotNull()), INDEX_DAY)
-    progress.append(new_files.withColumn("indice", F.lit(None).cast("string")))
+    refined = refine(snapshots(rows)).where(affected & F.col("run_id").isNotNull())
+    table.upsert(refined, INDEX_DAY, known_keys=with_run.rows.where(affected))
+    progress.append(new_files.rows.withColumn("indice", F.lit(None).cast("string")))

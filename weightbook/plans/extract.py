@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import broadcast_if_small
-from weightbook.operators.pages import dated_runs, decode_answers, extract, is_good
+from weightbook.operators.joins import lookup
+from weightbook.operators.pages import dated_runs, decode_pages, extract, is_good
 from weightbook.schemas import EXTRACTED, SNAPSHOT
 from weightbook.sinks.folders import FolderTable, by_bucket, by_month, partitions_of, store
 
@@ -41,14 +41,14 @@ def export_latest_runs(runs: DataFrame, responses: DataFrame, lake: str) -> Data
     The export is UTF-8 JSON Lines. Other indices keep what they have. Unlike the Parquet job, this one
     takes a weight with a ``%`` sign as unreadable. Returns the whole export.
     """
-    with_rows = decode_answers(responses.where(F.col("page") == 1)).where(is_good())
-    latest = broadcast_if_small(
+    with_rows = decode_pages(responses.where(F.col("page") == 1)).where(is_good())
+    latest = lookup(
         runs.join(with_rows, "run_id", "left_semi")
         .groupBy("indice")
         .agg(F.max(F.struct("started_at", "run_id")).alias("run"))
         .select("indice", "run.*")
     )
-    rows = extract(latest, responses.join(latest, "run_id", "left_semi"), strip_percent=False)
+    rows = extract(latest.rows, responses.join(latest.side, "run_id", "left_semi"), strip_percent=False)
     export = FolderTable(runs.sparkSession, f"{lake}/export", SNAPSHOT, by_bucket(), file_format="json")
-    export.replace_groups(rows, ["indice"])
+    export.upsert(rows, ["indice"], known_keys=latest.rows)
     return export.read()

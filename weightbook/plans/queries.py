@@ -77,7 +77,7 @@ def refine_catch_up(
     lake, name = trial_lake(spark, "catch_up")
     table, progress = open_refined(spark, lake, name), Progress(spark, f"{lake}/progress")
     refine.catch_up(raw, table, progress, before=stopped_at)
-    return refine.catch_up(raw, table, progress)
+    return refine.catch_up(raw, table, progress, lookback=ONE_DAY)
 
 
 def catalog_schema_update(spark: SparkSession, data_dir: str, tiers_from: dt.date = dt.date(2024, 2, 1)) -> DataFrame:

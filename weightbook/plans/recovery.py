@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.operators.exports import decode_exports, exported_rows, exported_snapshots
+from weightbook.operators.joins import broadcast_if_small
 from weightbook.schemas import INDEX_DAY, RAW, SNAPSHOT
-from weightbook.scratch import materialize
-from weightbook.sinks.folders import FolderTable, by_month, partitions_of, store
+from weightbook.scratch import materialize, measure
+from weightbook.sinks.folders import FolderTable, by_month, store
 
 IMPORTED = f"export_id bigint, pos int, {SNAPSHOT}, date_assumed boolean"
 
@@ -32,8 +33,8 @@ def recover_missing_days(exports: DataFrame, history_path: str) -> DataFrame:
     extract job, null text becomes ``""`` and a null number 0. Returns the rows that were added.
     """
     history = FolderTable(exports.sparkSession, history_path, f"{RAW}, export_id bigint")
-    offered = materialize(exported_snapshots(exports))
-    stored_days = history.read(partitions_of(offered)).select(*INDEX_DAY).distinct()
+    offered, found = measure(exported_snapshots(exports), days=history.partitioning.values)
+    stored_days = broadcast_if_small(history.read(found.days).select(*INDEX_DAY).distinct())
     recovered = materialize(
         offered.join(stored_days, INDEX_DAY, "left_anti")
         .fillna({"acao": "", "tipo": "", "qtde_teorica": 0, "part_pct": 0.0})

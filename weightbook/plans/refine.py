@@ -5,14 +5,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weightbook.functions.dates import iso_date
+from weightbook.functions.dates import iso_date, zoneless
 from weightbook.functions.paths import decode_path, partition_date
-from weightbook.operators.joins import broadcast_if_small
-from weightbook.operators.refinement import affected_by, days_around, refine, refine_range, snapshots_around
-from weightbook.operators.snapshots import newest_files, raw_files
+from weightbook.operators.backlog import Backlog, days_around, is_due
+from weightbook.operators.refinement import refine, refine_range
+from weightbook.operators.snapshots import raw_files
 from weightbook.schemas import INDEX_DAY
-from weightbook.scratch import materialize
-from weightbook.sinks.folders import FolderTable, partitions_of
+from weightbook.sinks.folders import FolderTable
 from weightbook.sinks.progress import Progress
 
 MARKET_BREADTH = """
@@ -62,22 +61,35 @@ def publish_range(
     table.replace_partitions(refine_range(raw, first, last))
 
 
-def catch_up(raw: DataFrame, table: FolderTable, progress: Progress, before: dt.datetime | None = None) -> DataFrame:
+def catch_up(
+    raw: DataFrame,
+    table: FolderTable,
+    progress: Progress,
+    before: dt.datetime | None = None,
+    lookback: dt.timedelta | None = None,
+) -> DataFrame:
     """Redo only what the files that are not yet in ``progress`` affect, and return the published rows.
 
     Their ``reason`` is ``new_file``, or ``previous_day`` where just the day before has a new file. With
-    ``before``, files modified at or after that time are left for a later call.
+    ``before``, files modified at or after that time are left for a later call. With ``lookback``, new
+    files are sought only from that long before the latest one on record. That spares the scan of the
+    older history, and is safe in a store whose files never appear with an older time.
     """
+    modified_at, unseen = F.col("modified_at"), raw
     if before is not None:
-        raw = raw.where(F.col("modified_at") < F.lit(before.isoformat()).cast("timestamp_ntz"))
-    pending = progress.pending(newest_files(raw_files(raw)))
-    reason = F.when(F.col("file_path").isNotNull(), "new_file").otherwise("previous_day")
-    work = affected_by(pending).join(pending, INDEX_DAY, "left").select(*INDEX_DAY, reason.alias("reason"))
-    nearby = raw.where(F.col("anomesdia").isin(days_around(partitions_of(pending))))
-    published = materialize(refine(snapshots_around(nearby, pending)).join(broadcast_if_small(work), INDEX_DAY))
-    table.replace_groups(published, INDEX_DAY)
-    progress.append(pending)
-    return published
+        raw = unseen = raw.where(modified_at < zoneless(before))
+    if lookback is not None and (latest := progress.latest_time()):
+        unseen = unseen.where(modified_at >= zoneless(latest - lookback))
+    arrived = progress.pending(raw_files(unseen))
+    known = progress.read().where(F.col("anomesdia").isin(days_around(arrived.figures.days)))
+    backlog = Backlog(
+        arrived.rows.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    )
+    if backlog.days:
+        table.upsert(refine(backlog.inputs(raw)).where(is_due()), INDEX_DAY, known_keys=backlog.due)
+    if not arrived.is_empty:
+        progress.append(arrived.rows)
+    return backlog.with_reasons(table.read(backlog.days))
 
 
 def market_breadth(spark: SparkSession, table: str, first: dt.date, last: dt.date) -> DataFrame:

@@ -74,8 +74,10 @@ def refine_each_arrival(events: DataFrame, raw: DataFrame, lake: str) -> DataFra
     what each run saw, so a day occurs in it several times. ``lake/refine_report`` gets `plan_runs`.
     """
     runs = materialize(plan_runs(events, raw))
-    reads = runs.select("event_id", F.explode(F.array_compact(F.array("file_path", "previous_file"))).alias("file_path"))
+    both_files = F.array_compact(F.array("file_path", "previous_file"))
+    reads = runs.select("event_id", F.explode(both_files).alias("file_path"))
+    refined = refine(grid_join(reads, raw, ["file_path"]), scope="event_id")
     log = FolderTable(raw.sparkSession, f"{lake}/refined_runs", f"event_id bigint, {REFINED}")
-    log.append_missing(refine(grid_join(reads, raw, ["file_path"]), scope="event_id"), ["event_id", "anomesdia", "ticker"])
+    log.append_missing(refined, ["event_id", "anomesdia", "ticker"])
     store(runs, f"{lake}/refine_report", ["event_id"], by_month("sent_at"))
     return log.read()

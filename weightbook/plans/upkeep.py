@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import broadcast_if_small
-from weightbook.operators.refinement import restricted_to
-from weightbook.operators.snapshots import newest_files, newest_first, raw_files, rows_of
+from weightbook.operators.joins import broadcast_if_small, lookup
+from weightbook.operators.snapshots import (
+    counted_files,
+    newest_files,
+    newest_first,
+    raw_files,
+    snapshot_lookup,
+    snapshots_in,
+)
 from weightbook.schemas import INDEX_DAY, RAW
 from weightbook.scratch import materialize
-from weightbook.sinks.folders import FolderTable, by_month, partitions_of, store
+from weightbook.sinks.folders import FolderTable, by_month, store
 
 # The range, in percent, in which the weights of a complete file add up.
 TOTAL_WEIGHT_RANGE = (99.5, 100.5)
@@ -60,15 +66,15 @@ def compact(raw: DataFrame, lake: str) -> DataFrame:
 
     The source is left alone. The files that the copy leaves out are listed in ``lake/superseded_files``.
     """
-    files = materialize(raw_files(raw))
-    superseded = materialize(files.join(newest_files(files), "file_path", "left_anti"))
+    files = materialize(counted_files(raw))
+    superseded = lookup(files.join(newest_files(files), "file_path", "left_anti"))
     copy = FolderTable(raw.sparkSession, f"{lake}/compact", RAW)
-    copy.replace_partitions(raw.join(broadcast_if_small(superseded.select("file_path")), "file_path", "left_anti"))
-    store(superseded, f"{lake}/superseded_files", ["file_path"], by_month())
+    days = copy.replace_partitions(raw.join(superseded.side, "file_path", "left_anti"))
+    store(superseded.rows, f"{lake}/superseded_files", ["file_path"], by_month())
 
     found = files.groupBy("anomesdia").agg(F.count("*").alias("n_files"))
-    kept = copy.read(partitions_of(files)).groupBy("anomesdia").agg(F.count("*").alias("n_rows_kept"))
-    dropped = superseded.groupBy("anomesdia").agg(
+    kept = copy.read(days).groupBy("anomesdia").agg(F.count("*").alias("n_rows_kept"))
+    dropped = superseded.rows.groupBy("anomesdia").agg(
         F.count("*").alias("n_files_superseded"), F.sum("n_rows").alias("n_rows_dropped")
     )
     return (
@@ -82,7 +88,8 @@ def compact(raw: DataFrame, lake: str) -> DataFrame:
 def first_deliveries(raw: DataFrame) -> DataFrame:
     """The rows of each index-day's oldest file."""
     oldest = F.max(newest_first())["file_path"].alias("file_path")
-    return rows_of(raw, raw_files(raw).groupBy(*INDEX_DAY).agg(oldest))
+    chosen = raw_files(raw).groupBy(*INDEX_DAY).agg(oldest, F.count("*").alias("n_files"))
+    return snapshots_in(raw, snapshot_lookup(chosen))
 
 
 def merge_reruns(raw: DataFrame, table: FolderTable) -> DataFrame:
@@ -93,9 +100,9 @@ def merge_reruns(raw: DataFrame, table: FolderTable) -> DataFrame:
     """
     key, values = [*INDEX_DAY, "codigo"], F.struct("acao", "tipo", "qtde_teorica", "part_pct")
     old, new = F.col("old"), F.col("new")
-    reruns = materialize(newest_files(raw_files(raw)).where(F.col("n_files") > 1))
-    stored = restricted_to(table.read(partitions_of(reruns)), reruns).select(*key, values.alias("old"))
-    delivered = rows_of(raw, reruns).select(*key, values.alias("new"))
+    reruns = snapshot_lookup(newest_files(raw_files(raw)).where(F.col("n_files") > 1), days=table.partitioning.values)
+    stored = table.read(reruns.figures.days).join(reruns.side, INDEX_DAY, "left_semi").select(*key, values.alias("old"))
+    delivered = snapshots_in(raw, reruns).select(*key, values.alias("new"))
     changes = materialize(
         stored.join(delivered, key, "full")
         .where(~old.eqNullSafe(new))

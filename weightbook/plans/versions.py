@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.functions.dates import within
-from weightbook.operators.joins import broadcast_if_small
-from weightbook.operators.snapshots import newest_files, raw_files, rows_of
+from weightbook.operators.joins import lookup
+from weightbook.operators.snapshots import newest_files, raw_files
 from weightbook.operators.succession import stay_start, with_calendar
 from weightbook.schemas import HOLDING, INDEX_DAY
-from weightbook.scratch import materialize
 from weightbook.sinks.folders import FolderTable, by_bucket
 from weightbook.sinks.progress import Progress
 
@@ -28,34 +27,35 @@ def merge_versions(raw: DataFrame, lake: str, first: dt.date | None = None, last
     index is wound back to its earliest snapshot that is new, and carried forward from there. So ranges
     may be loaded in any order, reruns and late files are honoured, and a repeated merge does nothing.
     """
-    spark = raw.sparkSession
+    spark, day, restart = raw.sparkSession, F.col("anomesdia"), F.col("restart")
     table = FolderTable(spark, f"{lake}/versions", VERSIONS, by_bucket())
     progress = Progress(spark, f"{lake}/versioned_files")
-    newest = materialize(newest_files(raw_files(raw)))
-    pending = progress.pending(newest.where(within(F.col("anomesdia"), first, last)))
-    if pending.isEmpty():
+    pending = progress.pending(raw_files(raw.where(within(day, first, last))))
+    if pending.is_empty:
         return table.read()
 
-    restart = F.col("restart")
-    restarts = broadcast_if_small(pending.groupBy("indice").agg(F.min("anomesdia").alias("restart")))
-    loaded_days = progress.read().select(*INDEX_DAY).union(pending.select(*INDEX_DAY))
-    files = newest.join(loaded_days, INDEX_DAY, "left_semi").join(restarts, "indice").where(F.col("anomesdia") >= restart)
-    earlier = table.read().join(restarts, "indice").where(F.col("valid_from") < restart)
-    table.replace_groups(_carry_forward(earlier, rows_of(raw, files)), ["indice"])
-    progress.append(pending)
+    restarts = lookup(pending.rows.groupBy("indice").agg(F.min(day).alias("restart")))
+    files = progress.read().unionByName(pending.rows).join(restarts.side, "indice").where(day >= restart)
+    redone = lookup(newest_files(files.drop("restart")).select(*INDEX_DAY, "file_path"))
+    rows = raw.where(day >= min(pending.figures.days)).join(redone.side, "file_path", "left_semi")
+    earlier = table.read().join(restarts.side, "indice").where(F.col("valid_from") < restart)
+    index_days = redone.rows.select(*INDEX_DAY).union(restarts.rows.select("indice", F.date_sub(restart, 1)))
+    table.upsert(_carry_forward(earlier, rows, index_days), ["indice"], known_keys=restarts.rows)
+    progress.append(pending.rows)
     return table.read()
 
 
-def _carry_forward(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+def _carry_forward(earlier: DataFrame, rows: DataFrame, index_days: DataFrame) -> DataFrame:
     """Extend the versions begun before each index's ``restart`` by the snapshot rows from then on.
 
-    The versions that were open at that point stand in for the snapshot before it.
+    The versions that were open at that point stand in for a snapshot on the day before it.
     """
     ended = F.coalesce(F.col("valid_to") < F.col("restart"), F.lit(False))
-    still_open = earlier.where(~ended).select(*HOLDING, *TRACKED, "valid_from", F.date_sub("restart", 1).alias("anomesdia"))
+    eve = F.date_sub("restart", 1).alias("anomesdia")
+    still_open = earlier.where(~ended).select(*HOLDING, *TRACKED, "valid_from", eve)
     observed = rows.select("indice", "codigo", *TRACKED, "anomesdia", "anomesdia")
     continued = (
-        with_calendar(still_open.union(observed))
+        with_calendar(still_open.union(observed), index_days)
         .withColumn("stay", stay_start(TRACKED))
         .groupBy(*HOLDING, "stay", *TRACKED)
         .agg(F.min("valid_from").alias("valid_from"), F.max_by("next_day", "anomesdia").alias("valid_to"))

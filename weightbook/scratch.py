@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,3 +28,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Row]:
+    """`materialize` the rows and, in the same pass, compute some aggregates of bounded size over them."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    return stored, Row(**observation.get)

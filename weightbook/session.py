@@ -1,13 +1,10 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for. No result depends on any of them."""
 
 from pyspark.sql import SparkSession
 
-COMMON_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even when the next stage then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs and stream batches repeat the same stages, so their compiled code is worth keeping and sharing.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -18,7 +15,7 @@ COMMON_SETTINGS = {
 
 def build_session(local_cores: int | None = None, local_memory: str = "8g") -> SparkSession:
     """Start a session on this machine's ``local_cores``, or on whatever ``spark-submit`` names."""
-    builder = SparkSession.builder.appName("weightbook").config(map=COMMON_SETTINGS)
+    builder = SparkSession.builder.appName("weightbook").config(map=STARTUP_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(
             map={
@@ -27,8 +24,22 @@ def build_session(local_cores: int | None = None, local_memory: str = "8g") -> S
                 "spark.buffer.pageSize": "4m",
                 "spark.ui.showConsoleProgress": "false",
                 "spark.sql.shuffle.partitions": local_cores,
-                # By default every partition folder is listed in a task of its own.
-                "spark.sql.sources.parallelPartitionDiscovery.parallelism": local_cores,
             }
         )
-    return builder.getOrCreate()
+    return tune(builder.getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a running session the jobs' defaults. A setting that its owner has chosen is left alone."""
+    defaults = {
+        # Split a hot join key even when the next stage then has to shuffle again.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # JSON and paths compress so well that even a small shuffle block is a good deal of work.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Otherwise every partition folder is listed in a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -21,6 +21,8 @@ class Limit(NamedTuple):
 BROADCAST_BYTES = Limit("spark.weightbook.broadcastBytes", 64 * 1024 * 1024)
 # An ordered group with more rows than this is cut into slices that several tasks work on.
 HOT_GROUP_ROWS = Limit("spark.weightbook.hotGroupRows", 200_000)
+# A join in which no row has more partners than this is not treated as many-to-many.
+JOIN_FAN_OUT = Limit("spark.weightbook.joinFanOut", 32)
 # A many-to-many join pairs about this many rows of a key, from each side, in one place.
 JOIN_BLOCK_ROWS = Limit("spark.weightbook.joinBlockRows", 1_000)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

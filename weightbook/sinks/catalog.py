@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from weightbook.schemas import REFINED
-from weightbook.scratch import materialize, new_folder
+from weightbook.scratch import measure, new_folder
 from weightbook.settings import SHUFFLE_PARTITIONS, overridden
-from weightbook.sinks.folders import FolderTable, partitions_of
+from weightbook.sinks.folders import FolderTable
 
 # The name under which the refined rows are published.
 REFINED_TABLE = "acoes_refined"
 
-OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 # Tickers that are safe as a folder name on any file system, even after Spark has escaped them.
 FOLDER_SAFE = r"\A(?!__HIVE_DEFAULT_PARTITION__)[ -~]{1,64}\z"
 
@@ -24,83 +23,67 @@ class CatalogTable(FolderTable):
     """An external catalog table partitioned by ``anomesdia``.
 
     Opening it creates the table, or adds the columns that it lacks. Old files are never rewritten for
-    a new column; they read it as null.
+    a new column; they read it as null. Columns that other jobs have added come after the declared ones.
     """
 
     partition_columns = ["anomesdia"]
+    helper_fields: list[StructField] = []
 
     def __init__(self, spark: SparkSession, name: str, path: str, schema: str | StructType) -> None:
         super().__init__(spark, _qualified(spark, path), schema)
         self.name = name
+        self.foreign_fields: list[StructField] = []
+        own = StructType([*self.schema.toNullable(), *self.helper_fields])
         if spark.catalog.tableExists(name):
-            self._update()
+            self._update(own)
         else:
-            self._create()
+            self._create(own)
+        self.schema = StructType([*self.schema, *self.foreign_fields])
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The published rows, by SQL. Columns that other jobs have added come after the declared ones."""
-        rows = self._select()
-        rows = rows.select(*self.schema.names, *(name for name in rows.columns if name not in self.schema.names))
+        """The published rows, by SQL."""
+        rows = self._select().select(*self.schema.names)
         return rows if partitions is None else rows.where(F.col("anomesdia").isin(list(partitions)))
 
-    def append(self, rows: DataFrame) -> None:
-        self._arranged(rows).write.insertInto(self.name)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        with overridden(rows.sparkSession, {OVERWRITE_MODE: "dynamic"}):
-            self._arranged(rows).write.insertInto(self.name, overwrite=True)
-
-    def _empty_partition(self, partition: dt.date) -> None:
-        self._replace_day(self._no_rows(), partition)
-
-    def _replace_day(self, rows: DataFrame, day: dt.date) -> None:
-        partition = ", ".join([f"anomesdia = DATE '{day.isoformat()}'", *self.partition_columns[1:]])
-        with overridden(self.spark, {OVERWRITE_MODE: "static"}):
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT * FROM {{rows}}",
-                rows=self._arranged(rows.where(F.col("anomesdia") == day)).drop("anomesdia"),
-            )
-
-    def _stored_fields(self) -> list[StructField]:
-        return self.schema.toNullable().fields
-
     def _select(self) -> DataFrame:
         return self.spark.sql("SELECT * FROM IDENTIFIER(:name)", {"name": self.name})
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return self._in_table_order(rows).hint("rebalance", "anomesdia")
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        lacking = [field for field in self.foreign_fields if field.name not in rows.columns]
+        return super()._conformed(rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking}))
 
-    def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        """Inserts go by position. Columns that ``rows`` lacks are filled with nulls."""
-        return rows.select(
-            *(
-                F.col(field.name) if field.name in rows.columns else F.lit(None).alias(field.name)
-                for field in self.spark.table(self.name).schema
-            )
-        )
+    def _write(self, rows: DataFrame, mode: str) -> set:
+        days = super()._write(rows, mode)
+        if days:
+            partitions = " ".join(f"PARTITION (anomesdia = DATE '{day}')" for day in sorted(days))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(self.name)
+        return days
 
-    def _create(self) -> None:
-        columns = StructType(self._stored_fields()).toDDL()
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
+    def _write_empty(self, partition: dt.date) -> None:
+        super()._write_empty(partition)
+        self.spark.catalog.refreshTable(self.name)
+
+    def _create(self, columns: StructType) -> None:
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns}) USING parquet "
-            f"PARTITIONED BY ({', '.join(self.partition_columns)}) LOCATION '{location}'"
+            f"CREATE TABLE {self.name} ({columns.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({', '.join(self.partition_columns)}) LOCATION {_literal(self.path)}"
         )
-        if self._holds(None):
+        if self.holds():
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _update(self) -> None:
+    def _update(self, columns: StructType) -> None:
         self.spark.catalog.refreshTable(self.name)
         described = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        columns = self.spark.catalog.listColumns(self.name)
-        partitioned_by = [column.name for column in columns if column.isPartition]
+        partitioned_by = [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
         if _qualified(self.spark, described["Location"]) != self.path or partitioned_by != self.partition_columns:
             raise ValueError(
                 f"Table {self.name} lies in {described['Location']} and is partitioned by {partitioned_by}, "
                 f"but this job writes to {self.path} by {self.partition_columns}."
             )
-        known = {column.name for column in columns}
-        added = [field for field in self._stored_fields() if field.name not in known]
+        published = self.spark.table(self.name).schema
+        self.foreign_fields = [field for field in published if field.name not in columns.names]
+        added = [field for field in columns if field.name not in published.names]
         if added:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
 
@@ -113,15 +96,7 @@ class TickerCatalogTable(CatalogTable):
     """
 
     partition_columns = ["anomesdia", "ticker"]
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace whole days. A dynamic overwrite would leave the folders of dropped tickers behind."""
-        rows = materialize(rows)
-        for day in sorted(partitions_of(rows)):
-            self._replace_day(rows, day)
-
-    def _stored_fields(self) -> list[StructField]:
-        return [*super()._stored_fields(), StructField("odd_ticker", StringType())]
+    helper_fields = [StructField("odd_ticker", StringType())]
 
     def _select(self) -> DataFrame:
         return self.spark.sql(
@@ -129,11 +104,30 @@ class TickerCatalogTable(CatalogTable):
             {"name": self.name},
         )
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _write(self, rows: DataFrame, mode: str) -> set:
+        """Write day by day. A dynamic overwrite would leave the folders of dropped tickers behind."""
+        rows, found = measure(self._conformed(rows), days=self.partitioning.values)
+        for day in sorted(found.days):
+            self._write_day(rows, day, "OVERWRITE" if mode == "overwrite" else "INTO")
+        return set(found.days)
+
+    def _write_empty(self, partition: dt.date) -> None:
+        self._write_day(self._no_rows(), partition, "OVERWRITE")
+
+    def _write_day(self, rows: DataFrame, day: dt.date, action: str) -> None:
         ticker = F.col("ticker")
         safe = ticker.rlike(FOLDER_SAFE)
-        stored = rows.withColumns({"ticker": F.when(safe, ticker), "odd_ticker": F.when(~safe, ticker)})
-        return self._in_table_order(stored).repartition(SHUFFLE_PARTITIONS.of(self.spark), "ticker")
+        stored = (
+            rows.where(F.col("anomesdia") == day)
+            .withColumns({"ticker": F.when(safe, ticker), "odd_ticker": F.when(~safe, ticker)})
+            .select(*(name for name in self.spark.table(self.name).columns if name != "anomesdia"))
+            .repartition(SHUFFLE_PARTITIONS.of(self.spark), "ticker", "odd_ticker")
+        )
+        with overridden(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+            self.spark.sql(
+                f"INSERT {action} {self.name} PARTITION (anomesdia = DATE '{day}', ticker) SELECT * FROM {{stored}}",
+                stored=stored,
+            )
 
 
 def open_refined(
@@ -148,10 +142,14 @@ def trial_lake(spark: SparkSession, label: str) -> tuple[str, str]:
     """A fresh folder, and a refined table name in a fresh database, for a run that must disturb nothing."""
     folder = new_folder(spark, label)
     database = folder.rpartition("/")[2]
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+    spark.sql(f"CREATE DATABASE {database} LOCATION {_literal(folder)}")
     return folder, f"{database}.{REFINED_TABLE}"
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path. The catalog would resolve a relative one against its warehouse."""
     given = spark._jvm.org.apache.hadoop.fs.Path(path)

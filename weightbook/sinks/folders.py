@@ -7,11 +7,12 @@ Plain folders have no transactions: a table must have one writer at a time.
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weightbook.scratch import materialize
+from weightbook.operators.joins import Lookup, lookup
+from weightbook.scratch import materialize, measure
 
 
 class Partitioning(NamedTuple):
@@ -23,6 +24,11 @@ class Partitioning(NamedTuple):
     name: str
     value: Column
 
+    @property
+    def values(self) -> Column:
+        """Aggregate: the partitions that some rows fall into."""
+        return F.collect_set(self.value)
+
 
 def by_day(column: str = "anomesdia") -> Partitioning:
     """One folder per value of a date column."""
@@ -68,75 +74,93 @@ class FolderTable:
         self.partitioning = partitioning or by_day()
         self.file_format = file_format
 
+    def holds(self, partitions: Collection | None = None) -> bool:
+        """Whether the table, or any of the given partitions, has been written."""
+        return path_exists(self.spark, self._folders(partitions))
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows; none before the first write. Only the given partitions are even listed."""
-        if not self._holds(partitions):
+        if not self.holds(partitions):
             return self._no_rows()
         reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", self.path)
         return reader.load(self._folders(partitions)).select(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._writer(rows).mode("append").save(self.path)
+    def append(self, rows: DataFrame) -> set:
+        """Add rows, and return the partitions that they fell into."""
+        return self._write(rows, "append")
 
     def append_missing(self, rows: DataFrame, key: list[str]) -> None:
         """Add the rows whose key is not stored yet, which also completes an append that was cut off."""
-        if self._holds(None):
-            rows = materialize(rows)
-            rows = rows.join(self.read(partitions_of(rows, self.partitioning)), key, "left_anti")
+        if self.holds():
+            rows, found = measure(rows.select(*self.schema.names), partitions=self.partitioning.values)
+            rows = rows.join(self.read(found.partitions), key, "left_anti")
         self.append(rows)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall into, and leave the others."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+    def replace_partitions(self, rows: DataFrame) -> set:
+        """Make ``rows`` the whole content of the partitions that they fall into, and return those."""
+        return self._write(rows, "overwrite")
 
-    def replace_groups(self, rows: DataFrame, key: list[str], scope: DataFrame | None = None) -> None:
-        """Replace the stored rows of some keys by ``rows``, rewriting only the partitions concerned.
+    def upsert(self, rows: DataFrame, key: list[str], known_keys: DataFrame | None = None) -> None:
+        """Replace the stored rows of every key that occurs in ``rows``. Other partitions are not touched.
 
-        The keys are those of ``rows``, or else those of ``scope``, which must include them and hold the
-        column that the table is partitioned on. A key in scope that has no new rows is deleted.
+        A caller that has a cheaper source of exactly these keys and their partition column passes it as
+        ``known_keys``, which saves storing ``rows`` on the way.
         """
-        if not self._holds(None):
+        if self.holds():
+            if known_keys is None:
+                rows = known_keys = materialize(self._conformed(rows))
+            replaced = self._keys(known_keys, key)
+            rows = self._others(replaced, replaced.figures.partitions).union(self._conformed(rows))
+        self.replace_partitions(rows)
+
+    def replace_groups(self, rows: DataFrame, key: list[str], scope: DataFrame) -> None:
+        """As `upsert`, but every key in ``scope`` is replaced, so that one without new rows is deleted.
+
+        ``scope`` must include the keys of ``rows`` and hold the column that the table is partitioned on.
+        """
+        if not self.holds():
             self.replace_partitions(rows)
             return
-        rows = materialize(rows.select(*self.schema.names))
-        filled = partitions_of(rows, self.partitioning)
-        unfilled = set() if scope is None else partitions_of(scope, self.partitioning) - filled
-        replaced = (rows if scope is None else scope).select(*key).distinct()
+        rows, filled = measure(self._conformed(rows), partitions=self.partitioning.values)
+        replaced = self._keys(scope, key)
+        unfilled = {each for each in set(replaced.figures.partitions) - set(filled.partitions) if self.holds([each])}
+        emptied = unfilled and unfilled - partitions_of(self._others(replaced, unfilled), self.partitioning)
+        self.replace_partitions(self._others(replaced, replaced.figures.partitions).union(rows))
+        for partition in emptied:
+            self._write_empty(partition)
 
-        def kept(partitions: set) -> DataFrame:
-            return self.read(partitions).join(replaced, key, "left_anti")
+    def _keys(self, rows: DataFrame, key: list[str]) -> Lookup:
+        keys = rows.select(*key, self.partitioning.value.alias("_partition")).distinct()
+        return lookup(keys, partitions=F.collect_set("_partition"))
 
-        emptied = unfilled and unfilled - partitions_of(kept(unfilled), self.partitioning)
-        self.replace_partitions(kept(filled | unfilled).unionByName(rows, allowMissingColumns=True))
-        for partition in emptied:
-            if self._holds([partition]):
-                self._empty_partition(partition)
+    def _others(self, keys: Lookup, partitions: Collection) -> DataFrame:
+        return self.read(partitions).join(keys.side, keys.rows.columns[:-1], "left_anti")
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names)
 
-    def _empty_partition(self, partition: object) -> None:
+    def _write(self, rows: DataFrame, mode: str) -> set:
+        """Rebalancing packs a small partition into one file and shares a hot one among many tasks."""
+        name, value = self.partitioning
+        written = Observation()
+        placed = self._conformed(rows).withColumn(name, value).hint("rebalance", name)
+        writer = placed.observe(written, F.collect_set(name).alias("partitions")).write.partitionBy(name)
+        writer.save(self.path, self.file_format, mode, partitionOverwriteMode="dynamic")
+        return set(written.get["partitions"])
+
+    def _write_empty(self, partition: object) -> None:
         """A dynamic overwrite skips partitions that get no rows, so these are overwritten by name."""
         nothing = self._no_rows().drop(self.partitioning.name)
-        nothing.write.format(self.file_format).mode("overwrite").save(
-            f"{self.path}/{self.partitioning.name}={partition}"
-        )
+        nothing.write.save(f"{self.path}/{self.partitioning.name}={partition}", self.file_format, "overwrite")
 
     def _folders(self, partitions: Collection | None) -> str:
         if partitions is None:
             return self.path
         return f"{self.path}/{self.partitioning.name}={{{','.join(sorted(map(str, partitions)))}}}"
 
-    def _holds(self, partitions: Collection | None) -> bool:
-        return path_exists(self.spark, self._folders(partitions))
-
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing packs a small partition into one file and shares a hot one among many tasks."""
-        name, value = self.partitioning
-        placed = rows.select(*self.schema.names).withColumn(name, value).hint("rebalance", name)
-        return placed.write.format(self.file_format).partitionBy(name)
-
 
 def store(
     rows: DataFrame,
@@ -147,5 +171,8 @@ def store(
 ) -> DataFrame:
     """Merge ``rows`` by ``key`` into a table of their own schema, and return that table's rows."""
     table = FolderTable(rows.sparkSession, path, rows.schema, partitioning)
-    table.replace_groups(rows, key, scope)
+    if scope is None:
+        table.upsert(rows, key)
+    else:
+        table.replace_groups(rows, key, scope)
     return table.read()

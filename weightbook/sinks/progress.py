@@ -1,8 +1,11 @@
 """The record that lets an incremental job find out what it has not done yet."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from weightbook.scratch import materialize
+from weightbook.operators.joins import Lookup, lookup
 from weightbook.sinks.folders import FolderTable, by_month
 
 PROCESSED_FILES = "indice string, anomesdia date, file_path string, modified_at timestamp_ntz"
@@ -11,13 +14,18 @@ PROCESSED_FILES = "indice string, anomesdia date, file_path string, modified_at
 class Progress(FolderTable):
     """The files that a job has finished with. Append to it only after the job's own write.
 
-    It names files instead of keeping a high-water mark, so a file that shows up late with an old
+    It names files instead of keeping just a high-water mark, so a file that shows up late with an old
     modification time is not overlooked.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, PROCESSED_FILES, by_month())
 
-    def pending(self, files: DataFrame) -> DataFrame:
-        """Those of ``files`` that are not on record, fixed as of now."""
-        return materialize(files.join(self.read(), ["file_path", "modified_at"], "left_anti"))
+    def pending(self, files: DataFrame) -> Lookup:
+        """Those of ``files`` that are not on record, fixed as of now, with their ``days`` as a figure."""
+        unknown = files.join(self.read(), ["file_path", "modified_at"], "left_anti")
+        return lookup(unknown, days=F.collect_set("anomesdia"))
+
+    def latest_time(self) -> dt.datetime | None:
+        """When the newest file on record was modified."""
+        return self.read().agg(F.max("modified_at")).first()[0] if self.holds() else None

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.functions.addresses import SERVICE_URL, page_url
+from weightbook.functions.dates import zoneless
 from weightbook.operators.pages import PAGE, dated_runs, decode_answers, is_good
 from weightbook.schemas import INDEX_DAY, RESPONSES
 from weightbook.scratch import materialize
@@ -29,7 +30,7 @@ Fetcher = Callable[[DataFrame], DataFrame]
 
 def start_runs(feeds: DataFrame, started_at: dt.datetime) -> DataFrame:
     """One run per feed. Ids follow from the index and the start, so a restarted job gets the same ones."""
-    start = F.lit(started_at.isoformat()).cast("timestamp_ntz")
+    start = zoneless(started_at)
     run_id = F.shiftrightunsigned(F.xxhash64("indice", start), 1)
     return feeds.select(run_id.alias("run_id"), "indice", start.alias("started_at"))
 

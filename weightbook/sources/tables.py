@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 from weightbook import schemas
 from weightbook.functions.paths import decode_path, partition_index
 from weightbook.operators.snapshots import run_as_file
+from weightbook.session import tune
 
 DEFAULT_INDEX = "default"
 
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables in a folder, each stored as a file or folder named ``NAME.parquet``."""
+    """The input tables in a folder, each stored as a file or folder named ``NAME.parquet``.
+
+    Opening them also applies `session.tune`, for sessions that were started elsewhere.
+    """
 
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 

@@ -2,29 +2,24 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from weightbook.functions.dates import at_hour, epoch_micros
+from weightbook.functions.dates import at_hour, slot_of, zoneless
 from weightbook.functions.paths import decode_path, is_data_file, partition_date, partition_index
-from weightbook.operators.arrivals import decode_messages, triggered_paths
+from weightbook.operators.arrivals import decode_messages, distinct_messages, triggered_paths
+from weightbook.operators.joins import lookup
 from weightbook.schemas import LISTING
-from weightbook.scratch import materialize
-from weightbook.sinks.folders import FolderTable, by_month, partitions_of
-from weightbook.streaming.job import StreamJob, for_each_batch
+from weightbook.scratch import materialize, measure
+from weightbook.sinks.folders import FolderTable, by_month
+from weightbook.streaming.job import StreamJob, first_seen, for_each_batch
 
 HOURLY = "window_start timestamp_ntz, n_messages bigint, n_failed bigint, n_records bigint, total_bytes bigint"
 BURSTS = "indice string, first_at timestamp_ntz, last_at timestamp_ntz, n_files bigint, total_bytes bigint"
 ANNOUNCEMENTS = "file_path string, slot bigint, first_at timestamp_ntz, last_at timestamp_ntz"
 
 
-def _slot(time: Column, length: dt.timedelta) -> Column:
-    """The number of the fixed-length slot that a time falls in."""
-    micros, width = epoch_micros(time), F.lit(length // dt.timedelta(microseconds=1))
-    return F.call_function("div", micros - F.pmod(micros, width), width)
-
-
 def _file_sink(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").options(
         path=f"{folder}/{name}", checkpointLocation=f"{folder}/checkpoint/{name}"
@@ -38,18 +33,12 @@ def dispatch_once(events: DataFrame, folder: str) -> StreamJob:
     """
     spark, path = events.sparkSession, F.col("input_file")
     messages = decode_messages(events)
-    requests = (
-        messages.select(F.explode(F.transform("records.uri", decode_path)).alias("input_file"))
-        .withColumn("anomesdia", partition_date(path))
-        .where(is_data_file(path) & F.col("anomesdia").isNotNull())
-        .dropDuplicates(["input_file"])
-    )
+    named = messages.select(F.explode(F.transform("records.uri", decode_path)).alias("input_file"))
+    dated = named.withColumn("anomesdia", partition_date(path))
+    requests = first_seen(dated.where(is_data_file(path) & F.col("anomesdia").isNotNull()), "input_file")
     incomplete = F.when(F.exists("records.uri", F.isnull), "a later record lacks a bucket name or an object key")
-    dead_letters = (
-        messages.select("event_id", "sent_at", "payload", F.coalesce("error", incomplete).alias("error"))
-        .where(F.col("error").isNotNull())
-        .dropDuplicates(["event_id"])
-    )
+    checked = messages.select("event_id", "sent_at", "payload", F.coalesce("error", incomplete).alias("error"))
+    dead_letters = first_seen(checked.where(F.col("error").isNotNull()), "event_id")
     writers = [_file_sink(requests, folder, "requests"), _file_sink(dead_letters, folder, "dead_letters")]
     return StreamJob(spark, writers, lambda: spark.read.schema(requests.schema).parquet(f"{folder}/requests"))
 
@@ -57,16 +46,15 @@ def dispatch_once(events: DataFrame, folder: str) -> StreamJob:
 def hourly_traffic(events: DataFrame, folder: str) -> StreamJob:
     """Keep messages, failures, records and announced bytes per hour of ``sent_at`` in ``folder/hourly``."""
     valid = F.col("error").isNull()
-    announced_bytes = F.aggregate("records.size", F.lit(0).cast("bigint"), lambda total, size: total + F.zeroifnull(size))
+    announced = F.aggregate("records.size", F.lit(0).cast("bigint"), lambda total, size: total + F.zeroifnull(size))
+    messages = decode_messages(events).select(
+        "event_id",
+        at_hour(F.col("sent_at").cast("date"), F.hour("sent_at")).alias("window_start"),
+        F.when(valid, F.size("records")).alias("n_records"),
+        F.when(valid, announced).alias("bytes"),
+    )
     hours = (
-        decode_messages(events)
-        .select(
-            "event_id",
-            at_hour(F.col("sent_at").cast("date"), F.hour("sent_at")).alias("window_start"),
-            F.when(valid, F.size("records")).alias("n_records"),
-            F.when(valid, announced_bytes).alias("bytes"),
-        )
-        .dropDuplicates(["event_id"])
+        first_seen(messages, "event_id")
         .groupBy("window_start")
         .agg(
             F.count("*").alias("n_messages"),
@@ -77,8 +65,8 @@ def hourly_traffic(events: DataFrame, folder: str) -> StreamJob:
     )
     table = FolderTable(events.sparkSession, f"{folder}/hourly", HOURLY, by_month("window_start"))
 
-    def update(changed_hours: DataFrame) -> None:
-        table.replace_groups(changed_hours, ["window_start"])
+    def update(changed_hours: DataFrame, _: int) -> None:
+        table.upsert(changed_hours, ["window_start"])
 
     return StreamJob(events.sparkSession, [for_each_batch(hours, update, f"{folder}/checkpoint", "update")], table.read)
 
@@ -100,6 +88,16 @@ def _join_slots(slots: DataFrame, gap: dt.timedelta) -> DataFrame:
     )
 
 
+def _lasting_until(table: FolderTable, starts: DataFrame) -> DataFrame:
+    """The table's spans that do not end before their index's earliest ``first_at`` among ``starts``.
+
+    The earliest start of all is pushed down to the scan, so that old files are skipped.
+    """
+    since = lookup(starts.groupBy("indice").agg(F.min("first_at").alias("since")), earliest=F.min("since"))
+    recent = table.read().where(F.col("last_at") >= zoneless(since.figures.earliest))
+    return recent.join(since.side, "indice").where(F.col("last_at") >= F.col("since"))
+
+
 def rerun_bursts(objects: DataFrame, folder: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> StreamJob:
     """Keep, in ``folder/bursts``, each index's runs of two or more data files at most ``gap`` apart.
 
@@ -111,7 +109,7 @@ def rerun_bursts(objects: DataFrame, folder: str, gap: dt.timedelta = dt.timedel
     counted = (
         objects.withColumn("indice", partition_index(path))
         .where(is_data_file(path) & F.col("indice").isNotNull())
-        .groupBy("indice", _slot(time, gap).alias("slot"))
+        .groupBy("indice", slot_of(time, gap).alias("slot"))
         .agg(
             F.min(time).alias("first_at"),
             F.max(time).alias("last_at"),
@@ -121,15 +119,15 @@ def rerun_bursts(objects: DataFrame, folder: str, gap: dt.timedelta = dt.timedel
     )
     slots = FolderTable(spark, f"{folder}/slots", f"{BURSTS}, slot bigint", by_month("first_at"))
     bursts = FolderTable(spark, f"{folder}/bursts", BURSTS, by_month("first_at"))
-    in_reach, key = F.col("last_at") >= F.col("since"), ["indice", "first_at"]
+    key = ["indice", "first_at"]
 
-    def update(changed: DataFrame) -> None:
+    def update(changed: DataFrame, _: int) -> None:
         changed = materialize(changed)
-        slots.append(changed)
-        reach = changed.groupBy("indice").agg((F.min("first_at") - gap).alias("since"))
-        reopened = materialize(bursts.read().join(reach, "indice").where(in_reach).select(*key))
-        redo = reopened.union(reach).groupBy("indice").agg(F.min("first_at").alias("since"))
-        rebuilt = materialize(_join_slots(slots.read().join(redo, "indice").where(in_reach), gap))
+        if not slots.append(changed):
+            return
+        reach = changed.select("indice", (F.col("first_at") - gap).alias("first_at"))
+        reopened = materialize(_lasting_until(bursts, reach).select(*key))
+        rebuilt = materialize(_join_slots(_lasting_until(slots, reopened.union(reach)), gap))
         bursts.replace_groups(rebuilt, key, scope=reopened.union(rebuilt.select(*key)))
 
     return StreamJob(spark, [for_each_batch(counted, update, f"{folder}/checkpoint", "update")], bursts.read)
@@ -147,25 +145,26 @@ def unannounced_files(
     spark, written = objects.sparkSession, F.col("modified_at")
     announcements = FolderTable(spark, f"{folder}/announcements", ANNOUNCEMENTS, by_month("first_at"))
     unannounced = FolderTable(spark, f"{folder}/unannounced", LISTING, by_month("modified_at"))
-    both = objects.where(is_data_file(F.col("file_path"))).unionByName(
-        triggered_paths(decode_messages(events)), allowMissingColumns=True
-    )
+    both = objects.where(is_data_file(F.col("file_path"))).unionByName(events, allowMissingColumns=True)
 
-    def match(batch: DataFrame) -> None:
-        batch = materialize(batch)
-        heard = (
-            batch.where(written.isNull())
-            .groupBy("file_path", _slot(F.col("sent_at"), deadline).alias("slot"))
+    def match(batch: DataFrame, _: int) -> None:
+        heard = lookup(
+            triggered_paths(distinct_messages(batch.where(written.isNull()).select(*events.columns)))
+            .groupBy("file_path", slot_of(F.col("sent_at"), deadline).alias("slot"))
             .agg(F.min("sent_at").alias("first_at"), F.max("sent_at").alias("last_at"))
         )
-        announcements.append(heard)
-        waiting = unannounced.read().join(heard, "file_path", "left_semi")
-        files = materialize(waiting.union(batch.where(written.isNotNull()).select(*waiting.columns)).distinct())
-        edges = files.withColumn("edge", F.explode(F.array(written, written + deadline)))
+        announcements.append(heard.rows)
+        waiting = unannounced.read().join(heard.side, "file_path", "left_semi")
+        arrived = batch.where(written.isNotNull()).select(*waiting.columns)
+        files, months = measure(
+            waiting.union(arrived).distinct().withColumn("due_at", written + deadline),
+            written=by_month("modified_at").values,
+            due=by_month("due_at").values,
+        )
         on_time = (
-            edges.withColumn("slot", _slot(F.col("edge"), deadline))
-            .join(announcements.read(partitions_of(edges, by_month("edge"))), ["file_path", "slot"])
-            .where((F.col("last_at") >= written) & (F.col("first_at") <= written + deadline))
+            files.withColumn("slot", F.explode(F.array(slot_of(written, deadline), slot_of(written, deadline) + 1)))
+            .join(announcements.read({*months.written, *months.due}), ["file_path", "slot"])
+            .where((F.col("last_at") >= written) & (F.col("first_at") <= F.col("due_at")))
         )
         unannounced.replace_groups(files.join(on_time, "file_path", "left_anti"), ["file_path"], scope=files)
 

@@ -16,7 +16,7 @@ from weightbook.operators.pages import (
 )
 from weightbook.plans.extract import EXTRACTED_KEY, raw_folder
 from weightbook.scratch import materialize
-from weightbook.sinks.folders import FolderTable, partitions_of
+from weightbook.sinks.folders import FolderTable
 from weightbook.streaming.job import StreamJob, for_each_batch
 
 GOOD_PAGES = (
@@ -34,11 +34,11 @@ def extract_pages(responses: DataFrame, runs: DataFrame, folder: str) -> StreamJ
     spark = responses.sparkSession
     pages, raw = FolderTable(spark, f"{folder}/pages", GOOD_PAGES), raw_folder(spark, folder)
 
-    def release(batch: DataFrame) -> None:
+    def release(batch: DataFrame, _: int) -> None:
         arrived = materialize(dated_runs(runs).join(decode_pages(batch).where(is_good()), "run_id"))
-        pages.append(arrived)
+        days = pages.append(arrived)
         lowest = broadcast_if_small(arrived.groupBy("run_id").agg(F.min("page").alias("lowest_new")))
-        ready = leading_pages(pages.read(partitions_of(arrived)).join(lowest, "run_id"))
+        ready = leading_pages(pages.read(days).join(lowest, "run_id"))
         items = page_items(ready.where(F.col("page") >= F.col("lowest_new")))
         raw.append_missing(keep_first(clean_items(items)), EXTRACTED_KEY)
 

@@ -1,9 +1,10 @@
 """Starting and feeding streaming jobs."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -46,11 +47,24 @@ class StreamJob:
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, mode: str = "append"
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that passes each batch to ``handle``, which must be safe to repeat."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda batch, _: handle(batch))
+    """A writer that passes each batch and its number to ``handle``, which must be safe to repeat."""
+    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
+
+
+def first_seen(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's row, once. Rows with one key must be copies of one another, in flat columns.
+
+    Spark's streaming deduplication sends every copy to its key's task, so a flood of one message would
+    stall that task. Copies are therefore thinned out first, in whichever task reads them.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
 def watch(spark: SparkSession, inbox: str, schema: str | StructType, files_per_batch: int = 1_000) -> DataFrame:

@@ -1,21 +1,16 @@
 """Streams over arriving raw files: the refined table, tier alerts and each index's current portfolio."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from weightbook.functions.tiers import size_tier
-from weightbook.operators.refinement import (
-    PUBLISHED_NAMES,
-    affected_by,
-    day_before,
-    days_around,
-    refine,
-    restricted_to,
-    snapshots_around,
-)
-from weightbook.operators.snapshots import portfolios
+from weightbook.operators.backlog import Backlog, days_around, is_due
+from weightbook.operators.refinement import PUBLISHED_NAMES, day_before, holding_history, refine
+from weightbook.operators.snapshots import FILE, portfolios
 from weightbook.schemas import HOLDING, INDEX_DAY, RAW
-from weightbook.scratch import materialize
 from weightbook.sinks.folders import FolderTable, by_bucket, by_month, partitions_of
 from weightbook.streaming.job import StreamJob, for_each_batch
 
@@ -29,28 +24,33 @@ SERVED = (
 )
 
 
-def _absorb(batch: DataFrame, received: FolderTable) -> tuple[DataFrame, DataFrame]:
-    """Add a batch to the rows received so far. Returns the index-days it affects and refined rows around them.
+def _refining(files: DataFrame, folder: str, publish: Callable[[DataFrame, DataFrame], None]) -> DataStreamWriter:
+    """After each batch, pass ``publish`` the refined rows of its `Backlog` and the index-days that are due.
 
-    The received rows are the job's state. Being a table by day, it is read only around the batch's days
-    and never held in memory. A batch that is run twice leaves its rows twice, and they count once.
+    The rows received so far are the job's state. Being a table by day, it is read only around the batch's
+    days and never held in memory. A batch that is run twice leaves its rows twice, and they count once.
     """
-    received.append(batch)
-    changed = materialize(batch.select(*INDEX_DAY).distinct())
-    nearby = snapshots_around(received.read(days_around(partitions_of(changed))), changed)
-    unique = nearby.repartition("indice", "codigo").dropDuplicates(["indice", "codigo", "anomesdia"])
-    return affected_by(changed), refine(unique)
+    received = FolderTable(files.sparkSession, f"{folder}/received", f"{RAW}, batch_id bigint")
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        days = received.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        nearby = received.read(days_around(days))
+        backlog = Backlog(nearby.groupBy(*FILE).agg(F.bool_or(F.col("batch_id") == batch_id).alias("is_new")))
+        if backlog.days:
+            is_copy = F.lag("anomesdia").over(holding_history()).eqNullSafe(F.col("anomesdia"))
+            rows = backlog.inputs(nearby).withColumnsRenamed(PUBLISHED_NAMES).withColumn("is_copy", is_copy)
+            publish(refine(rows.where(~F.col("is_copy"))), backlog.due)
+
+    return for_each_batch(files, absorb, f"{folder}/checkpoint")
 
 
 def refine_on_arrival(files: DataFrame, folder: str, table: FolderTable) -> StreamJob:
     """Keep a refined table current. A file replaces its own index-day and corrects the next day's changes."""
-    received = FolderTable(files.sparkSession, f"{folder}/received", RAW)
 
-    def publish(batch: DataFrame) -> None:
-        affected, refined = _absorb(batch, received)
-        table.replace_groups(restricted_to(refined, affected), INDEX_DAY)
+    def publish(refined: DataFrame, due: DataFrame) -> None:
+        table.upsert(refined.where(is_due()), INDEX_DAY, known_keys=due)
 
-    return StreamJob(files.sparkSession, [for_each_batch(files, publish, f"{folder}/checkpoint")], table.read)
+    return StreamJob(files.sparkSession, [_refining(files, folder, publish)], table.read)
 
 
 def tier_changes(refined: DataFrame) -> DataFrame:
@@ -64,15 +64,12 @@ def tier_changes(refined: DataFrame) -> DataFrame:
 
 def tier_alerts(files: DataFrame, folder: str) -> StreamJob:
     """Keep ``folder/alerts`` equal to `tier_changes`, withdrawing what reruns and late files disprove."""
-    spark = files.sparkSession
-    received = FolderTable(spark, f"{folder}/received", RAW)
-    alerts = FolderTable(spark, f"{folder}/alerts", ALERTS, by_month())
+    alerts = FolderTable(files.sparkSession, f"{folder}/alerts", ALERTS, by_month())
 
-    def review(batch: DataFrame) -> None:
-        affected, refined = _absorb(batch, received)
-        alerts.replace_groups(restricted_to(tier_changes(refined), affected), INDEX_DAY, scope=affected)
+    def review(refined: DataFrame, due: DataFrame) -> None:
+        alerts.replace_groups(tier_changes(refined).where(is_due()), INDEX_DAY, scope=due)
 
-    return StreamJob(spark, [for_each_batch(files, review, f"{folder}/checkpoint")], alerts.read)
+    return StreamJob(files.sparkSession, [_refining(files, folder, review)], alerts.read)
 
 
 def current_portfolios(files: DataFrame, folder: str) -> StreamJob:
@@ -83,8 +80,9 @@ def current_portfolios(files: DataFrame, folder: str) -> StreamJob:
     """
     served = FolderTable(files.sparkSession, f"{folder}/portfolios", SERVED, by_bucket())
 
-    def serve(batch: DataFrame) -> None:
-        arrived = batch.withColumnsRenamed(PUBLISHED_NAMES).withColumn("nivel_participacao", size_tier(F.col("part_pct")))
+    def serve(batch: DataFrame, _: int) -> None:
+        tier = size_tier(F.col("part_pct"))
+        arrived = batch.withColumnsRenamed(PUBLISHED_NAMES).withColumn("nivel_participacao", tier)
         contenders = served.read(partitions_of(arrived, served.partitioning)).unionByName(arrived)
         served.replace_partitions(portfolios(contenders).dropDuplicates(HOLDING))
 
