@@ -9,11 +9,6 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
-def opens_with(text: Column, bracket: str) -> Column:
-    """Whether the first JSON token of ``text`` is ``bracket``."""
-    return text.rlike(rf"\A[ \t\r\n]*+\{bracket}")
-
-
 def quote_numbers(text: Column, keys: Iterable[str]) -> Column:
     """Turn the numbers under ``keys`` into strings, so that they are read exactly as they were written.
 
@@ -34,27 +29,36 @@ def parse_document(text: Column, schema: str) -> Column:
     """The whole of ``text`` as a value of ``schema``; null if it is not valid JSON of that shape.
 
     ``from_json`` alone forgives text after the first value, and may keep a part of a cut-off document.
-    Here the text is put in an envelope whose last field is reached only after exactly one valid value.
+    Here the text is put in an envelope, where it has to be the sole element of an array that is followed
+    by one more field.
+    """
+    enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    return once(
+        F.from_json(enveloped, f"values array<{schema}>, complete boolean", STRICT),
+        lambda parsed: F.when(parsed["complete"] & (F.array_size(parsed["values"]) == 1), parsed["values"][0]),
+    )
+
+
+def one_by_one(values: Column, element: str) -> Column:
+    """Read an array of variants as values of the schema ``element``, leaving those of another shape empty.
+
+    Spark gives up on a whole array when one element has the wrong shape; this is the way to read it then.
     """
-    enveloped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    envelope = F.from_json(enveloped, f"value {schema}, complete boolean", STRICT)
-    return once(envelope, lambda parsed: F.when(parsed["complete"], parsed["value"]))
+    return F.transform(values, lambda value: F.from_json(F.to_json(value), element, STRICT))
 
 
 def parse_array_field(text: Column, field: str, element: str) -> Column:
     """Read the array under ``field`` of a JSON object, as ``struct<is_object, elements>``.
 
     ``is_object`` is false unless the text is a valid JSON object. ``elements`` is null unless the field
-    holds an array. Spark gives up on a whole array when one element has the wrong shape; such arrays
-    are read again element by element, so that only the bad element comes back empty.
+    holds an array. An element of the wrong shape comes back empty and does not spoil the others.
     """
-    loose = parse_document(text, f"struct<{field}: array<string>>")[field]
-    one_by_one = F.transform(loose, lambda item: F.from_json(item, element, STRICT))
+    salvaged = one_by_one(parse_document(text, f"struct<{field}: array<variant>>")[field], element)
     return once(
         parse_document(text, f"struct<{field}: array<{element}>>"),
         lambda document: F.struct(
             document.isNotNull().alias("is_object"),
-            F.when(document.isNotNull(), F.coalesce(document[field], one_by_one)).alias("elements"),
+            F.when(document.isNotNull(), F.coalesce(document[field], salvaged)).alias("elements"),
         ),
     )
 

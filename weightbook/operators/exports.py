@@ -4,27 +4,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.functions.dates import iso_date
-from weightbook.functions.documents import STRICT, opens_with, parse_document, unpack
+from weightbook.functions.documents import one_by_one, parse_document, unpack
 from weightbook.operators.joins import broadcast_if_small
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize
 
-EXPORTED_ROW = "codigo string, acao string, tipo string, qtde_teorica bigint, part_pct double, anomesdia string"
+EXPORTED_ROW = "struct<codigo string, acao string, tipo string, qtde_teorica bigint, part_pct double, anomesdia string>"
 
 
 def decode_exports(exports: DataFrame) -> DataFrame:
-    """Add ``elements``, the JSON text of each array element, and ``error``, null for a readable export.
+    """Add the array's ``elements``, and an ``error`` that is null if all of them are objects.
 
     Exports are few and large, so they are shared out among the tasks before they are parsed.
     """
-    elements = parse_document(F.col("content"), "array<string>").alias("elements")
-    all_objects = F.forall("elements", lambda text: text.isNotNull() & opens_with(text, "{"))
+    content, objects = F.col("content"), F.col("objects")
+    parsed = F.struct(parse_document(content, f"array<{EXPORTED_ROW}>").alias("objects"))
+    salvaged = one_by_one(parse_document(content, "array<variant>"), EXPORTED_ROW)
     error = (
-        F.when(F.col("content").isNull(), "the export has no content")
+        F.when(content.isNull(), "the export has no content")
         .when(F.col("elements").isNull(), "the content is not a JSON array")
-        .when(~all_objects, "the array holds something other than objects")
+        .when(objects.isNull() | F.exists(objects, F.isnull), "the array holds something other than objects")
+    )
+    return (
+        exports.repartition("export_id")
+        .select("*", unpack(parsed))
+        .withColumn("elements", F.coalesce(objects, salvaged))
+        .withColumn("error", error)
+        .drop("objects")
     )
-    return exports.repartition("export_id").select("*", unpack(F.struct(elements))).withColumn("error", error)
 
 
 def exported_rows(decoded: DataFrame) -> DataFrame:
@@ -33,22 +40,19 @@ def exported_rows(decoded: DataFrame) -> DataFrame:
     Older exports carry no date. Their rows get the day of the export and are marked ``date_assumed``.
     """
     own_day = iso_date(F.col("row.anomesdia"))
-    return (
-        decoded.select("export_id", "indice", "exported_at", F.posexplode("elements").alias("pos", "text"))
-        .select("*", unpack(F.struct(F.from_json("text", EXPORTED_ROW, STRICT).alias("row"))))
-        .select(
-            "export_id",
-            "pos",
-            "indice",
-            F.coalesce(own_day, F.col("exported_at").cast("date")).alias("anomesdia"),
-            "row.codigo",
-            "row.acao",
-            "row.tipo",
-            "row.qtde_teorica",
-            "row.part_pct",
-            own_day.isNull().alias("date_assumed"),
-            "exported_at",
-        )
+    rows = decoded.select("export_id", "indice", "exported_at", F.posexplode("elements").alias("pos", "row"))
+    return rows.select(
+        "export_id",
+        "pos",
+        "indice",
+        F.coalesce(own_day, F.col("exported_at").cast("date")).alias("anomesdia"),
+        "row.codigo",
+        "row.acao",
+        "row.tipo",
+        "row.qtde_teorica",
+        "row.part_pct",
+        own_day.isNull().alias("date_assumed"),
+        "exported_at",
     )
 
 

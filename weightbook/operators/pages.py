@@ -123,6 +123,10 @@ def dated_runs(runs: DataFrame) -> DataFrame:
 
 
 def extract(runs: DataFrame, responses: DataFrame, strip_percent: bool = True) -> DataFrame:
-    """Each run's snapshot: its items cleaned, deduplicated and stamped with the run's index and day."""
-    rows = keep_first(clean_items(items_read(responses), strip_percent)).drop("page", "pos")
-    return broadcast_if_small(dated_runs(runs)).join(rows, "run_id")
+    """Each run's snapshot: its items cleaned, deduplicated and stamped with the run's index and day.
+
+    The responses of other runs are dropped before they are shuffled or parsed.
+    """
+    runs = broadcast_if_small(dated_runs(runs))
+    items = items_read(responses.join(runs, "run_id", "left_semi"))
+    return runs.join(keep_first(clean_items(items, strip_percent)).drop("page", "pos"), "run_id")

@@ -1,12 +1,15 @@
 """The extract job: from the service's answers to stored raw snapshots or JSON exports."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import lookup
 from weightbook.operators.pages import dated_runs, decode_pages, extract, is_good
-from weightbook.schemas import EXTRACTED, SNAPSHOT
+from weightbook.schemas import EXTRACTED, RUNS, SNAPSHOT
+from weightbook.scratch import materialize
 from weightbook.sinks.folders import FolderTable, by_bucket, by_month, partitions_of, store
+from weightbook.sources import paged
 
 EXTRACTED_KEY = ["run_id", "codigo"]
 
@@ -16,8 +19,18 @@ def raw_folder(spark: SparkSession, lake: str) -> FolderTable:
     return FolderTable(spark, f"{lake}/raw", EXTRACTED)
 
 
+def collect(feeds: DataFrame, lake: str, fetch: paged.Fetcher, service_url: str, started_at: dt.datetime) -> DataFrame:
+    """Start a run for every feed and ask the service for its pages. Returns what became of each page.
+
+    The runs are added to ``lake/runs`` and the answers to ``lake/pages``, for the other jobs here to read.
+    """
+    runs = paged.start_runs(feeds, started_at)
+    FolderTable(feeds.sparkSession, f"{lake}/runs", RUNS, by_month("started_at")).append_missing(runs, ["run_id"])
+    return paged.collect_pages(feeds, runs, fetch, f"{lake}/pages", service_url)
+
+
 def store_snapshots(runs: DataFrame, responses: DataFrame, lake: str) -> DataFrame:
-    """Append each run's snapshot to ``lake/raw``, and return the report kept in ``lake/run_report``.
+    """Append each run's snapshot to ``lake/raw``, and return these runs' rows of ``lake/run_report``.
 
     Rows that are already stored are skipped, so a restart stores nothing twice. A run without items
     writes nothing and is reported as ``failed``.
@@ -32,7 +45,7 @@ def store_snapshots(runs: DataFrame, responses: DataFrame, lake: str) -> DataFra
         .fillna(0, ["n_rows"])
         .withColumn("status", F.when(F.col("n_rows") > 0, "succeeded").otherwise("failed"))
     )
-    return store(report, f"{lake}/run_report", ["run_id"], by_month())
+    return store(report, f"{lake}/run_report", ["run_id"], by_month()).join(runs, "run_id", "left_semi")
 
 
 def export_latest_runs(runs: DataFrame, responses: DataFrame, lake: str) -> DataFrame:
@@ -42,13 +55,13 @@ def export_latest_runs(runs: DataFrame, responses: DataFrame, lake: str) -> Data
     takes a weight with a ``%`` sign as unreadable. Returns the whole export.
     """
     with_rows = decode_pages(responses.where(F.col("page") == 1)).where(is_good())
-    latest = lookup(
+    latest = materialize(
         runs.join(with_rows, "run_id", "left_semi")
         .groupBy("indice")
         .agg(F.max(F.struct("started_at", "run_id")).alias("run"))
         .select("indice", "run.*")
     )
-    rows = extract(latest.rows, responses.join(latest.side, "run_id", "left_semi"), strip_percent=False)
+    rows = extract(latest, responses, strip_percent=False)
     export = FolderTable(runs.sparkSession, f"{lake}/export", SNAPSHOT, by_bucket(), file_format="json")
-    export.upsert(rows, ["indice"], known_keys=latest.rows)
+    export.upsert(rows, ["indice"], known_keys=latest)
     return export.read()

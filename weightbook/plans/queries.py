@@ -124,7 +124,7 @@ def rerun_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that reruns make to a table of first deliveries."""
     raw = Tables(spark, data_dir).raw
     table = FolderTable(spark, new_folder(spark, "deliveries"), schemas.SNAPSHOT)
-    table.append(upkeep.first_deliveries(raw))
+    upkeep.store_first_deliveries(raw, table)
     return upkeep.merge_reruns(raw, table).select(
         *schemas.INDEX_DAY,
         F.col("codigo").alias("ticker"),

@@ -8,6 +8,7 @@ from weightbook.operators.joins import broadcast_if_small
 from weightbook.schemas import INDEX_DAY, RAW, SNAPSHOT
 from weightbook.scratch import materialize, measure
 from weightbook.sinks.folders import FolderTable, by_month, store
+from weightbook.sources.tables import DEFAULT_INDEX
 
 IMPORTED = f"export_id bigint, pos int, {SNAPSHOT}, date_assumed boolean"
 
@@ -26,15 +27,16 @@ def import_exports(exports: DataFrame, lake: str) -> DataFrame:
     return imported.read()
 
 
-def recover_missing_days(exports: DataFrame, history_path: str) -> DataFrame:
+def recover_missing_days(exports: DataFrame, history_path: str, index: str = DEFAULT_INDEX) -> DataFrame:
     """Add exported snapshots to a day-partitioned history where it has no row at all for the index-day.
 
     A recovered snapshot counts as a file of its own, written at the time of its export. As in the
-    extract job, null text becomes ``""`` and a null number 0. Returns the rows that were added.
+    extract job, null text becomes ``""`` and a null number 0. Stored rows that name no index count as
+    rows of ``index``. Returns the rows that were added.
     """
     history = FolderTable(exports.sparkSession, history_path, f"{RAW}, export_id bigint")
     offered, found = measure(exported_snapshots(exports), days=history.partitioning.values)
-    stored_days = broadcast_if_small(history.read(found.days).select(*INDEX_DAY).distinct())
+    stored_days = broadcast_if_small(history.read(found.days).select(*INDEX_DAY).fillna(index).distinct())
     recovered = materialize(
         offered.join(stored_days, INDEX_DAY, "left_anti")
         .fillna({"acao": "", "tipo": "", "qtde_teorica": 0, "part_pct": 0.0})

@@ -85,11 +85,12 @@ def compact(raw: DataFrame, lake: str) -> DataFrame:
     )
 
 
-def first_deliveries(raw: DataFrame) -> DataFrame:
-    """The rows of each index-day's oldest file."""
+def store_first_deliveries(raw: DataFrame, table: FolderTable) -> None:
+    """Add the rows of the oldest file of each index-day that ``table`` does not hold yet."""
     oldest = F.max(newest_first())["file_path"].alias("file_path")
     chosen = raw_files(raw).groupBy(*INDEX_DAY).agg(oldest, F.count("*").alias("n_files"))
-    return snapshots_in(raw, snapshot_lookup(chosen))
+    lacking = chosen.join(table.read().select(*INDEX_DAY).distinct(), INDEX_DAY, "left_anti")
+    table.append(snapshots_in(raw, snapshot_lookup(lacking)))
 
 
 def merge_reruns(raw: DataFrame, table: FolderTable) -> DataFrame:

@@ -1,5 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for. No result depends on any of them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 STARTUP_SETTINGS = {
@@ -13,20 +15,20 @@ STARTUP_SETTINGS = {
 }
 
 
-def build_session(local_cores: int | None = None, local_memory: str = "8g") -> SparkSession:
+def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on this machine's ``local_cores``, or on whatever ``spark-submit`` names."""
     builder = SparkSession.builder.appName("weightbook").config(map=STARTUP_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(
             map={
-                "spark.driver.memory": local_memory,
+                "spark.driver.memory": "8g",
                 "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
                 "spark.buffer.pageSize": "4m",
                 "spark.ui.showConsoleProgress": "false",
                 "spark.sql.shuffle.partitions": local_cores,
             }
         )
-    return tune(builder.getOrCreate())
+    return tune(builder.config(map=dict(settings or {})).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:

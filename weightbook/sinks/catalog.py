@@ -11,6 +11,7 @@ from weightbook.schemas import REFINED
 from weightbook.scratch import measure, new_folder
 from weightbook.settings import SHUFFLE_PARTITIONS, overridden
 from weightbook.sinks.folders import FolderTable
+from weightbook.storage import first_match, path_exists, qualified
 
 # The name under which the refined rows are published.
 REFINED_TABLE = "acoes_refined"
@@ -30,7 +31,8 @@ class CatalogTable(FolderTable):
     helper_fields: list[StructField] = []
 
     def __init__(self, spark: SparkSession, name: str, path: str, schema: str | StructType) -> None:
-        super().__init__(spark, _qualified(spark, path), schema)
+        # The catalog would resolve a relative path against its warehouse.
+        super().__init__(spark, qualified(spark, path), schema)
         self.name = name
         self.foreign_fields: list[StructField] = []
         own = StructType([*self.schema.toNullable(), *self.helper_fields])
@@ -76,7 +78,7 @@ class CatalogTable(FolderTable):
         self.spark.catalog.refreshTable(self.name)
         described = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
         partitioned_by = [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
-        if _qualified(self.spark, described["Location"]) != self.path or partitioned_by != self.partition_columns:
+        if qualified(self.spark, described["Location"]) != self.path or partitioned_by != self.partition_columns:
             raise ValueError(
                 f"Table {self.name} lies in {described['Location']} and is partitioned by {partitioned_by}, "
                 f"but this job writes to {self.path} by {self.partition_columns}."
@@ -133,9 +135,17 @@ class TickerCatalogTable(CatalogTable):
 def open_refined(
     spark: SparkSession, lake: str, name: str = REFINED_TABLE, schema: str = REFINED, by_ticker: bool = False
 ) -> CatalogTable:
-    """The refined table, which lives in the folder ``refined`` of ``lake``."""
-    layout = TickerCatalogTable if by_ticker else CatalogTable
-    return layout(spark, name, f"{lake}/refined", schema)
+    """The refined table, which lives in the folder ``refined`` of ``lake``.
+
+    One folder per day and ticker suits lookups of single securities, at the price of many small files.
+    A table that was begun that way stays so.
+    """
+    path = f"{lake}/refined"
+    first_day = first_match(spark, f"{path}/anomesdia=*")
+    if first_day and by_ticker and path_exists(spark, f"{first_day}/*.parquet"):
+        raise ValueError(f"{path} is partitioned by day only.")
+    by_ticker = by_ticker or (first_day and path_exists(spark, f"{first_day}/ticker=*"))
+    return (TickerCatalogTable if by_ticker else CatalogTable)(spark, name, path, schema)
 
 
 def trial_lake(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -148,9 +158,3 @@ def trial_lake(spark: SparkSession, label: str) -> tuple[str, str]:
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    """The absolute URI of a path. The catalog would resolve a relative one against its warehouse."""
-    given = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given).toString()

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from weightbook.operators.joins import Lookup, lookup
 from weightbook.scratch import materialize, measure
+from weightbook.storage import any_folder, path_exists
 
 
 class Partitioning(NamedTuple):
@@ -51,12 +52,6 @@ def partitions_of(rows: DataFrame, partitioning: Partitioning | None = None) ->
     return {row[0] for row in rows.select(value).distinct().collect()}
 
 
-def path_exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches a path or glob, on whichever file system it names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
-
-
 class FolderTable:
     """A folder of rows with a declared schema, partitioned by day unless told otherwise."""
 
@@ -154,9 +149,7 @@ class FolderTable:
         nothing.write.save(f"{self.path}/{self.partitioning.name}={partition}", self.file_format, "overwrite")
 
     def _folders(self, partitions: Collection | None) -> str:
-        if partitions is None:
-            return self.path
-        return f"{self.path}/{self.partitioning.name}={{{','.join(sorted(map(str, partitions)))}}}"
+        return self.path if partitions is None else f"{self.path}/{any_folder(self.partitioning.name, partitions)}"
 
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)

@@ -1,16 +1,21 @@
 """Readers for stored inputs, each with its declared schema."""
 
+import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weightbook import schemas
 from weightbook.functions.paths import decode_path, partition_index
 from weightbook.operators.snapshots import run_as_file
 from weightbook.session import tune
+from weightbook.storage import any_folder, path_exists
 
 DEFAULT_INDEX = "default"
+STORED_RAW = f"{schemas.RAW}, run_id bigint, started_at timestamp_ntz"
 
 
 @dataclass(frozen=True)
@@ -68,30 +73,36 @@ class Tables:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
 
-def read_raw(spark: SparkSession, path: str, index: str = DEFAULT_INDEX) -> DataFrame:
-    """Read a raw history in `schemas.RAW`, restoring ``anomesdia`` from folder names if it is kept there.
+def read_raw(spark: SparkSession, path: str, index: str = DEFAULT_INDEX, days: Collection[dt.date] = ()) -> DataFrame:
+    """Read a raw history `as_raw`, restoring ``anomesdia`` from folder names if it is kept there.
+
+    With ``days``, only those days are read and, if the history has day folders, only those are listed.
+    """
+    reader = spark.read.schema(STORED_RAW).option("pathGlobFilter", "*.parquet")
+    layouts = [f"{path}/{above}{any_folder('anomesdia', days)}" for above in ("", "indice=*/") if days]
+    folders = [pattern for pattern in layouts if path_exists(spark, pattern)]
+    raw = as_raw(reader.option("basePath", path).parquet(*folders) if folders else reader.parquet(path), index)
+    return raw.where(F.col("anomesdia").isin(list(days))) if days else raw
 
-    Three kinds of history can be read, also mixed in one folder:
 
-    * rows that name their own ``file_path`` and ``modified_at``;
+def as_raw(stored: DataFrame, index: str) -> DataFrame:
+    """Complete a scan or stream of files in `STORED_RAW` to `schemas.RAW`. It may mix three kinds of file:
+
+    * those whose rows name their own ``file_path`` and ``modified_at``;
     * the extract job's output, in which each run counts as one file;
     * plain files of one snapshot each, which take their path and time from the file system.
 
     Rows without an ``indice``, as in a store that has only ever held one index, are given ``index``.
     """
-    stored = spark.read.schema(f"{schemas.RAW}, run_id bigint, started_at timestamp_ntz").parquet(
-        path, pathGlobFilter="*.parquet"
-    )
+    own_path = decode_path(F.col("_metadata.file_path"))
     written_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return stored.withColumns(
         {
             "indice": F.coalesce("indice", F.lit(index)),
-            "file_path": F.coalesce(
-                "file_path", run_as_file(F.col("run_id")), decode_path(F.col("_metadata.file_path"))
-            ),
+            "file_path": F.coalesce("file_path", run_as_file(F.col("run_id")), own_path),
             "modified_at": F.coalesce("modified_at", "started_at", written_at),
         }
-    ).drop("run_id", "started_at")
+    ).select(*StructType.fromDDL(schemas.RAW).names)
 
 
 def _files_below(spark: SparkSession, root: str, pattern: str) -> DataFrame:

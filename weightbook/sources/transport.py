@@ -5,13 +5,17 @@ This module imports nothing from the package, so that it can be shipped to the e
 
 import datetime as dt
 import json
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 
 import pyarrow as pa
 
 TIMEOUT_SECONDS = 30
+# No answer, too many requests, and the server errors that often pass by themselves.
+PASSING_TROUBLE = (None, 429, 500, 502, 503, 504)
 
 # Takes a request row, which has at least ``url``, and returns the HTTP status and the body.
 Get = Callable[[Mapping], tuple[int | None, str | None]]
@@ -29,6 +33,11 @@ ANSWER = pa.schema(
 ANSWERS_PER_BATCH = 64
 
 
+def utc_now() -> dt.datetime:
+    """The time as it is stored: in UTC, without a zone."""
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
+
+
 def http_get(request: Mapping, timeout: float = TIMEOUT_SECONDS) -> tuple[int | None, str | None]:
     """Make one attempt at a request's ``url``."""
     try:
@@ -40,13 +49,28 @@ def http_get(request: Mapping, timeout: float = TIMEOUT_SECONDS) -> tuple[int |
         return response.status, response.read().decode(charset, errors="replace")
 
 
+def retrying(get: Get, attempts: int, pause_seconds: float = 1.0) -> Get:
+    """``get``, tried again after a network error or a status that asks for patience, with doubling pauses."""
+
+    def patient(request: Mapping) -> tuple[int | None, str | None]:
+        for attempt in range(attempts - 1):
+            with suppress(OSError):
+                status, body = get(request)
+                if status not in PASSING_TROUBLE:
+                    return status, body
+            time.sleep(pause_seconds * 2**attempt)
+        return get(request)
+
+    return patient
+
+
 def _answer(request: Mapping, get: Get) -> dict:
     answer = {"run_id": request["run_id"], "page": request["page"], "status": None, "body": None}
     try:
         answer["status"], answer["body"] = get(request)
     except Exception as failure:
         answer["error"] = f"{type(failure).__name__}: {failure}"
-    return {**answer, "fetched_at": dt.datetime.now(dt.UTC).replace(tzinfo=None)}
+    return {**answer, "fetched_at": utc_now()}
 
 
 def _has_items(answer: Mapping) -> bool:

@@ -6,11 +6,14 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from weightbook.functions.paths import decode_path, partition_date, partition_index
 from weightbook.scratch import new_folder
 from weightbook.settings import overridden
+from weightbook.sources.tables import DEFAULT_INDEX, STORED_RAW, as_raw
 
 # Without watermarks state only grows, so it is kept on disk and not on the executors' heaps.
 STATE_SETTINGS = {
@@ -19,6 +22,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+POLL_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -36,10 +40,14 @@ class StreamJob:
 
     def run_available(self) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the table's rows."""
-        queries = self.start(availableNow=True)
+        return self.run(availableNow=True)
+
+    def run(self, **trigger: object) -> DataFrame:
+        """`start`, and wait until all queries have ended or one has failed. Returns the table's rows."""
+        queries = self.start(**trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(POLL_SECONDS) for query in queries]):
+                continue
         finally:
             for query in queries:
                 query.stop()
@@ -68,8 +76,24 @@ def first_seen(stream: DataFrame, key: str) -> DataFrame:
 
 
 def watch(spark: SparkSession, inbox: str, schema: str | StructType, files_per_batch: int = 1_000) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    """The Parquet files that arrive at any depth below a folder, as a stream."""
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+    # By default Spark ignores a file that turns up with a time more than a week before the newest one's.
+    return spark.readStream.schema(schema).options(**options, maxFileAge="36500d").parquet(inbox)
+
+
+def watch_raw(spark: SparkSession, inbox: str, index: str = DEFAULT_INDEX) -> DataFrame:
+    """The rows that arrive in a raw history, which may still be empty, as `read_raw` would give them.
+
+    A file with a date neither in its rows nor in its path is no snapshot and is passed over.
+    """
+    path = decode_path(F.col("_metadata.file_path"))
+    from_folders = {
+        "indice": F.coalesce("indice", decode_path(partition_index(path))),
+        "anomesdia": F.coalesce("anomesdia", partition_date(path)),
+    }
+    rows = as_raw(watch(spark, inbox, STORED_RAW).withColumns(from_folders), index)
+    return rows.where(F.col("anomesdia").isNotNull())
 
 
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
