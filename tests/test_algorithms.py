@@ -14,7 +14,7 @@ from tests.comparison import assert_rows, tuples
 from weightbook.operators import running
 from weightbook.operators.correlation import pair_moments
 from weightbook.operators.graphs import connected_components, follow_chains
-from weightbook.operators.joins import grid_join
+from weightbook.operators.joins import grid_join, lookup_join
 from weightbook.operators.neighbours import nearest_by_cosine
 from weightbook.operators.overlap import identical_sets, similar_representatives
 from weightbook.operators.snapshots import with_newest_file
@@ -71,6 +71,14 @@ def test_newest_file_as_of_a_time(any_session, rng):
     assert_rows(found, [(key, nth, time, newest(key, time), newest(key, at(9))) for key, nth, time in probes])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("known", ["hot", "unused"])
+def test_a_salted_lookup_is_a_plain_join(strained, rng, how, known):
+    rows = frame(strained, "key string, a int", [(None, 0), *((skewed_key(rng), nth % 50) for nth in range(90))])
+    side = frame(strained, "key string, b int", [(None, 0), (known, 1), (known, 2), *((f"k{n}", n) for n in range(20))])
+    assert_rows(lookup_join(rows, side, ["key"], how), rows.join(side, "key", how))
+
+
 def test_a_grid_join_is_an_inner_join(any_session, rng):
     left, right = ([(skewed_key(rng), rng.randrange(30)) for _ in range(70)] for _ in range(2))
     sides = frame(any_session, "key string, a int", left), frame(any_session, "key string, b int", right)

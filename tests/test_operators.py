@@ -52,9 +52,9 @@ def test_the_newest_file_wins_and_a_tie_goes_to_the_smallest_path(any_session):
 
 
 def test_of_runs_with_one_start_the_largest_id_wins(spark):
-    schema = "run_id bigint, indice string, anomesdia date, started_at timestamp_ntz"
+    schema = "run_id bigint, indice string, anomesdia date, started_at timestamp_ntz, codigo string"
     ids = {"A": [-(2**63), -1, 9, 10], "B": [-2, -1], "C": [0, 2**63 - 1]}
-    rows = frame(spark, schema, [(run, index, day(1), at(1)) for index in ids for run in ids[index]])
+    rows = frame(spark, schema, [(run, index, day(1), at(1), "A") for index in ids for run in ids[index]])
     assert tuples(snapshots(runs_as_files(rows)), "indice", "run_id") == [(index, ids[index][-1]) for index in ids]
 
 

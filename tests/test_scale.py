@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import data_files, day, frame, history, raw_file
 from tests.comparison import tuples
 from weightbook import scratch, settings
-from weightbook.operators.joins import broadcast_if_small
+from weightbook.operators.joins import lookup_join
 from weightbook.operators.refinement import refine_range
 from weightbook.operators.running import running_sums
 from weightbook.plans import refine
@@ -49,6 +49,11 @@ SHUFFLES = {
     "top_movers": 2,
     "weight_ranks": 2,
 }
+SMALL_TASKS = {
+    settings.HOT_GROUP_ROWS.key: 200,
+    settings.SHUFFLE_PARTITIONS.key: 12,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -91,14 +96,21 @@ def test_sql_over_a_range_never_opens_other_days(spark, lake, table_name):
 def test_a_side_is_broadcast_only_if_its_measured_size_fits(spark, length, is_broadcast):
     texts = frame(spark, "id bigint, text string", [(nth, "x" * length) for nth in range(5)])
     with settings.overridden(spark, {settings.BROADCAST_BYTES.key: 1_000}):
-        side = broadcast_if_small(texts.select("id", F.struct("text").alias("nested")))
-    assert ("BroadcastHashJoin" in plan_of(spark.range(100).join(side, "id"))) == is_broadcast
+        joined = lookup_join(spark.range(100), texts.select("id", F.struct("text").alias("nested")), ["id"])
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
+def test_a_hot_key_is_salted_when_its_lookup_is_too_large_to_broadcast(spark):
+    rows = spark.range(20_000).withColumn("key", F.greatest(F.col("id") - 19_900, F.lit(0)))
+    with settings.overridden(spark, {**SMALL_TASKS, settings.BROADCAST_BYTES.key: 100}):
+        joined = lookup_join(rows, spark.range(100).toDF("key"), ["key"])
+        tasks = Counter(tuples(joined.select(F.spark_partition_id())))
+    assert tasks.total() == 20_000 and max(tasks.values()) < 20_000 / 4
 
 
 def test_a_hot_group_is_summed_in_order_by_many_tasks(spark):
     rows = spark.range(20_000).withColumn("group", F.lit("hot"))
-    limits = {settings.HOT_GROUP_ROWS.key: 1_000, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings.overridden(spark, {**limits, settings.SHUFFLE_PARTITIONS.key: 12}):
+    with settings.overridden(spark, SMALL_TASKS):
         summed = running_sums(rows, ["group"], ["id"], place=F.lit(1))
         found = tuples(summed.select("id", "place", F.spark_partition_id()))
     assert [place for _, place, _ in found] == list(range(1, 20_001))

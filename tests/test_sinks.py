@@ -38,6 +38,12 @@ def test_an_upsert_replaces_whole_keys_and_keeps_the_others(spark, table):
     assert_rows(table.read(), [("X", day(1), "A", 5), *kept])
 
 
+def test_a_key_need_not_be_the_leading_columns(spark, table):
+    table.append(frame(spark, SCHEMA, [("X", day(1), "A", 1), ("X", day(1), "B", 2)]))
+    table.upsert(frame(spark, SCHEMA, [("X", day(1), "B", 3)]).select("value", "ticker", *KEY), ["ticker"])
+    assert_rows(table.read(), [("X", day(1), "A", 1), ("X", day(1), "B", 3)])
+
+
 def test_a_key_in_scope_without_rows_is_deleted_even_if_that_empties_a_partition(spark, table):
     gone = [("X", day(1), "A", 1), ("Z", day(40), "A", 2)]
     table.append(frame(spark, SCHEMA, [*gone, ("Y", day(1), "A", 3)]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.operators.graphs import connected_components, follow_chains
-from weightbook.operators.joins import broadcast_if_small
+from weightbook.operators.joins import lookup_join
 from weightbook.operators.refinement import holding_history
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize
@@ -21,15 +21,15 @@ def issuer_identity(raw: DataFrame) -> DataFrame:
     labels = materialize(raw.where(F.col("codigo") != "").select(F.col("codigo").alias("ticker"), "acao").distinct())
     name = F.nullif("acao", F.lit(""))
     named = labels.where(name.isNotNull())
-    anchors = broadcast_if_small(named.groupBy("acao").agg(F.min("ticker").alias("anchor")))
-    components = connected_components(named.join(anchors, "acao").select("ticker", "anchor"))
+    anchors = named.groupBy("acao").agg(F.min("ticker").alias("anchor"))
+    components = connected_components(lookup_join(named, anchors, ["acao"]).select("ticker", "anchor"))
     keyed = labels.join(components.toDF("ticker", "component"), "ticker", "left").withColumn(
         "issuer_key", F.coalesce("component", "ticker")
     )
     sizes = keyed.groupBy("issuer_key").agg(
         F.count_distinct("ticker").alias("n_tickers"), F.count_distinct(name).alias("n_names")
     )
-    issuers = keyed.select("ticker", "issuer_key").distinct().join(broadcast_if_small(sizes), "issuer_key")
+    issuers = lookup_join(keyed.select("ticker", "issuer_key").distinct(), sizes, ["issuer_key"])
     return issuers.select("ticker", "issuer_key", "n_tickers", "n_names")
 
 
@@ -55,7 +55,7 @@ def code_changes(dated: DataFrame) -> DataFrame:
     )
     entrants = movers.where("enters").groupBy(*INDEX_DAY, *traits).agg(F.min(ticker).alias("successor"))
     leavers = movers.where("leaves").withColumn("anomesdia", F.col("next_day"))
-    return leavers.join(broadcast_if_small(entrants), [*INDEX_DAY, *traits]).select(*INDEX_DAY, "ticker", "successor")
+    return lookup_join(leavers, entrants, [*INDEX_DAY, *traits]).select(*INDEX_DAY, "ticker", "successor")
 
 
 def ticker_lineage(dated: DataFrame) -> DataFrame:

@@ -165,7 +165,7 @@ def nearest_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def large_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the large constituents of each index move together."""
-    return similarity.large_pair_correlation(_dated(spark, data_dir))
+    return similarity.large_pair_correlation(_refined(spark, data_dir), _portfolios(spark, data_dir))
 
 
 def issuer_identity(spark: SparkSession, data_dir: str) -> DataFrame:

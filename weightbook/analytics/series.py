@@ -214,7 +214,7 @@ def rebalance_signals(refined: DataFrame, drift: float = 0.25) -> DataFrame:
     return (
         refined.where(F.col("part_pct") > 0)
         .repartition(*HOLDING)
-        .groupBy(*HOLDING)
+        .groupBy("ticker", "indice")
         .agg(
             F.sort_array(F.collect_list(F.struct("anomesdia", "part_pct"))).alias("points"),
             has_drifted(F.max("part_pct"), F.min("part_pct")).alias("can_signal"),

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.analytics.series import FLAT
+from weightbook.functions.tiers import size_tier
 from weightbook.operators.correlation import pair_moments
 from weightbook.operators.graphs import connected_components
-from weightbook.operators.joins import broadcast_if_small, grid_join
+from weightbook.operators.joins import grid_join, lookup, lookup_join
 from weightbook.operators.neighbours import nearest_by_cosine
 from weightbook.operators.overlap import identical_sets, similar_representatives
+from weightbook.schemas import HOLDING
 from weightbook.scratch import materialize
 
 
@@ -56,19 +58,20 @@ def index_families(portfolios: DataFrame, threshold: float = 0.5) -> DataFrame:
         .agg(F.sum("copies").alias("linked"))
     )
     components = connected_components(links).toDF("representative", "component")
-    graph = broadcast_if_small(linked_copies.join(components, "representative", "left"))
+    graph = linked_copies.join(components, "representative", "left")
+    placed = lookup_join(sets, graph, ["representative"], "left").withColumnRenamed("set_id", "indice")
     assigned = materialize(
         portfolios.select("indice")
         .distinct()
-        .join(sets.join(graph, "representative", "left").withColumnRenamed("set_id", "indice"), "indice", "left")
+        .join(placed, "indice", "left")
         .select(
             "indice",
             F.coalesce("component", "representative", "indice").alias("family"),
             (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("linked")).alias("n_links"),
         )
     )
-    sizes = broadcast_if_small(assigned.groupBy("family").agg(F.count("*").alias("family_size")))
-    return assigned.join(sizes, "family").select("indice", "family", "family_size", "n_links")
+    sizes = assigned.groupBy("family").agg(F.count("*").alias("family_size"))
+    return lookup_join(assigned, sizes, ["family"]).select("indice", "family", "family_size", "n_links")
 
 
 def nearest_indices(portfolios: DataFrame, k: int = 3, accuracy: float = 1.0) -> DataFrame:
@@ -77,21 +80,20 @@ def nearest_indices(portfolios: DataFrame, k: int = 3, accuracy: float = 1.0) ->
     return nearest_by_cosine(vectors, k, accuracy).withColumnRenamed("vector_id", "indice")
 
 
-def large_pair_correlation(dated: DataFrame, min_days: int = 20) -> DataFrame:
-    """The correlation of daily changes for each pair of an index's currently large constituents.
+def large_pair_correlation(refined: DataFrame, portfolios: DataFrame, min_days: int = 20) -> DataFrame:
+    """The correlation of daily changes for each pair of the large constituents in an index's portfolio.
 
-    Takes refined rows `with_calendar`. Each large constituent weighs over 1 percent, so a sound snapshot
-    has fewer than a hundred, whatever the index's size. Should a corrupt one have more, the work is
-    shared out in blocks. A holding's series is no longer than the calendar.
+    Each of them weighs over 1 percent, so a sound snapshot has fewer than a hundred, whatever the index's
+    size. Should a corrupt one have more, the work is shared out in blocks. Only their rows are shuffled,
+    and a holding's series is no longer than the calendar.
     """
-    change = F.col("diff_part_pct")
+    large = portfolios.where(size_tier(F.col("part_pct")) == "grande").select("indice", F.col("codigo").alias("ticker"))
     series = (
-        dated.groupBy(F.col("indice").alias("group"), F.col("ticker").alias("name"))
-        .agg(
-            F.bool_or(F.col("next_day").isNull() & (F.col("nivel_participacao") == "grande")).alias("is_large"),
-            F.collect_list(F.when(change.isNotNull(), F.struct("anomesdia", change))).alias("moves"),
-        )
-        .where(F.col("is_large") & (F.size("moves") >= min_days))
+        refined.join(lookup(large).hinted, HOLDING, "left_semi")
+        .where(F.col("diff_part_pct").isNotNull())
+        .groupBy(F.col("ticker").alias("name"), F.col("indice").alias("group"))
+        .agg(F.collect_list(F.struct("anomesdia", "diff_part_pct")).alias("moves"))
+        .where(F.size("moves") >= min_days)
         .select("group", "name", F.col("moves.anomesdia").alias("days"), F.col("moves.diff_part_pct").alias("values"))
     )
     correlation = F.col("covariance") / (F.col("spread_a") * F.col("spread_b"))

@@ -48,19 +48,38 @@ def ticker_footprint(refined: DataFrame) -> DataFrame:
 def share_type_rollup(refined: DataFrame) -> DataFrame:
     """Each day's holdings by share class and tier, with subtotals for either and a daily total.
 
-    The indices are summed out first, so that the four levels multiply only what is left.
+    A distinct count per level would shuffle every security four times. Instead each security is marked
+    in the first of its groups at each level, and marks can simply be added up.
     """
     by_class, by_tier = F.grouping("share_class") == 0, F.grouping(TIER) == 0
-    level = F.when(by_class & by_tier, "class_tier").when(by_class, "class").when(by_tier, "tier").otherwise("total")
-    levels = [["anomesdia", "share_class", TIER], ["anomesdia", "share_class"], ["anomesdia", TIER], ["anomesdia"]]
+    finest = ["anomesdia", "share_class", TIER]
+
+    def per_level(both: object, of_class: object, of_tier: object, of_day: object) -> Column:
+        return F.when(by_class & by_tier, both).when(by_class, of_class).when(by_tier, of_tier).otherwise(of_day)
+
+    security = Window.partitionBy("ticker", "anomesdia").orderBy("share_class", TIER)
+    earlier_class = F.lag("share_class").over(security)
+    tier_bit = F.coalesce(*(F.when(F.col(TIER) == label, 2 << nth) for nth, label in enumerate(TIERS)), F.lit(1))
+    earlier_tiers = F.bit_or(tier_bit).over(security.rowsBetween(Window.unboundedPreceding, -1))
+    marks = {
+        "first_in_both": F.lit(True),
+        "first_in_class": ~earlier_class.eqNullSafe(F.col("share_class")),
+        "first_in_tier": F.zeroifnull(earlier_tiers).bitwiseAND(tier_bit) == 0,
+        "first_in_day": earlier_class.isNull(),
+    }
+    amounts = {"holdings": F.count("*"), "weights": F.count("part_pct"), "weight": F.sum("part_pct")}
     return (
-        refined.groupBy("anomesdia", F.substring_index("tipo", " ", 1).alias("share_class"), TIER, "ticker")
-        .agg(F.count("*").alias("holdings"), F.count("part_pct").alias("weights"), F.sum("part_pct").alias("weight"))
-        .groupingSets(levels, *levels[0])
+        refined.withColumn("share_class", F.substring_index("tipo", " ", 1))
+        .groupBy(*finest, "ticker")
+        .agg(*(amount.alias(name) for name, amount in amounts.items()))
+        .withColumns(marks)
+        .groupBy(*finest)
+        .agg(*(F.sum(name).alias(name) for name in amounts), *(F.count_if(name).alias(name) for name in marks))
+        .groupingSets([finest, ["anomesdia", "share_class"], ["anomesdia", TIER], ["anomesdia"]], *finest)
         .agg(
-            level.alias("level"),
+            per_level("class_tier", "class", "tier", "total").alias("level"),
             F.sum("holdings").alias("n_holdings"),
-            F.count_distinct("ticker").alias("n_tickers"),
+            per_level(*map(F.sum, marks)).alias("n_tickers"),
             F.try_divide(F.sum("weight"), F.sum("weights")).alias("avg_part_pct"),
         )
         .select("anomesdia", "level", "share_class", TIER, "n_holdings", "n_tickers", "avg_part_pct")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weightbook.functions.dates import month_start
 from weightbook.functions.tiers import size_tier
-from weightbook.operators.joins import broadcast_if_small
+from weightbook.operators.joins import lookup_join
 from weightbook.operators.refinement import day_before
 from weightbook.operators.running import cumulative_counts, median_of, running_sums
 from weightbook.schemas import INDEX_DAY
@@ -79,7 +79,7 @@ def capped_weights(refined: DataFrame, cap: float = 10.0) -> DataFrame:
         F.count("*").alias("n"), F.max((100 - n_capped * cap) / F.col("uncapped_weight")).alias("factor")
     )
     capped = F.when(F.col("n") * cap <= 100, 100 / F.col("n")).otherwise(F.least(F.lit(cap), weight * F.col("factor")))
-    return weighted.join(broadcast_if_small(factors), INDEX_DAY).select(*weighted.columns, capped.alias("capped_pct"))
+    return lookup_join(weighted, factors, INDEX_DAY).select(*weighted.columns, capped.alias("capped_pct"))
 
 
 def peer_comparison(refined: DataFrame) -> DataFrame:
@@ -97,8 +97,7 @@ def peer_comparison(refined: DataFrame) -> DataFrame:
     placed = materialize(cumulative_counts(growths, peers, F.desc("growth")))
     medians = placed.groupBy(*peers).agg(F.sum("count").alias("n_peers"), median_of("growth").alias("peer_median"))
     ranks = placed.groupBy(*peers, "rounded").agg((F.min("before") + 1).alias("peer_rank"))
-    standings = broadcast_if_small(ranks.join(broadcast_if_small(medians), peers))
-    return holdings.join(standings, [*peers, "rounded"]).select(
+    return lookup_join(holdings, lookup_join(ranks, medians, peers), [*peers, "rounded"]).select(
         "indice", "month", "ticker", "start_tier", "growth", "n_peers", "peer_median", "peer_rank"
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weightbook.functions.cleaning import clean_text, parse_number, parse_percentage
 from weightbook.functions.documents import parse_array_field, unpack
-from weightbook.operators.joins import broadcast_if_small
+from weightbook.operators.joins import lookup_join
 from weightbook.operators.pages import (
     HTTP_OK,
     ITEM_KEYS,
@@ -25,12 +25,11 @@ from weightbook.scratch import materialize
 JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
 
 
-def _run_ends(runs: DataFrame, pages: DataFrame, stops: DataFrame) -> DataFrame:
+def _run_ends(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Where and why each run stopped, and how many items lie before and after that page."""
     page, stop = F.col("page"), F.col("stop_page")
     logged = (
-        pages.join(stops, "run_id")
-        .groupBy("run_id", "stop_page")
+        pages.groupBy("run_id", "stop_page")
         .agg(
             F.max(F.when(page == stop, F.col("outcome"))).alias("stop_reason"),
             F.sum(F.when(page.between(1, stop), F.col("n_items"))).alias("n_items"),
@@ -43,23 +42,23 @@ def _run_ends(runs: DataFrame, pages: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def _page_outcomes(responses: DataFrame, *extra: Column) -> DataFrame:
+    """The decoded pages without their items, each with its run's ``stop_page``."""
     has_array = F.col("items").isNotNull().alias("has_array")
-    return materialize(decode_pages(responses).select(*PAGE, "outcome", "n_items", has_array, *extra))
+    pages = materialize(decode_pages(responses).select(*PAGE, "outcome", "n_items", has_array, *extra))
+    return lookup_join(pages, stop_pages(pages), ["run_id"], spread_by="page")
 
 
 def ingest_counts(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per run: the items read, the rows left after deduplication, why it stopped and what it missed."""
     pages = _page_outcomes(responses, F.col("items.cod").alias("codes"))
-    stops = broadcast_if_small(stop_pages(pages))
     kept = (
-        pages.join(stops, "run_id")
-        .where(F.col("page").between(1, F.col("stop_page")))
+        pages.where(F.col("page").between(1, F.col("stop_page")))
         .select("run_id", F.explode("codes").alias("code"))
         .groupBy("run_id")
         .agg(F.count_distinct(clean_text(F.col("code"))).alias("n_rows"))
     )
     return (
-        _run_ends(runs, pages, stops)
+        _run_ends(runs, pages)
         .join(kept, "run_id", "left")
         .fillna(0, ["n_rows"])
         .select("run_id", *INDEX_DAY, "stop_page", "stop_reason", "n_items", "n_rows", "n_items_unread")
@@ -76,7 +75,7 @@ def retry_plan(runs: DataFrame, responses: DataFrame) -> DataFrame:
     saved = F.col("stop_page") > 1
     latest = F.max(F.struct("started_at", "run_id", "stop_page"))
     return (
-        _run_ends(runs, pages, broadcast_if_small(stop_pages(pages)))
+        _run_ends(runs, pages)
         .groupBy(*INDEX_DAY)
         .agg(
             F.count("*").alias("n_runs"),
@@ -111,13 +110,13 @@ def dropped_duplicates(responses: DataFrame) -> DataFrame:
     """The items that lose to an earlier one with their code, and whether their numbers disagree with it."""
     item = F.struct("page", "pos", F.struct("theoricalQty", "part").alias("numbers"))
     items = items_read(responses).select("run_id", clean_text(F.col("cod")).alias("codigo"), item.alias("item"))
-    repeated = broadcast_if_small(
+    repeated = (
         items.groupBy("run_id", "codigo")
         .agg(F.min("item").alias("kept"), F.count("*").alias("n_items"))
         .where(F.col("n_items") > 1)
     )
     return (
-        items.join(repeated, ["run_id", "codigo"])
+        lookup_join(items, repeated, ["run_id", "codigo"])
         .where(F.col("item") != F.col("kept"))
         .select(
             "run_id",

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from weightbook.functions.dates import month_start
 from weightbook.operators.exports import exported_snapshots
-from weightbook.operators.joins import broadcast_if_small
-from weightbook.operators.refinement import IDENTITY, day_before, restricted_to
+from weightbook.operators.joins import lookup_join
+from weightbook.operators.refinement import IDENTITY, day_before
 from weightbook.operators.snapshots import newest_files, raw_files, snapshots, with_newest_file
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize
@@ -33,8 +33,7 @@ def stale_deltas(raw: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("role") == role, F.col("part_pct")))
 
     return (
-        raw.drop("anomesdia")
-        .join(broadcast_if_small(reads), "file_path")
+        lookup_join(raw.drop("anomesdia"), reads, ["file_path"], spread_by="codigo")
         .groupBy(*INDEX_DAY, F.col("codigo").alias("ticker"), *IDENTITY)
         .agg(*((weight("own") - weight(role)).alias(f"diff_{role}") for role in ("at_arrival", "now")))
         .where(~F.col("diff_at_arrival").eqNullSafe(F.col("diff_now")))
@@ -90,7 +89,7 @@ def reconcile_exports(exports: DataFrame, raw: DataFrame) -> DataFrame:
     key, values = [*INDEX_DAY, "codigo"], F.struct("acao", "tipo", "qtde_teorica", "part_pct")
     exported, stored = F.col("exported"), F.col("stored")
     from_exports = materialize(exported_snapshots(exports).select(*key, "export_id", values.alias("exported")))
-    from_raw = snapshots(restricted_to(raw, from_exports.select(*INDEX_DAY).distinct()))
+    from_raw = snapshots(lookup_join(raw, from_exports.select(*INDEX_DAY).distinct(), INDEX_DAY, "left_semi"))
     return (
         from_exports.join(from_raw.select(*key, values.alias("stored")), key, "full")
         .groupBy(*INDEX_DAY)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.models import training
-from weightbook.operators.joins import broadcast_if_small
+from weightbook.operators.joins import lookup_join
 from weightbook.operators.refinement import holding_history
 from weightbook.operators.running import running_sums
 from weightbook.operators.succession import snapshot_calendar
@@ -27,9 +27,9 @@ def _labelled_holdings(refined: DataFrame, as_of: dt.date, horizon_days: int) ->
         later = Window.partitionBy(*key).orderBy(F.unix_date("anomesdia")).rangeBetween(horizon_days, horizon_days)
         return F.count("*").over(later) > 0
 
-    calendar = broadcast_if_small(snapshot_calendar(refined).withColumn("observed", exists_later("indice")))
+    calendar = snapshot_calendar(refined).withColumn("observed", exists_later("indice"))
     return (
-        refined.join(calendar, INDEX_DAY)
+        lookup_join(refined, calendar, INDEX_DAY, spread_by="ticker")
         .select(
             *INDEX_DAY,
             "ticker",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.models.next_day import JUMP
-from weightbook.operators.joins import broadcast_if_small
+from weightbook.operators.joins import lookup_join
 from weightbook.operators.refinement import day_before
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize, measure
@@ -35,7 +35,7 @@ def security_returns(refined: DataFrame) -> DataFrame:
         .where(F.col("traded") & (F.col("breadth") > 1))
     )
     return (
-        moves.join(broadcast_if_small(benchmarks), INDEX_DAY)
+        lookup_join(moves, benchmarks, INDEX_DAY)
         .groupBy("ticker", "anomesdia")
         .agg((F.sum((move - F.col("benchmark")) * F.sqrt("breadth")) / F.sum(F.sqrt("breadth"))).alias("move"))
     )

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weightbook.operators.joins import lookup_join
 from weightbook.operators.refinement import ONE_DAY
 from weightbook.operators.snapshots import newest_files, snapshot_lookup, snapshots_in
 from weightbook.schemas import INDEX_DAY
@@ -54,4 +55,4 @@ class Backlog:
 
     def with_reasons(self, rows: DataFrame) -> DataFrame:
         """The rows of the due index-days, with the ``reason``: ``new_file``, or a new ``previous_day``."""
-        return rows.join(self._snapshots.side.where(is_due()).select(*INDEX_DAY, "reason"), INDEX_DAY)
+        return lookup_join(rows, self._snapshots, INDEX_DAY).where(is_due()).select(*rows.columns, "reason")

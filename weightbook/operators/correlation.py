@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import broadcast_if_small
+from weightbook.operators.joins import lookup_join
 from weightbook.scratch import materialize
 from weightbook.settings import JOIN_BLOCK_ROWS
 
@@ -54,7 +54,7 @@ def pair_moments(series: DataFrame) -> DataFrame:
         )
 
     return (
-        series.join(broadcast_if_small(series.groupBy("group").agg(n_blocks)), "group")
+        lookup_join(series, series.groupBy("group").agg(n_blocks), ["group"], spread_by="name")
         .withColumn("block", F.pmod(F.xxhash64("name"), "n_blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .groupBy("group", F.least("block", "partner"), F.greatest("block", "partner"))

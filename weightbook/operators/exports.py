@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weightbook.functions.dates import iso_date
 from weightbook.functions.documents import one_by_one, parse_document, unpack
-from weightbook.operators.joins import broadcast_if_small
+from weightbook.operators.joins import lookup_join
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize
 
@@ -59,7 +59,7 @@ def exported_rows(decoded: DataFrame) -> DataFrame:
 def exported_snapshots(exports: DataFrame) -> DataFrame:
     """For each index and day, the latest export that covers it, with its first row for each code."""
     rows = materialize(exported_rows(decode_exports(exports)).where(F.col("codigo").isNotNull()))
-    latest = broadcast_if_small(
+    latest = (
         rows.select(*INDEX_DAY, "exported_at", "export_id")
         .distinct()
         .groupBy(*INDEX_DAY)
@@ -67,7 +67,7 @@ def exported_snapshots(exports: DataFrame) -> DataFrame:
     )
     by_position = Window.partitionBy(*INDEX_DAY, "codigo").orderBy("pos")
     return (
-        rows.join(latest, latest.columns, "left_semi")
+        lookup_join(rows, latest, latest.columns, "left_semi")
         .withColumn("_nth", F.row_number().over(by_position))
         .where(F.col("_nth") == 1)
         .drop("_nth", "pos", "date_assumed")

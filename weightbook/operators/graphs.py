@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import broadcast_if_small, lookup
-from weightbook.scratch import materialize
+from weightbook.operators.joins import lookup_join
+from weightbook.scratch import materialize, measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,18 +23,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return broadcast_if_small(links.groupBy("high").agg(F.min("low").alias("smallest")))
+    return links.groupBy("high").agg(F.min("low").alias("smallest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at the smallest node around it."""
-    around = links.join(_smallest_neighbours(links).toDF("low", "smallest"), "low", "left")
+    around = lookup_join(links, _smallest_neighbours(links).toDF("low", "smallest"), ["low"], "left")
     return materialize(around.select("high", F.coalesce("smallest", "low").alias("low")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the smallest of them."""
-    around = links.join(_smallest_neighbours(links), "high")
+    around = lookup_join(links, _smallest_neighbours(links), ["high"])
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return materialize(around.select(moved.alias("high"), F.col("smallest").alias("low")).distinct())
 
@@ -55,15 +55,16 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     """
     done = F.col("done")
     first_steps = {"end": F.col("successor"), "steps": F.lit(1).cast("bigint"), "done": F.lit(False)}
-    chains, was_open = lookup(successors.withColumns(first_steps), n_open=F.count_if(~done)), None
-    while chains.figures.n_open not in (0, was_open):
-        onward = chains.side.select("node", "end", "steps", "done").toDF("end", "next_end", "next_steps", "next_done")
-        jump = {
-            "end": F.coalesce("next_end", "end"),
-            "steps": F.col("steps") + F.zeroifnull("next_steps"),
-            "done": F.coalesce("next_done", F.lit(True)),
-        }
-        advanced = chains.rows.where(~done).join(onward, "end", "left").withColumns(jump).select(*chains.rows.columns)
-        was_open = chains.figures.n_open
-        chains = lookup(chains.rows.where(done).union(advanced).hint("rebalance"), n_open=F.count_if(~done))
-    return chains.rows.withColumns({name: F.when(done, F.col(name)) for name in ("end", "steps")}).drop("done")
+    jump = {
+        "end": F.coalesce("next_end", "end"),
+        "steps": F.col("steps") + F.zeroifnull("next_steps"),
+        "done": F.coalesce("next_done", F.lit(True)),
+    }
+    chains, now = measure(successors.withColumns(first_steps), n_open=F.count_if(~done))
+    was_open = None
+    while now.n_open not in (0, was_open):
+        onward = chains.select("node", "end", "steps", "done").toDF("end", "next_end", "next_steps", "next_done")
+        advanced = lookup_join(chains.where(~done), onward, ["end"], "left").withColumns(jump).select(*chains.columns)
+        was_open = now.n_open
+        chains, now = measure(chains.where(done).union(advanced).hint("rebalance"), n_open=F.count_if(~done))
+    return chains.withColumns({name: F.when(done, F.col(name)) for name in ("end", "steps")}).drop("done")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from weightbook.scratch import measure
-from weightbook.settings import BROADCAST_BYTES, JOIN_BLOCK_ROWS, JOIN_FAN_OUT, SHUFFLE_PARTITIONS
+from weightbook.settings import BROADCAST_BYTES, HOT_GROUP_ROWS, JOIN_BLOCK_ROWS, JOIN_FAN_OUT, SHUFFLE_PARTITIONS
 
 # What a field takes in a broadcast hash table, apart from the bytes of its text.
 FIELD_BYTES = 16
@@ -24,14 +24,14 @@ class Lookup(NamedTuple):
         return not self.figures.n_bytes
 
     @property
-    def side(self) -> DataFrame:
-        """The rows, marked for a broadcast if they fit and for a shuffle join if they do not.
+    def fits(self) -> bool:
+        """Whether the rows are small enough to broadcast."""
+        return self.is_empty or self.figures.n_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
 
-        Knowing this beforehand spares the other side the shuffle that adaptive execution would already
-        have begun. In the shuffle join, adaptive execution splits the other side's hot keys.
-        """
-        fits = self.is_empty or self.figures.n_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
-        return self.rows.hint("broadcast" if fits else "merge")
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked for a broadcast if they fit and for a shuffle join if they do not."""
+        return self.rows.hint("broadcast" if self.fits else "merge")
 
 
 def lookup(rows: DataFrame, **figures: Column) -> Lookup:
@@ -40,11 +40,6 @@ def lookup(rows: DataFrame, **figures: Column) -> Lookup:
     return Lookup(*measure(rows, n_bytes=F.sum(row_bytes), **figures))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows`` as a join side that is broadcast only if it was measured to fit."""
-    return lookup(rows).side
-
-
 def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType | ArrayType | MapType):
         value = F.to_json(value)
@@ -53,33 +48,58 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.zeroifnull(F.octet_length(value)) + FIELD_BYTES
 
 
+def lookup_join(
+    rows: DataFrame, side: DataFrame | Lookup, key: list[str], how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
+    """Inner, left, semi or anti join to a side with few rows per key, however large it is or hot a key is.
+
+    The side is measured first. If it fits it is broadcast, which spares ``rows`` the shuffle that adaptive
+    execution would already have begun. Otherwise the keys of ``rows`` are counted, and a hot key is salted
+    and the side's rows for it are copied to each salt. The salt comes from the column ``spread_by``, or else
+    from all columns, which keeps any of them from being pruned.
+    """
+    side = side if isinstance(side, Lookup) else lookup(side)
+    if side.fits:
+        return rows.join(side.hinted, key, how)
+    n_salts = F.ceil(F.count("*") / HOT_GROUP_ROWS.of(rows.sparkSession)).alias("_salts")
+    hot = lookup(rows.groupBy(*key).agg(n_salts).where(F.col("_salts") > 1))
+    if hot.is_empty:
+        return rows.join(side.hinted, key, how)
+
+    def salted(either: DataFrame, salt: Column) -> DataFrame:
+        return either.join(hot.hinted, key, "left").fillna(1, ["_salts"]).withColumn("_salt", salt).drop("_salts")
+
+    one_salt = F.pmod(F.xxhash64(*([spread_by] if spread_by else rows.columns)), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    copies = salted(side.rows, every_salt).hint("merge")
+    return salted(rows, one_salt).join(copies, [*key, "_salt"], how).drop("_salt")
+
+
 def grid_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
     """Inner equi-join for keys that may have many rows on both sides.
 
     Adaptive execution judges skew by input size and so misses a key whose *output* is huge. Here each
     side of a crowded key is salted into blocks, and every pair of blocks is joined in a cell of its
-    own. If ``left`` has only a few rows of every key, this is a plain lookup and ``right`` is read once.
-    Otherwise it is read twice.
+    own. If ``left`` has only a few rows of every key, this is just a `lookup_join`.
     """
     spark = left.sparkSession
     block_rows = JOIN_BLOCK_ROWS.of(spark)
     stored = lookup(left)
     repeated = lookup(stored.rows.groupBy(*key).count().where(F.col("count") > JOIN_FAN_OUT.of(spark)))
     if repeated.is_empty:
-        return stored.side.join(right, key)
+        return lookup_join(right, stored, key).select(*dict.fromkeys([*key, *left.columns, *right.columns]))
 
-    crowded = broadcast_if_small(
-        right.select(*key)
-        .join(repeated.side, key)
-        .groupBy(*key, F.ceil(F.col("count") / block_rows).alias("_rows"))
+    crowded = lookup(
+        right.groupBy(*key)
         .agg(F.ceil(F.count("*") / block_rows).alias("_columns"))
+        .join(repeated.hinted.select(*key, F.ceil(F.col("count") / block_rows).alias("_rows")), key)
         .where(F.col("_rows") * F.col("_columns") > 1)
     )
     cell = [*key, "_row", "_column"]
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            side.join(crowded, key, "left")
+            side.join(crowded.hinted, key, "left")
             .fillna(1, ["_rows", "_columns"])
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))

@@ -14,7 +14,7 @@ The first stage therefore affects only the amount of work and never the result.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import broadcast_if_small, grid_join
+from weightbook.operators.joins import grid_join, lookup_join
 from weightbook.operators.running import running_sums
 from weightbook.scratch import materialize
 
@@ -48,11 +48,8 @@ def _unit_entries(vectors: DataFrame) -> DataFrame:
     vectors = materialize(vectors)
     norms = vectors.groupBy("vector_id").agg(F.sqrt(F.sum(weight * weight)).alias("norm"), F.count("*").alias("size"))
     shared = vectors.groupBy("feature").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    units = (
-        vectors.join(broadcast_if_small(shared), "feature")
-        .join(broadcast_if_small(norms), "vector_id")
-        .withColumn("unit", F.try_divide(weight, "norm"))
-    )
+    counted = lookup_join(lookup_join(vectors, shared, ["feature"]), norms, ["vector_id"])
+    units = counted.withColumn("unit", F.try_divide(weight, "norm"))
     summed = running_sums(units, ["vector_id"], [F.desc("holders"), "feature"], mass=unit * unit)
     tail, rest = F.sqrt("mass"), F.sqrt(F.greatest(F.col("mass") - unit * unit, F.lit(0.0)))
     return materialize(summed.select("vector_id", "size", "feature", unit, tail.alias("tail"), rest.alias("rest")))

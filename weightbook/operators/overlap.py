@@ -11,7 +11,7 @@ enumerated through shared members, since one popular member would pair nearly ev
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import broadcast_if_small, grid_join
+from weightbook.operators.joins import grid_join, lookup_join
 from weightbook.operators.running import running_sums
 from weightbook.scratch import materialize
 
@@ -30,7 +30,7 @@ def identical_sets(members: DataFrame) -> DataFrame:
         )
     )
     groups = sets.groupBy(*fingerprint).agg(F.min("set_id").alias("representative"), F.count("*").alias("copies"))
-    return materialize(sets.join(broadcast_if_small(groups), fingerprint).drop(*fingerprint[1:]))
+    return materialize(lookup_join(sets, groups, fingerprint).drop(*fingerprint[1:]))
 
 
 def similar_representatives(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -69,9 +69,9 @@ def similar_representatives(members: DataFrame, sets: DataFrame, threshold: floa
 def _rarest_first(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The representatives' shared members, with how many members are ``left`` from each on."""
     representatives = sets.where(F.col("set_id") == F.col("representative")).select("set_id", "size")
-    held = members.select("set_id", "member").join(representatives, "set_id")
+    held = lookup_join(members.select("set_id", "member"), representatives, ["set_id"])
     shared = held.groupBy("member").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    counted = held.join(broadcast_if_small(shared), "member")
+    counted = lookup_join(held, shared, ["member"])
     return materialize(running_sums(counted, ["set_id"], [F.desc("holders"), "member"], left=F.lit(1)))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weightbook.functions.cleaning import clean_number, clean_percentage, clean_text
 from weightbook.functions.documents import parse_array_field, quote_numbers, unpack
-from weightbook.operators.joins import broadcast_if_small
+from weightbook.operators.joins import lookup, lookup_join
 from weightbook.scratch import materialize
 
 # The keys of an item as the service spells them: code, company, share type, quantity and weight.
@@ -79,8 +79,8 @@ def stop_pages(pages: DataFrame) -> DataFrame:
 
 def leading_pages(pages: DataFrame) -> DataFrame:
     """The decoded pages that come before their run's stop page. ``pages`` is read twice."""
-    stops = broadcast_if_small(stop_pages(pages))
-    return pages.join(stops, "run_id").where(F.col("page").between(1, F.col("stop_page") - 1)).drop("stop_page")
+    stopped = lookup_join(pages, stop_pages(pages), ["run_id"], spread_by="page")
+    return stopped.where(F.col("page").between(1, F.col("stop_page") - 1)).drop("stop_page")
 
 
 def page_items(pages: DataFrame) -> DataFrame:
@@ -125,8 +125,10 @@ def dated_runs(runs: DataFrame) -> DataFrame:
 def extract(runs: DataFrame, responses: DataFrame, strip_percent: bool = True) -> DataFrame:
     """Each run's snapshot: its items cleaned, deduplicated and stamped with the run's index and day.
 
-    The responses of other runs are dropped before they are shuffled or parsed.
+    Where that takes no shuffle, the responses of other runs are dropped before they are parsed.
     """
-    runs = broadcast_if_small(dated_runs(runs))
-    items = items_read(responses.join(runs, "run_id", "left_semi"))
-    return runs.join(keep_first(clean_items(items, strip_percent)).drop("page", "pos"), "run_id")
+    wanted = lookup(dated_runs(runs))
+    if wanted.fits:
+        responses = responses.join(wanted.hinted, "run_id", "left_semi")
+    rows = keep_first(clean_items(items_read(responses), strip_percent)).drop("page", "pos")
+    return lookup_join(rows, wanted, ["run_id"], spread_by="codigo")

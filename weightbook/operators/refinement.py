@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from weightbook.functions.dates import within
 from weightbook.functions.tiers import TIERS, size_tier
-from weightbook.operators.joins import broadcast_if_small
 from weightbook.operators.snapshots import snapshots
-from weightbook.schemas import INDEX_DAY
 
 # Raw column names and the names that they are published under.
 PUBLISHED_NAMES = {"codigo": "ticker", "qtde_teorica": "n_acoes_teoricas"}
@@ -63,8 +61,3 @@ def refine_range(raw: DataFrame, first: dt.date | None = None, last: dt.date | N
     day = F.col("anomesdia")
     needed = raw.where(within(day, first and first - ONE_DAY, last))
     return refine(snapshots(needed)).where(within(day, first, last))
-
-
-def restricted_to(rows: DataFrame, index_days: DataFrame) -> DataFrame:
-    """The rows that belong to the given index-days."""
-    return rows.join(broadcast_if_small(index_days.select(*INDEX_DAY)), INDEX_DAY, "left_semi")

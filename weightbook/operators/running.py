@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import broadcast_if_small, lookup
+from weightbook.operators.joins import lookup
 from weightbook.scratch import materialize
 from weightbook.settings import HOT_GROUP_ROWS, SHUFFLE_PARTITIONS
 
@@ -87,10 +87,10 @@ def _running(
     if hot.is_empty:
         return _windowed(rows, group, order, values, aggregate)
 
-    ordinary = _windowed(rows.join(hot.side, group, "left_anti"), group, order, values, aggregate)
+    ordinary = _windowed(rows.join(hot.hinted, group, "left_anti"), group, order, values, aggregate)
     # Slice borders are sampled, so they are fixed by materializing before two branches read them.
     sliced = materialize(
-        rows.join(hot.side, group, "left_semi")
+        rows.join(hot.hinted, group, "left_semi")
         .repartitionByRange(SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark), *group, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
@@ -99,10 +99,10 @@ def _running(
         *(aggregate(value).alias(f"_own_{name}") for name, value in values.items())
     )
     carried = {f"_carried_{name}": F.col(f"_own_{name}") for name in values}
-    carries = broadcast_if_small(_windowed(subtotals, group, ["_slice"], carried, aggregate, last_row=-1))
+    carries = lookup(_windowed(subtotals, group, ["_slice"], carried, aggregate, last_row=-1))
     stitched = (
         _windowed(sliced, piece, order, values, aggregate)
-        .join(carries, piece)
+        .join(carries.hinted, piece)
         .withColumns({name: combine(F.col(name), F.col(f"_carried_{name}")) for name in values})
         .withColumns({f"{name}_total": F.col(f"_carried_{name}_total") for name in values})
     )

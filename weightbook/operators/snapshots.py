@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.functions.dates import elapsed
-from weightbook.operators.joins import Lookup, broadcast_if_small, lookup
+from weightbook.operators.joins import Lookup, lookup, lookup_join
 from weightbook.operators.running import running_max
 from weightbook.schemas import INDEX_DAY
+from weightbook.scratch import materialize
 
 FILE = [*INDEX_DAY, "file_path", "modified_at"]
 
@@ -43,11 +44,6 @@ def newest_files(files: DataFrame) -> DataFrame:
     return chosen.select(*INDEX_DAY, "file.key.file_path", "file.key.modified_at", "file.*", "n_files").drop("key")
 
 
-def rows_of(raw: DataFrame, files: DataFrame) -> DataFrame:
-    """The raw rows that belong to ``files``."""
-    return raw.join(broadcast_if_small(files.select("file_path")), "file_path", "left_semi")
-
-
 def snapshots(raw: DataFrame) -> DataFrame:
     """The raw rows that no rerun has superseded.
 
@@ -55,13 +51,7 @@ def snapshots(raw: DataFrame) -> DataFrame:
     broadcast long after the list of all files has outgrown it, and no index-day is ever sorted.
     """
     reruns = newest_files(raw_files(raw)).where(F.col("n_files") > 1)
-    winners = broadcast_if_small(reruns.select(*INDEX_DAY, "file_path").toDF("_index", "_day", "_winner"))
-    superseded = [
-        F.col("indice") == F.col("_index"),
-        F.col("anomesdia") == F.col("_day"),
-        F.col("file_path") != F.col("_winner"),
-    ]
-    return raw.join(winners, superseded, "left_anti")
+    return snapshots_in(raw, snapshot_lookup(reruns), "left")
 
 
 def snapshot_lookup(newest: DataFrame, *details: str, **figures: Column) -> Lookup:
@@ -70,16 +60,20 @@ def snapshot_lookup(newest: DataFrame, *details: str, **figures: Column) -> Look
     return lookup(newest.select(*INDEX_DAY, winner.alias("_winner"), *details), **figures)
 
 
-def snapshots_in(raw: DataFrame, chosen: Lookup) -> DataFrame:
-    """The raw rows of the snapshots in a `snapshot_lookup`, each with its snapshot's details."""
+def snapshots_in(raw: DataFrame, chosen: Lookup, how: str = "inner") -> DataFrame:
+    """The raw rows of the snapshots in a `snapshot_lookup`, each with its snapshot's details.
+
+    A ``left`` join also keeps the rows of all index-days that the lookup does not mention.
+    """
     counts = F.col("_winner").isNull() | (F.col("file_path") == F.col("_winner"))
-    return raw.join(chosen.side, INDEX_DAY).where(counts).drop("_winner")
+    return lookup_join(raw, chosen, INDEX_DAY, how, spread_by="codigo").where(counts).drop("_winner")
 
 
 def portfolios(raw: DataFrame) -> DataFrame:
-    """The rows of each index's current file."""
-    current = F.min(current_first())["file"]["file_path"].alias("file_path")
-    return rows_of(raw, raw_files(raw).groupBy("indice").agg(current))
+    """The rows of each index's current file. Of days that are no index's last, only two columns are read."""
+    last = lookup(raw.groupBy("indice").agg(F.max("anomesdia").alias("anomesdia")), days=F.collect_set("anomesdia"))
+    candidates = raw.where(F.col("anomesdia").isin(last.figures.days))
+    return snapshots(materialize(lookup_join(candidates, last, INDEX_DAY, "left_semi")))
 
 
 def run_as_file(run_id: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import broadcast_if_small
+from weightbook.operators.joins import lookup_join
 from weightbook.operators.refinement import holding_history
 from weightbook.operators.snapshots import newest_files, raw_files, snapshot_lookup, snapshots_in
 from weightbook.schemas import HOLDING, INDEX_DAY
@@ -25,7 +25,8 @@ def snapshot_calendar(rows: DataFrame) -> DataFrame:
 
 def with_calendar(rows: DataFrame, index_days: DataFrame | None = None) -> DataFrame:
     """Add the days of the index's previous and next snapshot, among ``index_days`` or those of the rows."""
-    return rows.join(broadcast_if_small(snapshot_calendar(rows if index_days is None else index_days)), INDEX_DAY)
+    calendar = snapshot_calendar(rows if index_days is None else index_days)
+    return lookup_join(rows, calendar, INDEX_DAY, spread_by="ticker")
 
 
 def snapshots_with_calendar(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.operators.backlog import days_around
-from weightbook.operators.joins import lookup
+from weightbook.operators.joins import lookup, lookup_join
 from weightbook.operators.listing import data_files
 from weightbook.operators.refinement import ONE_DAY, refine
 from weightbook.operators.snapshots import runs_as_files, snapshots
@@ -46,7 +46,7 @@ def refine_new_files(lake: str, table: FolderTable, history: DataFrame | None =
     with_run = lookup(rows.select(*INDEX_DAY).distinct())
     if history is not None:
         stored = history.where(F.col("anomesdia").isin(days_around(days)))
-        rows = rows.unionByName(stored.join(with_run.side, INDEX_DAY, "left_anti"), allowMissingColumns=True)
+        rows = rows.unionByName(lookup_join(stored, with_run, INDEX_DAY, "left_anti"), allowMissingColumns=True)
     affected = F.col("anomesdia").isin([*days, *(day + ONE_DAY for day in days)])
     refined = refine(snapshots(rows)).where(affected & F.col("run_id").isNotNull())
     table.upsert(refined, INDEX_DAY, known_keys=with_run.rows.where(affected))

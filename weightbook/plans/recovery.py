@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.operators.exports import decode_exports, exported_rows, exported_snapshots
-from weightbook.operators.joins import broadcast_if_small
+from weightbook.operators.joins import lookup_join
 from weightbook.schemas import INDEX_DAY, RAW, SNAPSHOT
 from weightbook.scratch import materialize, measure
 from weightbook.sinks.folders import FolderTable, by_month, store
@@ -36,9 +36,9 @@ def recover_missing_days(exports: DataFrame, history_path: str, index: str = DEF
     """
     history = FolderTable(exports.sparkSession, history_path, f"{RAW}, export_id bigint")
     offered, found = measure(exported_snapshots(exports), days=history.partitioning.values)
-    stored_days = broadcast_if_small(history.read(found.days).select(*INDEX_DAY).fillna(index).distinct())
+    stored_days = history.read(found.days).select(*INDEX_DAY).fillna(index).distinct()
     recovered = materialize(
-        offered.join(stored_days, INDEX_DAY, "left_anti")
+        lookup_join(offered, stored_days, INDEX_DAY, "left_anti")
         .fillna({"acao": "", "tipo": "", "qtde_teorica": 0, "part_pct": 0.0})
         .withColumn("file_path", F.concat_ws("-", F.lit("export"), "export_id", "anomesdia"))
         .withColumnRenamed("exported_at", "modified_at")

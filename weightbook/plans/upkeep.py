@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import broadcast_if_small, lookup
+from weightbook.operators.joins import lookup, lookup_join
 from weightbook.operators.snapshots import (
     counted_files,
     newest_files,
@@ -51,13 +51,13 @@ def quality_gate(raw: DataFrame, lake: str) -> DataFrame:
     """
     spark, row_key = raw.sparkSession, ["file_path", "codigo"]
     checks = materialize(check_files(raw))
-    failed = broadcast_if_small(
+    failed = lookup(
         checks.where(~F.col("passed")).select("file_path", F.array_join("broken_rules", ",").alias("broken_rules"))
     )
     accepted = FolderTable(spark, f"{lake}/accepted", RAW)
     quarantine = FolderTable(spark, f"{lake}/quarantine", f"{RAW}, broken_rules string", by_month())
-    accepted.append_missing(raw.join(failed, "file_path", "left_anti"), row_key)
-    quarantine.append_missing(raw.join(failed, "file_path"), row_key)
+    accepted.append_missing(lookup_join(raw, failed, ["file_path"], "left_anti"), row_key)
+    quarantine.append_missing(lookup_join(raw, failed, ["file_path"]), row_key)
     return checks
 
 
@@ -69,7 +69,7 @@ def compact(raw: DataFrame, lake: str) -> DataFrame:
     files = materialize(counted_files(raw))
     superseded = lookup(files.join(newest_files(files), "file_path", "left_anti"))
     copy = FolderTable(raw.sparkSession, f"{lake}/compact", RAW)
-    days = copy.replace_partitions(raw.join(superseded.side, "file_path", "left_anti"))
+    days = copy.replace_partitions(lookup_join(raw, superseded, ["file_path"], "left_anti"))
     store(superseded.rows, f"{lake}/superseded_files", ["file_path"], by_month())
 
     found = files.groupBy("anomesdia").agg(F.count("*").alias("n_files"))
@@ -102,7 +102,8 @@ def merge_reruns(raw: DataFrame, table: FolderTable) -> DataFrame:
     key, values = [*INDEX_DAY, "codigo"], F.struct("acao", "tipo", "qtde_teorica", "part_pct")
     old, new = F.col("old"), F.col("new")
     reruns = snapshot_lookup(newest_files(raw_files(raw)).where(F.col("n_files") > 1), days=table.partitioning.values)
-    stored = table.read(reruns.figures.days).join(reruns.side, INDEX_DAY, "left_semi").select(*key, values.alias("old"))
+    nearby = table.read(reruns.figures.days).select(*key, values.alias("old"))
+    stored = lookup_join(nearby, reruns, INDEX_DAY, "left_semi")
     delivered = snapshots_in(raw, reruns).select(*key, values.alias("new"))
     changes = materialize(
         stored.join(delivered, key, "full")

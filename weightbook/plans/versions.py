@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.functions.dates import within
-from weightbook.operators.joins import lookup
+from weightbook.operators.joins import lookup, lookup_join
 from weightbook.operators.snapshots import newest_files, raw_files
 from weightbook.operators.succession import stay_start, with_calendar
 from weightbook.schemas import HOLDING, INDEX_DAY
@@ -35,10 +35,10 @@ def merge_versions(raw: DataFrame, lake: str, first: dt.date | None = None, last
         return table.read()
 
     restarts = lookup(pending.rows.groupBy("indice").agg(F.min(day).alias("restart")))
-    files = progress.read().unionByName(pending.rows).join(restarts.side, "indice").where(day >= restart)
+    files = lookup_join(progress.read().unionByName(pending.rows), restarts, ["indice"]).where(day >= restart)
     redone = lookup(newest_files(files.drop("restart")).select(*INDEX_DAY, "file_path"))
-    rows = raw.where(day >= min(pending.figures.days)).join(redone.side, "file_path", "left_semi")
-    earlier = table.read().join(restarts.side, "indice").where(F.col("valid_from") < restart)
+    rows = lookup_join(raw.where(day >= min(pending.figures.days)), redone, ["file_path"], "left_semi", "codigo")
+    earlier = lookup_join(table.read(), restarts, ["indice"]).where(F.col("valid_from") < restart)
     index_days = redone.rows.select(*INDEX_DAY).union(restarts.rows.select("indice", F.date_sub(restart, 1)))
     table.upsert(_carry_forward(earlier, rows, index_days), ["indice"], known_keys=restarts.rows)
     progress.append(pending.rows)

@@ -19,7 +19,7 @@ class Limit(NamedTuple):
 
 # A join side is broadcast only if it was measured to be smaller than this.
 BROADCAST_BYTES = Limit("spark.weightbook.broadcastBytes", 64 * 1024 * 1024)
-# An ordered group with more rows than this is cut into slices that several tasks work on.
+# A join key or an ordered group with more rows than this is shared among several tasks.
 HOT_GROUP_ROWS = Limit("spark.weightbook.hotGroupRows", 200_000)
 # A join in which no row has more partners than this is not treated as many-to-many.
 JOIN_FAN_OUT = Limit("spark.weightbook.joinFanOut", 32)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weightbook.operators.joins import Lookup, lookup
+from weightbook.operators.joins import Lookup, lookup, lookup_join
 from weightbook.scratch import materialize, measure
 from weightbook.storage import any_folder, path_exists
 
@@ -129,7 +129,7 @@ class FolderTable:
         return lookup(keys, partitions=F.collect_set("_partition"))
 
     def _others(self, keys: Lookup, partitions: Collection) -> DataFrame:
-        return self.read(partitions).join(keys.side, keys.rows.columns[:-1], "left_anti")
+        return self._conformed(lookup_join(self.read(partitions), keys, keys.rows.columns[:-1], "left_anti"))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from weightbook.functions.addresses import SERVICE_URL, page_url
 from weightbook.functions.dates import zoneless
+from weightbook.operators.joins import lookup, lookup_join
 from weightbook.operators.pages import PAGE, dated_runs, decode_answers, is_good
 from weightbook.schemas import INDEX_DAY, RESPONSES
 from weightbook.scratch import materialize
 from weightbook.settings import SHUFFLE_PARTITIONS
-from weightbook.sinks.folders import FolderTable, partitions_of
+from weightbook.sinks.folders import FolderTable
 from weightbook.sources import transport
 
 cloudpickle.register_pickle_by_value(transport)
@@ -58,11 +59,11 @@ def collect_pages(
     Returns the ``status``, ``outcome`` and ``n_items`` of each of these runs' stored pages. A failed
     page is a row like any other. A page that is stored already keeps its first answer.
     """
-    runs = dated_runs(runs).select("run_id", *INDEX_DAY)
-    answers = fetch(page_requests(runs.join(feeds, "indice"), service_url))
+    wanted = lookup(dated_runs(runs).select("run_id", *INDEX_DAY), days=F.collect_set("anomesdia"))
+    answers = fetch(page_requests(lookup_join(wanted.rows, feeds, ["indice"]), service_url))
     pages = FolderTable(runs.sparkSession, pages_path, f"{ANSWERS}, indice string, anomesdia date")
-    pages.append_missing(answers.join(runs, "run_id"), PAGE)
-    stored = pages.read(partitions_of(runs)).join(runs, "run_id", "left_semi")
+    pages.append_missing(lookup_join(answers, wanted, ["run_id"], spread_by="page"), PAGE)
+    stored = lookup_join(pages.read(wanted.figures.days), wanted, ["run_id"], "left_semi", spread_by="page")
     return decode_answers(stored).select(*PAGE, "indice", "status", "outcome", "n_items")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from weightbook.functions.dates import at_hour, slot_of, zoneless
 from weightbook.functions.paths import decode_path, is_data_file, partition_date, partition_index
 from weightbook.operators.arrivals import decode_messages, distinct_messages, triggered_paths
-from weightbook.operators.joins import lookup
+from weightbook.operators.joins import lookup, lookup_join
 from weightbook.schemas import LISTING
 from weightbook.scratch import materialize, measure
 from weightbook.sinks.folders import FolderTable, by_month
@@ -95,7 +95,7 @@ def _lasting_until(table: FolderTable, starts: DataFrame) -> DataFrame:
     """
     since = lookup(starts.groupBy("indice").agg(F.min("first_at").alias("since")), earliest=F.min("since"))
     recent = table.read().where(F.col("last_at") >= zoneless(since.figures.earliest))
-    return recent.join(since.side, "indice").where(F.col("last_at") >= F.col("since"))
+    return lookup_join(recent, since, ["indice"]).where(F.col("last_at") >= F.col("since"))
 
 
 def rerun_bursts(objects: DataFrame, folder: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> StreamJob:
@@ -154,7 +154,7 @@ def unannounced_files(
             .agg(F.min("sent_at").alias("first_at"), F.max("sent_at").alias("last_at"))
         )
         announcements.append(heard.rows)
-        waiting = unannounced.read().join(heard.side, "file_path", "left_semi")
+        waiting = unannounced.read().join(heard.hinted, "file_path", "left_semi")
         arrived = batch.where(written.isNotNull()).select(*waiting.columns)
         files, months = measure(
             waiting.union(arrived).distinct().withColumn("due_at", written + deadline),

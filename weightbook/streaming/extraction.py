@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import broadcast_if_small
+from weightbook.operators.joins import lookup, lookup_join
 from weightbook.operators.pages import (
     ITEM,
+    PAGE,
     clean_items,
     dated_runs,
-    decode_pages,
+    decode_answers,
     is_good,
     keep_first,
     leading_pages,
@@ -31,15 +32,17 @@ def extract_pages(responses: DataFrame, runs: DataFrame, folder: str) -> StreamJ
     Good pages wait, already decoded, in ``folder/pages``. A batch can release only pages from its own
     lowest one on, and rows released earlier always come first in their run, so they win over later ones.
     """
-    spark = responses.sparkSession
+    spark, known_runs = responses.sparkSession, lookup(dated_runs(runs))
     pages, raw = FolderTable(spark, f"{folder}/pages", GOOD_PAGES), raw_folder(spark, folder)
 
     def release(batch: DataFrame, _: int) -> None:
-        arrived = materialize(dated_runs(runs).join(decode_pages(batch).where(is_good()), "run_id"))
+        of_known_runs = lookup_join(batch.dropDuplicates(PAGE), known_runs, ["run_id"], spread_by="page")
+        arrived = materialize(decode_answers(of_known_runs).where(is_good()))
         days = pages.append(arrived)
-        lowest = broadcast_if_small(arrived.groupBy("run_id").agg(F.min("page").alias("lowest_new")))
-        ready = leading_pages(pages.read(days).join(lowest, "run_id"))
-        items = page_items(ready.where(F.col("page") >= F.col("lowest_new")))
+        lowest = arrived.groupBy("run_id").agg(F.min("page").alias("lowest_new"))
+        ready = leading_pages(lookup_join(pages.read(days), lowest, ["run_id"], spread_by="page"))
+        # Dropping copies also shares out a long run's pages, which may all lie in one file.
+        items = page_items(ready.where(F.col("page") >= F.col("lowest_new")).dropDuplicates(PAGE))
         raw.append_missing(keep_first(clean_items(items)), EXTRACTED_KEY)
 
     return StreamJob(spark, [for_each_batch(responses, release, f"{folder}/checkpoint")], raw.read)

@@ -79,11 +79,12 @@ def current_portfolios(files: DataFrame, folder: str) -> StreamJob:
     whose rows come in several batches, and needs no history.
     """
     served = FolderTable(files.sparkSession, f"{folder}/portfolios", SERVED, by_bucket())
+    raw_names = {published: name for name, published in PUBLISHED_NAMES.items()}
 
     def serve(batch: DataFrame, _: int) -> None:
-        tier = size_tier(F.col("part_pct"))
-        arrived = batch.withColumnsRenamed(PUBLISHED_NAMES).withColumn("nivel_participacao", tier)
-        contenders = served.read(partitions_of(arrived, served.partitioning)).unionByName(arrived)
-        served.replace_partitions(portfolios(contenders).dropDuplicates(HOLDING))
+        stored = served.read(partitions_of(batch, served.partitioning))
+        contenders = stored.withColumnsRenamed(raw_names).select(*batch.columns).union(batch)
+        current = portfolios(contenders).withColumnsRenamed(PUBLISHED_NAMES).dropDuplicates(HOLDING)
+        served.replace_partitions(current.withColumn("nivel_participacao", size_tier(F.col("part_pct"))))
 
     return StreamJob(files.sparkSession, [for_each_batch(files, serve, f"{folder}/checkpoint")], served.read)
