@@ -5,7 +5,7 @@ import pytest
 from tests.comparison import run_sql, tuples
 from weightbook.analytics import queries
 from weightbook.analytics.sketches import PERCENTILES
-from weightbook.statements import expand
+from weightbook.statements import statement
 
 
 @pytest.fixture(params=["large_tables", "odd_tables"])
@@ -14,17 +14,7 @@ def tables(request) -> str:
 
 
 def test_distinct_counts_are_within_five_percent(spark, tables):
-    exact = run_sql(
-        """
-        SELECT level, coalesce(period, min(anomesdia)) AS period_start, count(*) AS n_rows,
-               count(DISTINCT codigo) AS n_tickers, count(DISTINCT (indice, codigo)) AS n_holdings
-        FROM (SELECT *, unnest(['day', 'month', 'all']) AS level,
-                     unnest([anomesdia, date_trunc('month', anomesdia)::DATE, NULL]) AS period
-              FROM raw_constituents)
-        GROUP BY level, period ORDER BY ALL
-        """,
-        tables,
-    )
+    exact = run_sql(statement("exact_distinct_holdings"), tables)
     for got, true in zip(tuples(queries.approx_distinct_holdings(spark, tables)), exact.to_pylist(), strict=True):
         true = tuple(true.values())
         assert got[:3] == true[:3]
@@ -32,15 +22,7 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
-    changes = run_sql(
-        expand(
-            """
-            SELECT date_trunc('month', anomesdia)::DATE AS month, nivel_participacao, list(diff_part_pct) AS changes
-            FROM (${weight_delta}) WHERE diff_part_pct IS NOT NULL GROUP BY ALL ORDER BY 1, 2
-            """
-        ),
-        tables,
-    )
+    changes = run_sql(statement("monthly_changes"), tables)
     for got, true in zip(tuples(queries.approx_change_quantiles(spark, tables)), changes.to_pylist(), strict=True):
         month, tier, values = true.values()
         assert got[:3] == (month, tier, len(values))
@@ -50,8 +32,7 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
 
 
 def test_the_nearest_indices_are_the_best_of_all_pairs(spark, tables):
-    ranked = "SELECT *, row_number() OVER (PARTITION BY indice ORDER BY similarity DESC) AS rank FROM (${all_cosines})"
-    pairs = run_sql(expand(ranked), tables).to_pylist()
+    pairs = run_sql(statement("all_cosines"), tables).to_pylist()
     cosines = {(pair["indice"], pair["neighbour"]): pair["similarity"] for pair in pairs}
     best = {(pair["indice"], pair["rank"]): pair["similarity"] for pair in pairs if pair["rank"] <= 3}
 

@@ -4,6 +4,7 @@ WITH units AS (
     FROM (${portfolio_rows})
     WHERE codigo <> '' AND part_pct > 0
 )
-SELECT a.indice, b.indice AS neighbour, sum(a.unit * b.unit) AS similarity
+SELECT a.indice, b.indice AS neighbour, sum(a.unit * b.unit) AS similarity,
+       row_number() OVER (PARTITION BY a.indice ORDER BY similarity DESC) AS rank
 FROM units a JOIN units b ON a.codigo = b.codigo AND a.indice <> b.indice
-GROUP BY ALL
+GROUP BY a.indice, b.indice

@@ -21,8 +21,8 @@ from weightbook.operators.pages import (
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize
 
-# The characters that JSON values other than numbers start with.
-JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
+# Spark's names for the JSON types other than numbers, for which it has several.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
 
 def _run_ends(runs: DataFrame, pages: DataFrame) -> DataFrame:
@@ -131,9 +131,8 @@ def dropped_duplicates(responses: DataFrame) -> DataFrame:
 
 
 def _json_type(value: Column) -> Column:
-    """A JSON value's type, which its first character gives away."""
-    opening = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
-    return F.coalesce(F.create_map(*map(F.lit, chain(*JSON_TYPES.items())))[opening], F.lit("number"))
+    spark_type = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
+    return F.coalesce(F.create_map(*map(F.lit, chain(*JSON_TYPES.items())))[spark_type], F.lit("number"))
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:

@@ -39,12 +39,15 @@ def parse_document(text: Column, schema: str) -> Column:
     )
 
 
-def one_by_one(values: Column, element: str) -> Column:
-    """Read an array of variants as values of the schema ``element``, leaving those of another shape empty.
+def one_by_one(array_of: Callable[[str], Column], element: str) -> Column:
+    """Read an array's elements separately, leaving those empty that do not fit the schema ``element``.
 
     Spark gives up on a whole array when one element has the wrong shape; this is the way to read it then.
+    ``array_of`` parses the array with a given element type. Variants tell an object from a string that
+    spells one, but refuse repeated keys, so plain text is the last resort.
     """
-    return F.transform(values, lambda value: F.from_json(F.to_json(value), element, STRICT))
+    texts = F.coalesce(F.transform(array_of("variant"), lambda value: F.to_json(value)), array_of("string"))
+    return F.transform(texts, lambda text: F.from_json(text, element, STRICT))
 
 
 def parse_array_field(text: Column, field: str, element: str) -> Column:
@@ -53,7 +56,7 @@ def parse_array_field(text: Column, field: str, element: str) -> Column:
     ``is_object`` is false unless the text is a valid JSON object. ``elements`` is null unless the field
     holds an array. An element of the wrong shape comes back empty and does not spoil the others.
     """
-    salvaged = one_by_one(parse_document(text, f"struct<{field}: array<variant>>")[field], element)
+    salvaged = one_by_one(lambda kind: parse_document(text, f"struct<{field}: array<{kind}>>")[field], element)
     return once(
         parse_document(text, f"struct<{field}: array<{element}>>"),
         lambda document: F.struct(

@@ -19,7 +19,7 @@ def decode_exports(exports: DataFrame) -> DataFrame:
     """
     content, objects = F.col("content"), F.col("objects")
     parsed = F.struct(parse_document(content, f"array<{EXPORTED_ROW}>").alias("objects"))
-    salvaged = one_by_one(parse_document(content, "array<variant>"), EXPORTED_ROW)
+    salvaged = one_by_one(lambda kind: parse_document(content, f"array<{kind}>"), EXPORTED_ROW)
     error = (
         F.when(content.isNull(), "the export has no content")
         .when(F.col("elements").isNull(), "the content is not a JSON array")

@@ -6,7 +6,8 @@ Vectors are given as ``(vector_id, feature, weight)`` rows. The search has two s
 2. Every other vector that could still clear the bar is found and scored. With the features ordered
    from rare to common, a pair's cosine is at most the product of the two vectors' norms from their
    rarest shared feature on (Anastasiu and Karypis, 2015). That bound rules out nearly all the pairs
-   that share nothing but popular features, before they are formed.
+   that share nothing but popular features, before they are formed. A second bound, from coarse outlines
+   of the two vectors, rules out most of the others before they are scored.
 
 The first stage therefore affects only the amount of work and never the result.
 """
@@ -14,15 +15,20 @@ The first stage therefore affects only the amount of work and never the result.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import grid_join, lookup_join
+from weightbook.operators.joins import Lookup, grid_join, lookup, lookup_join
 from weightbook.operators.running import running_sums
 from weightbook.scratch import materialize
 
+# Guesses come from this many of a vector's heaviest features.
+GUESS_FEATURES = 8
 GUESSES_PER_NEIGHBOUR = 3
 NORM_BANDS = 20
+OUTLINE_BUCKETS = 48
 # Cosines closer than this are ties, either of which may be reported.
 TIE = 1e-12
 
+PAIR = ["vector_id", "size", "neighbour", "neighbour_size"]
+
 
 def nearest_by_cosine(vectors: DataFrame, k: int, accuracy: float = 1.0) -> DataFrame:
     """Each vector's ``k`` nearest others, as ``vector_id``, ``neighbour``, ``rank`` and ``similarity``.
@@ -31,10 +37,11 @@ def nearest_by_cosine(vectors: DataFrame, k: int, accuracy: float = 1.0) -> Data
     still guaranteed to be at least that share of the true one of the same rank.
     """
     entries = _unit_entries(vectors)
-    guessed = materialize(_best(_cosines(_guesses(entries, k), entries), k))
+    units = lookup(entries.select("vector_id", "feature", "unit"))
+    guessed = materialize(_best(_cosines(_guesses(entries, k), units), k))
     bars = guessed.where(F.col("rank") == k).select("vector_id", (F.col("similarity") / accuracy + TIE).alias("bar"))
-    rivals = _rivals(entries, bars).join(guessed, ["vector_id", "neighbour"], "left_anti")
-    best = _best(guessed.drop("rank").unionByName(_cosines(rivals, entries)), k)
+    rivals = _alike_in_outline(_rivals(entries, bars), entries).join(guessed, ["vector_id", "neighbour"], "left_anti")
+    best = _best(guessed.drop("rank").unionByName(_cosines(rivals, units)), k)
     return best.select("vector_id", "neighbour", "rank", "similarity")
 
 
@@ -56,59 +63,74 @@ def _unit_entries(vectors: DataFrame) -> DataFrame:
 
 
 def _guesses(entries: DataFrame, k: int) -> DataFrame:
-    """Likely neighbours: the heaviest holders of a vector's features, and those that hold its main feature
-    about as heavily as it does. The latter let near-copies find one another, however many there are."""
-    holders = materialize(running_sums(entries, ["feature"], [F.desc("unit"), "vector_id"], place=F.lit(1)))
+    """Likely neighbours: the heaviest holders of a vector's heaviest features.
+
+    Those that hold its main feature about as heavily as it does are added. They let near-copies find one
+    another, however many there are.
+    """
+    by_weight = Window.partitionBy("vector_id").orderBy(F.desc("unit"), "feature")
+    heavy = materialize(entries.withColumn("nth", F.row_number().over(by_weight)).where(F.col("nth") <= GUESS_FEATURES))
+    holders = materialize(running_sums(heavy, ["feature"], [F.desc("unit"), "vector_id"], place=F.lit(1)))
     others = holders.select("feature", "place", "vector_id", "size", "unit").toDF(
         "feature", "place", "neighbour", "neighbour_size", "neighbour_unit"
     )
-    pair = ["vector_id", "size", "neighbour", "neighbour_size"]
     is_other = F.col("vector_id") != F.col("neighbour")
     leaders = (
-        entries.join(others.where(F.col("place") <= GUESSES_PER_NEIGHBOUR * k), "feature")
+        lookup_join(heavy, others.where(F.col("place") <= GUESSES_PER_NEIGHBOUR * k), ["feature"])
         .where(is_other)
-        .groupBy(*pair)
+        .groupBy(*PAIR)
         .agg(F.sum(F.col("unit") * F.col("neighbour_unit")).alias("similarity"))
     )
-    by_weight = Window.partitionBy("vector_id").orderBy(F.desc("unit"), "feature")
     alike = (
-        holders.withColumn("_nth", F.row_number().over(by_weight))
-        .where(F.col("_nth") == 1)
+        holders.where(F.col("nth") == 1)
         .withColumn("place", F.explode(F.sequence(F.col("place") - k, F.col("place") + k)))
         .join(others, ["feature", "place"])
         .where(is_other)
     )
-    return _best(leaders, GUESSES_PER_NEIGHBOUR * k).select(*pair).union(alike.select(*pair)).distinct()
+    return _best(leaders, GUESSES_PER_NEIGHBOUR * k).select(*PAIR).union(alike.select(*PAIR)).distinct()
 
 
 def _rivals(entries: DataFrame, bars: DataFrame) -> DataFrame:
-    """The pairs whose bound clears the first vector's bar.
+    """The pairs whose bound clears the first vector's ``bar``.
 
     Tail norms are banded and joined on, so a partner whose tail is too short is never even paired.
     """
     bar, tail = F.col("bar"), F.col("tail")
     seekers = (
-        entries.join(bars, "vector_id", "left")
+        lookup_join(entries, bars, ["vector_id"], "left")
         .fillna(0.0, ["bar"])
         .where(tail > bar)
         .withColumn("band", F.explode(F.sequence(F.floor(bar / tail * NORM_BANDS), F.lit(NORM_BANDS))))
     )
-    partners = entries.select("feature", F.floor(tail * NORM_BANDS), "vector_id", "size", "unit", "rest").toDF(
-        "feature", "band", "neighbour", "neighbour_size", "neighbour_unit", "neighbour_rest"
+    partners = entries.select(
+        "feature",
+        F.floor(tail * NORM_BANDS).alias("band"),
+        F.col("vector_id").alias("neighbour"),
+        *(F.col(name).alias(f"neighbour_{name}") for name in ("size", "unit", "rest")),
     )
     bound = F.col("unit") * F.col("neighbour_unit") + F.col("rest") * F.col("neighbour_rest")
-    return (
-        grid_join(seekers, partners, ["feature", "band"])
+    return materialize(
+        grid_join(partners, seekers, ["feature", "band"])
         .where((F.col("vector_id") != F.col("neighbour")) & (bound > bar))
-        .select("vector_id", "size", "neighbour", "neighbour_size")
-        .distinct()
+        .select(*PAIR, bar)
     )
 
 
-def _cosines(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+def _alike_in_outline(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The distinct pairs that could clear their ``bar`` if they agreed perfectly within each bucket of features."""
+    bucket, buckets = F.pmod(F.xxhash64("feature"), F.lit(OUTLINE_BUCKETS)), range(OUTLINE_BUCKETS)
+    norms = [F.sqrt(F.sum(F.when(F.col("bucket") == nth, F.col("mass")).otherwise(0.0))) for nth in buckets]
+    masses = entries.select("vector_id", bucket.alias("bucket"), (F.col("unit") * F.col("unit")).alias("mass"))
+    outlines = materialize(masses.groupBy("vector_id").agg(F.array(*norms).alias("outline")))
+    outlined = lookup_join(pairs, outlines, ["vector_id"])
+    outlined = lookup_join(outlined, outlines.toDF("neighbour", "neighbour_outline"), ["neighbour"])
+    bound = sum(F.col("outline")[nth] * F.col("neighbour_outline")[nth] for nth in buckets)
+    return outlined.where(bound > F.col("bar")).select(*PAIR).distinct()
+
+
+def _cosines(pairs: DataFrame, units: Lookup) -> DataFrame:
     """Score pairs by looking up the shorter vector's features in the longer one."""
     own_is_shorter = F.col("size") <= F.col("neighbour_size")
-    units = entries.select("vector_id", "feature", "unit")
     return (
         pairs.select(
             F.when(own_is_shorter, F.col("vector_id")).otherwise(F.col("neighbour")).alias("short"),
@@ -116,8 +138,8 @@ def _cosines(pairs: DataFrame, entries: DataFrame) -> DataFrame:
             "vector_id",
             "neighbour",
         )
-        .join(units.toDF("short", "feature", "short_unit"), "short")
-        .join(units.toDF("long", "feature", "long_unit"), ["long", "feature"])
+        .join(units.hinted.toDF("short", "feature", "short_unit"), "short")
+        .join(units.hinted.toDF("long", "feature", "long_unit"), ["long", "feature"])
         .groupBy("vector_id", "neighbour")
         .agg(F.least(F.sum(F.col("short_unit") * F.col("long_unit")), F.lit(1.0)).alias("similarity"))
     )

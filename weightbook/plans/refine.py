@@ -40,7 +40,9 @@ GROUP BY anomesdia
 
 def resolve_day(spark: SparkSession, target: dt.date | str) -> dt.date:
     """The day meant by a date, by ``YYYY-MM-DD`` text, or by a percent-encoded raw file path."""
-    text = F.lit(str(target))
+    if isinstance(target, dt.date):
+        return target
+    text = F.lit(target)
     day = spark.range(1).select(F.coalesce(iso_date(text), partition_date(decode_path(text)))).first()[0]
     if day is None:
         raise ValueError(f"{target!r} is neither a date nor a path with a valid anomesdia=YYYY-MM-DD.")
@@ -75,13 +77,10 @@ def catch_up(
     files are sought only from that long before the latest one on record. That spares the scan of the
     older history, and is safe in a store whose files never appear with an older time.
     """
-    modified_at, unseen = F.col("modified_at"), raw
     if before is not None:
-        raw = unseen = raw.where(modified_at < zoneless(before))
-    if lookback is not None and (latest := progress.latest_time()):
-        unseen = unseen.where(modified_at >= zoneless(latest - lookback))
-    arrived = progress.pending(raw_files(unseen))
-    known = progress.read().where(F.col("anomesdia").isin(days_around(arrived.figures.days)))
+        raw = raw.where(F.col("modified_at") < zoneless(before))
+    arrived = progress.pending(raw_files(raw), lookback)
+    known = progress.on_days(days_around(arrived.figures.days))
     backlog = Backlog(
         arrived.rows.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
     )

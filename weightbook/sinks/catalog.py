@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from weightbook.schemas import REFINED
-from weightbook.scratch import measure, new_folder
+from weightbook.scratch import new_folder
 from weightbook.settings import SHUFFLE_PARTITIONS, overridden
 from weightbook.sinks.folders import FolderTable
 from weightbook.storage import first_match, path_exists, qualified
@@ -108,10 +108,11 @@ class TickerCatalogTable(CatalogTable):
 
     def _write(self, rows: DataFrame, mode: str) -> set:
         """Write day by day. A dynamic overwrite would leave the folders of dropped tickers behind."""
-        rows, found = measure(self._conformed(rows), days=self.partitioning.values)
-        for day in sorted(found.days):
-            self._write_day(rows, day, "OVERWRITE" if mode == "overwrite" else "INTO")
-        return set(found.days)
+        staged = FolderTable(self.spark, new_folder(self.spark, "staged"), self.schema)
+        days = staged.append(self._conformed(rows))
+        for day in sorted(days):
+            self._write_day(staged.read([day]), day, "OVERWRITE" if mode == "overwrite" else "INTO")
+        return days
 
     def _write_empty(self, partition: dt.date) -> None:
         self._write_day(self._no_rows(), partition, "OVERWRITE")
@@ -120,8 +121,7 @@ class TickerCatalogTable(CatalogTable):
         ticker = F.col("ticker")
         safe = ticker.rlike(FOLDER_SAFE)
         stored = (
-            rows.where(F.col("anomesdia") == day)
-            .withColumns({"ticker": F.when(safe, ticker), "odd_ticker": F.when(~safe, ticker)})
+            rows.withColumns({"ticker": F.when(safe, ticker), "odd_ticker": F.when(~safe, ticker)})
             .select(*(name for name in self.spark.table(self.name).columns if name != "anomesdia"))
             .repartition(SHUFFLE_PARTITIONS.of(self.spark), "ticker", "odd_ticker")
         )

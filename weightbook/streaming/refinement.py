@@ -66,10 +66,10 @@ def tier_alerts(files: DataFrame, folder: str) -> StreamJob:
     """Keep ``folder/alerts`` equal to `tier_changes`, withdrawing what reruns and late files disprove."""
     alerts = FolderTable(files.sparkSession, f"{folder}/alerts", ALERTS, by_month())
 
-    def review(refined: DataFrame, due: DataFrame) -> None:
+    def correct(refined: DataFrame, due: DataFrame) -> None:
         alerts.replace_groups(tier_changes(refined).where(is_due()), INDEX_DAY, scope=due)
 
-    return StreamJob(files.sparkSession, [_refining(files, folder, review)], alerts.read)
+    return StreamJob(files.sparkSession, [_refining(files, folder, correct)], alerts.read)
 
 
 def current_portfolios(files: DataFrame, folder: str) -> StreamJob:
