@@ -108,12 +108,30 @@ def test_planted_sectors_show_in_the_factor_exposures(spark, lake):
     assert spark.read.parquet(f"{lake}/factor_returns").count() == 59
 
 
-def test_a_file_is_judged_by_what_its_own_index_usually_delivers(spark, lake):
-    def even(number: int, index: str, size: int) -> list[tuple]:
-        return raw_file(number, {f"T{nth}": 100 / size for nth in range(size)}, index)
+def even(number: int, index: str, size: int) -> list[tuple]:
+    return raw_file(number, {f"T{nth}": 100 / size for nth in range(size)}, index)
+
 
+def test_a_file_is_judged_by_what_its_own_index_usually_delivers(spark, lake):
     usual = [even(number, index, size) for number in range(-15, 2) for index, size in {"BIG": 40, "SMALL": 20}.items()]
     raw = history(spark, *usual, even(-16, "BIG", 3), even(2, "BIG", 20), even(2, "SMALL", 21), even(2, "NEW", 30))
     scores = file_anomalies.anomaly_scores(raw, day(1), lake)
     assert scores.count() == 5
     assert tuples(scores.where("alert"), "file_path", "reason") == [(path_of("BIG", 2), "log_rows")]
+
+
+def test_a_lasting_change_soon_stops_raising_alerts(spark, lake):
+    raw = history(spark, *(even(number, "IX", 20 if number < 3 else 40) for number in range(-15, 9)))
+    alerts = file_anomalies.anomaly_scores(raw, day(1), lake).where("alert")
+    assert tuples(alerts, "anomesdia") == [(day(3),), (day(4),)]
+
+
+def test_held_out_files_that_are_incomplete_are_caught_and_sound_ones_left_alone(spark, large_tables, lake):
+    scores = file_anomalies.anomaly_scores(Tables(spark, large_tables).raw, day(1), lake).toArrow().to_pandas()
+    files = scores.merge(run_sql(statement("snapshot_quality_gate"), large_tables).to_pandas())
+    cut_off = files.n_rows < 0.7 * files.groupby("indice").n_rows.transform("median")
+    short_but_passing = files.passed & (files.total_weight < 99.9)
+    sound = files.passed & files.total_weight.between(99.97, 100.03)
+    for incomplete in (cut_off, short_but_passing):
+        assert incomplete.sum() >= 20 and files.alert[incomplete].mean() >= 0.95
+    assert files.alert[sound].mean() <= 0.01

@@ -2,13 +2,15 @@
 
 Fixed rules cannot know that forty rows are normal for one index and half a file for another. Here each
 index's usual file is learnt, with medians and quantile ranges so that past accidents do not distort it.
+Indices also change for good, so a file that resembles those of the last few days is not unusual either.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weightbook.operators.joins import lookup_join
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize
 
@@ -17,7 +19,7 @@ from weightbook.scratch import materialize
 LEAST_SPREAD = {
     "log_rows": 0.04,
     "log_shares": 0.15,
-    "total_weight": 0.1,
+    "total_weight": 0.01,
     "largest_weight": 1.5,
     "unreadable_share": 0.02,
     "blank_share": 0.02,
@@ -26,6 +28,7 @@ LEAST_SPREAD = {
 MIN_FILES = 10
 # The distance between a normal distribution's quartiles, in standard deviations.
 QUARTILE_RANGE = 1.349
+RECENT_DAYS = 3
 ALERT_SCORE = 6.0
 
 
@@ -38,7 +41,7 @@ def file_measures(raw: DataFrame) -> DataFrame:
         raw.groupBy("file_path", *INDEX_DAY)
         .agg(
             F.log(F.count("*")).alias("log_rows"),
-            F.log1p(F.sum(F.greatest(shares.cast("double"), F.lit(0.0)))).alias("log_shares"),
+            F.zeroifnull(F.avg(F.log(shares))).alias("log_shares"),
             F.zeroifnull(F.sum(weight)).alias("total_weight"),
             F.zeroifnull(F.max(weight)).alias("largest_weight"),
             F.avg(unreadable.cast("int")).alias("unreadable_share"),
@@ -62,18 +65,32 @@ def usual_files(measures: DataFrame) -> DataFrame:
     )
 
 
+def recent_levels(measures: DataFrame) -> DataFrame:
+    """For each index-day and measure, ``recent``: the median over the index's preceding `RECENT_DAYS` with files."""
+    days = Window.partitionBy("indice", "measure").orderBy("anomesdia")
+    preceding = F.array(*(F.lag("level", back).over(days) for back in range(1, RECENT_DAYS + 1)))
+    return (
+        measures.groupBy(*INDEX_DAY, "measure")
+        .agg(F.avg("value").alias("level"))
+        .select(*INDEX_DAY, "measure", F.array_sort(preceding)[RECENT_DAYS // 2].alias("recent"))
+    )
+
+
 def score_files(measures: DataFrame, model: DataFrame) -> DataFrame:
-    """Score each file by the measure, its ``reason``, that lies the most spreads from `usual_files`."""
-    norm = F.struct("usual", "spread")
+    """Score each file by the measure, its ``reason``, that lies the most spreads from `usual_files`.
+
+    ``measures`` also carries the `recent_levels`, and the nearer of the two norms counts.
+    """
+    norm, value = F.struct("usual", "spread"), F.col("value")
     own = model.select("indice", "measure", norm.alias("own"))
     overall = model.where(F.col("indice").isNull()).select("measure", norm.alias("overall"))
     floors = F.create_map(*(F.lit(item) for pair in LEAST_SPREAD.items() for item in pair))
     chosen = F.coalesce("own", "overall")
-    spread = F.greatest(chosen["spread"], floors[F.col("measure")])
-    score = F.zeroifnull(F.abs(F.col("value") - chosen["usual"]) / spread)
-    finding = F.struct(score.alias("score"), F.col("measure").alias("reason"), "value", chosen["usual"].alias("usual"))
+    distance = F.least(F.abs(value - chosen["usual"]), F.abs(value - F.col("recent")))
+    score = F.zeroifnull(distance / F.greatest(chosen["spread"], floors[F.col("measure")]))
+    finding = F.struct(score.alias("score"), F.col("measure").alias("reason"), value, chosen["usual"].alias("usual"))
     return (
-        measures.join(own, ["indice", "measure"], "left")
+        lookup_join(measures, own, ["indice", "measure"], "left")
         # One row per measure, so always small.
         .join(F.broadcast(overall), "measure", "left")
         .groupBy("file_path", *INDEX_DAY)
@@ -85,8 +102,9 @@ def score_files(measures: DataFrame, model: DataFrame) -> DataFrame:
 
 def anomaly_scores(raw: DataFrame, cutoff: dt.date, folder: str) -> DataFrame:
     """Learn from the files dated before ``cutoff``, save that to ``folder/model``, and score the others."""
-    measures = materialize(file_measures(raw))
-    learnt = usual_files(measures.where(F.col("anomesdia") < cutoff))
+    measures, is_new = materialize(file_measures(raw)), F.col("anomesdia") >= cutoff
+    learnt = usual_files(measures.where(~is_new))
     learnt.write.parquet(f"{folder}/model")
     saved = raw.sparkSession.read.schema(learnt.schema).parquet(f"{folder}/model")
-    return score_files(measures.where(F.col("anomesdia") >= cutoff), saved)
+    levels = recent_levels(measures).where(is_new)
+    return score_files(lookup_join(measures.where(is_new), levels, [*INDEX_DAY, "measure"]), saved)
