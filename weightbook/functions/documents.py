@@ -43,15 +43,13 @@ def one_by_one(array_of: Callable[[str], Column], element: str) -> Column:
     """Read an array's elements separately, leaving those empty that do not fit the schema ``element``.
 
     Spark gives up on a whole array when one element has the wrong shape; this is the way to read it then.
-    ``array_of`` parses the array with a given element type. Text keeps each element as it is, and variants
-    tell an object from a string that spells one.
+    ``array_of`` parses the array with a given element type. Variants keep every value's type but refuse
+    repeated keys, so plain text is the last resort.
     """
-
-    def read(text: Column, variant: Column) -> Column:
-        is_string = F.schema_of_variant(variant).eqNullSafe("STRING")
-        return F.when(~is_string, F.from_json(text, element, STRICT))
-
-    return F.zip_with(array_of("string"), F.coalesce(array_of("variant"), F.array()), read)
+    return F.coalesce(
+        F.transform(array_of("variant"), lambda value: F.try_variant_get(value, "$", element)),
+        F.transform(array_of("string"), lambda text: F.from_json(text, element, STRICT)),
+    )
 
 
 def parse_array_field(text: Column, field: str, element: str) -> Column:
