@@ -86,6 +86,13 @@ def test_only_a_snapshot_without_the_security_ends_a_spell(spark):
     assert tuples(membership.membership_changes(dated), "anomesdia", "change") == [(day(6), "exit"), (day(7), "entry")]
 
 
+def test_a_passing_marker_shows_as_added_and_then_as_dropped(spark):
+    kinds = {1: "OR SA", 2: "OR XD SA", 3: "OR SA", 4: "", 5: "PF"}
+    rows = refined(spark, *(raw_file(number, {"A": ("CO", kind, 1, 1.0)}) for number, kind in kinds.items()))
+    changes = tuples(identity.type_changes(rows), "anomesdia", "added", "dropped")
+    assert changes == [(day(2), "XD", ""), (day(3), "", "XD")]
+
+
 def test_a_change_of_case_is_no_change_of_code(spark):
     days = {1: ["old", "OLD"], 2: ["Old"], 3: ["mid", "MID"], 9: ["NEW"]}
     dated = with_calendar(refined(spark, *(raw_file(number, dict.fromkeys(days[number], 1.0)) for number in days)))

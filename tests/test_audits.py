@@ -4,7 +4,13 @@ from tests.builders import at, body, day, frame, history, item, key_of, message,
 from tests.comparison import assert_rows, tuples
 from weightbook import schemas
 from weightbook.audits import deliveries, extraction
-from weightbook.audits.history import delta_null_reasons, frozen_snapshots, stale_deltas
+from weightbook.audits.history import (
+    delta_null_reasons,
+    frozen_snapshots,
+    implied_weights,
+    security_conflicts,
+    stale_deltas,
+)
 from weightbook.operators.refinement import refine_range
 from weightbook.operators.succession import with_calendar
 
@@ -104,3 +110,16 @@ def test_a_frozen_stretch_ends_with_a_lost_row_or_a_missing_day(spark):
     whole, part = {"A": None, "B": 1.0}, {"A": None}
     raw = history(spark, *(raw_file(*each) for each in {1: whole, 2: whole, 3: part, 4: part, 6: part}.items()))
     assert tuples(frozen_snapshots(refine_range(raw))) == [("IX", day(1), day(2), 2, 2), ("IX", day(3), day(4), 2, 1)]
+
+
+def test_only_a_strict_majority_makes_a_conflict(spark):
+    usual, other = ("CO", "OR", 1, 1.0), ("CO", "OR XD", 1, 1.0)
+    views = {"I1": {"A": usual, "TIED": usual}, "I2": {"A": usual, "TIED": other}, "I3": {"A": other}}
+    raw = history(spark, *(raw_file(1, holdings, index) for index, holdings in views.items()))
+    assert tuples(security_conflicts(refine_range(raw))) == [("I3", day(1), "A", "CO", "OR XD", "CO", "OR", 2, 3)]
+
+
+def test_a_weight_is_implied_only_if_it_alone_is_lost_and_more_than_rounding(spark):
+    days = {1: {"A": 97.5, "B": 0.0}, 2: {"A": 90.0, "B": None, "C": 0.0}, 3: {"A": 99.9995, "B": 0.0}, 4: {"A": 5.0}}
+    raw = history(spark, *(raw_file(*each) for each in days.items()))
+    assert tuples(implied_weights(refine_range(raw))) == [("IX", day(1), "B", 2.5, "grande")]

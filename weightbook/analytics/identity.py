@@ -1,13 +1,13 @@
-"""Following securities and companies through changes of code and name."""
+"""Following securities and companies through changes of code, name and share type."""
 
 import string
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.operators.graphs import connected_components, follow_chains
 from weightbook.operators.joins import lookup_join
-from weightbook.operators.refinement import holding_history
+from weightbook.operators.refinement import day_before, holding_history
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize
 
@@ -33,6 +33,26 @@ def issuer_identity(raw: DataFrame) -> DataFrame:
     return issuers.select("ticker", "issuer_key", "n_tickers", "n_names")
 
 
+def type_changes(refined: DataFrame) -> DataFrame:
+    """Each overnight change of a security's share type, the words it adds and drops, and in how many indices.
+
+    Passing markers, such as that for going ex-dividend, come and go this way and blank the day's change.
+    """
+
+    def words_only_in(one: str, other: str) -> Column:
+        words = F.array_except(F.split(one, " "), F.split(other, " "))
+        return F.array_join(F.array_sort(F.array_remove(words, "")), " ")
+
+    return (
+        refined.where((F.col("ticker") != "") & (F.col("tipo") != ""))
+        .withColumn("old_tipo", day_before("tipo", same=()))
+        .where(F.col("old_tipo") != F.col("tipo"))
+        .groupBy("ticker", "anomesdia", "old_tipo", F.col("tipo").alias("new_tipo"))
+        .agg(F.count("*").alias("n_indices"))
+        .withColumns({"added": words_only_in("new_tipo", "old_tipo"), "dropped": words_only_in("old_tipo", "new_tipo")})
+    )
+
+
 def code_changes(dated: DataFrame) -> DataFrame:
     """Each ``ticker`` that leaves an index just as a ``successor`` with its name, type and quantity enters.
 

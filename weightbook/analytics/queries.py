@@ -173,6 +173,11 @@ def issuer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.issuer_identity(Tables(spark, data_dir).raw)
 
 
+def type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a security's share type gains or loses a marker."""
+    return identity.type_changes(_refined(spark, data_dir))
+
+
 def ticker_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code that was changed, followed to its present one."""
     return identity.ticker_lineage(_dated(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.functions.dates import month_start
+from weightbook.functions.tiers import WEIGHT_STEP, size_tier
 from weightbook.operators.exports import exported_snapshots
 from weightbook.operators.joins import lookup_join
 from weightbook.operators.refinement import IDENTITY, day_before
@@ -84,6 +85,52 @@ def frozen_snapshots(refined: DataFrame) -> DataFrame:
     )
 
 
+def security_conflicts(refined: DataFrame) -> DataFrame:
+    """The holdings whose name or type differs from what most indices say of that security on that day.
+
+    Each index is fetched on its own, so these show a stale or garbled delivery. A security's holders are
+    counted per description, never compared with one another.
+    """
+    security, n_agreeing = ["ticker", "anomesdia"], F.col("n_agreeing")
+    held = refined.where(F.col("ticker") != "").select(*INDEX_DAY, "ticker", *IDENTITY)
+    disputed = (
+        held.groupBy(*security, *(F.col(name).alias(f"usual_{name}") for name in IDENTITY))
+        .agg(F.count("*").alias("n_agreeing"))
+        .groupBy(*security)
+        .agg(
+            F.max(F.struct(n_agreeing, "usual_acao", "usual_tipo")).alias("usual"), F.sum(n_agreeing).alias("n_indices")
+        )
+        .select(*security, "usual.*", "n_indices")
+        .where(F.col("n_indices").between(n_agreeing + 1, 2 * n_agreeing - 1))
+    )
+    return (
+        lookup_join(held, disputed, security)
+        .where((F.col("acao") != F.col("usual_acao")) | (F.col("tipo") != F.col("usual_tipo")))
+        .select(*held.columns, "usual_acao", "usual_tipo", n_agreeing, "n_indices")
+    )
+
+
+def implied_weights(refined: DataFrame) -> DataFrame:
+    """Where a snapshot has exactly one weight that is null or zero, what the others leave of 100 percent.
+
+    An unreadable weight is published as a small constituent's. This gives its likely value and tier, if
+    the snapshot is otherwise whole, and leaves out shortfalls that rounding could explain.
+    """
+    is_lost, implied = F.zeroifnull("part_pct") == 0, F.col("implied_part_pct")
+    return (
+        refined.groupBy(*INDEX_DAY, F.when(is_lost, F.col("ticker")).alias("ticker"))
+        .agg(F.count("*").alias("n_rows"), F.sum(F.zeroifnull("part_pct")).alias("weight"))
+        .groupBy(*INDEX_DAY)
+        .agg(
+            F.when(F.count("ticker") == 1, F.max("ticker")).alias("ticker"),
+            F.round(100 - F.sum("weight"), 6).alias("implied_part_pct"),
+            (F.sum("n_rows") * WEIGHT_STEP / 2).alias("rounding"),
+        )
+        .where(F.col("ticker").isNotNull() & (implied > F.col("rounding")))
+        .select(*INDEX_DAY, "ticker", implied, size_tier(implied).alias("implied_tier"))
+    )
+
+
 def reconcile_exports(exports: DataFrame, raw: DataFrame) -> DataFrame:
     """For each index-day with both an export and a snapshot, how many codes agree, differ or lack a partner."""
     key, values = [*INDEX_DAY, "codigo"], F.struct("acao", "tipo", "qtde_teorica", "part_pct")

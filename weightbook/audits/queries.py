@@ -74,6 +74,16 @@ def frozen_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.frozen_snapshots(refine_range(Tables(spark, data_dir).raw))
 
 
+def security_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdings whose name or type contradicts most other indices on the same day."""
+    return history.security_conflicts(refine_range(Tables(spark, data_dir).raw))
+
+
+def implied_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely value of each weight that was lost, from what the rest of its snapshot adds up to."""
+    return history.implied_weights(refine_range(Tables(spark, data_dir).raw))
+
+
 def export_raw_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the JSON exports agree with the stored snapshots of the same days."""
     tables = Tables(spark, data_dir)

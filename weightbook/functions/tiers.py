@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # The published tier labels (small, medium, large) and the largest weight, in percent, that each takes.
 TIERS = {"pequena": 0.1, "media": 1.0, "grande": float("inf")}
+# The service gives weights to three decimals.
+WEIGHT_STEP = 0.001
 
 
 def size_tier(weight: Column, tiers: Mapping[str, float] = TIERS) -> Column:

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weightbook.functions.tiers import TIERS, size_tier
+from weightbook.functions.tiers import TIERS, WEIGHT_STEP, size_tier
 from weightbook.models import training
 from weightbook.operators.refinement import holding_history
 from weightbook.schemas import INDEX_DAY
@@ -20,8 +20,8 @@ from weightbook.scratch import materialize
 JUMP = 0.1
 # The size of move assumed for a holding that has not moved yet.
 USUAL_MOVE = 0.015
-# Weights are published to three decimals, so a tier's upper bound is crossed half a step above it.
-HALF_STEP = 0.0005
+# Weights are rounded, so a tier's upper bound is crossed half a step above it.
+HALF_STEP = WEIGHT_STEP / 2
 
 
 def recent_moves(refined: DataFrame) -> DataFrame:

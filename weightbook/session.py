@@ -25,7 +25,6 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
                 "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
                 "spark.buffer.pageSize": "4m",
                 "spark.ui.showConsoleProgress": "false",
-                "spark.sql.shuffle.partitions": local_cores,
             }
         )
     return tune(builder.config(map=dict(settings or {})).getOrCreate())
@@ -33,14 +32,17 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 def tune(spark: SparkSession) -> SparkSession:
     """Give a running session the jobs' defaults. A setting that its owner has chosen is left alone."""
+    context = spark.sparkContext
     defaults = {
         # Split a hot join key even when the next stage then has to shuffle again.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # JSON and paths compress so well that even a small shuffle block is a good deal of work.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Otherwise every partition folder is listed in a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": context.defaultParallelism,
     }
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = context.defaultParallelism
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
