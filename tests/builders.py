@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weightbook.schemas import RAW
 
+# A raw file that says nothing of its index, day or origin.
+PLAIN_FILE = "codigo string, acao string, tipo string, qtde_teorica bigint, part_pct double"
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -9,14 +9,12 @@ from urllib.parse import quote
 
 import pytest
 
-from tests.builders import at, body, data_files, day, deliver, item, key_of, message, path_of, response
+from tests.builders import PLAIN_FILE, at, body, data_files, day, deliver, item, key_of, message, path_of, response
 from tests.comparison import assert_matches_sql, tuples
 from weightbook import cli, schemas
 from weightbook.sources import transport
 from weightbook.statements import statement
 
-PLAIN_FILE = "codigo string, acao string, tipo string, qtde_teorica bigint, part_pct double"
-
 
 @pytest.fixture
 def run(spark) -> Callable[[str], None]:
@@ -46,6 +44,8 @@ def test_two_days_from_the_service_to_sql(spark, run, lake, table_name, tmp_path
     run(f'sql --lake {lake} --table {table_name} --text "{text}"')
     assert "|A|0.25|grande|" in capsys.readouterr().out.replace(" ", "")
 
+    run(f"query --name top_movers --data {lake} --output {tmp_path}/movers")
+    assert tuples(spark.read.parquet(f"{tmp_path}/movers"), "indice", "diff_part_pct") == [("IX", 0.25)]
     run(f"export --lake {lake}")
     assert tuples(spark.read.json(f"{lake}/export"), "anomesdia", "part_pct") == [(str(day(2)), 0.0)]
     run(f"audit --lake {lake}")
@@ -62,7 +62,7 @@ def test_an_announced_file_is_all_that_refine_needs(spark, run, lake, table_name
         run(f"refine --lake {lake} --day {day(2)}")
 
 
-@pytest.mark.parametrize("command", ["backfill", "catch-up", "stream-refine"])
+@pytest.mark.parametrize("command", ["backfill", "catch-up --lookback-days 1", "stream-refine"])
 def test_a_growing_history_of_plain_files_is_refined(spark, run, lake, table_name, plain_history, command):
     line = f"{command} --lake {lake} --table {table_name} --raw {plain_history} --index IX"
     run(line)
@@ -114,6 +114,13 @@ def test_export_files_are_imported_and_fill_a_missing_day(spark, run, lake, tmp_
     assert tuples(stored, "anomesdia", "codigo") == [(day(1), "A"), (day(2), "A"), (day(3), "B")]
 
 
+def test_a_model_is_kept_with_its_results_and_shows_its_report(spark, run, lake, small_tables, capsys):
+    run(f"train --model forecast --raw {small_tables}/raw_constituents.parquet --cutoff {day(20)} --folder {lake}")
+    assert "repeat_error" in capsys.readouterr().out
+    assert min(tuples(spark.read.parquet(f"{lake}/results"), "anomesdia")) == (day(20),)
+    assert Path(lake, "model").is_dir()
+
+
 def test_a_ready_made_query_is_written_where_asked(spark, run, lake, small_tables):
     run(f"query --name grouped_summary --data {small_tables} --output {lake}")
     assert_matches_sql(spark.read.parquet(lake), statement("grouped_summary"), small_tables)

@@ -24,6 +24,7 @@ from tests.builders import (
 from tests.comparison import assert_matches_sql, assert_rows, tuples
 from weightbook import schemas
 from weightbook.audits import reports
+from weightbook.functions.dates import zoneless
 from weightbook.operators.refinement import refine_range
 from weightbook.operators.snapshots import snapshots
 from weightbook.plans import daily, extract, recovery, refine, trigger, upkeep, versions
@@ -136,8 +137,10 @@ def test_a_backfill_in_ranges_and_once_more_equals_one_backfill(spark, lake, tab
 def test_catching_up_in_steps_equals_a_backfill_and_then_finds_nothing(spark, lake, table_name, odd_tables):
     raw, table = Tables(spark, odd_tables).raw, open_refined(spark, lake, table_name)
     progress = Progress(spark, f"{lake}/progress")
-    for before in (at(-20), at(1, 3.1), None):
-        assert not refine.catch_up(raw, table, progress, before, lookback=dt.timedelta(0)).isEmpty()
+    for now in (at(-20), at(1, 3.1), at(99)):
+        visible, since = raw.where(F.col("modified_at") < zoneless(now)), progress.resume_time(dt.timedelta(0))
+        recent = since and visible.where(F.col("modified_at") >= zoneless(since))
+        assert not refine.catch_up(visible, table, progress, recent).isEmpty()
     assert_matches_sql(table.read(), statement("weight_delta"), odd_tables)
 
     written = data_files(lake)

@@ -12,15 +12,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, body, day, deliver, frame
+from tests.builders import PLAIN_FILE, at, body, day, deliver, frame
 from tests.comparison import assert_rows, tuples
 from weightbook import schemas
 from weightbook.plans import extract
 from weightbook.sources import paged, transport
 from weightbook.sources.tables import list_data_files, read_export_files, read_raw
 
-PLAIN_FILE = "codigo string, acao string, tipo string, qtde_teorica bigint, part_pct double"
-
 
 def service(log: Path, pages: dict[str, int]) -> transport.Get:
     """Serves so many pages per index, and logs each request. Index DOWN times out on its second page."""
@@ -113,6 +111,13 @@ def test_only_the_wanted_days_are_listed(spark, tmp_path, above):
     assert read_raw(spark, str(tmp_path), "IX", [day(9)]).isEmpty()
 
 
+def test_files_from_before_a_time_are_not_opened(spark, tmp_path):
+    old, _ = (deliver(tmp_path / f"anomesdia={day(nth)}", PLAIN_FILE, [("A", "CO", "OR", 1, 0.5)]) for nth in (1, 2))
+    old.write_text("corrupted on purpose, so that reading it would fail the test")
+    os.utime(old, (0, 0))
+    assert tuples(read_raw(spark, str(tmp_path), written_since=at(1)), "anomesdia") == [(day(2),)]
+
+
 def test_export_files_are_read_whole(spark, tmp_path):
     (tmp_path / "indice=IX").mkdir()
     (tmp_path / "indice=IX/a.json").write_text('[\n"ação"\n]', encoding="utf-8")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from weightbook import schemas
 from weightbook.audits import reports
 from weightbook.functions.dates import zoneless
-from weightbook.operators.refinement import ONE_DAY
+from weightbook.models import exits, factors, file_anomalies, next_day, segments, training
+from weightbook.operators.refinement import ONE_DAY, refine_range
 from weightbook.plans import daily, extract, recovery, refine, trigger, upkeep, versions
 from weightbook.queries import QUERIES
 from weightbook.session import build_session
@@ -29,6 +30,14 @@ Arguments = argparse.Namespace
 # A command may return rows to show, or a streaming job to run.
 Command = Callable[[SparkSession, Arguments], DataFrame | StreamJob | None]
 
+MODELS: dict[str, Callable[[DataFrame, dt.date, str], DataFrame]] = {
+    "forecast": lambda raw, cutoff, folder: next_day.forecast_weights(refine_range(raw), cutoff, folder),
+    "tier-changes": lambda raw, cutoff, folder: next_day.predict_tier_changes(refine_range(raw), cutoff, folder),
+    "exits": lambda raw, cutoff, folder: exits.predict_exits(refine_range(raw), cutoff, folder),
+    "segments": lambda raw, cutoff, folder: segments.risk_segments(refine_range(raw, last=cutoff), folder),
+    "factors": lambda raw, cutoff, folder: factors.common_factors(refine_range(raw, last=cutoff), folder),
+    "file-anomalies": file_anomalies.anomaly_scores,
+}
 OPTIONS = {
     "lake": {"help": "the folder that holds everything the jobs write"},
     "feeds": {"help": "Parquet table of the indices to collect; without it, just --index is collected"},
@@ -53,9 +62,12 @@ OPTIONS = {
     "table": {"default": REFINED_TABLE, "help": "the refined table's name in the catalog"},
     "by-ticker": {"action": "store_true", "help": "partition a new refined table by day and then by ticker"},
     "every": {"help": "keep running, with a batch this often, such as '1 minute'; by default catch up and stop"},
+    "model": {"choices": list(MODELS), "help": "what to learn"},
+    "cutoff": {"type": dt.date.fromisoformat, "help": "the day on which scoring begins; by default the last"},
+    "folder": {"help": "a new folder for the model"},
     "text": {"help": "the SQL to run"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
-    "data": {"help": "the folder of input tables"},
+    "data": {"help": "a folder of input tables, or a lake"},
     "output": {"help": "write the rows to this new Parquet folder instead of showing the first of them"},
 }
 COMMANDS: dict[str, tuple[Command, list[str], list[str]]] = {}
@@ -164,9 +176,12 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 @command("catch-up", "lake raw", "lookback-days index table by-ticker")
 def _catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
     """Refine and publish whatever the files that came since the last call affect."""
-    raw, progress = read_raw(spark, args.raw, args.index), Progress(spark, f"{args.lake}/progress")
-    lookback = None if args.lookback_days is None else args.lookback_days * ONE_DAY
-    return refine.catch_up(raw, _refined(spark, args), progress, lookback=lookback).groupBy("reason").count()
+    progress = Progress(spark, f"{args.lake}/progress")
+    since = None if args.lookback_days is None else progress.resume_time(args.lookback_days * ONE_DAY)
+    recent = since and read_raw(spark, args.raw, args.index, written_since=since)
+    # The history is listed last, so that it includes every file that is found to be new.
+    raw = read_raw(spark, args.raw, args.index)
+    return refine.catch_up(raw, _refined(spark, args), progress, recent).groupBy("reason").count()
 
 
 @command("sql", "lake text", "table output")
@@ -267,6 +282,15 @@ def _stream_unannounced(spark: SparkSession, args: Arguments) -> StreamJob:
     return arrivals.unannounced_files(objects, events, f"{args.lake}/matching")
 
 
+@command("train", "model raw folder", "cutoff index")
+def _train(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Train a model and keep it, its results and any held-out report in a new folder. Shows the report."""
+    raw = read_raw(spark, args.raw, args.index)
+    cutoff = args.cutoff or raw.agg(F.max("anomesdia")).first()[0]
+    MODELS[args.model](raw, cutoff, args.folder).write.parquet(f"{args.folder}/results")
+    return training.read_report(spark, args.folder)
+
+
 @command("query", "name data", "output")
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made audit, analysis, model or trial of a job on a folder of tables."""

@@ -7,11 +7,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weightbook.operators.running import running_sums
 from weightbook.scratch import materialize
+from weightbook.storage import path_exists
 
 REGULARIZATION = 1e-4
 
@@ -89,3 +90,8 @@ def classifier_quality(scored: DataFrame) -> DataFrame:
 def save_report(report: DataFrame, folder: str) -> None:
     """Keep the held-out figures in ``folder/report``, beside the model."""
     report.write.parquet(f"{folder}/report")
+
+
+def read_report(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The held-out figures of the model in ``folder``, if it is of a kind that has any."""
+    return spark.read.parquet(f"{folder}/report") if path_exists(spark, f"{folder}/report") else None

@@ -87,12 +87,13 @@ def grid_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
     stored = lookup(left)
     repeated = lookup(stored.rows.groupBy(*key).count().where(F.col("count") > JOIN_FAN_OUT.of(spark)))
     if repeated.is_empty:
-        return lookup_join(right, stored, key).select(*dict.fromkeys([*key, *left.columns, *right.columns]))
+        return lookup_join(right, stored, key).select(*left.join(right, key).columns)
 
     crowded = lookup(
         right.groupBy(*key)
         .agg(F.ceil(F.count("*") / block_rows).alias("_columns"))
-        .join(repeated.hinted.select(*key, F.ceil(F.col("count") / block_rows).alias("_rows")), key)
+        .join(repeated.hinted.select(*key, F.ceil(F.col("count") / block_rows).alias("_rows")), key, "left")
+        .fillna(1, ["_rows"])
         .where(F.col("_rows") * F.col("_columns") > 1)
     )
     cell = [*key, "_row", "_column"]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weightbook import schemas
+from weightbook.functions.dates import zoneless
 from weightbook.operators.refinement import ONE_DAY
 from weightbook.plans import daily, extract, recovery, refine, trigger, upkeep, versions
 from weightbook.scratch import new_folder
@@ -76,8 +77,9 @@ def refine_catch_up(
     raw = Tables(spark, data_dir).raw
     lake, name = trial_lake(spark, "catch_up")
     table, progress = open_refined(spark, lake, name), Progress(spark, f"{lake}/progress")
-    refine.catch_up(raw, table, progress, before=stopped_at)
-    return refine.catch_up(raw, table, progress, lookback=ONE_DAY)
+    refine.catch_up(raw.where(F.col("modified_at") < zoneless(stopped_at)), table, progress)
+    since = progress.resume_time(lookback=ONE_DAY) or stopped_at
+    return refine.catch_up(raw, table, progress, recent=raw.where(F.col("modified_at") >= zoneless(since)))
 
 
 def catalog_schema_update(spark: SparkSession, data_dir: str, tiers_from: dt.date = dt.date(2024, 2, 1)) -> DataFrame:

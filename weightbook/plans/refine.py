@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weightbook.functions.dates import iso_date, zoneless
+from weightbook.functions.dates import iso_date
 from weightbook.functions.paths import decode_path, partition_date
 from weightbook.operators.backlog import Backlog, days_around, is_due
 from weightbook.operators.refinement import refine, refine_range
@@ -63,23 +63,14 @@ def publish_range(
     table.replace_partitions(refine_range(raw, first, last))
 
 
-def catch_up(
-    raw: DataFrame,
-    table: FolderTable,
-    progress: Progress,
-    before: dt.datetime | None = None,
-    lookback: dt.timedelta | None = None,
-) -> DataFrame:
+def catch_up(raw: DataFrame, table: FolderTable, progress: Progress, recent: DataFrame | None = None) -> DataFrame:
     """Redo only what the files that are not yet in ``progress`` affect, and return the published rows.
 
-    Their ``reason`` is ``new_file``, or ``previous_day`` where just the day before has a new file. With
-    ``before``, files modified at or after that time are left for a later call. With ``lookback``, new
-    files are sought only from that long before the latest one on record. That spares the scan of the
-    older history, and is safe in a store whose files never appear with an older time.
+    Their ``reason`` is ``new_file``, or ``previous_day`` where just the day before has a new file. New files
+    are sought in ``recent``, by default all of ``raw``. To spare that scan, pass the part of the history that
+    was written since `Progress.resume_time`.
     """
-    if before is not None:
-        raw = raw.where(F.col("modified_at") < zoneless(before))
-    arrived = progress.pending(raw_files(raw), lookback)
+    arrived = progress.pending(raw_files(raw if recent is None else recent))
     known = progress.on_days(days_around(arrived.figures.days))
     backlog = Backlog(
         arrived.rows.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))

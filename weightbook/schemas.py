@@ -1,4 +1,4 @@
-"""Declared schemas of everything that is read or published. Nothing is ever inferred.
+"""Declared schemas of the inputs and of what is published. No input's schema is ever inferred.
 
 The stored column names are Portuguese: ``indice`` (index), ``anomesdia`` (snapshot date), ``codigo``
 (security code), ``acao`` (company), ``tipo`` (share type), ``qtde_teorica`` (theoretical share count),

@@ -11,7 +11,7 @@ from weightbook.schemas import REFINED
 from weightbook.scratch import new_folder
 from weightbook.settings import SHUFFLE_PARTITIONS, overridden
 from weightbook.sinks.folders import FolderTable
-from weightbook.storage import first_match, path_exists, qualified
+from weightbook.storage import matches, path_exists, qualified
 
 # The name under which the refined rows are published.
 REFINED_TABLE = "acoes_refined"
@@ -141,7 +141,7 @@ def open_refined(
     A table that was begun that way stays so.
     """
     path = f"{lake}/refined"
-    first_day = first_match(spark, f"{path}/anomesdia=*")
+    first_day = next(matches(spark, f"{path}/anomesdia=*"), None)
     if first_day and by_ticker and path_exists(spark, f"{first_day}/*.parquet"):
         raise ValueError(f"{path} is partitioned by day only.")
     by_ticker = by_ticker or (first_day and path_exists(spark, f"{first_day}/ticker=*"))

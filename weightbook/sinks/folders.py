@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from weightbook.operators.joins import Lookup, lookup, lookup_join
 from weightbook.scratch import materialize, measure
-from weightbook.storage import any_folder, path_exists
+from weightbook.storage import any_folder, matches, path_exists
 
 
 class Partitioning(NamedTuple):
@@ -75,10 +75,11 @@ class FolderTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows; none before the first write. Only the given partitions are even listed."""
-        if not self.holds(partitions):
+        folders = list(matches(self.spark, self._folders(partitions)))
+        if not folders:
             return self._no_rows()
         reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", self.path)
-        return reader.load(self._folders(partitions)).select(*self.schema.names)
+        return reader.load(folders).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> set:
         """Add rows, and return the partitions that they fell into."""

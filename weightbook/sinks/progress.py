@@ -6,7 +6,6 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weightbook.functions.dates import zoneless
 from weightbook.operators.joins import Lookup, lookup
 from weightbook.sinks.folders import FolderTable, by_month
 
@@ -27,14 +26,12 @@ class Progress(FolderTable):
         """The files on record for some days."""
         return self.read({day.replace(day=1) for day in days}).where(F.col("anomesdia").isin(list(days)))
 
-    def pending(self, files: DataFrame, lookback: dt.timedelta | None = None) -> Lookup:
-        """Those of ``files`` that are not on record, fixed as of now, with their ``days`` as a figure.
-
-        With ``lookback``, both sides are read only from that long before the latest file on record.
-        """
-        recorded = self.read()
-        if lookback is not None and self.holds() and (latest := recorded.agg(F.max("modified_at")).first()[0]):
-            is_recent = F.col("modified_at") >= zoneless(latest - lookback)
-            files, recorded = files.where(is_recent), recorded.where(is_recent)
-        unknown = files.join(recorded, ["file_path", "modified_at"], "left_anti")
+    def pending(self, files: DataFrame) -> Lookup:
+        """Those of ``files`` that are not on record, fixed as of now, with their ``days`` as a figure."""
+        unknown = files.join(self.read(), ["file_path", "modified_at"], "left_anti")
         return lookup(unknown, days=F.collect_set("anomesdia"))
+
+    def resume_time(self, lookback: dt.timedelta) -> dt.datetime | None:
+        """The time that lies ``lookback`` before the latest file on record; None without any."""
+        latest = self.read().agg(F.max("modified_at")).first()[0]
+        return latest and latest - lookback

@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weightbook import schemas
+from weightbook.functions.dates import zoneless
 from weightbook.functions.paths import decode_path, partition_index
 from weightbook.operators.snapshots import run_as_file
 from weightbook.session import tune
-from weightbook.storage import any_folder, path_exists
+from weightbook.storage import any_folder, matches, path_exists
 
 DEFAULT_INDEX = "default"
+# The folders in which the jobs themselves keep some of the tables.
+LAKE_FOLDERS = {"extract_runs": "runs", "page_responses": "pages", "raw_constituents": "raw"}
 STORED_RAW = f"{schemas.RAW}, run_id bigint, started_at timestamp_ntz"
 
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables in a folder, each stored as a file or folder named ``NAME.parquet``.
+    """The input tables in a folder, each stored as ``NAME.parquet`` or, in a lake, under `LAKE_FOLDERS`.
 
     Opening them also applies `session.tune`, for sessions that were started elsewhere.
     """
@@ -32,7 +35,9 @@ class Tables:
         tune(self.spark)
 
     def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+        """Where a table lies."""
+        named, in_lake = f"{self.data_dir}/{name}.parquet", f"{self.data_dir}/{LAKE_FOLDERS.get(name, name)}"
+        return in_lake if not path_exists(self.spark, named) and path_exists(self.spark, in_lake) else named
 
     @property
     def feeds(self) -> DataFrame:
@@ -52,7 +57,8 @@ class Tables:
     @property
     def raw(self) -> DataFrame:
         """The rows of all stored raw files, superseded ones included."""
-        return self._read("raw_constituents", schemas.RAW)
+        path = self.path("raw_constituents")
+        return self._read("raw_constituents", schemas.RAW) if path.endswith(".parquet") else read_raw(self.spark, path)
 
     @property
     def listing(self) -> DataFrame:
@@ -73,16 +79,27 @@ class Tables:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
 
-def read_raw(spark: SparkSession, path: str, index: str = DEFAULT_INDEX, days: Collection[dt.date] = ()) -> DataFrame:
+def read_raw(
+    spark: SparkSession,
+    path: str,
+    index: str = DEFAULT_INDEX,
+    days: Collection[dt.date] = (),
+    written_since: dt.datetime | None = None,
+) -> DataFrame:
     """Read a raw history `as_raw`, restoring ``anomesdia`` from folder names if it is kept there.
 
     With ``days``, only those days are read and, if the history has day folders, only those are listed.
+    With ``written_since``, files that the file system has had for longer are not opened.
     """
     reader = spark.read.schema(STORED_RAW).option("pathGlobFilter", "*.parquet")
     layouts = [f"{path}/{above}{any_folder('anomesdia', days)}" for above in ("", "indice=*/") if days]
-    folders = [pattern for pattern in layouts if path_exists(spark, pattern)]
-    raw = as_raw(reader.option("basePath", path).parquet(*folders) if folders else reader.parquet(path), index)
-    return raw.where(F.col("anomesdia").isin(list(days))) if days else raw
+    folders = [folder for pattern in layouts for folder in matches(spark, pattern)]
+    stored = reader.option("basePath", path).parquet(*folders) if folders else reader.parquet(path)
+    if days:
+        stored = stored.where(F.col("anomesdia").isin(list(days)))
+    if written_since:
+        stored = stored.where(F.col("_metadata.file_modification_time") >= zoneless(written_since).cast("timestamp"))
+    return as_raw(stored, index)
 
 
 def as_raw(stored: DataFrame, index: str) -> DataFrame:

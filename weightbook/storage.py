@@ -1,6 +1,6 @@
 """The little that the jobs need to ask of a file system, whichever one a path names."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -10,16 +10,15 @@ def any_folder(column: str, values: Collection) -> str:
     return f"{column}={{{','.join(sorted(map(str, values)))}}}"
 
 
-def first_match(spark: SparkSession, pattern: str) -> str | None:
-    """The first file or folder that a path or glob matches, if any."""
+def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files and folders that a path or glob matches."""
     file_system, path = _resolve(spark, pattern)
-    matches = file_system.globStatus(path)
-    return matches[0].getPath().toString() if matches else None
+    return (status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a path or glob."""
-    return first_match(spark, pattern) is not None
+    return any(matches(spark, pattern))
 
 
 def qualified(spark: SparkSession, location: str) -> str:
