@@ -112,7 +112,7 @@ def even(number: int, index: str, size: int) -> list[tuple]:
     return raw_file(number, {f"T{nth}": 100 / size for nth in range(size)}, index)
 
 
-def test_a_file_is_judged_by_what_its_own_index_usually_delivers(spark, lake):
+def test_a_file_is_compared_with_what_its_own_index_usually_delivers(spark, lake):
     usual = [even(number, index, size) for number in range(-15, 2) for index, size in {"BIG": 40, "SMALL": 20}.items()]
     raw = history(spark, *usual, even(-16, "BIG", 3), even(2, "BIG", 20), even(2, "SMALL", 21), even(2, "NEW", 30))
     scores = file_anomalies.anomaly_scores(raw, day(1), lake)

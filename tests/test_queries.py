@@ -15,7 +15,7 @@ SESSIONS = {"medium_tables": "spark", "odd_tables": "strained", "empty_tables":
 
 
 def check(spark: SparkSession, name: str, data_dir: str, has_rows: bool) -> None:
-    """Estimates and learnt results have no statement. Here they only have to run; other tests judge them."""
+    """Estimates and learnt results have no statement. Here they only have to run; other tests check more."""
     result = QUERIES[name](spark, data_dir)
     if name in statements.FILES:
         assert_matches_sql(result, statements.statement(name), data_dir)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.builders import (
+    PLAIN_FILE,
     at,
     body,
     data_files,
@@ -23,8 +24,8 @@ from tests.builders import (
 )
 from tests.comparison import assert_rows, tuples
 from weightbook import schemas
+from weightbook.queries import QUERIES
 from weightbook.sinks.catalog import open_refined
-from weightbook.sources.tables import Tables
 from weightbook.streaming import arrivals, extraction, refinement
 from weightbook.streaming.job import StreamJob, for_each_batch, replay, watch
 
@@ -139,8 +140,19 @@ def test_a_file_is_unannounced_until_a_timely_message_turns_up(feeder):
     assert_rows(feed(objects[2:], events[:2], repeat_last_batch=True), [objects[0], *objects[3:]])
 
 
-def test_a_replay_delivers_every_row_in_several_batches(spark, lake, small_tables):
-    rows, sizes = Tables(spark, small_tables).raw, []
-    writer = for_each_batch(replay(rows), lambda batch, _: sizes.append(batch.count()), lake)
-    StreamJob(spark, [writer], lambda: rows).run_available()
-    assert len(sizes) == 3 and sum(sizes) == rows.count()
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_a_replay_delivers_every_row_in_several_batches(spark, lake, tmp_path, n_files):
+    for nth in range(n_files):
+        deliver(tmp_path / f"table/part={nth}", "id int", zip(range(nth, 6_000, n_files)))
+    stream, batches = replay(spark, str(tmp_path / "table"), "id int"), []
+    writer = for_each_batch(stream, lambda batch, _: batches.append(tuples(batch)), lake)
+    StreamJob(spark, [writer], lambda: stream).run_available()
+    assert len(batches) == 3 and sorted(sum(batches, [])) == list(zip(range(6_000)))
+
+
+@pytest.mark.parametrize("name", ["refine_on_arrival", "refine_history"])
+def test_a_lakes_own_day_folders_are_refined_where_they_lie(spark, tmp_path, name):
+    for number in (1, 2, 3):
+        deliver(tmp_path / f"raw/anomesdia={day(number)}", PLAIN_FILE, [("A", "CO", "OR", 1, number**2)])
+    changes = tuples(QUERIES[name](spark, str(tmp_path)), "anomesdia", "diff_part_pct")
+    assert changes == [(day(1), None), (day(2), 3.0), (day(3), 5.0)]

@@ -22,7 +22,7 @@ from weightbook.sinks.catalog import REFINED_TABLE, CatalogTable, open_refined
 from weightbook.sinks.folders import FolderTable
 from weightbook.sinks.progress import Progress
 from weightbook.sources import paged, transport
-from weightbook.sources.tables import DEFAULT_INDEX, read_export_files, read_raw
+from weightbook.sources.tables import DEFAULT_INDEX, read_export_files, read_raw, read_table
 from weightbook.streaming import arrivals, extraction, refinement
 from weightbook.streaming.job import StreamJob, watch, watch_raw
 
@@ -84,8 +84,8 @@ def command(name: str, needs: str, takes: str = "") -> Callable[[Command], Comma
 
 
 def _runs_and_responses(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
-    runs = spark.read.schema(schemas.RUNS).parquet(args.runs or f"{args.lake}/runs")
-    responses = spark.read.schema(schemas.RESPONSES).parquet(args.responses or f"{args.lake}/pages")
+    runs = read_table(spark, args.runs or f"{args.lake}/runs", schemas.RUNS)
+    responses = read_table(spark, args.responses or f"{args.lake}/pages", schemas.RESPONSES)
     if args.since is None:
         return runs, responses
     since = zoneless(args.since)
@@ -107,7 +107,7 @@ def _run_totals(report: DataFrame) -> DataFrame:
 def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
     """Ask the service for each index's pages and store the answers."""
     if args.feeds:
-        feeds = spark.read.schema(schemas.FEEDS).parquet(args.feeds)
+        feeds = read_table(spark, args.feeds, schemas.FEEDS)
     else:
         feeds = spark.createDataFrame([(args.index, None, None, None, args.max_pages)], schemas.FEEDS)
     get = transport.retrying(transport.http_get, args.attempts)
@@ -148,7 +148,7 @@ def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
 @command("trigger", "lake events", "raw index")
 def _trigger(spark: SparkSession, args: Arguments) -> DataFrame:
     """Record a refine request for each arrival message and, given --raw, carry the requests out."""
-    events = spark.read.schema(schemas.EVENTS).parquet(args.events)
+    events = read_table(spark, args.events, schemas.EVENTS)
     recorded = trigger.record_requests(events, args.lake)
     if args.raw:
         trigger.refine_each_arrival(events, read_raw(spark, args.raw, args.index), args.lake)
@@ -234,7 +234,7 @@ def _versions(spark: SparkSession, args: Arguments) -> None:
 @command("stream-extract", "lake runs responses", "every")
 def _stream_extract(spark: SparkSession, args: Arguments) -> StreamJob:
     """Assemble raw snapshots in LAKE/assembly/raw as page responses arrive."""
-    runs = spark.read.schema(schemas.RUNS).parquet(args.runs)
+    runs = read_table(spark, args.runs, schemas.RUNS)
     return extraction.extract_pages(watch(spark, args.responses, schemas.RESPONSES), runs, f"{args.lake}/assembly")
 
 

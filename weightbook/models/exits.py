@@ -45,7 +45,7 @@ def _labelled_holdings(refined: DataFrame, as_of: dt.date, horizon_days: int) ->
 def predict_exits(refined: DataFrame, as_of: dt.date, folder: str, horizon_days: int = 28) -> DataFrame:
     """The chance that each constituent of the ``as_of`` snapshots is gone ``horizon_days`` later.
 
-    Reviews mostly drop an index's lightest members, so the features describe how near the bottom a
+    An index mostly drops its lightest members, so the features describe how near the bottom a
     holding is. Only labels that were known on ``as_of`` are learnt from; later ones serve the report.
     """
     matured = F.date_add("anomesdia", horizon_days) <= as_of

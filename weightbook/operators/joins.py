@@ -78,7 +78,7 @@ def lookup_join(
 def grid_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
     """Inner equi-join for keys that may have many rows on both sides.
 
-    Adaptive execution judges skew by input size and so misses a key whose *output* is huge. Here each
+    Adaptive execution detects skew by input size and so misses a key whose *output* is huge. Here each
     side of a crowded key is salted into blocks, and every pair of blocks is joined in a cell of its
     own. If ``left`` has only a few rows of every key, this is just a `lookup_join`.
     """

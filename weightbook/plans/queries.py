@@ -18,6 +18,7 @@ from weightbook.sinks.catalog import open_refined, trial_lake
 from weightbook.sinks.folders import FolderTable
 from weightbook.sinks.progress import Progress
 from weightbook.sources.tables import Tables
+from weightbook.storage import path_exists
 
 
 def extract_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +55,13 @@ def refine_day(spark: SparkSession, data_dir: str, target: dt.date | str = dt.da
 def refine_history(
     spark: SparkSession, data_dir: str, first: dt.date | None = None, last: dt.date | None = None
 ) -> DataFrame:
-    """The refined table after the raw history has been stored by day and backfilled from there."""
+    """The refined table after a backfill from day folders, in which the history is first stored if it is not."""
+    tables = Tables(spark, data_dir)
     lake, name = trial_lake(spark, "backfill")
+    has_day_folders = path_exists(spark, f"{tables.path('raw_constituents')}/anomesdia=*")
+    raw = tables.raw if has_day_folders else _history_by_day(spark, data_dir, lake).read()
     table = open_refined(spark, lake, name)
-    refine.publish_range(_history_by_day(spark, data_dir, lake).read(), table, first, last)
+    refine.publish_range(raw, table, first, last)
     return table.read()
 
 

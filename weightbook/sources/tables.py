@@ -1,7 +1,7 @@
 """Readers for stored inputs, each with its declared schema."""
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +21,22 @@ LAKE_FOLDERS = {"extract_runs": "runs", "page_responses": "pages", "raw_constitu
 STORED_RAW = f"{schemas.RAW}, run_id bigint, started_at timestamp_ntz"
 
 
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet file or folder in exactly the declared columns, whatever it is partitioned by."""
+    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+
+
 @dataclass(frozen=True)
 class Tables:
     """The input tables in a folder, each stored as ``NAME.parquet`` or, in a lake, under `LAKE_FOLDERS`.
 
+    ``scan`` is how a table is read; `streaming.job.replay` makes streams of them.
     Opening them also applies `session.tune`, for sessions that were started elsewhere.
     """
 
     spark: SparkSession
     data_dir: str
+    scan: Callable[[SparkSession, str, str], DataFrame] = read_table
 
     def __post_init__(self) -> None:
         tune(self.spark)
@@ -57,8 +64,9 @@ class Tables:
     @property
     def raw(self) -> DataFrame:
         """The rows of all stored raw files, superseded ones included."""
-        path = self.path("raw_constituents")
-        return self._read("raw_constituents", schemas.RAW) if path.endswith(".parquet") else read_raw(self.spark, path)
+        if self.path("raw_constituents").endswith(".parquet"):
+            return self._read("raw_constituents", schemas.RAW)
+        return as_raw(self._read("raw_constituents", STORED_RAW), DEFAULT_INDEX)
 
     @property
     def listing(self) -> DataFrame:
@@ -76,7 +84,7 @@ class Tables:
         return self._read("json_exports", schemas.EXPORTS)
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.scan(self.spark, self.path(name), schema)
 
 
 def read_raw(

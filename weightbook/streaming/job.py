@@ -7,13 +7,12 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from weightbook.functions.paths import decode_path, partition_date, partition_index
 from weightbook.scratch import new_folder
 from weightbook.settings import overridden
-from weightbook.sources.tables import DEFAULT_INDEX, STORED_RAW, as_raw
+from weightbook.sources.tables import DEFAULT_INDEX, STORED_RAW, as_raw, read_table
 
 # Without watermarks state only grows, so it is kept on disk and not on the executors' heaps.
 STATE_SETTINGS = {
@@ -75,11 +74,15 @@ def first_seen(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
-def watch(spark: SparkSession, inbox: str, schema: str | StructType, files_per_batch: int = 1_000) -> DataFrame:
-    """The Parquet files that arrive at any depth below a folder, as a stream."""
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+def _file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
     # By default Spark ignores a file that turns up with a time more than a week before the newest one's.
-    return spark.readStream.schema(schema).options(**options, maxFileAge="36500d").parquet(inbox)
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def watch(spark: SparkSession, inbox: str, schema: str, files_per_batch: int = 1_000) -> DataFrame:
+    """The Parquet files that arrive at any depth below a folder, as a stream."""
+    reader = _file_stream(spark, schema, files_per_batch)
+    return reader.parquet(inbox, recursiveFileLookup=True, pathGlobFilter="*.parquet")
 
 
 def watch_raw(spark: SparkSession, inbox: str, index: str = DEFAULT_INDEX) -> DataFrame:
@@ -96,11 +99,15 @@ def watch_raw(spark: SparkSession, inbox: str, index: str = DEFAULT_INDEX) -> Da
     return rows.where(F.col("anomesdia").isNotNull())
 
 
-def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """All the rows of a table as a stream of about ``batches`` batches, to rebuild a job's state from it."""
-    spark = rows.sparkSession
-    inbox = new_folder(spark, "replay")
-    rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-    n_files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-    return watch(spark, inbox, rows.schema, max(1, math.ceil(n_files / batches)))
+def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
+    """All the rows of a stored table as a stream of about ``batches`` batches, to rebuild a job's state.
+
+    A table is streamed where it lies. Only one with too few files for that is first cut into smaller ones.
+    """
+    rows, n_pieces = read_table(spark, path, schema), batches * spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) < batches:
+        path = new_folder(spark, "replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_pieces)).parquet(path)
+        rows = read_table(spark, path, schema)
+    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
+    return _file_stream(spark, schema, files_per_batch).parquet(path).select(*rows.columns)

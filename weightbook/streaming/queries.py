@@ -17,44 +17,44 @@ def refine_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined table, kept up to date as the raw files arrive."""
     folder = new_folder(spark, "on_arrival")
     table = FolderTable(spark, f"{folder}/refined", REFINED)
-    return refinement.refine_on_arrival(replay(Tables(spark, data_dir).raw), folder, table).run_available()
+    return refinement.refine_on_arrival(Tables(spark, data_dir, replay).raw, folder, table).run_available()
 
 
 def stream_tier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on changes of size tier that still stand after all reruns."""
-    return refinement.tier_alerts(replay(Tables(spark, data_dir).raw), new_folder(spark, "alerts")).run_available()
+    return refinement.tier_alerts(Tables(spark, data_dir, replay).raw, new_folder(spark, "alerts")).run_available()
 
 
 def stream_current_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of every index's current portfolio."""
-    job = refinement.current_portfolios(replay(Tables(spark, data_dir).raw), new_folder(spark, "serving"))
+    job = refinement.current_portfolios(Tables(spark, data_dir, replay).raw, new_folder(spark, "serving"))
     return job.run_available().drop("file_path", "modified_at")
 
 
 def stream_extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw snapshots, assembled from page responses as they come."""
-    tables = Tables(spark, data_dir)
-    job = extraction.extract_pages(replay(tables.responses), tables.runs, new_folder(spark, "assembly"))
+    responses, runs = Tables(spark, data_dir, replay).responses, Tables(spark, data_dir).runs
+    job = extraction.extract_pages(responses, runs, new_folder(spark, "assembly"))
     return job.run_available().drop("started_at")
 
 
 def stream_dispatch_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """One refine request per announced data file."""
-    return arrivals.dispatch_once(replay(Tables(spark, data_dir).events), new_folder(spark, "dispatch")).run_available()
+    return arrivals.dispatch_once(Tables(spark, data_dir, replay).events, new_folder(spark, "dispatch")).run_available()
 
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trigger's messages, failures and announced bytes per hour."""
-    return arrivals.hourly_traffic(replay(Tables(spark, data_dir).events), new_folder(spark, "traffic")).run_available()
+    return arrivals.hourly_traffic(Tables(spark, data_dir, replay).events, new_folder(spark, "traffic")).run_available()
 
 
 def stream_rerun_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of files for one index, which start overlapping refinements."""
-    return arrivals.rerun_bursts(replay(Tables(spark, data_dir).listing), new_folder(spark, "bursts")).run_available()
+    return arrivals.rerun_bursts(Tables(spark, data_dir, replay).listing, new_folder(spark, "bursts")).run_available()
 
 
 def stream_unannounced_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data files whose refinement was not triggered within ten minutes."""
-    tables = Tables(spark, data_dir)
-    job = arrivals.unannounced_files(replay(tables.listing), replay(tables.events), new_folder(spark, "unannounced"))
+    streams = Tables(spark, data_dir, replay)
+    job = arrivals.unannounced_files(streams.listing, streams.events, new_folder(spark, "unannounced"))
     return job.run_available()
