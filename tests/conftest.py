@@ -23,13 +23,15 @@ STRAINED = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    quick_start = {
+    """A session that suits many short jobs and, like a cluster's, gives a failed task another attempt."""
+    chosen = {
+        "spark.master": "local[*, 2]",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    with build_session(os.cpu_count(), quick_start) as session:
+    with build_session(os.cpu_count(), chosen) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 

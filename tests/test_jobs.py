@@ -2,9 +2,11 @@
 
 import datetime as dt
 import json
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.builders import (
@@ -55,7 +57,7 @@ def test_extraction_keeps_earlier_runs_reports_empty_ones_and_stores_none_twice(
     assert {file.parent.name for file in data_files(f"{lake}/raw")} == {f"anomesdia={day(1)}"}
 
 
-def test_an_export_is_replaced_only_by_a_later_run_with_rows(spark, lake):
+def test_an_export_is_replaced_only_by_a_run_with_rows(spark, lake):
     answers = [
         response(1, 1, body("OLD")),
         response(2, 1, body("KEPT")),
@@ -175,6 +177,21 @@ def test_the_daily_flow_finishes_its_work_after_a_stop(spark, lake, table_name,
     assert extract.raw_folder(spark, lake).read().count() == len(weights)
 
 
+def test_tasks_that_fail_half_way_are_retried_without_loss_or_doubling(any_session, lake, table_name, odd_tables):
+    def lost_on_first_attempt(chunks: Iterator) -> Iterator:
+        for chunk in chunks:
+            yield chunk[:100]
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("this failure is made up for the test")
+            yield chunk[100:]
+
+    raw = Tables(any_session, odd_tables).raw.mapInArrow(lost_on_first_attempt, schemas.RAW)
+    table, progress = open_refined(any_session, lake, table_name), Progress(any_session, f"{lake}/progress")
+    refine.catch_up(raw.where(F.col("modified_at") < zoneless(at(1))), table, progress)
+    refine.catch_up(raw, table, progress)
+    assert_matches_sql(table.read(), statement("weight_delta"), odd_tables)
+
+
 def test_unreadable_exports_are_quarantined_with_their_content(spark, lake):
     exports = frame(spark, schemas.EXPORTS, [(1, "IX", at(1), '[{"codigo": "A"}]'), (2, "IX", at(1), '[{"codigo"')])
     for _ in range(2):

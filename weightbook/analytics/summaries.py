@@ -1,4 +1,4 @@
-"""Grouped summaries. All are plain aggregations, which Spark combines before it shuffles."""
+"""Grouped summaries. A group's rows are combined before they are shuffled, so a hot one does no harm."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -28,14 +28,11 @@ JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY":
 def _run_ends(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Where and why each run stopped, and how many items lie before and after that page."""
     page, stop = F.col("page"), F.col("stop_page")
-    logged = (
-        pages.groupBy("run_id", "stop_page")
-        .agg(
-            F.max(F.when(page == stop, F.col("outcome"))).alias("stop_reason"),
-            F.sum(F.when(page.between(1, stop), F.col("n_items"))).alias("n_items"),
-            F.sum(F.when(page > stop, F.col("n_items"))).alias("n_items_unread"),
-            F.bool_or((page == stop) & F.col("has_array")).alias("saw_empty_array"),
-        )
+    logged = pages.groupBy("run_id", "stop_page").agg(
+        F.max(F.when(page == stop, F.col("outcome"))).alias("stop_reason"),
+        F.sum(F.when(page.between(1, stop), F.col("n_items"))).alias("n_items"),
+        F.sum(F.when(page > stop, F.col("n_items"))).alias("n_items_unread"),
+        F.bool_or((page == stop) & F.col("has_array")).alias("saw_empty_array"),
     )
     unanswered = {"stop_page": 1, "stop_reason": "no_response", "saw_empty_array": False}
     return dated_runs(runs).join(logged, "run_id", "left").fillna(unanswered).fillna(0, ["n_items", "n_items_unread"])

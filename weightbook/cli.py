@@ -66,7 +66,7 @@ OPTIONS = {
     "cutoff": {"type": dt.date.fromisoformat, "help": "the day on which scoring begins; by default the last"},
     "folder": {"help": "a new folder for the model"},
     "text": {"help": "the SQL to run"},
-    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of the queries below"},
     "data": {"help": "a folder of input tables, or a lake"},
     "output": {"help": "write the rows to this new Parquet folder instead of showing the first of them"},
 }
@@ -305,6 +305,9 @@ def parse(argv: Sequence[str] | None = None) -> Arguments:
     for name, (handler, needs, takes) in COMMANDS.items():
         purpose = inspect.getdoc(handler)
         options = commands.add_parser(name, help=purpose, description=purpose)
+        if handler is _query:
+            options.formatter_class = argparse.RawDescriptionHelpFormatter
+            options.epilog = "\n".join(f"{title}: {query.__doc__}" for title, query in QUERIES.items())
         options.set_defaults(handler=handler, output=None)
         for option in [*needs, *takes]:
             options.add_argument(f"--{option}", required=option in needs, **OPTIONS[option])

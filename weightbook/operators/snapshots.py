@@ -47,8 +47,8 @@ def newest_files(files: DataFrame) -> DataFrame:
 def snapshots(raw: DataFrame) -> DataFrame:
     """The raw rows that no rerun has superseded.
 
-    Only index-days with several files need a lookup. That keeps the lookup side small enough to
-    broadcast long after the list of all files has outgrown it, and no index-day is ever sorted.
+    Only index-days with several files need a lookup, which keeps it small enough to broadcast long after
+    the list of all files has outgrown that. Beyond it, a large index-day is salted by security.
     """
     reruns = newest_files(raw_files(raw)).where(F.col("n_files") > 1)
     return snapshots_in(raw, snapshot_lookup(reruns), "left")

@@ -37,7 +37,8 @@ def merge_versions(raw: DataFrame, lake: str, first: dt.date | None = None, last
     restarts = lookup(pending.rows.groupBy("indice").agg(F.min(day).alias("restart")))
     files = lookup_join(progress.read().unionByName(pending.rows), restarts, ["indice"]).where(day >= restart)
     redone = lookup(newest_files(files.drop("restart")).select(*INDEX_DAY, "file_path"))
-    rows = lookup_join(raw.where(day >= min(pending.figures.days)), redone, ["file_path"], "left_semi", "codigo")
+    later = raw.where(day >= min(pending.figures.days))
+    rows = lookup_join(later, redone, ["file_path"], "left_semi", spread_by="codigo")
     earlier = lookup_join(table.read(), restarts, ["indice"]).where(F.col("valid_from") < restart)
     index_days = redone.rows.select(*INDEX_DAY).union(restarts.rows.select("indice", F.date_sub(restart, 1)))
     table.upsert(_carry_forward(earlier, rows, index_days), ["indice"], known_keys=restarts.rows)
@@ -53,9 +54,9 @@ def _carry_forward(earlier: DataFrame, rows: DataFrame, index_days: DataFrame) -
     ended = F.coalesce(F.col("valid_to") < F.col("restart"), F.lit(False))
     eve = F.date_sub("restart", 1).alias("anomesdia")
     still_open = earlier.where(~ended).select(*HOLDING, *TRACKED, "valid_from", eve)
-    observed = rows.select("indice", "codigo", *TRACKED, "anomesdia", "anomesdia")
+    observed = rows.withColumns({"ticker": F.col("codigo"), "valid_from": F.col("anomesdia")})
     continued = (
-        with_calendar(still_open.union(observed), index_days)
+        with_calendar(still_open.union(observed.select(*still_open.columns)), index_days)
         .withColumn("stay", stay_start(TRACKED))
         .groupBy(*HOLDING, "stay", *TRACKED)
         .agg(F.min("valid_from").alias("valid_from"), F.max_by("next_day", "anomesdia").alias("valid_to"))

@@ -130,7 +130,9 @@ class FolderTable:
         return lookup(keys, partitions=F.collect_set("_partition"))
 
     def _others(self, keys: Lookup, partitions: Collection) -> DataFrame:
-        return self._conformed(lookup_join(self.read(partitions), keys, keys.rows.columns[:-1], "left_anti"))
+        """The rows of some partitions that have none of the `_keys`."""
+        key = keys.rows.drop("_partition").columns
+        return self._conformed(lookup_join(self.read(partitions), keys, key, "left_anti"))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names)

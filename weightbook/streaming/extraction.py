@@ -31,6 +31,7 @@ def extract_pages(responses: DataFrame, runs: DataFrame, folder: str) -> StreamJ
 
     Good pages wait, already decoded, in ``folder/pages``. A batch can release only pages from its own
     lowest one on, and rows released earlier always come first in their run, so they win over later ones.
+    ``runs`` is read once, when the job starts, and the responses of any other run are passed over for good.
     """
     spark, known_runs = responses.sparkSession, lookup(dated_runs(runs))
     pages, raw = FolderTable(spark, f"{folder}/pages", GOOD_PAGES), raw_folder(spark, folder)
