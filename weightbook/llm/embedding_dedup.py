@@ -72,7 +72,7 @@ class Descent:
         np.fill_diagonal(cosines, -np.inf)
         is_link = cosines >= self.threshold
         n_links = is_link.sum(axis=1)
-        room = np.minimum(np.maximum(n_links, SUGGESTIONS), len(nodes) - 1)
+        room = np.minimum(n_links + SUGGESTIONS, len(nodes) - 1)
         rows, ranks = np.nonzero(np.arange(self.neighbours) < room[:, None])
         columns = np.argsort(-cosines, axis=1)[rows, ranks]
         if n_links.max() > self.neighbours:
