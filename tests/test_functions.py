@@ -133,6 +133,7 @@ def test_only_whole_valid_objects_are_documents(spark):
         *['{"a": [{"b": "1"}]', '{"a": [{"b": "1"}]} x', '{"a": [{"b": "1"}]}}', '{"a": [{"b": "1"}]} {}'],
         *["{'a': []}", '{"a": [{"b": NaN}]}', '{"a": [{"b": "1"},]}', '{"a": [{"b": "1"}], "c": "cut'],
         *['{"a": [{"b": "1"}]}, "c": 1', '{"a": [{"b": "1"}]},"complete":true}'],
+        *['{"a":[{"b":"1"}]}],"x":[1', '{"a":[{"b":"1"}]}],"complete":true}', '{},0],"values":[{"a":[{"b":"1"}]}'],
     ]
     got = apply(spark, lambda text: documents.parse_array_field(text, "a", "struct<b: string>"), valid + invalid)
     expected = dict.fromkeys(valid, (True, [("1",)])) | dict.fromkeys(invalid, (False, None))

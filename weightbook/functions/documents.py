@@ -30,11 +30,17 @@ def parse_document(text: Column, schema: str) -> Column:
 
     ``from_json`` alone forgives text after the first value, and may keep a part of a cut-off document.
     Here the text is put in an envelope, where it has to be the sole element of an array that is followed
-    by one more field.
+    by one more field. Text that could close that array itself and open another must also be a valid field of an
+    object, which such text never is.
     """
-    enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+
+    def enveloped(document: Column) -> Column:
+        as_field = F.json_object_keys(F.concat(F.lit('{"value":'), document, F.lit("}")))
+        stays_inside = ~document.rlike(r'\]\s*+,\s*+"') | as_field.isNotNull()
+        return F.when(stays_inside, F.concat(F.lit('{"values":['), document, F.lit('],"complete":true}')))
+
     return once(
-        F.from_json(enveloped, f"values array<{schema}>, complete boolean", STRICT),
+        F.from_json(once(text, enveloped), f"values array<{schema}>, complete boolean", STRICT),
         lambda parsed: F.when(parsed["complete"] & (F.array_size(parsed["values"]) == 1), parsed["values"][0]),
     )
 
