@@ -19,14 +19,19 @@ from weightbook.statements import statement
 KEY = ["indice", "anomesdia", "ticker"]
 
 
+@pytest.fixture(scope="module", params=["medium_tables", "large_tables"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def refined(spark, large_tables) -> DataFrame:
-    return refine_range(Tables(spark, large_tables).raw)
+def refined(spark, tables) -> DataFrame:
+    return refine_range(Tables(spark, tables).raw)
 
 
 @pytest.fixture(scope="module")
-def truth(large_tables) -> pd.DataFrame:
-    return run_sql(statement("weight_delta"), large_tables).to_pandas()
+def truth(tables) -> pd.DataFrame:
+    return run_sql(statement("weight_delta"), tables).to_pandas()
 
 
 def with_next_day(predictions: DataFrame, truth: pd.DataFrame) -> pd.DataFrame:
@@ -78,9 +83,9 @@ def test_a_days_predictions_do_not_change_when_later_days_are_withheld(spark, sm
     assert outcomes[0] and outcomes[0] == pytest.approx(outcomes[1], abs=1e-6)
 
 
-def test_segments_are_compact_and_their_centres_are_saved(refined, large_tables, lake):
+def test_segments_are_compact_and_their_centres_are_saved(refined, tables, lake):
     rows = segments.risk_segments(refined, lake).toArrow().to_pandas().set_index(["indice", "ticker"]).sort_index()
-    profiles = run_sql(statement("risk_profiles"), large_tables).to_pandas().set_index(["indice", "ticker"])
+    profiles = run_sql(statement("risk_profiles"), tables).to_pandas().set_index(["indice", "ticker"])
     pd.testing.assert_frame_equal(rows[segments.FEATURES], profiles.sort_index(), atol=1e-9, rtol=0)
 
     scaled = (rows[segments.FEATURES] - profiles.mean()) / profiles.std()
@@ -108,6 +113,13 @@ def test_planted_sectors_show_in_the_factor_exposures(spark, lake):
     assert spark.read.parquet(f"{lake}/factor_returns").count() == 59
 
 
+def test_every_security_has_an_exposure_to_every_factor(spark, medium_tables, lake):
+    refined = refine_range(Tables(spark, medium_tables).raw)
+    found = factors.common_factors(refined, lake).toArrow().to_pandas()
+    assert len(found) == 5 * refined.select("ticker").distinct().count() and found.n_days.min() < 20
+    assert found.exposure.between(-1, 1).all() and (found.exposure[found.n_days == 0] == 0).all()
+
+
 def even(number: int, index: str, size: int) -> list[tuple]:
     return raw_file(number, {f"T{nth}": 100 / size for nth in range(size)}, index)
 
@@ -126,6 +138,21 @@ def test_a_lasting_change_soon_stops_raising_alerts(spark, lake):
     assert tuples(alerts, "anomesdia") == [(day(3),), (day(4),)]
 
 
+def test_a_feed_that_stays_cut_off_keeps_raising_alerts(spark, lake):
+    raw = history(spark, *(even(number, "IX", 40)[: 40 if number < 3 else 20] for number in range(-15, 9)))
+    alerts = file_anomalies.anomaly_scores(raw, day(1), lake).where("alert")
+    assert tuples(alerts, "anomesdia", "reason") == [(day(number), "total_weight") for number in range(3, 9)]
+
+
+def test_an_indexs_own_norm_takes_over_gradually(spark, lake):
+    others = [even(-number, f"OTHER{size}", size) for size in (10, 20, 30) for number in range(40)]
+    young = [even(-number, f"AGE{age:02}", 60) for age in range(1, 13) for number in range(age)]
+    halved = [even(1, f"AGE{age:02}", 30) for age in range(1, 13)]
+    found = file_anomalies.anomaly_scores(history(spark, *others, *young, *halved), day(1), lake)
+    scores = [score for _, score in tuples(found, "indice", "score")]
+    assert scores[0] < 1 < file_anomalies.ALERT_SCORE < scores[8] and np.abs(np.diff(scores)).max() < 3
+
+
 def test_held_out_files_that_are_incomplete_are_caught_and_sound_ones_left_alone(spark, large_tables, lake):
     scores = file_anomalies.anomaly_scores(Tables(spark, large_tables).raw, day(1), lake).toArrow().to_pandas()
     files = scores.merge(run_sql(statement("snapshot_quality_gate"), large_tables).to_pandas())

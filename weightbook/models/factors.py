@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.models.next_day import JUMP
@@ -20,14 +20,16 @@ def security_returns(refined: DataFrame) -> DataFrame:
     """Each security's daily ``move`` relative to its fellow constituents, averaged over its indices.
 
     A weight also moves when the rest of its index does, so each snapshot's mean move is taken out, and a
-    snapshot counts the more the better that mean is known. Jumps and days without any move are left out.
+    snapshot counts the more the better that mean is known. Jumps are clipped to the size of a large ordinary
+    move. A snapshot in which nothing moved says nothing.
     """
     move = F.col("move")
     overnight = F.log("part_pct") - F.log(day_before("part_pct", ["n_acoes_teoricas"]))
     moves = materialize(
         refined.where((F.col("part_pct") > 0) & (F.col("ticker") != ""))
         .select(*INDEX_DAY, "ticker", overnight.alias("move"))
-        .where(F.abs(move) < JUMP)
+        .where(move.isNotNull() & ~F.isnan(move))
+        .withColumn("move", F.greatest(F.least(move, F.lit(JUMP)), F.lit(-JUMP)))
     )
     benchmarks = (
         moves.groupBy(*INDEX_DAY)
@@ -41,35 +43,37 @@ def security_returns(refined: DataFrame) -> DataFrame:
     )
 
 
-def common_factors(refined: DataFrame, folder: str, n_factors: int = 5, min_days: int = 20) -> DataFrame:
+def common_factors(refined: DataFrame, folder: str, n_factors: int = 5) -> DataFrame:
     """One row per security and factor, from a principal component analysis of `security_returns`.
 
     Each security is a unit vector over the days, so the matrix that is decomposed is days by days
-    however many securities there are. ``exposure`` is the correlation (about zero) of a security's moves
-    with the factor's. ``explained`` is the share of the security's variance that all the factors explain,
-    and ``factor_share`` that of all securities' variance that this one does. The factors' daily values
-    are saved to ``folder/factor_returns``.
+    however many securities there are. In the fit, a security counts in proportion to the days that it covers.
+    ``exposure`` is the correlation (about zero) of a security's moves with the factor's, and 0 if it never moved.
+    ``explained`` is the share of the security's variance that all the factors explain, and ``factor_share``
+    that of all securities' variance that this one does. The factors' daily values are saved to
+    ``folder/factor_returns``.
     """
     spark = refined.sparkSession
     returns, traded = measure(security_returns(refined), days=F.collect_set("anomesdia"))
     days = sorted(traded.days)
-    series, kept = measure(
-        returns.groupBy("ticker")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("anomesdia", "move"))).alias("moves"),
-            F.sqrt(F.sum(F.col("move") ** 2)).alias("norm"),
-            F.count("*").cast("int").alias("n_days"),
-        )
-        .where((F.col("n_days") >= min_days) & (F.col("norm") > 0)),
-        n_series=F.count("*"),
+    moved = returns.groupBy("ticker").agg(
+        F.map_from_entries(F.collect_list(F.struct("anomesdia", "move"))).alias("moves"),
+        F.sqrt(F.sum(F.col("move") ** 2)).alias("norm"),
+        F.count("*").cast("int").alias("n_days"),
     )
-    n_factors = min(n_factors, len(days), kept.n_series - 1)
+    every = refined.select("ticker").distinct().join(moved, "ticker", "left").fillna(0, ["n_days"])
+    series, found = measure(every, n_moving=F.count_if(F.col("norm") > 0))
+    n_factors = min(n_factors, len(days), found.n_moving - 1)
     if n_factors < 1:
         return spark.createDataFrame([], EXPOSURES)
 
-    over_days = F.transform(F.lit(days), lambda day: F.zeroifnull(F.try_element_at("moves", day)) / F.col("norm"))
-    vectors = materialize(series.select("ticker", "n_days", array_to_vector(over_days).alias("features")))
-    model = Pipeline(stages=[PCA(k=n_factors, inputCol="features", outputCol="exposures")]).fit(vectors)
+    def over_days(length: Column) -> Column:
+        scale = F.try_divide(length, "norm")
+        return array_to_vector(F.transform(F.lit(days), lambda day: F.zeroifnull(F.col("moves")[day] * scale)))
+
+    weighted = materialize(series.select(over_days(F.sqrt(F.col("n_days") / len(days))).alias("features")))
+    vectors = series.select("ticker", "n_days", over_days(F.lit(1.0)).alias("features"))
+    model = Pipeline(stages=[PCA(k=n_factors, inputCol="features", outputCol="exposures")]).fit(weighted)
     model.save(f"{folder}/model")
     components = model.stages[0]
     daily_values = pa.table({"anomesdia": days, "returns": components.pc.toArray().tolist()})

@@ -2,7 +2,8 @@
 
 Fixed rules cannot know that forty rows are normal for one index and half a file for another. Here each
 index's usual file is learnt, with medians and quantile ranges so that past accidents do not distort it.
-Indices also change for good, so a file that resembles those of the last few days is not unusual either.
+Indices also change for good, so a file whose size resembles that of the last few days is not unusual either.
+Signs of damage are never excused that way: a feed that stays cut off keeps raising alerts.
 """
 
 import datetime as dt
@@ -24,8 +25,10 @@ LEAST_SPREAD = {
     "unreadable_share": 0.02,
     "blank_share": 0.02,
 }
-# An index with fewer files than this is compared with all indices together.
-MIN_FILES = 10
+# The measures that a sound index can change for good.
+MAY_SHIFT = ("log_rows", "log_shares", "largest_weight")
+# With this many files, an index's own norm counts as much as that of all indices together.
+EVEN_FILES = 2
 # The distance between a normal distribution's quartiles, in standard deviations.
 QUARTILE_RANGE = 1.349
 RECENT_DAYS = 3
@@ -54,14 +57,10 @@ def file_measures(raw: DataFrame) -> DataFrame:
 def usual_files(measures: DataFrame) -> DataFrame:
     """The ``usual`` value and ``spread`` of each measure, per index and, under a null index, overall."""
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], 1_000)
-    return (
-        measures.groupingSets([["measure", "indice"], ["measure"]], "measure", "indice")
-        .agg(
-            quartiles[1].alias("usual"),
-            ((quartiles[2] - quartiles[0]) / QUARTILE_RANGE).alias("spread"),
-            F.count("*").alias("n_files"),
-        )
-        .where(F.col("indice").isNull() | (F.col("n_files") >= MIN_FILES))
+    return measures.groupingSets([["measure", "indice"], ["measure"]], "measure", "indice").agg(
+        quartiles[1].alias("usual"),
+        ((quartiles[2] - quartiles[0]) / QUARTILE_RANGE).alias("spread"),
+        F.count("*").alias("n_files"),
     )
 
 
@@ -79,16 +78,21 @@ def recent_levels(measures: DataFrame) -> DataFrame:
 def score_files(measures: DataFrame, model: DataFrame) -> DataFrame:
     """Score each file by the measure, its ``reason``, that lies the most spreads from `usual_files`.
 
-    ``measures`` also carries the `recent_levels`, and the nearer of the two norms counts.
+    An index's own norm is blended with that of all indices, and takes over as its files grow in number. What
+    the blend is unsure of widens the spread. ``measures`` also carries the `recent_levels`, and where a measure
+    `MAY_SHIFT`, the nearer of the two norms counts.
     """
-    norm, value = F.struct("usual", "spread"), F.col("value")
+    norm, value = F.struct("usual", "spread", "n_files"), F.col("value")
     own = model.select("indice", "measure", norm.alias("own"))
     overall = model.where(F.col("indice").isNull()).select("measure", norm.alias("overall"))
     floors = F.create_map(*(F.lit(item) for pair in LEAST_SPREAD.items() for item in pair))
-    chosen = F.coalesce("own", "overall")
-    distance = F.least(F.abs(value - chosen["usual"]), F.abs(value - F.col("recent")))
-    score = F.zeroifnull(distance / F.greatest(chosen["spread"], floors[F.col("measure")]))
-    finding = F.struct(score.alias("score"), F.col("measure").alias("reason"), value, chosen["usual"].alias("usual"))
+    doubt = EVEN_FILES**2 / (EVEN_FILES**2 + F.zeroifnull("own.n_files") ** 2)
+    gap = F.zeroifnull(F.col("own.usual") - F.col("overall.usual"))
+    usual = F.col("overall.usual") + (1 - doubt) * gap
+    spread = (1 - doubt) * F.zeroifnull("own.spread") + doubt * (F.col("overall.spread") + F.abs(gap))
+    from_recent = F.when(F.col("measure").isin(*MAY_SHIFT), F.abs(value - F.col("recent")))
+    score = F.zeroifnull(F.least(F.abs(value - usual), from_recent) / F.greatest(spread, floors[F.col("measure")]))
+    finding = F.struct(score.alias("score"), F.col("measure").alias("reason"), value, usual.alias("usual"))
     return (
         lookup_join(measures, own, ["indice", "measure"], "left")
         # One row per measure, so always small.

@@ -17,42 +17,46 @@ from weightbook.storage import path_exists
 REGULARIZATION = 1e-4
 
 
-def _condensed(examples: DataFrame, features: list[str], resolution: float, *also_by: str) -> DataFrame:
-    """Replace the labelled examples in each cell of a grid over the features by their mean and their count.
+def _condensed(examples: DataFrame, features: list[str], resolution: float) -> DataFrame:
+    """Replace the examples of each label in each cell of a grid over the features by their mean and their count.
 
     Every example counts, but the fit then iterates over a table that does not grow with the history.
     """
     cell = [F.floor(F.col(name) / resolution) for name in features]
     return (
         examples.where(F.col("label").isNotNull())
-        .groupBy(*cell, *(F.col(name).alias(f"by_{name}") for name in also_by))
-        .agg(F.count("*").alias("n_examples"), *(F.avg(name).alias(name) for name in ["label", *features]))
+        .groupBy(*cell, "label")
+        .agg(F.count("*").alias("n_examples"), *(F.avg(name).alias(name) for name in features))
         .select("n_examples", "label", *features)
     )
 
 
-def _fit(estimator: Estimator, cells: DataFrame, prior_labels: int, folder: str) -> None:
-    """Fit on `_condensed` examples and save to ``folder/model``.
+def _with_prior(examples: DataFrame, n_labels: int) -> DataFrame:
+    """Add one featureless pseudo-example of each label from 0.
 
-    One featureless pseudo-example of each label from 0 acts as a prior, which keeps the fit defined
-    when the history is too short to show every outcome.
+    They act as a prior, which keeps a fit defined when the history is too short to show every outcome.
     """
-    features = cells.columns[2:]
-    prior = cells.sparkSession.range(0, prior_labels, 1, 1).select(F.lit(1), "id", *(F.lit(0.0) for _ in features))
-    stages = [VectorAssembler(inputCols=features, outputCol="features"), estimator.setWeightCol("n_examples")]
-    Pipeline(stages=stages).fit(materialize(cells.union(prior))).save(f"{folder}/model")
+    zeros = (F.lit(0.0) for _ in examples.columns[2:])
+    return examples.union(examples.sparkSession.range(0, n_labels, 1, 1).select(F.lit(1), "id", *zeros))
+
+
+def _fit(estimator: Estimator, examples: DataFrame, folder: str) -> None:
+    """Fit on rows of ``n_examples``, ``label`` and the features, and save to ``folder/model``."""
+    assembler = VectorAssembler(inputCols=examples.columns[2:], outputCol="features")
+    Pipeline(stages=[assembler, estimator.setWeightCol("n_examples")]).fit(examples).save(f"{folder}/model")
 
 
 def train_classifier(examples: DataFrame, features: Iterable[str], resolution: float, folder: str) -> None:
     """Fit and save a logistic regression, whose probabilities are calibrated without further work."""
-    cells = _condensed(examples, list(features), resolution, "label")
-    _fit(LogisticRegression(regParam=REGULARIZATION, maxIter=40, tol=1e-4), cells, 2, folder)
+    cells = materialize(_with_prior(_condensed(examples, list(features), resolution), 2))
+    _fit(LogisticRegression(regParam=REGULARIZATION, maxIter=40, tol=1e-4), cells, folder)
 
 
-def train_regressor(examples: DataFrame, features: Iterable[str], resolution: float, folder: str) -> None:
-    """Fit and save a ridge regression through the origin."""
-    cells = _condensed(examples, list(features), resolution)
-    _fit(LinearRegression(regParam=REGULARIZATION, fitIntercept=False, solver="normal"), cells, 1, folder)
+def train_regressor(examples: DataFrame, features: Iterable[str], folder: str) -> None:
+    """Fit and save a ridge regression through the origin, from the normal equations of all labelled rows."""
+    labelled = examples.where(F.col("label").isNotNull()).select(F.lit(1).alias("n_examples"), "label", *features)
+    ridge = LinearRegression(regParam=REGULARIZATION, fitIntercept=False, solver="normal")
+    _fit(ridge, _with_prior(labelled, 1), folder)
 
 
 def score(rows: DataFrame, folder: str) -> DataFrame:
