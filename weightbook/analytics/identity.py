@@ -23,7 +23,7 @@ def issuer_identity(raw: DataFrame) -> DataFrame:
     named = labels.where(name.isNotNull())
     anchors = named.groupBy("acao").agg(F.min("ticker").alias("anchor"))
     components = connected_components(lookup_join(named, anchors, ["acao"]).select("ticker", "anchor"))
-    keyed = labels.join(components.toDF("ticker", "component"), "ticker", "left").withColumn(
+    keyed = lookup_join(labels, components.toDF("ticker", "component"), ["ticker"], "left").withColumn(
         "issuer_key", F.coalesce("component", "ticker")
     )
     sizes = keyed.groupBy("issuer_key").agg(

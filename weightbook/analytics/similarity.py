@@ -7,7 +7,7 @@ from weightbook.analytics.series import FLAT
 from weightbook.functions.tiers import size_tier
 from weightbook.operators.correlation import pair_moments
 from weightbook.operators.graphs import connected_components
-from weightbook.operators.joins import grid_join, lookup, lookup_join
+from weightbook.operators.joins import blocked_join, lookup, lookup_join
 from weightbook.operators.neighbours import nearest_by_cosine
 from weightbook.operators.overlap import identical_sets, similar_representatives
 from weightbook.schemas import HOLDING
@@ -28,13 +28,11 @@ def index_overlap(portfolios: DataFrame, threshold: float = 0.5) -> DataFrame:
     self_links = with_copies.select("set_id", "set_id", "size", F.lit(1.0))
     links = materialize(similar_representatives(members, sets, threshold).union(self_links))
     copies = sets.select("representative", "set_id")
-    pairs = grid_join(
-        links.join(copies.toDF("small", "one"), "small"),
-        links.select("small", "large").join(copies.toDF("large", "other"), "large"),
-        ["small", "large"],
-    ).where((F.col("small") != F.col("large")) | (F.col("one") < F.col("other")))
+    halves = materialize(blocked_join(links, copies.toDF("small", "one"), ["small"]))
+    is_listed = (F.col("small") != F.col("large")) | (F.col("one") < F.col("other"))
+    pairs = materialize(blocked_join(halves, copies.toDF("large", "other"), ["large"]).where(is_listed))
     return (
-        pairs.join(members.toDF("one", "member", "one_weight"), "one")
+        blocked_join(pairs, members.toDF("one", "member", "one_weight"), ["one"])
         .join(members.toDF("other", "member", "other_weight"), ["other", "member"])
         .withColumns({"indice_a": F.least("one", "other"), "indice_b": F.greatest("one", "other")})
         .groupBy("indice_a", "indice_b", "n_common", "jaccard")
@@ -50,13 +48,9 @@ def index_families(portfolios: DataFrame, threshold: float = 0.5) -> DataFrame:
     members = materialize(_members(portfolios))
     sets = identical_sets(members)
     links = materialize(similar_representatives(members, sets, threshold).select("small", "large"))
-    linked_copies = (
-        links.union(links.select("large", "small"))
-        .toDF("representative", "set_id")
-        .join(sets.select("set_id", "copies"), "set_id")
-        .groupBy("representative")
-        .agg(F.sum("copies").alias("linked"))
-    )
+    both_ways = links.union(links.select("large", "small")).toDF("representative", "set_id")
+    partners = lookup_join(both_ways, sets.select("set_id", "copies"), ["set_id"])
+    linked_copies = partners.groupBy("representative").agg(F.sum("copies").alias("linked"))
     components = connected_components(links).toDF("representative", "component")
     graph = linked_copies.join(components, "representative", "left")
     placed = lookup_join(sets, graph, ["representative"], "left").withColumnRenamed("set_id", "indice")

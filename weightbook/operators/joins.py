@@ -1,16 +1,19 @@
 """Joins that stay safe when a side grows or a key is hot."""
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from weightbook.scratch import measure
+from weightbook.scratch import materialize, measure
 from weightbook.settings import BROADCAST_BYTES, HOT_GROUP_ROWS, JOIN_BLOCK_ROWS, JOIN_FAN_OUT, SHUFFLE_PARTITIONS
 
 # What a field takes in a broadcast hash table, apart from the bytes of its text.
 FIELD_BYTES = 16
+# The steps of a logical plan that make it dearer to run a second time than to store its result.
+COSTLY_STEP = re.compile(r"(?m)^[ :+-]*(Aggregate|Window|Repartition\w*) ")
 
 
 class Lookup(NamedTuple):
@@ -56,11 +59,14 @@ def lookup_join(
     The side is measured first. If it fits it is broadcast, which spares ``rows`` the shuffle that adaptive
     execution would already have begun. Otherwise the keys of ``rows`` are counted, and a hot key is salted
     and the side's rows for it are copied to each salt. The salt comes from the column ``spread_by``, or else
-    from all columns, which keeps any of them from being pruned.
+    from all columns, which keeps any of them from being pruned. Counting reads only the key columns of a
+    scan; rows that take a shuffle to compute are stored first, so that they are computed once.
     """
     side = side if isinstance(side, Lookup) else lookup(side)
     if side.fits:
         return rows.join(side.hinted, key, how)
+    if COSTLY_STEP.search(rows._jdf.queryExecution().optimizedPlan().toString()):
+        rows = materialize(rows)
     n_salts = F.ceil(F.count("*") / HOT_GROUP_ROWS.of(rows.sparkSession)).alias("_salts")
     hot = lookup(rows.groupBy(*key).agg(n_salts).where(F.col("_salts") > 1))
     if hot.is_empty:
@@ -78,35 +84,43 @@ def lookup_join(
 def grid_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
     """Inner equi-join for keys that may have many rows on both sides.
 
-    Adaptive execution detects skew by input size and so misses a key whose *output* is huge. Here each
-    side of a crowded key is salted into blocks, and every pair of blocks is joined in a cell of its
-    own. If ``left`` has only a few rows of every key, this is just a `lookup_join`.
+    If ``left`` turns out to have only a few rows of every key this is a `lookup_join`, and else a `blocked_join`.
     """
-    spark = left.sparkSession
-    block_rows = JOIN_BLOCK_ROWS.of(spark)
     stored = lookup(left)
-    repeated = lookup(stored.rows.groupBy(*key).count().where(F.col("count") > JOIN_FAN_OUT.of(spark)))
-    if repeated.is_empty:
+    if stored.rows.groupBy(*key).count().where(F.col("count") > JOIN_FAN_OUT.of(left.sparkSession)).isEmpty():
         return lookup_join(right, stored, key).select(*left.join(right, key).columns)
+    return blocked_join(stored.rows, right, key)
+
+
+def blocked_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """Inner equi-join that shares the *output* of a crowded key among tasks. Both sides are read twice.
 
+    Adaptive execution detects skew by input size, and so misses a key whose rows multiply. Here each side
+    of a crowded key is salted into blocks, and every pair of blocks is joined in a cell of its own.
+    """
+    spark = left.sparkSession
+    block_rows, is_left = JOIN_BLOCK_ROWS.of(spark), F.col("_is_left")
     crowded = lookup(
-        right.groupBy(*key)
-        .agg(F.ceil(F.count("*") / block_rows).alias("_columns"))
-        .join(repeated.hinted.select(*key, F.ceil(F.col("count") / block_rows).alias("_rows")), key, "left")
-        .fillna(1, ["_rows"])
-        .where(F.col("_rows") * F.col("_columns") > 1)
+        left.select(*key, F.lit(True).alias("_is_left"))
+        .union(right.select(*key, F.lit(False)))
+        .groupBy(*key)
+        .agg(
+            F.ceil(F.count_if(is_left) / block_rows).alias("_rows"),
+            F.ceil(F.count_if(~is_left) / block_rows).alias("_columns"),
+        )
+        .where(F.col("_rows") + F.col("_columns") > 2)
     )
     cell = [*key, "_row", "_column"]
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = (F.greatest(F.col(f"{name}s"), F.lit(1)) for name in (own, other))
         return (
             side.join(crowded.hinted, key, "left")
-            .fillna(1, ["_rows", "_columns"])
-            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), own_blocks))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
             .drop("_rows", "_columns")
             .repartition(SHUFFLE_PARTITIONS.of(spark), *cell)
         )
 
-    joined = spread(stored.rows, "_row", "_column").join(spread(right, "_column", "_row").hint("merge"), cell)
+    joined = spread(left, "_row", "_column").join(spread(right, "_column", "_row").hint("merge"), cell)
     return joined.drop("_row", "_column")

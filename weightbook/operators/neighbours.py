@@ -15,7 +15,7 @@ The first stage therefore affects only the amount of work and never the result.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import Lookup, grid_join, lookup, lookup_join
+from weightbook.operators.joins import Lookup, blocked_join, grid_join, lookup, lookup_join
 from weightbook.operators.running import running_sums
 from weightbook.scratch import materialize
 
@@ -109,7 +109,7 @@ def _rivals(entries: DataFrame, bars: DataFrame) -> DataFrame:
         *(F.col(name).alias(f"neighbour_{name}") for name in ("size", "unit", "rest")),
     )
     bound = F.col("unit") * F.col("neighbour_unit") + F.col("rest") * F.col("neighbour_rest")
-    return materialize(
+    return (
         grid_join(partners, seekers, ["feature", "band"])
         .where((F.col("vector_id") != F.col("neighbour")) & (bound > bar))
         .select(*PAIR, bar)
@@ -117,13 +117,17 @@ def _rivals(entries: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def _alike_in_outline(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """The distinct pairs that could clear their ``bar`` if they agreed perfectly within each bucket of features."""
+    """The distinct pairs that could clear their ``bar`` if they agreed perfectly within each bucket of features.
+
+    If the outlines can be broadcast, pairs are sifted as they are formed and the others are never stored.
+    """
     bucket, buckets = F.pmod(F.xxhash64("feature"), F.lit(OUTLINE_BUCKETS)), range(OUTLINE_BUCKETS)
     norms = [F.sqrt(F.sum(F.when(F.col("bucket") == nth, F.col("mass")).otherwise(0.0))) for nth in buckets]
     masses = entries.select("vector_id", bucket.alias("bucket"), (F.col("unit") * F.col("unit")).alias("mass"))
-    outlines = materialize(masses.groupBy("vector_id").agg(F.array(*norms).alias("outline")))
-    outlined = lookup_join(pairs, outlines, ["vector_id"])
-    outlined = lookup_join(outlined, outlines.toDF("neighbour", "neighbour_outline"), ["neighbour"])
+    outlines = lookup(masses.groupBy("vector_id").agg(F.array(*norms).alias("outline")))
+    theirs = outlines._replace(rows=outlines.rows.toDF("neighbour", "neighbour_outline"))
+    outlined = lookup_join(pairs if outlines.fits else pairs.distinct(), outlines, ["vector_id"])
+    outlined = lookup_join(outlined, theirs, ["neighbour"])
     bound = sum(F.col("outline")[nth] * F.col("neighbour_outline")[nth] for nth in buckets)
     return outlined.where(bound > F.col("bar")).select(*PAIR).distinct()
 
@@ -131,14 +135,14 @@ def _alike_in_outline(pairs: DataFrame, entries: DataFrame) -> DataFrame:
 def _cosines(pairs: DataFrame, units: Lookup) -> DataFrame:
     """Score pairs by looking up the shorter vector's features in the longer one."""
     own_is_shorter = F.col("size") <= F.col("neighbour_size")
+    oriented = pairs.select(
+        F.when(own_is_shorter, F.col("vector_id")).otherwise(F.col("neighbour")).alias("short"),
+        F.when(own_is_shorter, F.col("neighbour")).otherwise(F.col("vector_id")).alias("long"),
+        "vector_id",
+        "neighbour",
+    )
     return (
-        pairs.select(
-            F.when(own_is_shorter, F.col("vector_id")).otherwise(F.col("neighbour")).alias("short"),
-            F.when(own_is_shorter, F.col("neighbour")).otherwise(F.col("vector_id")).alias("long"),
-            "vector_id",
-            "neighbour",
-        )
-        .join(units.hinted.toDF("short", "feature", "short_unit"), "short")
+        blocked_join(materialize(oriented), units.rows.toDF("short", "feature", "short_unit"), ["short"])
         .join(units.hinted.toDF("long", "feature", "long_unit"), ["long", "feature"])
         .groupBy("vector_id", "neighbour")
         .agg(F.least(F.sum(F.col("short_unit") * F.col("long_unit")), F.lit(1.0)).alias("similarity"))

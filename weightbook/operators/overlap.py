@@ -11,7 +11,7 @@ enumerated through shared members, since one popular member would pair nearly ev
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import grid_join, lookup_join
+from weightbook.operators.joins import blocked_join, grid_join, lookup_join
 from weightbook.operators.running import running_sums
 from weightbook.scratch import materialize
 
@@ -43,7 +43,7 @@ def similar_representatives(members: DataFrame, sets: DataFrame, threshold: floa
     ranked = _rarest_first(members, sets)
     both_sizes = F.col("small_size") + F.col("large_size")
     needed = _at_least(both_sizes * threshold / (1 + threshold))
-    candidates = (
+    candidates = materialize(
         grid_join(
             _prefixes(ranked, "small", 2 * threshold / (1 + threshold)),
             _prefixes(ranked, "large", threshold),
@@ -56,7 +56,7 @@ def similar_representatives(members: DataFrame, sets: DataFrame, threshold: floa
     )
     held = ranked.select("set_id", "member")
     return (
-        candidates.join(held.toDF("small", "member"), "small")
+        blocked_join(candidates, held.toDF("small", "member"), ["small"])
         .join(held.toDF("large", "member"), ["large", "member"])
         .groupBy("small", "large", "both_sizes")
         .agg(F.count("*").alias("n_common"))
