@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weightbook.analytics import identity, membership, series, similarity, sketches, summaries, weights
+from weightbook.operators.joins import Lookup
 from weightbook.operators.refinement import refine, refine_range
-from weightbook.operators.snapshots import portfolios
+from weightbook.operators.snapshots import portfolios, sized_snapshots
 from weightbook.operators.succession import snapshots_with_calendar
 from weightbook.scratch import new_folder
 from weightbook.sinks.folders import by_month, store
@@ -15,6 +16,11 @@ def _refined(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine_range(Tables(spark, data_dir).raw)
 
 
+def _refined_and_hot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookup]:
+    rows, hot = sized_snapshots(Tables(spark, data_dir).raw)
+    return refine(rows), hot
+
+
 def _dated(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine(snapshots_with_calendar(Tables(spark, data_dir).raw))
 
@@ -105,17 +111,17 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weight_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituent's daily rank, cumulative weight and places gained."""
-    return weights.weight_ranks(_refined(spark, data_dir))
+    return weights.weight_ranks(*_refined_and_hot(spark, data_dir))
 
 
 def index_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each index is on each day."""
-    return weights.concentration(_refined(spark, data_dir))
+    return weights.concentration(*_refined_and_hot(spark, data_dir))
 
 
 def capped_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot rebalanced so that no constituent exceeds 10 percent."""
-    return weights.capped_weights(_refined(spark, data_dir))
+    return weights.capped_weights(*_refined_and_hot(spark, data_dir))
 
 
 def tier_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

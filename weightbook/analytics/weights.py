@@ -1,7 +1,8 @@
 """Comparisons across the constituents of an index, or across the indices that hold a security.
 
 A snapshot or a peer group can be arbitrarily large, so ranks and medians go through
-`operators.running`, which shares a hot group among tasks.
+`operators.running`, which shares a hot group among tasks. A caller that knows the ``hot`` snapshots, as
+`operators.snapshots.sized_snapshots` does, saves the pass that finds them.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from weightbook.functions.dates import month_start
 from weightbook.functions.tiers import size_tier
-from weightbook.operators.joins import lookup_join
+from weightbook.operators.joins import Lookup, lookup_join
 from weightbook.operators.refinement import day_before
-from weightbook.operators.running import cumulative_counts, median_of, running_sums
+from weightbook.operators.running import cumulative_counts, median_of, running_max, running_sums
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize
 
@@ -20,9 +21,9 @@ def _weighted(refined: DataFrame) -> DataFrame:
     return refined.where(F.col("part_pct") > 0).select(*INDEX_DAY, "ticker", "part_pct")
 
 
-def _ranked(refined: DataFrame) -> DataFrame:
-    heaviest_first = [F.desc("part_pct"), "ticker"]
-    return running_sums(_weighted(refined), INDEX_DAY, heaviest_first, rank=F.lit(1), cum_part_pct=F.col("part_pct"))
+def _ranked(refined: DataFrame, hot: Lookup | None) -> DataFrame:
+    heaviest_first, weight = [F.desc("part_pct"), "ticker"], F.col("part_pct")
+    return running_sums(_weighted(refined), INDEX_DAY, heaviest_first, hot, rank=F.lit(1), cum_part_pct=weight)
 
 
 def top_movers(refined: DataFrame, n: int = 5) -> DataFrame:
@@ -39,13 +40,13 @@ def top_movers(refined: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def weight_ranks(refined: DataFrame) -> DataFrame:
+def weight_ranks(refined: DataFrame, hot: Lookup | None = None) -> DataFrame:
     """Each positive weight's rank in its snapshot, the weight down to it, and the places gained overnight."""
     gained = (day_before("rank", same=()) - F.col("rank")).alias("rank_change")
-    return _ranked(refined).select(*INDEX_DAY, "ticker", "part_pct", "rank", "cum_part_pct", gained)
+    return _ranked(refined, hot).select(*INDEX_DAY, "ticker", "part_pct", "rank", "cum_part_pct", gained)
 
 
-def concentration(refined: DataFrame) -> DataFrame:
+def concentration(refined: DataFrame, hot: Lookup | None = None) -> DataFrame:
     """Herfindahl index, largest shares and Gini coefficient of each snapshot's positive weights.
 
     The Gini sum over pairs follows from the ranks: a share is added once for each lighter row and
@@ -53,7 +54,7 @@ def concentration(refined: DataFrame) -> DataFrame:
     """
     share, rank, n = F.col("part_pct") / F.col("cum_part_pct_total"), F.col("rank"), F.col("rank_total")
     return (
-        _ranked(refined)
+        _ranked(refined, hot)
         .groupBy(*INDEX_DAY)
         .agg(
             F.count("*").alias("n_constituents"),
@@ -65,7 +66,7 @@ def concentration(refined: DataFrame) -> DataFrame:
     )
 
 
-def capped_weights(refined: DataFrame, cap: float = 10.0) -> DataFrame:
+def capped_weights(refined: DataFrame, hot: Lookup | None = None, cap: float = 10.0) -> DataFrame:
     """Rescale each snapshot to total 100 with no weight above ``cap``, the rest keeping their proportions.
 
     No iteration is needed. Capping the m heaviest rows leaves ``100 - m * cap`` for the others, which
@@ -73,13 +74,14 @@ def capped_weights(refined: DataFrame, cap: float = 10.0) -> DataFrame:
     rows to reach 100 under the cap gets equal weights.
     """
     weighted, weight = _weighted(refined), F.col("part_pct")
-    lightest_first = running_sums(weighted, INDEX_DAY, [weight, "ticker"], uncapped=F.lit(1), uncapped_weight=weight)
-    n_capped = F.col("uncapped_total") - F.col("uncapped")
-    factors = lightest_first.groupBy(*INDEX_DAY).agg(
-        F.count("*").alias("n"), F.max((100 - n_capped * cap) / F.col("uncapped_weight")).alias("factor")
-    )
-    capped = F.when(F.col("n") * cap <= 100, 100 / F.col("n")).otherwise(F.least(F.lit(cap), weight * F.col("factor")))
-    return lookup_join(weighted, factors, INDEX_DAY).select(*weighted.columns, capped.alias("capped_pct"))
+    lightest_first, n = [weight, "ticker"], F.col("uncapped_total")
+    summed = running_sums(weighted, INDEX_DAY, lightest_first, hot, uncapped=F.lit(1), uncapped_weight=weight)
+    # Without hot snapshots, the second window reuses the shuffle and the sort of the first.
+    summed = summed if hot is not None and hot.is_empty else materialize(summed)
+    factor = (100 - (n - F.col("uncapped")) * cap) / F.col("uncapped_weight")
+    capped = F.when(n * cap <= 100, 100 / n).otherwise(F.least(F.lit(cap), weight * F.col("factor_total")))
+    scaled = running_max(summed, INDEX_DAY, lightest_first, hot, factor=factor)
+    return scaled.select(*weighted.columns, capped.alias("capped_pct"))
 
 
 def peer_comparison(refined: DataFrame) -> DataFrame:

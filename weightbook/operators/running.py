@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import lookup
+from weightbook.operators.joins import Lookup, lookup
 from weightbook.scratch import materialize
 from weightbook.settings import HOT_GROUP_ROWS, SHUFFLE_PARTITIONS
 
@@ -20,18 +20,22 @@ Order = Sequence[Column | str]
 Aggregate = Callable[[Column], Column]
 
 
-def running_sums(rows: DataFrame, group: list[str], order: Order, **values: Column) -> DataFrame:
+def running_sums(
+    rows: DataFrame, group: list[str], order: Order, hot: Lookup | None = None, /, **values: Column
+) -> DataFrame:
     """Add ``NAME``, the sum of a value through each row, and ``NAME_total``, its sum over the group.
 
-    Group keys must not be null, and ``order`` should be unique within a group. ``rows`` is read more
-    than once, so pass it materialized if it is costly.
+    Group keys must not be null, and ``order`` should be unique within a group. ``rows`` is read once more
+    to find the ``hot`` groups, unless the caller knows them, so pass it materialized if it is costly.
     """
-    return _running(rows, group, order, values, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+    return _running(rows, group, order, hot, values, F.sum, lambda a, b: F.coalesce(a + b, a, b))
 
 
-def running_max(rows: DataFrame, group: list[str], order: Order, **values: Column) -> DataFrame:
+def running_max(
+    rows: DataFrame, group: list[str], order: Order, hot: Lookup | None = None, /, **values: Column
+) -> DataFrame:
     """As `running_sums`, with the largest value so far and the largest of the whole group."""
-    return _running(rows, group, order, values, F.max, F.greatest)
+    return _running(rows, group, order, hot, values, F.max, F.greatest)
 
 
 def cumulative_counts(counts: DataFrame, group: list[str], order: Column | str) -> DataFrame:
@@ -77,13 +81,15 @@ def _running(
     rows: DataFrame,
     group: list[str],
     order: Order,
+    hot: Lookup | None,
     values: Mapping[str, Column],
     aggregate: Aggregate,
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     spark = rows.sparkSession
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
-    hot = lookup(sizes.where(F.col("_size") > HOT_GROUP_ROWS.of(spark)).select(*group))
+    if hot is None:
+        sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
+        hot = lookup(sizes.where(F.col("_size") > HOT_GROUP_ROWS.of(spark)).select(*group))
     if hot.is_empty:
         return _windowed(rows, group, order, values, aggregate)
 

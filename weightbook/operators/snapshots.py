@@ -12,6 +12,7 @@ from weightbook.operators.joins import Lookup, lookup, lookup_join
 from weightbook.operators.running import running_max
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize
+from weightbook.settings import HOT_GROUP_ROWS
 
 FILE = [*INDEX_DAY, "file_path", "modified_at"]
 
@@ -60,6 +61,19 @@ def snapshot_lookup(newest: DataFrame, *details: str, **figures: Column) -> Look
     return lookup(newest.select(*INDEX_DAY, winner.alias("_winner"), *details), **figures)
 
 
+def file_lookup(chosen: DataFrame, *details: str, **figures: Column) -> Lookup:
+    """As `snapshot_lookup` for one file per index-day that was not chosen from all the files that there are."""
+    return lookup(chosen.select(*INDEX_DAY, F.col("file_path").alias("_winner"), *details), **figures)
+
+
+def sized_snapshots(raw: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The `snapshots`, and the index-days that are too large for one task, both from one list of the files."""
+    is_rerun, is_hot = F.col("n_files") > 1, F.col("n_rows") > HOT_GROUP_ROWS.of(raw.sparkSession)
+    notable = materialize(newest_files(counted_files(raw)).where(is_rerun | is_hot))
+    rows = snapshots_in(raw, snapshot_lookup(notable.where(is_rerun)), "left")
+    return rows, lookup(notable.where(is_hot).select(*INDEX_DAY))
+
+
 def snapshots_in(raw: DataFrame, chosen: Lookup, how: str = "inner") -> DataFrame:
     """The raw rows of the snapshots in a `snapshot_lookup`, each with its snapshot's details.
 
