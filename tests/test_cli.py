@@ -10,8 +10,9 @@ from urllib.parse import quote
 import pytest
 
 from tests.builders import PLAIN_FILE, at, body, data_files, day, deliver, item, key_of, message, path_of, response
-from tests.comparison import assert_matches_sql, tuples
+from tests.comparison import assert_matches_sql, assert_rows, tuples
 from weightbook import cli, schemas
+from weightbook.plans import extract
 from weightbook.sources import transport
 from weightbook.statements import statement
 
@@ -48,11 +49,22 @@ def test_two_days_from_the_service_to_sql(spark, run, lake, table_name, tmp_path
     assert tuples(spark.read.parquet(f"{tmp_path}/movers"), "indice", "diff_part_pct") == [("IX", 0.25)]
     run(f"export --lake {lake}")
     assert tuples(spark.read.json(f"{lake}/export"), "anomesdia", "part_pct") == [(str(day(2)), 0.0)]
+    run(f"import-exports --lake {lake} --exports {lake}/export")
+    assert_rows(extract.export_folder(spark, f"{lake}/export").read(), spark.read.parquet(f"{lake}/imported"))
     run(f"audit --lake {lake}")
     assert tuples(spark.read.parquet(f"{lake}/parse_failures"), "raw_value", "percent_only") == [("1,25%", True)]
     with pytest.raises(SystemExit, match="No run found any items"):
         run(f"extract --lake {lake} --since {day(3)}")
 
+    (tmp_path / "1").write_text("down for maintenance")
+    run(f"collect --lake {lake} --index IX --service-url {tmp_path}? --started-at {at(3).isoformat()}")
+    with pytest.raises(SystemExit, match=f"No run found any items on {day(3)}"):
+        run(f"daily --lake {lake} --table {table_name}")
+    assert tuples(spark.read.parquet(f"{lake}/run_alerts"), "started_at", "outcome") == [(at(3), "no_data")]
+    (tmp_path / "1").write_text(body("A"))
+    run(f"retry --lake {lake} --index IX --service-url {tmp_path}? --started-at {at(3, 4).isoformat()}")
+    assert tuples(spark.read.parquet(f"{lake}/retried/raw"), "anomesdia", "complete") == [(day(3), True)]
+
 
 def test_an_announced_file_is_all_that_refine_needs(spark, run, lake, table_name, plain_history):
     (file,) = data_files(plain_history / f"anomesdia={day(2)}")
@@ -79,7 +91,11 @@ def test_a_growing_history_of_plain_files_is_refined(spark, run, lake, table_nam
         ("compact --raw {raw}", "compact", 2),
         ("merge-reruns --raw {raw}", "deliveries", 2),
         ("versions --raw {raw}", "versions", 1),
-        ("trigger --events {events} --raw {raw}", "refine_report", 1),
+        ("backup --raw {raw}", "backup", 2),
+        ("retract --raw {raw} --table {name}", "withdrawn_files", 2),
+        ("trigger --events {events} --raw {raw} --table {name}", "run_log", 2),
+        ("replay-triggers --events {events} --raw {raw}", "refine_report", 1),
+        ("stream-publish --events {events} --raw {raw} --table {name}", "request_outcomes", 1),
         ("extract --runs {runs} --responses {responses}", "raw", 2),
         ("stream-extract --runs {runs} --responses {responses}", "assembly/raw", 2),
         ("stream-alerts --raw {raw}", "tiers/alerts", 1),
@@ -90,7 +106,7 @@ def test_a_growing_history_of_plain_files_is_refined(spark, run, lake, table_nam
         ("stream-unannounced --objects {objects} --events {events}", "matching/unannounced", 1),
     ],
 )
-def test_each_job_fills_its_table_in_the_lake(spark, run, lake, tmp_path, plain_history, line, table, n_rows):
+def test_each_job_fills_its_table(spark, run, lake, table_name, tmp_path, plain_history, line, table, n_rows):
     inputs = {
         "runs": (schemas.RUNS, [(1, "IX", at(1))]),
         "responses": (schemas.RESPONSES, [response(1, 1, body("A", "B"))]),
@@ -98,7 +114,7 @@ def test_each_job_fills_its_table_in_the_lake(spark, run, lake, tmp_path, plain_
         "objects": (schemas.LISTING, [(path_of("IX", 1, name), at(1), 1) for name in "ab"]),
     }
     folders = {name: deliver(tmp_path / name, *content).parent for name, content in inputs.items()}
-    run(f"{line.format(raw=plain_history, **folders)} --lake {lake}")
+    run(f"{line.format(raw=plain_history, name=table_name, **folders)} --lake {lake}")
     assert spark.read.parquet(f"{lake}/{table}").count() == n_rows
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import math
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from tests.builders import (
     body,
     data_files,
     day,
+    deliver,
     frame,
     history,
     item,
@@ -27,13 +29,15 @@ from tests.comparison import assert_matches_sql, assert_rows, tuples
 from weightbook import schemas
 from weightbook.audits import reports
 from weightbook.functions.dates import zoneless
+from weightbook.operators.arrivals import distinct_messages
 from weightbook.operators.refinement import refine_range
 from weightbook.operators.snapshots import snapshots
-from weightbook.plans import daily, extract, recovery, refine, trigger, upkeep, versions
+from weightbook.plans import daily, extract, recovery, refine, retraction, trigger, upkeep, versions
+from weightbook.plans.run_log import RunLog
 from weightbook.sinks.catalog import open_refined
 from weightbook.sinks.folders import FolderTable
 from weightbook.sinks.progress import Progress
-from weightbook.sources.tables import Tables
+from weightbook.sources.tables import Tables, read_table
 from weightbook.statements import statement
 
 
@@ -48,11 +52,11 @@ def stop(*_: object, **__: object) -> None:
 def test_extraction_keeps_earlier_runs_reports_empty_ones_and_stores_none_twice(spark, lake):
     runs = [(1, "IX", at(1)), (2, "IX", at(1, 4)), (3, "IX", at(2))]
     answers = [response(1, 1, body("A", "B", "A")), response(2, 1, body("A")), response(3, 1, body())]
-    responses = frame(spark, schemas.RESPONSES, answers)
+    responses = frame(spark, schemas.RESPONSES, [*answers, response(1, 2, body())])
     extract.store_snapshots(frame(spark, schemas.RUNS, runs[:1]), responses, lake)
     report = extract.store_snapshots(frame(spark, schemas.RUNS, runs), responses, lake)
 
-    assert tuples(report, "run_id", "n_rows", "status") == [(1, 2, "succeeded"), (2, 1, "succeeded"), (3, 0, "failed")]
+    assert tuples(report, "run_id", "n_rows", "status") == [(1, 2, "succeeded"), (2, 1, "truncated"), (3, 0, "failed")]
     assert tuples(spark.read.parquet(f"{lake}/raw"), "run_id", "codigo") == [(1, "A"), (1, "B"), (2, "A")]
     assert {file.parent.name for file in data_files(f"{lake}/raw")} == {f"anomesdia={day(1)}"}
 
@@ -125,7 +129,7 @@ def test_a_rerun_of_a_day_leaves_no_dropped_ticker_behind(spark, lake, table_nam
     refine.publish_day(history(spark, *files, raw_file(2, {"A": 4.0}, name="b", written=at(3))), table, day(2))
 
     assert tuples(table.read(), "anomesdia", "ticker", "diff_part_pct") == [(day(1), "A", None), (day(2), "A", 3.0)]
-    partitions = spark.sql(f"SHOW PARTITIONS {table_name}")
+    partitions = spark.sql(f"SHOW PARTITIONS {table.files_table}")
     assert tuples(partitions) == [(f"anomesdia={day(number)}/ticker=A",) for number in (1, 2)]
 
 
@@ -161,7 +165,7 @@ def test_progress_advances_only_after_the_write_and_misses_no_backdated_file(spa
     assert tuples(published, "reason", "diff_part_pct") == [("new_file", None), ("previous_day", 2.0)]
 
 
-@pytest.mark.parametrize("stage", [(extract, "store"), (daily, "refine_new_files"), (Progress, "append")])
+@pytest.mark.parametrize("stage", [(FolderTable, "upsert"), (daily, "refine_new_files"), (Progress, "append")])
 def test_the_daily_flow_finishes_its_work_after_a_stop(spark, lake, table_name, monkeypatch, stage):
     stored = history(spark, raw_file(0, {"A": 1.0}), raw_file(1, {"A": 50.0}, written=at(9)))
     weights = {1: "9", 2: "2", 3: "4"}
@@ -269,3 +273,102 @@ def test_an_index_day_leaves_the_retry_plan_once_a_run_reads_to_the_end(spark, l
     plan = reports.store_retry_plan(frame(spark, schemas.RUNS, runs[:1]), responses, lake)
     assert tuples(plan) == [("IX", day(1), 1, 1, 2, True)]
     assert reports.store_retry_plan(frame(spark, schemas.RUNS, runs), responses, lake).isEmpty()
+
+
+@pytest.mark.parametrize("by_ticker", [False, True])
+def test_plain_sql_finds_every_ticker_and_an_emptied_day_is_cleared(spark, lake, table_name, by_ticker):
+    tickers, table = ["", "AÇÃO3", "X" * 200, "OK"], open_refined(spark, lake, table_name, by_ticker=by_ticker)
+    files = [raw_file(number, dict.fromkeys(tickers, 2.0)) for number in (1, 2, 3, 4)]
+    refine.publish_range(history(spark, *files), table)
+    for ticker in tickers:
+        assert spark.sql(f"SELECT * FROM {table_name} WHERE ticker = :ticker", {"ticker": ticker}).count() == 4
+    assert tuples(refine.market_breadth(spark, table_name, day(1), day(1)), "n_tickers") == [(4,)]
+
+    refine.publish_day(history(spark, files[0]), table, day(4))
+    refine.publish_range(history(spark, files[2]), table, first=day(2))
+    assert tuples(spark.sql(f"SELECT anomesdia, count(*) FROM {table_name} GROUP BY ALL")) == [(day(1), 4), (day(3), 4)]
+
+
+def test_finished_days_are_not_opened_again_and_a_late_page_completes_its_run(spark, lake, table_name):
+    table, pages = open_refined(spark, lake, table_name, daily.REFINED_WITH_RUN), Path(lake, "pages")
+    runs = [(9, "IX", at(1)), (2, "IX", at(2)), (30, "IX", at(3))]
+
+    def run_daily(n_runs: int, answers: dict[int, list[tuple]]) -> list[str]:
+        for number, rows in answers.items():
+            deliver(pages / f"anomesdia={day(number)}", schemas.RESPONSES, rows)
+        responses = read_table(spark, str(pages), f"{schemas.RESPONSES}, anomesdia date")
+        report = daily.run_daily(frame(spark, schemas.RUNS, runs[:n_runs]), responses, lake, table)
+        return [status for _, status in tuples(report, "anomesdia", "status")]
+
+    first = run_daily(2, {1: [response(9, 1, body("A")), response(9, 2, body())], 2: [response(2, 1, body("A"))]})
+    assert first == ["succeeded", "truncated"]
+    for file in data_files(pages / f"anomesdia={day(1)}"):
+        file.write_text("corrupted on purpose, so that reading it would fail the test")
+    late, today = [response(2, 2, body("B")), response(2, 3, body())], [response(30, 1, body("B"))]
+    assert run_daily(3, {2: late, 3: today}) == ["succeeded", "succeeded", "truncated"]
+    published = tuples(table.read(), "anomesdia", "ticker", "diff_part_pct")
+    assert published == [(day(1), "A", None), (day(2), "A", 0.0), (day(2), "B", None), (day(3), "B", 0.0)]
+
+
+def test_a_backup_restores_every_value_and_a_new_one_replaces_its_day(spark, lake):
+    holdings = {"": 1e-300, 'a "b"\n': None, "É\U0001f600": ("", " ", -(2**63), -0.1), "Z": math.inf}
+    files = [raw_file(1, holdings), raw_file(2, {"OLD": 1.0})]
+    recovery.back_up(history(spark, *files), f"{lake}/backup")
+    recovery.back_up(history(spark, files[1], raw_file(2, {"NEW": 2.0}, name="b", written=at(3))), f"{lake}/backup")
+    backup = recovery.read_exports(spark, f"{lake}/backup")
+    (_, content), _ = tuples(backup, "exported_at", "content")
+    assert "É\U0001f600" in content and [row["codigo"] for row in json.loads(content)] == sorted(holdings)
+
+    cut_off = frame(spark, schemas.EXPORTS, [(1, "IX", at(5), content[:-9])])
+    for _ in range(2):
+        restored, quarantined = recovery.restore(backup.union(cut_off), lake)
+    expected = [*raw_file(1, {**holdings, "Z": None}), *raw_file(2, {"NEW": 2.0})]
+    assert_rows(restored.select(*restored.columns[:7]), [row[:7] for row in expected])
+    assert tuples(quarantined, "export_id") == [(1,)]
+
+
+def test_each_run_is_logged_once_and_each_failure_raises_one_alert(spark, lake):
+    keys = {1: key_of("IX", 1), 2: key_of("IX", 9)}
+    events = frame(spark, schemas.EVENTS, [*((nth, at(9), message(key)) for nth, key in keys.items()), (3, at(9), "{")])
+    raw, log = history(spark, raw_file(1, {"A": 1.0, "B": 1.0})), RunLog(spark, lake)
+    for _ in range(2):
+        log.add_trigger_runs(distinct_messages(events))
+        log.add_refine_runs(trigger.plan_runs(events, raw))
+    assert tuples(log.entries.read().where("job = 'refine'"), "status", "n_rows") == [("failed", 0), ("warned", 2)]
+    assert log.entries.read().count() == 5
+    assert tuples(log.alerts.read(), "message") == [
+        (f"refine run 2 failed: {path_of('IX', 9)} is not in the raw history",),
+        ("trigger run 3 failed: the payload is not a JSON object",),
+    ]
+
+
+def test_a_withdrawal_equals_a_backfill_without_its_files_even_after_a_stop(any_session, lake, table_name, monkeypatch):
+    sound = [raw_file(1, {"A": 1.0, "B": 1.0}), raw_file(2, {"A": 3.0}), raw_file(1, {"A": 1.0}, "OTHER")]
+    bad = [raw_file(1, {"A": 2.0}, name="b", written=at(2)), raw_file(3, {"A": 9.0})]
+    raw, table = history(any_session, *sound, *bad), open_refined(any_session, lake, table_name)
+    refine.publish_range(raw, table)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Progress, "append", stop)
+        retraction.retract(raw, history(any_session, *bad), table, lake)
+    retraction.retract(raw, history(any_session, *bad), table, lake)
+
+    written = data_files(lake)
+    changes = retraction.retract(raw, history(any_session, *bad), table, lake)
+    assert data_files(lake) == written
+    assert tuples(changes, "anomesdia", "ticker", "action", "reason") == [
+        (day(1), "A", "update", "own_file"),
+        (day(1), "B", "insert", "own_file"),
+        (day(2), "A", "update", "previous_day"),
+        (day(3), "A", "delete", "own_file"),
+    ]
+    assert_rows(table.read(), refine_range(history(any_session, *sound)))
+    assert_rows(retraction.without_withdrawn(raw, lake), history(any_session, *sound))
+
+
+def test_a_merge_leaves_the_versions_that_ended_in_earlier_months_alone(spark, lake):
+    raw = history(spark, *(raw_file(number, {"A": ("CO", "OR", number, 1.0)}) for number in (-3, -2, 5)))
+    versions.merge_versions(raw, lake, last=day(0))
+    ended = data_files(f"{lake}/versions/ended_in=2024-02-01")
+    merged = versions.merge_versions(raw, lake)
+    assert tuples(merged, "version_no", "valid_to") == [(1, day(-2)), (2, day(5)), (3, None)]
+    assert ended and ended < data_files(lake)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import data_files, day, frame, history, raw_file
 from tests.comparison import tuples
 from weightbook import scratch, settings
-from weightbook.operators.joins import lookup_join
+from weightbook.operators.joins import blocked_join, lookup_join
 from weightbook.operators.refinement import refine_range
 from weightbook.operators.running import running_sums
 from weightbook.plans import refine
@@ -45,6 +45,7 @@ SHUFFLES = {
     "weight_streaks": 1,
     "weight_trend": 1,
     "index_concentration": 1,
+    "capped_weights": 1,
     "index_turnover": 2,
     "top_movers": 2,
     "weight_ranks": 2,
@@ -108,6 +109,20 @@ def test_a_hot_key_is_salted_when_its_lookup_is_too_large_to_broadcast(spark):
     assert tasks.total() == 20_000 and max(tasks.values()) < 20_000 / 4
 
 
+def test_rows_that_took_a_shuffle_are_computed_once_when_a_lookup_is_too_large_to_broadcast(spark):
+    with settings.overridden(spark, {settings.BROADCAST_BYTES.key: 0}):
+        joined = lookup_join(spark.range(100).groupBy("id").count(), spark.range(10), ["id"])
+    assert "Aggregate" not in plan_of(joined) and joined.count() == 10
+
+
+def test_the_members_of_a_broad_index_are_paired_by_many_tasks(spark):
+    members = spark.range(60_000).select((F.col("id") % 3).alias("one"), F.col("id").alias("member"))
+    pairs = frame(spark, "one bigint, other bigint", [(0, 1), (0, 2), (1, 2)])
+    with settings.overridden(spark, {settings.SHUFFLE_PARTITIONS.key: 12}):
+        tasks = Counter(tuples(blocked_join(pairs, members, ["one"]).select(F.spark_partition_id())))
+    assert tasks.total() == 60_000 and max(tasks.values()) < 60_000 / 4
+
+
 def test_a_hot_group_is_summed_in_order_by_many_tasks(spark):
     rows = spark.range(20_000).withColumn("group", F.lit("hot"))
     with settings.overridden(spark, SMALL_TASKS):
@@ -142,3 +157,10 @@ def test_tuning_leaves_the_owners_settings_alone(spark):
     session.conf.set(key, "false")
     assert tune(session).conf.get(key) == "false"
     assert tune(spark.newSession()).conf.get(key) == "true"
+
+
+def test_reading_tables_changes_no_setting(spark, small_tables):
+    session = spark.newSession()
+    before = session.conf.getAll
+    QUERIES["weight_delta"](session, small_tables)
+    assert session.conf.getAll == before

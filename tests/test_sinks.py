@@ -7,7 +7,7 @@ import pytest
 from tests.builders import data_files, day, frame
 from tests.comparison import assert_rows, tuples
 from tests.odd_tables import ODD_CODES
-from weightbook.settings import overridden
+from weightbook.settings import INDEX_BUCKETS, overridden
 from weightbook.sinks.catalog import CatalogTable, open_refined
 from weightbook.sinks.folders import FolderTable, by_bucket, by_month
 
@@ -15,11 +15,12 @@ SCHEMA = "indice string, anomesdia date, ticker string, value int"
 KEY = ["indice", "anomesdia"]
 
 
-@pytest.fixture(params=["by day", "by month as JSON", "by bucket", "in the catalog", "in the catalog by ticker"])
+@pytest.fixture(params=["by day", "monthly JSON", "by bucket", "catalog", "catalog in buckets", "catalog by ticker"])
 def table(request, spark, lake, table_name) -> FolderTable:
     if "catalog" in request.param:
-        return open_refined(spark, lake, table_name, SCHEMA, by_ticker="ticker" in request.param)
-    layout = {"by day": (), "by month as JSON": (by_month(), "json"), "by bucket": (by_bucket(),)}
+        with overridden(spark, {INDEX_BUCKETS.key: 3 if "buckets" in request.param else 1}):
+            return open_refined(spark, lake, table_name, SCHEMA, by_ticker="ticker" in request.param)
+    layout = {"by day": (), "monthly JSON": (by_month(), "json"), "by bucket": (by_bucket(),)}
     return FolderTable(spark, lake, SCHEMA, *layout[request.param])
 
 
@@ -95,3 +96,21 @@ def test_a_table_that_lies_elsewhere_or_otherwise_is_refused(spark, lake, table_
         CatalogTable(spark, table_name, f"{lake}/elsewhere", SCHEMA)
     with pytest.raises(ValueError, match="by day only"):
         open_refined(spark, lake, f"{table_name}_again", SCHEMA, by_ticker=True)
+
+
+def test_a_table_keeps_its_buckets_and_replacing_a_day_clears_those_that_get_no_rows(spark, lake, table_name):
+    rows = [(f"I{nth}", day(1), "A", nth) for nth in range(20)]
+    with overridden(spark, {INDEX_BUCKETS.key: 4}):
+        open_refined(spark, lake, table_name, SCHEMA).append(frame(spark, SCHEMA, rows))
+    table = open_refined(spark, lake, f"{table_name}_again", SCHEMA)
+    table.replace_partitions(frame(spark, SCHEMA, rows[:1]))
+    assert {file.parent.name for file in data_files(lake)} == {f"bucket_of_4={nth}" for nth in range(4)}
+    assert_rows(table.read(), rows[:1])
+
+
+def test_a_filter_on_the_ticker_opens_only_its_folders(spark, lake, table_name):
+    table = open_refined(spark, lake, table_name, SCHEMA, by_ticker=True)
+    table.append(frame(spark, SCHEMA, [("X", day(1), "A", 1), ("X", day(1), "B", 2), ("X", day(1), "É", 3)]))
+    for file in data_files(f"{lake}/refined/anomesdia={day(1)}/ticker=B"):
+        file.write_text("corrupted on purpose, so that reading it would fail the test")
+    assert tuples(spark.sql(f"SELECT value FROM {table_name} WHERE ticker IN ('A', 'É')")) == [(1,), (3,)]

@@ -15,12 +15,13 @@ import pytest
 from tests.builders import PLAIN_FILE, at, body, day, deliver, frame
 from tests.comparison import assert_rows, tuples
 from weightbook import schemas
-from weightbook.plans import extract
+from weightbook.operators.refinement import refine_range
+from weightbook.plans import extract, retries
 from weightbook.sources import paged, transport
-from weightbook.sources.tables import list_data_files, read_export_files, read_raw
+from weightbook.sources.tables import Tables, list_data_files, read_export_files, read_raw
 
 
-def service(log: Path, pages: dict[str, int]) -> transport.Get:
+def service(log: Path, pages: dict[str, int], is_down: bool = True) -> transport.Get:
     """Serves so many pages per index, and logs each request. Index DOWN times out on its second page."""
     full, empty = body("A"), body()
 
@@ -28,7 +29,7 @@ def service(log: Path, pages: dict[str, int]) -> transport.Get:
         asked = json.loads(base64.b64decode(request["url"].removeprefix("service/")))
         with log.open("a") as lines:
             lines.write(f"{asked['index']} {asked['pageNumber']}\n")
-        if (asked["index"], asked["pageNumber"]) == ("DOWN", 2):
+        if is_down and (asked["index"], asked["pageNumber"]) == ("DOWN", 2):
             raise TimeoutError("no answer")
         return 200, full if asked["pageNumber"] <= pages[asked["index"]] else empty
 
@@ -36,25 +37,63 @@ def service(log: Path, pages: dict[str, int]) -> transport.Get:
 
 
 def test_each_index_is_fetched_up_to_its_first_failed_or_empty_page(spark, lake, tmp_path):
-    pages, log = {"SHORT": 2, "LONG": 300, "DOWN": 9, "NONE": 0, "CAPPED": 9}, tmp_path / "log"
-    feeds = [(index, None, None, None, 3 if index == "CAPPED" else 500) for index in pages]
+    pages, log = {"SHORT": 2, "LONG": 1_200, "DOWN": 9, "NONE": 0, "CAPPED": 9}, tmp_path / "log"
+    feeds = [(index, None, None, None, 3 if index == "CAPPED" else None) for index in pages]
     fetch = partial(paged.fetch_until_end, get=service(log, pages))
     fetched = extract.collect(frame(spark, schemas.FEEDS, feeds), lake, fetch, "service/", at(1))
 
-    read = {"SHORT": 2, "LONG": 300, "DOWN": 1, "CAPPED": 3}
-    ends = [("SHORT", 3, "empty"), ("LONG", 301, "empty"), ("DOWN", 2, "no_response"), ("NONE", 1, "empty")]
+    read = {"SHORT": 2, "LONG": 1_200, "DOWN": 1, "CAPPED": 3}
+    ends = [("SHORT", 3, "empty"), ("LONG", 1_201, "empty"), ("DOWN", 2, "no_response"), ("NONE", 1, "empty")]
     good = [(index, page + 1, "ok") for index in read for page in range(read[index])]
     assert_rows(fetched.select("indice", "page", "outcome"), good + ends)
+    assert tuples(fetched.where("truncated"), "indice", "page") == [("CAPPED", 3)]
     requests = log.read_text().splitlines()
     assert len(requests) == len(set(requests))
     assert "SHORT 4" not in requests and "DOWN 3" not in requests
 
+    tables = Tables(spark, lake)
+    assert tuples(extract.store_snapshots(tables.runs, tables.responses, lake), "indice", "status") == [
+        ("CAPPED", "truncated"),
+        ("DOWN", "truncated"),
+        ("LONG", "succeeded"),
+        ("NONE", "failed"),
+        ("SHORT", "succeeded"),
+    ]
+
+
+def test_a_restart_asks_only_for_the_pages_that_are_missing_or_failed(any_session, lake, tmp_path):
+    pages = {"SHORT": 2, "DOWN": 3}
+    feeds = frame(any_session, schemas.FEEDS, [(index, None, None, None, None) for index in pages])
+    for name in ("outage", "restart"):
+        fetch = partial(paged.fetch_until_end, get=service(tmp_path / name, pages, is_down=name == "outage"))
+        fetched = extract.collect(feeds, lake, fetch, "service/", at(1))
+    assert (tmp_path / "restart").read_text().splitlines() == ["DOWN 2", "DOWN 3", "DOWN 4"]
+    outcomes = tuples(fetched.where("indice = 'DOWN'"), "page", "outcome")
+    assert outcomes == [(1, "ok"), (2, "ok"), (3, "ok"), (4, "empty")]
+
+
+def test_a_retry_resumes_at_the_failed_page_and_leaves_complete_days_alone(spark, lake, tmp_path):
+    pages = {"SHORT": 2, "DOWN": 3}
+    feeds = frame(spark, schemas.FEEDS, [(index, None, None, None, None) for index in pages])
+    outage, recovered = (
+        partial(paged.fetch_until_end, get=service(tmp_path / name, pages, is_down=name == "outage"))
+        for name in ("outage", "retry")
+    )
+    incomplete = retries.retry_day(feeds, lake, outage, "service/", at(1))
+    assert tuples(incomplete, "indice", "resume_page", "has_rows") == [("DOWN", 2, True)]
+    for _ in range(2):
+        assert retries.retry_day(feeds, lake, recovered, "service/", at(1, 4)).isEmpty()
+    assert (tmp_path / "retry").read_text().splitlines() == ["DOWN 2", "DOWN 3", "DOWN 4"]
+    rows = retries.assembled_folder(spark, f"{lake}/retried").read()
+    assert tuples(rows, "indice", "page", "n_attempts", "complete") == [("DOWN", 1, 2, True), ("SHORT", 1, 1, True)]
+    assert refine_range(read_raw(spark, f"{lake}/retried/raw")).count() == 2
+
 
 def test_a_failed_page_is_stored_like_any_other_and_only_once(spark, lake, tmp_path):
     feeds = frame(spark, schemas.FEEDS, [("DOWN", None, None, None, 3)])
     fetch = partial(paged.fetch_all, get=service(tmp_path / "log", {"DOWN": 9}))
     for _ in range(2):
-        extract.collect(feeds, lake, fetch, "service/", at(1))
+        extract.collect(feeds, lake, fetch, "service/", at(1), all_pages=True)
     stored = spark.read.parquet(f"{lake}/pages")
     assert tuples(stored, "page", "status", "error") == [
         (1, 200, None),

@@ -1,9 +1,11 @@
 """The streaming jobs, stopped and resumed after every delivery, and made to run batches twice."""
 
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests.builders import (
@@ -14,6 +16,7 @@ from tests.builders import (
     day,
     deliver,
     frame,
+    history,
     item,
     key_of,
     message,
@@ -24,10 +27,13 @@ from tests.builders import (
 )
 from tests.comparison import assert_rows, tuples
 from weightbook import schemas
+from weightbook.plans import trigger
 from weightbook.queries import QUERIES
+from weightbook.settings import INDEX_BUCKETS, overridden
 from weightbook.sinks.catalog import open_refined
+from weightbook.sources.tables import History
 from weightbook.streaming import arrivals, extraction, refinement
-from weightbook.streaming.job import StreamJob, for_each_batch, replay, watch
+from weightbook.streaming.job import StreamJob, arrived_raw, for_each_batch, replay, watch
 
 Feed = Callable[..., DataFrame]
 
@@ -59,9 +65,15 @@ def feeder(spark, tmp_path, lake) -> Callable[..., Feed]:
     return build
 
 
-def test_late_files_and_reruns_correct_the_refined_table(spark, feeder, lake, table_name):
+@pytest.fixture
+def delivered(spark, tmp_path) -> History:
+    """The raw files that a `feeder` has delivered."""
+    return partial(arrived_raw, spark, str(tmp_path / "inbox0"), "IX")
+
+
+def test_late_files_and_reruns_correct_the_refined_table(spark, feeder, delivered, lake, table_name):
     table = open_refined(spark, lake, table_name)
-    feed = feeder(lambda files, folder: refinement.refine_on_arrival(files, folder, table), schemas.RAW)
+    feed = feeder(lambda files, folder: refinement.refine_on_arrival(files, delivered, folder, table), schemas.RAW)
 
     def changes(rows: DataFrame) -> list[tuple]:
         return [(when.day, *rest) for when, *rest in tuples(rows, "anomesdia", "ticker", "diff_part_pct")]
@@ -72,20 +84,50 @@ def test_late_files_and_reruns_correct_the_refined_table(spark, feeder, lake, ta
     rerun = changes(feed(raw_file(2, {"A": 4.0}, name="b", written=at(9))))
     assert rerun == [(1, "A", None), (2, "A", 3.0), (3, "A", 4.0)]
 
-    published = data_files(table.path)
+    published = data_files(f"{lake}/refined")
     assert changes(feed(raw_file(2, {"OLDER": 1.0}, name="c", written=at(4)))) == rerun
-    assert data_files(table.path) == published
-
-
-def test_an_alert_is_raised_corrected_and_withdrawn(feeder):
-    feed, shown = feeder(refinement.tier_alerts, schemas.RAW), ("anomesdia", "from_tier", "to_tier")
+    assert data_files(f"{lake}/refined") == published
+
+
+def test_a_late_file_rewrites_only_its_own_bucket_of_two_days(spark, feeder, delivered, lake, table_name):
+    with overridden(spark, {INDEX_BUCKETS.key: 4}):
+        table = open_refined(spark, lake, table_name)
+    feed = feeder(lambda files, folder: refinement.refine_on_arrival(files, delivered, folder, table), schemas.RAW)
+    feed([row for nth in range(20) for number in (1, 2, 3) for row in raw_file(number, {"A": 1.0}, f"I{nth}")])
+    before = data_files(f"{lake}/refined")
+    rows = feed(raw_file(1, {"A": 3.0}, "I0", "b", at(9)))
+    assert rows.count() == 60 and tuples(rows.where("diff_part_pct != 0"), "indice", "anomesdia") == [("I0", day(2))]
+    assert len(before) == 12 and len(before - data_files(f"{lake}/refined")) == 2
+
+
+def test_notifications_reach_the_catalog_table_once_even_after_a_stop(spark, feeder, lake, table_name, monkeypatch):
+    files = [raw_file(1, {"A": 1.0}), *(raw_file(2, {"A": 2.0 + n}, name=f"v{n}", written=at(2, n)) for n in range(3))]
+    raw, table = history(spark, *files), open_refined(spark, lake, table_name, trigger.REFINED_WITH_FILE)
+    feed = feeder(lambda sent, _: arrivals.publish_on_notification(sent, lambda _: raw, lake, table), schemas.EVENTS)
+    older, newer = key_of("IX", 2, "v0"), key_of("IX", 2, "v1").replace("=", "%3D")
+    keys = [older, newer, older, key_of("IX", 9), "undated.parquet"]
+    events = [(nth, at(3), message(key)) for nth, key in enumerate(keys)]
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(table, "upsert", None)
+        feed([events[0], (9, at(3), "{")])
+    assert tuples(feed([events[0], *events[3:]]), "anomesdia", "diff_part_pct") == [(day(2), 1.0)]
+    feed(events[1:3], repeat_last_batch=True)
+    assert tuples(spark.sql(f"SELECT file_path, diff_part_pct FROM {table_name}")) == [(path_of("IX", 2, "v1"), 2.0)]
+    errors = [error for _, error in tuples(spark.read.parquet(f"{lake}/request_outcomes"), "event_id", "error")]
+    assert errors == [None, None, None, "unknown_file", "no_date"]
+
+
+def test_an_alert_is_raised_corrected_and_withdrawn(feeder, delivered):
+    feed = feeder(lambda files, folder: refinement.tier_alerts(files, delivered, folder), schemas.RAW)
+    shown = "anomesdia", "from_tier", "to_tier"
     assert tuples(feed(raw_file(1, {"A": 0.1}) + raw_file(2, {"A": 2.0})), *shown) == [(day(2), "pequena", "grande")]
     corrected = feed(raw_file(1, {"A": 1.0}, name="b", written=at(3)), repeat_last_batch=True)
     assert tuples(corrected, *shown) == [(day(2), "media", "grande")]
     assert feed(raw_file(1, {"A": 1.5}, name="c", written=at(4))).isEmpty()
 
 
-def test_the_current_portfolio_joins_up_split_files_and_ignores_older_days(feeder):
+def test_the_current_portfolio_joins_up_split_files_and_ignores_older_days(feeder, lake):
     feed, shown = feeder(refinement.current_portfolios, schemas.RAW), ("indice", "ticker")
     split = raw_file(2, {"A": 1.0, "B": 1.0})
     feed(raw_file(1, {"GONE": 1.0}) + raw_file(1, {"A": 1.0}, "ENDED"))
@@ -93,6 +135,10 @@ def test_the_current_portfolio_joins_up_split_files_and_ignores_older_days(feede
     served = feed(split[1:] + raw_file(1, {"LATE": 1.0}, name="b", written=at(9)), repeat_last_batch=True)
     assert tuples(served, *shown) == [("ENDED", "A"), ("IX", "A"), ("IX", "B")]
 
+    written = data_files(lake)
+    feed(split + raw_file(0, {"LATE": 1.0}, "ENDED"))
+    assert data_files(lake) == written
+
 
 def test_pages_wait_for_those_before_them(spark, feeder):
     runs = frame(spark, schemas.RUNS, [(1, "IX", at(1))])
@@ -104,6 +150,20 @@ def test_pages_wait_for_those_before_them(spark, feeder):
     assert tuples(rows, "codigo", "part_pct") == [("A", 1.0), ("B", 2.0), ("C", 3.0)]
 
 
+def test_pages_wait_for_a_run_that_starts_after_the_stream(spark, feeder, lake):
+    feed = feeder(extraction.extract_pages, schemas.RESPONSES, schemas.RUNS)
+    assert tuples(feed([response(1, 1, body("A")), response(2, 1, body("B"))], [(1, "IX", at(1))]), "run_id") == [(1,)]
+    assert tuples(feed([], [(2, "IX", at(2))], repeat_last_batch=True), "run_id", "codigo") == [(1, "A"), (2, "B")]
+    assert spark.read.parquet(f"{lake}/parked").isEmpty()
+
+
+def test_a_restart_with_more_runs_releases_their_parked_pages(spark, lake, tmp_path):
+    inbox = str(deliver(tmp_path / "inbox", schemas.RESPONSES, [response(1, 1, body("A"))]).parent)
+    for runs in ([], [(1, "IX", at(1))]):
+        job = extraction.extract_pages(watch(spark, inbox, schemas.RESPONSES), frame(spark, schemas.RUNS, runs), lake)
+        assert job.run_available().count() == len(runs)
+
+
 def test_each_data_file_is_dispatched_once_however_it_is_announced(spark, feeder, lake):
     feed = feeder(arrivals.dispatch_once, schemas.EVENTS)
     first, second = key_of("IX", 1), key_of("IX", 2)

@@ -3,6 +3,8 @@
 import argparse
 import datetime as dt
 import inspect
+import logging
+import time
 from collections.abc import Callable, Sequence
 from functools import partial
 from urllib.parse import unquote
@@ -12,19 +14,23 @@ from pyspark.sql import functions as F
 
 from weightbook import schemas
 from weightbook.audits import reports
-from weightbook.functions.dates import zoneless
+from weightbook.functions.dates import within, zoneless
 from weightbook.models import exits, factors, file_anomalies, next_day, segments, training
+from weightbook.operators.pages import dated_runs
 from weightbook.operators.refinement import ONE_DAY, refine_range
-from weightbook.plans import daily, extract, recovery, refine, trigger, upkeep, versions
+from weightbook.plans import daily, extract, recovery, refine, retraction, retries, trigger, upkeep, versions
+from weightbook.plans.run_log import RunLog
 from weightbook.queries import QUERIES
 from weightbook.session import build_session
 from weightbook.sinks.catalog import REFINED_TABLE, CatalogTable, open_refined
 from weightbook.sinks.folders import FolderTable
 from weightbook.sinks.progress import Progress
 from weightbook.sources import paged, transport
-from weightbook.sources.tables import DEFAULT_INDEX, read_export_files, read_raw, read_table
+from weightbook.sources.tables import DEFAULT_INDEX, History, read_raw, read_table
 from weightbook.streaming import arrivals, extraction, refinement
-from weightbook.streaming.job import StreamJob, watch, watch_raw
+from weightbook.streaming.job import StreamJob, arrived_raw, watch, watch_raw
+
+LOG = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 # A command may return rows to show, or a streaming job to run.
@@ -42,10 +48,10 @@ OPTIONS = {
     "lake": {"help": "the folder that holds everything the jobs write"},
     "feeds": {"help": "Parquet table of the indices to collect; without it, just --index is collected"},
     "index": {"default": DEFAULT_INDEX, "help": "the index code, where the input names none"},
-    "max-pages": {"type": int, "default": 1_000, "help": "the most pages to ask for when collecting just --index"},
+    "max-pages": {"type": int, "help": "the most pages to ask for when collecting just --index; by default all"},
     "service-url": {"help": "the service's address, to which each encoded request is appended"},
     "attempts": {"type": int, "default": 1, "help": "how often to try a page"},
-    "all-pages": {"action": "store_true", "help": "go on after a failed or empty page"},
+    "all-pages": {"action": "store_true", "help": "go on after a failed or empty page, up to the feed's max_pages"},
     "started-at": {"type": dt.datetime.fromisoformat, "help": "the runs' start, which dates them; by default now"},
     "runs": {"help": "Parquet table of extract runs; by default LAKE/runs"},
     "responses": {"help": "Parquet table of page responses; by default LAKE/pages"},
@@ -53,7 +59,8 @@ OPTIONS = {
     "raw": {"help": "the raw history, as a Parquet table or as folders by anomesdia"},
     "events": {"help": "Parquet table or folder of storage notifications"},
     "objects": {"help": "folder in which Parquet listings of new objects arrive"},
-    "exports": {"help": "folder of *.json exports"},
+    "exports": {"help": "a backup, the folder that the export command keeps, or a folder of *.json arrays"},
+    "files": {"help": "Parquet table with the file_path of each file to withdraw; by default those that fail the gate"},
     "day": {"help": "the one day to refine, as YYYY-MM-DD"},
     "input-file": {"help": "a percent-encoded raw file path, which gives the day and, by default, the history"},
     "first": {"type": dt.date.fromisoformat, "help": "the first day of the range"},
@@ -85,7 +92,10 @@ def command(name: str, needs: str, takes: str = "") -> Callable[[Command], Comma
 
 def _runs_and_responses(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
     runs = read_table(spark, args.runs or f"{args.lake}/runs", schemas.RUNS)
-    responses = read_table(spark, args.responses or f"{args.lake}/pages", schemas.RESPONSES)
+    if args.responses:
+        responses = read_table(spark, args.responses, schemas.RESPONSES)
+    else:
+        responses = read_table(spark, f"{args.lake}/pages", f"{schemas.RESPONSES}, anomesdia date")
     if args.since is None:
         return runs, responses
     since = zoneless(args.since)
@@ -96,36 +106,69 @@ def _refined(spark: SparkSession, args: Arguments, schema: str = schemas.REFINED
     return open_refined(spark, args.lake, args.table, schema, args.by_ticker)
 
 
-def _run_totals(report: DataFrame) -> DataFrame:
-    """Sum up an extract report. A job in which no run found anything has failed."""
-    if report.where(F.col("n_rows") > 0).isEmpty():
+def _sound_raw(spark: SparkSession, args: Arguments) -> DataFrame:
+    return retraction.without_withdrawn(read_raw(spark, args.raw, args.index), args.lake)
+
+
+def _history(spark: SparkSession, args: Arguments) -> History:
+    return lambda days: retraction.without_withdrawn(arrived_raw(spark, args.raw, args.index, days), args.lake)
+
+
+def _feeds(spark: SparkSession, args: Arguments, max_pages: int | None = None) -> DataFrame:
+    if args.feeds:
+        return read_table(spark, args.feeds, schemas.FEEDS)
+    return spark.createDataFrame([(args.index, None, None, None, max_pages)], schemas.FEEDS)
+
+
+def _rows_by_day(rows: DataFrame) -> DataFrame:
+    counts = rows.groupBy("anomesdia").agg(F.count_distinct("indice").alias("n_indices"), F.count("*").alias("n_rows"))
+    return counts.orderBy(F.desc("anomesdia"))
+
+
+def _judged(report: DataFrame, lake: str) -> DataFrame:
+    """Log an extract report and sum up its latest day. The job has failed if an index got no rows on that day."""
+    RunLog(report.sparkSession, lake).add_extract_runs(report)
+    day = report.agg(F.max("anomesdia")).first()[0]
+    if day is None:
         raise SystemExit("No run found any items.")
-    return report.groupBy("status").agg(F.count("*").alias("n_runs"), F.sum("n_rows").alias("n_rows"))
+    latest = report.where(F.col("anomesdia") == day)
+    if n_failed := latest.groupBy("indice").agg(F.max("n_rows").alias("n_rows")).where("n_rows = 0").count():
+        raise SystemExit(f"No run found any items on {day} for {n_failed} of the indices; see {lake}/run_alerts.")
+    return latest.groupBy("anomesdia", "status").agg(F.count("*").alias("n_runs"), F.sum("n_rows").alias("n_rows"))
 
 
 @command("collect", "lake service-url", "feeds index max-pages attempts all-pages started-at")
 def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
     """Ask the service for each index's pages and store the answers."""
-    if args.feeds:
-        feeds = read_table(spark, args.feeds, schemas.FEEDS)
-    else:
-        feeds = spark.createDataFrame([(args.index, None, None, None, args.max_pages)], schemas.FEEDS)
+    if args.all_pages and not (args.feeds or args.max_pages):
+        raise SystemExit("--all-pages needs --max-pages or --feeds.")
     get = transport.retrying(transport.http_get, args.attempts)
     fetch = partial(paged.fetch_all if args.all_pages else paged.fetch_until_end, get=get)
-    pages = extract.collect(feeds, args.lake, fetch, args.service_url, args.started_at or transport.utc_now())
-    return pages.groupBy("outcome").agg(F.count("*").alias("n_pages"), F.sum("n_items").alias("n_items"))
+    feeds, started_at = _feeds(spark, args, args.max_pages), args.started_at or transport.utc_now()
+    pages = extract.collect(feeds, args.lake, fetch, args.service_url, started_at, args.all_pages)
+    if n_truncated := pages.where("truncated").count():
+        LOG.warning("%d of the runs are truncated: they reached max_pages before their last page.", n_truncated)
+    return pages.groupBy("outcome", "truncated").agg(F.count("*").alias("n_pages"), F.sum("n_items").alias("n_items"))
+
+
+@command("retry", "lake service-url", "feeds index attempts started-at")
+def _retry(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Resume today's incomplete indices where they failed, and keep the day's snapshots in LAKE/retried/raw."""
+    feeds, started_at = _feeds(spark, args), args.started_at or transport.utc_now()
+    fetch = partial(paged.fetch_until_end, get=transport.retrying(transport.http_get, args.attempts))
+    return retries.retry_day(feeds, args.lake, fetch, args.service_url, started_at)
 
 
 @command("extract", "lake", "runs responses since")
 def _extract(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Turn stored answers into cleaned raw snapshots in LAKE/raw."""
-    return _run_totals(extract.store_snapshots(*_runs_and_responses(spark, args), args.lake))
+    """Turn the answers of new and newly answered runs into cleaned raw snapshots in LAKE/raw."""
+    return _judged(extract.store_snapshots(*_runs_and_responses(spark, args), args.lake), args.lake)
 
 
 @command("export", "lake", "runs responses since")
-def _export(spark: SparkSession, args: Arguments) -> None:
+def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace each index's JSON export in LAKE/export by its latest successful run."""
-    extract.export_latest_runs(*_runs_and_responses(spark, args), args.lake)
+    return _rows_by_day(extract.export_latest_runs(*_runs_and_responses(spark, args), args.lake))
 
 
 @command("audit", "lake", "runs responses since")
@@ -142,19 +185,28 @@ def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
     """Extract, then refine and publish what is new. --raw is an older history that serves as previous days."""
     history = read_raw(spark, args.raw, args.index) if args.raw else None
     table = _refined(spark, args, daily.REFINED_WITH_RUN)
-    return _run_totals(daily.run_daily(*_runs_and_responses(spark, args), args.lake, table, history))
+    return _judged(daily.run_daily(*_runs_and_responses(spark, args), args.lake, table, history), args.lake)
 
 
-@command("trigger", "lake events", "raw index")
+@command("trigger", "lake events", "raw index table by-ticker")
 def _trigger(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Record a refine request for each arrival message and, given --raw, carry the requests out."""
-    events = read_table(spark, args.events, schemas.EVENTS)
+    """Record a refine request for each arrival message and, given --raw, carry them out and publish the result."""
+    events, log = read_table(spark, args.events, schemas.EVENTS), RunLog(spark, args.lake)
     recorded = trigger.record_requests(events, args.lake)
+    log.add_trigger_runs(recorded)
     if args.raw:
-        trigger.refine_each_arrival(events, read_raw(spark, args.raw, args.index), args.lake)
+        trigger.publish_requests(_history(spark, args), args.lake, _refined(spark, args, trigger.REFINED_WITH_FILE))
+        log.add_refine_runs(trigger.plan_runs(events, _sound_raw(spark, args)))
     return recorded.groupBy("status_code", "error").count()
 
 
+@command("replay-triggers", "lake events raw", "index")
+def _replay_triggers(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Log in LAKE/refined_runs what each arrival's run saw of the store when its message was sent."""
+    events = read_table(spark, args.events, schemas.EVENTS)
+    return _rows_by_day(trigger.refine_each_arrival(events, read_raw(spark, args.raw, args.index), args.lake))
+
+
 @command("refine", "lake", "raw day input-file index table by-ticker")
 def _refine(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish one day's weight changes and size tiers."""
@@ -162,15 +214,17 @@ def _refine(spark: SparkSession, args: Arguments) -> DataFrame:
         raise SystemExit("Give --input-file, or --day and --raw.")
     day = refine.resolve_day(spark, args.input_file or args.day)
     history = args.raw or unquote(args.input_file).partition("/anomesdia=")[0].partition("/indice=")[0]
-    table = _refined(spark, args)
-    refine.publish_range(read_raw(spark, history, args.index, [day - ONE_DAY, day]), table, day, day)
+    raw, table = read_raw(spark, history, args.index, [day - ONE_DAY, day]), _refined(spark, args)
+    refine.publish_range(retraction.without_withdrawn(raw, args.lake), table, day, day)
     return table.read([day])
 
 
 @command("backfill", "lake raw", "first last index table by-ticker")
-def _backfill(spark: SparkSession, args: Arguments) -> None:
+def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Refine and publish a range of days, by default all of them."""
-    refine.publish_range(read_raw(spark, args.raw, args.index), _refined(spark, args), args.first, args.last)
+    table = _refined(spark, args)
+    refine.publish_range(_sound_raw(spark, args), table, args.first, args.last)
+    return _rows_by_day(table.read().where(within(F.col("anomesdia"), args.first, args.last)))
 
 
 @command("catch-up", "lake raw", "lookback-days index table by-ticker")
@@ -180,8 +234,19 @@ def _catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
     since = None if args.lookback_days is None else progress.resume_time(args.lookback_days * ONE_DAY)
     recent = since and read_raw(spark, args.raw, args.index, written_since=since)
     # The history is listed last, so that it includes every file that is found to be new.
+    raw, withdrawn = read_raw(spark, args.raw, args.index), retraction.withdrawn_files(spark, args.lake).read()
+    return refine.catch_up(raw, _refined(spark, args), progress, recent, withdrawn).groupBy("reason").count()
+
+
+@command("retract", "lake raw", "files index table by-ticker")
+def _retract(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Withdraw raw files from the refined table, and list every row that this changes in LAKE/retracted_rows."""
     raw = read_raw(spark, args.raw, args.index)
-    return refine.catch_up(raw, _refined(spark, args), progress, recent).groupBy("reason").count()
+    if args.files:
+        bad_files = read_table(spark, args.files, "file_path string")
+    else:
+        bad_files = upkeep.check_files(raw).where(~F.col("passed"))
+    return retraction.retract(raw, bad_files, _refined(spark, args), args.lake).groupBy("action", "reason").count()
 
 
 @command("sql", "lake text", "table output")
@@ -191,17 +256,33 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.sql(args.text)
 
 
+@command("backup", "lake raw", "first last index")
+def _backup(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep a JSON export of each snapshot of a range of days, by default all of them, in LAKE/backup."""
+    raw = _sound_raw(spark, args).where(within(F.col("anomesdia"), args.first, args.last))
+    return recovery.back_up(raw, f"{args.lake}/backup").agg(F.count("*").alias("n_exports"))
+
+
+@command("restore", "lake exports", "index")
+def _restore(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rebuild a raw history in LAKE/restored from a backup, and quarantine the unreadable exports."""
+    restored, quarantined = recovery.restore(recovery.read_exports(spark, args.exports, args.index), args.lake)
+    if n_unreadable := quarantined.count():
+        LOG.warning("%d of the exports are unreadable; see %s/quarantined_exports.", n_unreadable, args.lake)
+    return _rows_by_day(restored)
+
+
 @command("import-exports", "lake exports", "index")
-def _import_exports(spark: SparkSession, args: Arguments) -> None:
-    """Load JSON array exports into LAKE/imported and quarantine the unreadable ones."""
-    recovery.import_exports(read_export_files(spark, args.exports, args.index), args.lake)
+def _import_exports(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load JSON exports into LAKE/imported and quarantine the unreadable ones."""
+    return _rows_by_day(recovery.import_exports(recovery.read_exports(spark, args.exports, args.index), args.lake))
 
 
 @command("recover", "raw exports", "index")
 def _recover(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fill the missing days of a raw history, kept in folders by anomesdia, from JSON exports."""
-    recovered = recovery.recover_missing_days(read_export_files(spark, args.exports, args.index), args.raw, args.index)
-    return recovered.groupBy(*schemas.INDEX_DAY).count()
+    exports = recovery.read_exports(spark, args.exports, args.index)
+    return recovery.recover_missing_days(exports, args.raw, args.index).groupBy(*schemas.INDEX_DAY).count()
 
 
 @command("gate", "lake raw", "index")
@@ -226,15 +307,16 @@ def _merge_reruns(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 @command("versions", "lake raw", "first last index")
-def _versions(spark: SparkSession, args: Arguments) -> None:
+def _versions(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a range of days into the history of names, types and quantities in LAKE/versions."""
-    versions.merge_versions(read_raw(spark, args.raw, args.index), args.lake, args.first, args.last)
+    merged = versions.merge_versions(read_raw(spark, args.raw, args.index), args.lake, args.first, args.last)
+    return merged.groupBy(F.col("valid_to").isNull().alias("is_current")).count()
 
 
 @command("stream-extract", "lake runs responses", "every")
 def _stream_extract(spark: SparkSession, args: Arguments) -> StreamJob:
-    """Assemble raw snapshots in LAKE/assembly/raw as page responses arrive."""
-    runs = read_table(spark, args.runs, schemas.RUNS)
+    """Assemble raw snapshots in LAKE/assembly/raw as runs and their page responses arrive."""
+    runs = watch(spark, args.runs, schemas.RUNS)
     return extraction.extract_pages(watch(spark, args.responses, schemas.RESPONSES), runs, f"{args.lake}/assembly")
 
 
@@ -242,13 +324,20 @@ def _stream_extract(spark: SparkSession, args: Arguments) -> StreamJob:
 def _stream_refine(spark: SparkSession, args: Arguments) -> StreamJob:
     """Keep the refined table up to date as raw files arrive."""
     files = watch_raw(spark, args.raw, args.index)
-    return refinement.refine_on_arrival(files, f"{args.lake}/on_arrival", _refined(spark, args))
+    return refinement.refine_on_arrival(files, _history(spark, args), f"{args.lake}/on_arrival", _refined(spark, args))
+
+
+@command("stream-publish", "lake events raw", "index table by-ticker every")
+def _stream_publish(spark: SparkSession, args: Arguments) -> StreamJob:
+    """Keep the refined table up to date by carrying out the refine request of each arrival message."""
+    events, table = watch(spark, args.events, schemas.EVENTS), _refined(spark, args, trigger.REFINED_WITH_FILE)
+    return arrivals.publish_on_notification(events, _history(spark, args), args.lake, table)
 
 
 @command("stream-alerts", "lake raw", "index every")
 def _stream_alerts(spark: SparkSession, args: Arguments) -> StreamJob:
     """Keep a table of the constituents that changed size tier."""
-    return refinement.tier_alerts(watch_raw(spark, args.raw, args.index), f"{args.lake}/tiers")
+    return refinement.tier_alerts(watch_raw(spark, args.raw, args.index), _history(spark, args), f"{args.lake}/tiers")
 
 
 @command("stream-portfolios", "lake raw", "index every")
@@ -308,7 +397,7 @@ def parse(argv: Sequence[str] | None = None) -> Arguments:
         if handler is _query:
             options.formatter_class = argparse.RawDescriptionHelpFormatter
             options.epilog = "\n".join(f"{title}: {query.__doc__}" for title, query in QUERIES.items())
-        options.set_defaults(handler=handler, output=None)
+        options.set_defaults(command=name, handler=handler, output=None)
         for option in [*needs, *takes]:
             options.add_argument(f"--{option}", required=option in needs, **OPTIONS[option])
     return parser.parse_args(argv)
@@ -316,6 +405,8 @@ def parse(argv: Sequence[str] | None = None) -> Arguments:
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Carry out a parsed command in an existing session."""
+    LOG.info("Starting %s.", args.command)
+    began = time.monotonic()
     outcome = args.handler(spark, args)
     if isinstance(outcome, StreamJob):
         outcome = outcome.run(processingTime=args.every) if args.every else outcome.run_available()
@@ -323,10 +414,13 @@ def run(spark: SparkSession, args: Arguments) -> None:
         outcome.write.parquet(args.output)
     elif outcome is not None:
         outcome.show(truncate=False)
+    LOG.info("Finished %s in %.0f s.", args.command, time.monotonic() - began)
 
 
 def main() -> None:
     """Run the process's command line in a session of its own."""
     args = parse()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    LOG.setLevel(logging.INFO)
     with build_session(args.cores) as spark:
         run(spark, args)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weightbook.operators.joins import lookup_join
 from weightbook.operators.refinement import ONE_DAY
-from weightbook.operators.snapshots import newest_files, snapshot_lookup, snapshots_in
+from weightbook.operators.snapshots import file_lookup, newest_files, snapshots_in
 from weightbook.schemas import INDEX_DAY
 
 
@@ -37,7 +37,7 @@ class Backlog:
         reason = F.when(F.col("is_new"), "new_file").when(follows_new, "previous_day")
         marked = newest_files(files).withColumns({"reason": reason, "precedes_new": precedes_new})
         needed = marked.where(is_due() | F.col("precedes_new"))
-        self._snapshots = snapshot_lookup(needed, "reason", days=F.collect_set("anomesdia"))
+        self._snapshots = file_lookup(needed, "reason", days=F.collect_set("anomesdia"))
 
     @property
     def days(self) -> list[dt.date]:

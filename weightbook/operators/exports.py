@@ -1,4 +1,6 @@
-"""Reading JSON exports: files that hold one snapshot as a single, multi-line array of objects."""
+"""Making and reading JSON exports, each of which holds one snapshot as a single array of objects."""
+
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +14,19 @@ from weightbook.scratch import materialize
 EXPORTED_ROW = "struct<codigo string, acao string, tipo string, qtde_teorica bigint, part_pct double, anomesdia string>"
 
 
+def encode_exports(snapshot_rows: DataFrame) -> DataFrame:
+    """One row of `schemas.EXPORTS`, with its ``anomesdia``, for each snapshot. Its rows carry ``exported_at``.
+
+    Objects are ordered by code and nothing is cleaned, but an infinite weight, which JSON cannot hold, becomes
+    null. The format makes a snapshot one value, so it has to fit in a task.
+    """
+    weight = F.when(F.abs("part_pct") < math.inf, F.col("part_pct")).alias("part_pct")
+    fields = F.struct("codigo", "acao", "tipo", "qtde_teorica", weight, "anomesdia")
+    content = F.to_json(F.sort_array(F.collect_list(fields)), {"ignoreNullFields": "false"})
+    exports = snapshot_rows.repartition(*INDEX_DAY).groupBy(*INDEX_DAY, "exported_at").agg(content.alias("content"))
+    return exports.withColumn("export_id", F.xxhash64("indice", "exported_at", "content"))
+
+
 def decode_exports(exports: DataFrame) -> DataFrame:
     """Add the array's ``elements``, and an ``error`` that is null if all of them are objects.
 
@@ -40,7 +55,8 @@ def exported_rows(decoded: DataFrame) -> DataFrame:
     Older exports carry no date. Their rows get the day of the export and are marked ``date_assumed``.
     """
     own_day = iso_date(F.col("row.anomesdia"))
-    rows = decoded.select("export_id", "indice", "exported_at", F.posexplode("elements").alias("pos", "row"))
+    sized = decoded.withColumn("n_objects", F.size("elements"))
+    rows = sized.select("export_id", "indice", "exported_at", "n_objects", F.posexplode("elements").alias("pos", "row"))
     return rows.select(
         "export_id",
         "pos",
@@ -53,6 +69,7 @@ def exported_rows(decoded: DataFrame) -> DataFrame:
         "row.part_pct",
         own_day.isNull().alias("date_assumed"),
         "exported_at",
+        "n_objects",
     )
 
 
@@ -70,5 +87,5 @@ def exported_snapshots(exports: DataFrame) -> DataFrame:
         lookup_join(rows, latest, latest.columns, "left_semi")
         .withColumn("_nth", F.row_number().over(by_position))
         .where(F.col("_nth") == 1)
-        .drop("_nth", "pos", "date_assumed")
+        .drop("_nth", "pos", "date_assumed", "n_objects")
     )

@@ -4,12 +4,14 @@ A run reads pages 1, 2, ... and stops at the first that is missing, failed or em
 here to a whole table of answers at once, and no step gathers a run's pages or items in one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.functions.cleaning import clean_number, clean_percentage, clean_text
 from weightbook.functions.documents import parse_array_field, quote_numbers, unpack
-from weightbook.operators.joins import lookup, lookup_join
+from weightbook.operators.joins import Lookup, lookup, lookup_join
 from weightbook.scratch import materialize
 
 # The keys of an item as the service spells them: code, company, share type, quantity and weight.
@@ -108,12 +110,12 @@ def clean_items(items: DataFrame, strip_percent: bool = True) -> DataFrame:
     ).drop(*ITEM_KEYS)
 
 
-def keep_first(items: DataFrame) -> DataFrame:
-    """The first item, by page and position, of each run and cleaned code.
+def keep_first(items: DataFrame, scope: Sequence[str] = ("run_id",)) -> DataFrame:
+    """The first item, by page and position, of each cleaned code within a run or some other ``scope``.
 
     Spark applies the limit of one per code before the shuffle too, so a flood of one code is harmless.
     """
-    arrival = Window.partitionBy("run_id", "codigo").orderBy("page", "pos")
+    arrival = Window.partitionBy(*scope, "codigo").orderBy("page", "pos")
     return items.withColumn("_nth", F.row_number().over(arrival)).where(F.col("_nth") == 1).drop("_nth")
 
 
@@ -122,13 +124,43 @@ def dated_runs(runs: DataFrame) -> DataFrame:
     return runs.withColumn("anomesdia", F.col("started_at").cast("date"))
 
 
+def run_lookup(runs: DataFrame) -> Lookup:
+    """Some runs, dated, as a join side for `responses_near`."""
+    return lookup(dated_runs(runs), days=F.collect_set("anomesdia"), lowest=F.min("run_id"), highest=F.max("run_id"))
+
+
+def responses_near(responses: DataFrame, runs: Lookup) -> DataFrame:
+    """The responses, less the files that cannot hold any of a `run_lookup`'s, which are then never opened.
+
+    That is told from their ids and, if the responses are kept by their run's day, from ``anomesdia``.
+    """
+    if "anomesdia" in responses.columns:
+        responses = responses.where(F.col("anomesdia").isin(runs.figures.days)).drop("anomesdia")
+    return responses.where(F.col("run_id").between(runs.figures.lowest, runs.figures.highest))
+
+
 def extract(runs: DataFrame, responses: DataFrame, strip_percent: bool = True) -> DataFrame:
-    """Each run's snapshot: its items cleaned, deduplicated and stamped with the run's index and day.
+    """Each run's snapshot: its items cleaned, deduplicated and stamped with the run's index and day."""
+    return extract_with_stops(run_lookup(runs), responses, strip_percent)[0]
+
+
+def extract_with_stops(runs: Lookup, responses: DataFrame, strip_percent: bool = True) -> tuple[DataFrame, DataFrame]:
+    """What `extract` gives, and the runs with their ``stop_page``, its outcome and when it was fetched.
 
     Where that takes no shuffle, the responses of other runs are dropped before they are parsed.
     """
-    wanted = lookup(dated_runs(runs))
-    if wanted.fits:
-        responses = responses.join(wanted.hinted, "run_id", "left_semi")
-    rows = keep_first(clean_items(items_read(responses), strip_percent)).drop("page", "pos")
-    return lookup_join(rows, wanted, ["run_id"], spread_by="codigo")
+    responses = responses_near(responses, runs)
+    if runs.fits:
+        responses = responses.join(runs.hinted, "run_id", "left_semi")
+    pages = materialize(decode_pages(responses).select(*PAGE, "fetched_at", "outcome", "items"))
+    stops = lookup(stop_pages(pages))
+    marked, page, stop = lookup_join(pages, stops, ["run_id"], spread_by="page"), F.col("page"), F.col("stop_page")
+
+    items = page_items(marked.where(page.between(1, stop - 1)).drop("stop_page", "fetched_at"))
+    rows = keep_first(clean_items(items, strip_percent)).drop("page", "pos")
+    last_answers = pages.select(*PAGE, "outcome", "fetched_at").toDF("run_id", "stop_page", "stop_reason", "stopped_at")
+    ends = runs.rows.join(stops.hinted, "run_id", "left").fillna(1, ["stop_page"])
+    return (
+        lookup_join(rows, runs, ["run_id"], spread_by="codigo"),
+        ends.join(last_answers, ["run_id", "stop_page"], "left").fillna("no_response", ["stop_reason"]),
+    )

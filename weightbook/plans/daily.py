@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from weightbook.operators.backlog import days_around
 from weightbook.operators.joins import lookup, lookup_join
-from weightbook.operators.listing import data_files
 from weightbook.operators.refinement import ONE_DAY, refine
 from weightbook.operators.snapshots import runs_as_files, snapshots
-from weightbook.plans.extract import raw_folder, store_snapshots
+from weightbook.plans.extract import raw_folder, run_report, store_snapshots
 from weightbook.schemas import INDEX_DAY, REFINED
 from weightbook.sinks.folders import FolderTable
 from weightbook.sinks.progress import Progress
-from weightbook.sources.tables import list_data_files
 
 REFINED_WITH_RUN = f"{REFINED}, run_id bigint"
 
@@ -34,10 +32,14 @@ def run_daily(
 
 
 def refine_new_files(lake: str, table: FolderTable, history: DataFrame | None = None) -> None:
-    """Refine the days of the files in ``lake/raw`` that are not refined yet, and the days after them."""
+    """Refine the days of the files in ``lake/raw`` that are not refined yet, and the days after them.
+
+    The extract job's report tells what it wrote, so the raw folder is not listed. A run that has grown is new.
+    """
     spark = table.spark
     raw, progress = raw_folder(spark, lake), Progress(spark, f"{lake}/refined_files")
-    new_files = progress.pending(data_files(list_data_files(spark, raw.path)))
+    written = runs_as_files(run_report(spark, lake).read().where(F.col("n_rows") > 0))
+    new_files = progress.pending(written.withColumn("file_path", F.concat_ws("-", "file_path", "n_rows")))
     if new_files.is_empty:
         return
 
@@ -50,4 +52,4 @@ def refine_new_files(lake: str, table: FolderTable, history: DataFrame | None =
     affected = F.col("anomesdia").isin([*days, *(day + ONE_DAY for day in days)])
     refined = refine(snapshots(rows)).where(affected & F.col("run_id").isNotNull())
     table.upsert(refined, INDEX_DAY, known_keys=with_run.rows.where(affected))
-    progress.append(new_files.rows.withColumn("indice", F.lit(None).cast("string")))
+    progress.append(new_files.rows)

@@ -5,13 +5,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weightbook.operators.pages import dated_runs, decode_pages, extract, is_good
+from weightbook.operators.pages import (
+    PAGE,
+    decode_pages,
+    extract,
+    extract_with_stops,
+    is_good,
+    responses_near,
+    run_lookup,
+)
 from weightbook.schemas import EXTRACTED, RUNS, SNAPSHOT
 from weightbook.scratch import materialize
-from weightbook.sinks.folders import FolderTable, by_bucket, by_month, partitions_of, store
+from weightbook.sinks.folders import FolderTable, by_index, by_month
 from weightbook.sources import paged
 
 EXTRACTED_KEY = ["run_id", "codigo"]
+RUN_REPORT = (
+    f"{RUNS}, anomesdia date, n_rows bigint, status string, stop_page int, stop_reason string, stopped_at timestamp_ntz"
+)
 
 
 def raw_folder(spark: SparkSession, lake: str) -> FolderTable:
@@ -19,33 +30,70 @@ def raw_folder(spark: SparkSession, lake: str) -> FolderTable:
     return FolderTable(spark, f"{lake}/raw", EXTRACTED)
 
 
-def collect(feeds: DataFrame, lake: str, fetch: paged.Fetcher, service_url: str, started_at: dt.datetime) -> DataFrame:
-    """Start a run for every feed and ask the service for its pages. Returns what became of each page.
+def run_table(spark: SparkSession, lake: str) -> FolderTable:
+    """The runs that were started."""
+    return FolderTable(spark, f"{lake}/runs", RUNS, by_month("started_at"))
 
-    The runs are added to ``lake/runs`` and the answers to ``lake/pages``, for the other jobs here to read.
-    """
+
+def run_report(spark: SparkSession, lake: str) -> FolderTable:
+    """What the extract job made of each run. A run is entered only after its rows are stored."""
+    return FolderTable(spark, f"{lake}/run_report", RUN_REPORT, by_month())
+
+
+def start_runs(feeds: DataFrame, lake: str, started_at: dt.datetime) -> DataFrame:
+    """Start a run for every feed, and add those that are new to ``lake/runs``."""
     runs = paged.start_runs(feeds, started_at)
-    FolderTable(feeds.sparkSession, f"{lake}/runs", RUNS, by_month("started_at")).append_missing(runs, ["run_id"])
-    return paged.collect_pages(feeds, runs, fetch, f"{lake}/pages", service_url)
+    run_table(feeds.sparkSession, lake).append_missing(runs, ["run_id"])
+    return runs
+
+
+def collect(
+    feeds: DataFrame,
+    lake: str,
+    fetch: paged.Fetcher,
+    service_url: str,
+    started_at: dt.datetime,
+    all_pages: bool = False,
+) -> DataFrame:
+    """`start_runs`, and store their pages in ``lake/pages``. Returns what `paged.collect_pages` does."""
+    runs = start_runs(feeds, lake, started_at)
+    return paged.collect_pages(feeds, runs, fetch, f"{lake}/pages", service_url, all_pages)
 
 
 def store_snapshots(runs: DataFrame, responses: DataFrame, lake: str) -> DataFrame:
-    """Append each run's snapshot to ``lake/raw``, and return these runs' rows of ``lake/run_report``.
+    """Append each run's snapshot to ``lake/raw``, and return these runs' rows of the `run_report`.
 
-    Rows that are already stored are skipped, so a restart stores nothing twice. A run without items
-    writes nothing and is reported as ``failed``.
+    Only `_open_runs` are parsed, so a call costs what is new and not what was ever logged. Rows that are already
+    stored are skipped, so a restart stores nothing twice. A run without items writes nothing and has ``failed``.
+    One that stopped at a missing or failed page, and not at an empty one, is ``truncated``.
     """
-    raw = raw_folder(runs.sparkSession, lake)
-    raw.append_missing(extract(runs, responses), EXTRACTED_KEY)
-
-    runs = dated_runs(runs)
-    counts = raw.read(partitions_of(runs)).groupBy("run_id").agg(F.count("*").alias("n_rows"))
-    report = (
-        runs.join(counts, "run_id", "left")
-        .fillna(0, ["n_rows"])
-        .withColumn("status", F.when(F.col("n_rows") > 0, "succeeded").otherwise("failed"))
-    )
-    return store(report, f"{lake}/run_report", ["run_id"], by_month()).join(runs, "run_id", "left_semi")
+    raw, report = raw_folder(runs.sparkSession, lake), run_report(runs.sparkSession, lake)
+    due = run_lookup(_open_runs(runs, responses, report.read()) if report.holds() else runs)
+    if not due.is_empty:
+        rows, ends = extract_with_stops(due, responses)
+        raw.append_missing(rows, EXTRACTED_KEY)
+        counts = raw.read(due.figures.days).groupBy("run_id").agg(F.count("*").alias("n_rows"))
+        status = F.when(F.col("n_rows") == 0, "failed").when(F.col("stop_reason") == "empty", "succeeded")
+        counted = ends.join(counts, "run_id", "left").fillna(0, ["n_rows"])
+        report.upsert(counted.withColumn("status", status.otherwise("truncated")), ["run_id"], known_keys=due.rows)
+    return report.read().join(runs, "run_id", "left_semi")
+
+
+def _open_runs(runs: DataFrame, responses: DataFrame, reported: DataFrame) -> DataFrame:
+    """The runs that were never extracted, and those whose missing or failed page has had an answer since.
+
+    Finding the latter reads no bodies, and nothing at all of a day whose runs have all reached their end.
+    """
+    unfinished = reported.where(F.col("stop_reason") != "empty").join(runs, "run_id", "left_semi")
+    waiting = run_lookup(unfinished.select("run_id", F.col("stop_page").alias("page"), "started_at", "stopped_at"))
+    answered = responses_near(responses, waiting).join(waiting.hinted, PAGE)
+    reopened = answered.where(~F.col("fetched_at").eqNullSafe(F.col("stopped_at")))
+    return runs.join(reported.join(reopened, "run_id", "left_anti"), "run_id", "left_anti")
+
+
+def export_folder(spark: SparkSession, path: str) -> FolderTable:
+    """Each index's latest snapshot as JSON Lines."""
+    return FolderTable(spark, path, SNAPSHOT, by_index(spark, path), file_format="json")
 
 
 def export_latest_runs(runs: DataFrame, responses: DataFrame, lake: str) -> DataFrame:
@@ -62,6 +110,6 @@ def export_latest_runs(runs: DataFrame, responses: DataFrame, lake: str) -> Data
         .select("indice", "run.*")
     )
     rows = extract(latest, responses, strip_percent=False)
-    export = FolderTable(runs.sparkSession, f"{lake}/export", SNAPSHOT, by_bucket(), file_format="json")
+    export = export_folder(runs.sparkSession, f"{lake}/export")
     export.upsert(rows, ["indice"], known_keys=latest)
     return export.read()

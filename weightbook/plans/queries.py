@@ -5,18 +5,23 @@ so it disturbs nothing. To run a job on a lake of your own, use the command line
 """
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weightbook import schemas
+from weightbook.audits.extraction import ingest_counts
 from weightbook.functions.dates import zoneless
+from weightbook.operators.arrivals import distinct_messages
 from weightbook.operators.refinement import ONE_DAY
-from weightbook.plans import daily, extract, recovery, refine, trigger, upkeep, versions
+from weightbook.plans import daily, extract, recovery, refine, retraction, retries, trigger, upkeep, versions
+from weightbook.plans.run_log import RunLog
 from weightbook.scratch import new_folder
 from weightbook.sinks.catalog import open_refined, trial_lake
 from weightbook.sinks.folders import FolderTable
 from weightbook.sinks.progress import Progress
+from weightbook.sources.paged import fetch_from_log
 from weightbook.sources.tables import Tables
 from weightbook.storage import path_exists
 
@@ -149,6 +154,39 @@ def constituent_versions(spark: SparkSession, data_dir: str, merged_from: dt.dat
     return versions.merge_versions(raw, lake, first=merged_from)
 
 
+def collect_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each index-day's snapshot, when each of its runs resumes at the page where the run before it failed."""
+    tables, lake = Tables(spark, data_dir), new_folder(spark, "retries")
+    retries.collect_with_retry(tables.runs, partial(fetch_from_log, responses=tables.responses), f"{lake}/pages", lake)
+    rows = retries.assembled_folder(spark, lake).read()
+    return rows.drop("run_id", "started_at").withColumnRenamed("read_by", "run_id")
+
+
+def backup_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw history's snapshots, as restored from a backup of JSON exports."""
+    lake = new_folder(spark, "backup")
+    restored, _ = recovery.restore(recovery.back_up(Tables(spark, data_dir).raw, f"{lake}/backup"), lake)
+    return restored.drop("file_path").withColumnRenamed("modified_at", "exported_at")
+
+
+def job_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome and row count of every extract, trigger and refine run, as read back from the log."""
+    tables, log = Tables(spark, data_dir), RunLog(spark, new_folder(spark, "log"))
+    log.add_extract_runs(ingest_counts(tables.runs, tables.responses).join(tables.runs, ["run_id", "indice"]))
+    log.add_trigger_runs(distinct_messages(tables.events))
+    log.add_refine_runs(trigger.plan_runs(tables.events, tables.raw))
+    return log.entries.read()
+
+
+def retract_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published rows that change when the files that fail the quality gate are withdrawn."""
+    raw = Tables(spark, data_dir).raw
+    lake, name = trial_lake(spark, "retraction")
+    table = open_refined(spark, lake, name)
+    refine.publish_range(raw, table)
+    return retraction.retract(raw, upkeep.check_files(raw).where(~F.col("passed")), table, lake).drop("withdrawal_id")
+
+
 def _history_by_day(spark: SparkSession, data_dir: str, lake: str) -> FolderTable:
     history = FolderTable(spark, f"{lake}/history", schemas.RAW)
     history.append(Tables(spark, data_dir).raw)

@@ -1,30 +1,70 @@
-"""Bringing JSON exports back into Parquet, and using them to fill holes in the raw history."""
+"""Backing the raw history up as JSON exports, bringing exports back into Parquet, and filling holes with them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weightbook.operators.exports import decode_exports, exported_rows, exported_snapshots
+from weightbook.operators.exports import decode_exports, encode_exports, exported_rows, exported_snapshots
 from weightbook.operators.joins import lookup_join
-from weightbook.schemas import INDEX_DAY, RAW, SNAPSHOT
+from weightbook.operators.snapshots import snapshots
+from weightbook.plans.extract import export_folder
+from weightbook.schemas import EXPORTS, INDEX_DAY, RAW, SNAPSHOT
 from weightbook.scratch import materialize, measure
-from weightbook.sinks.folders import FolderTable, by_month, store
-from weightbook.sources.tables import DEFAULT_INDEX
+from weightbook.sinks.folders import BUCKET, FolderTable, by_month, store
+from weightbook.sources.tables import DEFAULT_INDEX, read_export_files, read_table
+from weightbook.storage import path_exists
 
 IMPORTED = f"export_id bigint, pos int, {SNAPSHOT}, date_assumed boolean"
+RESTORED = f"{RAW}, pos int, n_objects int"
 
 
-def import_exports(exports: DataFrame, lake: str) -> DataFrame:
-    """Load readable exports into ``lake/imported`` and return its rows.
+def read_exports(spark: SparkSession, root: str, index: str = DEFAULT_INDEX) -> DataFrame:
+    """The exports in a backup, in the extract job's JSON Lines export, or in a folder of JSON array files."""
+    if root.endswith(".parquet") or path_exists(spark, f"{root}/anomesdia=*/{{*.parquet,{BUCKET}*}}"):
+        return read_table(spark, root, EXPORTS)
+    if path_exists(spark, f"{root}/{BUCKET}*"):
+        rows = export_folder(spark, root).read().withColumn("exported_at", F.col("anomesdia").cast("timestamp_ntz"))
+        return encode_exports(rows).drop("anomesdia")
+    return read_export_files(spark, root, index)
+
+
+def back_up(raw: DataFrame, path: str) -> DataFrame:
+    """Keep one export per snapshot in the table at ``path``, in place of any earlier one, and return that table."""
+    backup = FolderTable(raw.sparkSession, path, f"{EXPORTS}, anomesdia date", bucketed=True)
+    exports = encode_exports(snapshots(raw).withColumnRenamed("modified_at", "exported_at"))
+    backup.upsert(exports, INDEX_DAY, known_keys=raw)
+    return backup.read().drop("anomesdia")
+
 
-    The others go to ``lake/quarantined_exports`` with their content and the reason.
+def restore(exports: DataFrame, lake: str) -> tuple[DataFrame, DataFrame]:
+    """Turn a backup into the raw history ``lake/restored``. Returns its rows, and the quarantined exports.
+
+    An export counts as a file written at its time, and takes the place of what was restored for its index-day.
     """
+    readable, quarantined = _sift(exports, lake)
+    restored = FolderTable(exports.sparkSession, f"{lake}/restored", RESTORED, bucketed=True)
+    restored.upsert(_as_files(exported_rows(readable)), INDEX_DAY)
+    return restored.read(), quarantined
+
+
+def import_exports(exports: DataFrame, lake: str) -> DataFrame:
+    """Load readable exports into ``lake/imported`` and return its rows. The others are quarantined."""
+    imported = FolderTable(exports.sparkSession, f"{lake}/imported", IMPORTED)
+    imported.append_missing(exported_rows(_sift(exports, lake)[0]), ["export_id", "pos"])
+    return imported.read()
+
+
+def _sift(exports: DataFrame, lake: str) -> tuple[DataFrame, DataFrame]:
+    """The readable exports, decoded, and ``lake/quarantined_exports``, which gets the others and the reasons."""
     readable = F.col("error").isNull()
     decoded = materialize(decode_exports(exports).withColumn("content", F.when(~readable, F.col("content"))))
     unreadable = decoded.where(~readable).drop("elements")
-    store(unreadable, f"{lake}/quarantined_exports", ["export_id"], by_month("exported_at"))
-    imported = FolderTable(exports.sparkSession, f"{lake}/imported", IMPORTED)
-    imported.append_missing(exported_rows(decoded.where(readable)), ["export_id", "pos"])
-    return imported.read()
+    quarantined = store(unreadable, f"{lake}/quarantined_exports", ["export_id"], by_month("exported_at"))
+    return decoded.where(readable), quarantined
+
+
+def _as_files(rows: DataFrame) -> DataFrame:
+    path = F.concat_ws("-", F.lit("export"), "export_id", "anomesdia")
+    return rows.withColumn("file_path", path).withColumnRenamed("exported_at", "modified_at")
 
 
 def recover_missing_days(exports: DataFrame, history_path: str, index: str = DEFAULT_INDEX) -> DataFrame:
@@ -38,10 +78,8 @@ def recover_missing_days(exports: DataFrame, history_path: str, index: str = DEF
     offered, found = measure(exported_snapshots(exports), days=history.partitioning.values)
     stored_days = history.read(found.days).select(*INDEX_DAY).fillna(index).distinct()
     recovered = materialize(
-        lookup_join(offered, stored_days, INDEX_DAY, "left_anti")
+        _as_files(lookup_join(offered, stored_days, INDEX_DAY, "left_anti"))
         .fillna({"acao": "", "tipo": "", "qtde_teorica": 0, "part_pct": 0.0})
-        .withColumn("file_path", F.concat_ws("-", F.lit("export"), "export_id", "anomesdia"))
-        .withColumnRenamed("exported_at", "modified_at")
         .select(*history.schema.names)
     )
     history.append(recovered)

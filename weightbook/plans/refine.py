@@ -21,7 +21,7 @@ SELECT anomesdia,
        count_if(diff_part_pct < 0) AS n_down,
        count_if(diff_part_pct = 0) AS n_flat,
        count_if(diff_part_pct IS NULL) AS n_unknown,
-       count(DISTINCT coalesce(ticker, '')) AS n_tickers
+       count(DISTINCT ticker) AS n_tickers
 FROM IDENTIFIER(:table)
 WHERE anomesdia BETWEEN :first AND :last
 GROUP BY anomesdia, nivel_participacao
@@ -59,22 +59,27 @@ def publish_day(raw: DataFrame, table: FolderTable, target: dt.date | str) -> dt
 def publish_range(
     raw: DataFrame, table: FolderTable, first: dt.date | None = None, last: dt.date | None = None
 ) -> None:
-    """Refine a date range, by default all days, and replace those days in the table."""
-    table.replace_partitions(refine_range(raw, first, last))
+    """Refine a date range, by default all days, and replace those days in the table, even by nothing."""
+    table.replace_days(refine_range(raw, first, last), first, last)
 
 
-def catch_up(raw: DataFrame, table: FolderTable, progress: Progress, recent: DataFrame | None = None) -> DataFrame:
+def catch_up(
+    raw: DataFrame,
+    table: FolderTable,
+    progress: Progress,
+    recent: DataFrame | None = None,
+    withdrawn: DataFrame | None = None,
+) -> DataFrame:
     """Redo only what the files that are not yet in ``progress`` affect, and return the published rows.
 
     Their ``reason`` is ``new_file``, or ``previous_day`` where just the day before has a new file. New files
     are sought in ``recent``, by default all of ``raw``. To spare that scan, pass the part of the history that
-    was written since `Progress.resume_time`.
+    was written since `Progress.resume_time`. Files whose ``file_path`` is in ``withdrawn`` do not count.
     """
     arrived = progress.pending(raw_files(raw if recent is None else recent))
     known = progress.on_days(days_around(arrived.figures.days))
-    backlog = Backlog(
-        arrived.rows.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
-    )
+    files = arrived.rows.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    backlog = Backlog(files if withdrawn is None else files.join(withdrawn, "file_path", "left_anti"))
     if backlog.days:
         table.upsert(refine(backlog.inputs(raw)).where(is_due()), INDEX_DAY, known_keys=backlog.due)
     if not arrived.is_empty:

@@ -1,19 +1,28 @@
 """The trigger: each file-arrival message asks for one refinement of the file in its first record."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weightbook.functions.paths import partition_date_error
+from weightbook.functions.paths import decode_path, partition_date, partition_date_error
 from weightbook.operators.arrivals import distinct_messages, triggered_paths
-from weightbook.operators.joins import grid_join
+from weightbook.operators.backlog import days_around
+from weightbook.operators.joins import grid_join, lookup, lookup_join
 from weightbook.operators.refinement import refine
-from weightbook.operators.snapshots import raw_files, with_newest_file
+from weightbook.operators.snapshots import FILE, counted_files, newest_files, raw_files, with_newest_file
 from weightbook.schemas import INDEX_DAY, REFINED
-from weightbook.scratch import materialize
+from weightbook.scratch import materialize, measure
 from weightbook.sinks.folders import FolderTable, by_month, store
+from weightbook.sinks.progress import PROCESSED_FILES
+from weightbook.sources.tables import History
 
 ACCEPTED, REJECTED = 200, 500
 MESSAGE = "event_id bigint, sent_at timestamp_ntz, status_code int"
+REQUEST_OUTCOMES = f"event_id bigint, sent_at timestamp_ntz, {PROCESSED_FILES}, error string"
+REFINED_WITH_FILE = f"{REFINED}, file_path string"
+
+
+def _request_table(spark: SparkSession, lake: str) -> FolderTable:
+    return FolderTable(spark, f"{lake}/refine_requests", f"{MESSAGE}, input_file string", by_month("sent_at"))
 
 
 def record_requests(events: DataFrame, lake: str) -> DataFrame:
@@ -32,23 +41,72 @@ def record_requests(events: DataFrame, lake: str) -> DataFrame:
             F.when(~valid, F.col("payload")).alias("payload"),
         )
     )
-    monthly = by_month("sent_at")
-    requests = FolderTable(spark, f"{lake}/refine_requests", f"{MESSAGE}, input_file string", monthly)
+    requests, monthly = _request_table(spark, lake), by_month("sent_at")
     rejects = FolderTable(spark, f"{lake}/rejected_messages", f"{MESSAGE}, error string, payload string", monthly)
     requests.append_missing(messages.where(valid), ["event_id"])
     rejects.append_missing(messages.where(~valid), ["event_id"])
     return requests.read().unionByName(rejects.read(), allowMissingColumns=True)
 
 
+def publish_requests(history: History, lake: str, table: FolderTable) -> DataFrame:
+    """Carry out the recorded requests that have no outcome yet, and return ``lake/request_outcomes``.
+
+    An index-day is published from the newest file that was ever requested for it, and compared with the newest
+    stored file of the day before. A request that cannot be carried out gets the ``error`` ``no_date``,
+    ``bad_date`` or ``unknown_file``. Outcomes are stored last, so a restart finishes what a stop left undone.
+    """
+    spark, path = table.spark, F.col("file_path")
+    outcomes = FolderTable(spark, f"{lake}/request_outcomes", REQUEST_OUTCOMES, by_month("sent_at"))
+    waiting = _request_table(spark, lake).read().join(outcomes.read(), "event_id", "left_anti")
+    pending, named = measure(
+        waiting.select("event_id", "sent_at", decode_path(F.col("input_file")).alias("file_path")),
+        n_requests=F.count("*"),
+        days=F.collect_set(partition_date(path)),
+    )
+    if named.n_requests:
+        raw = history(days_around(named.days))
+        files = materialize(raw_files(raw))
+        error = F.coalesce(partition_date_error(path), F.when(F.col("indice").isNull(), "unknown_file"))
+        located = lookup_join(pending, files, ["file_path"], "left").withColumn("error", error)
+        decided, found = measure(located, days=F.collect_set("anomesdia"))
+        earlier = outcomes.read().where(F.col("anomesdia").isin(days_around(found.days)))
+        _publish_files(_due_files(decided, earlier), files, raw, table)
+        outcomes.append(decided)
+    return outcomes.read()
+
+
+def _due_files(decided: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The files that new requests make stand, and the standing files of the days after newly requested ones."""
+    requests = decided.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    requested = requests.where(F.col("error").isNull()).groupBy(*FILE).agg(F.min("is_new").alias("is_new"))
+    next_days = requested.where("is_new").select("indice", F.date_add("anomesdia", 1).alias("anomesdia")).distinct()
+    standing = newest_files(requested).join(next_days.withColumn("follows_new", F.lit(True)), INDEX_DAY, "left")
+    return materialize(standing.where("is_new OR follows_new").select(*INDEX_DAY, "file_path"))
+
+
+def _publish_files(due: DataFrame, files: DataFrame, raw: DataFrame, table: FolderTable) -> None:
+    own = due.withColumn("published", F.col("file_path"))
+    days_before = own.select("indice", F.date_sub("anomesdia", 1).alias("anomesdia"), "published")
+    previous = days_before.join(newest_files(files), INDEX_DAY).select(*own.columns)
+    reads = lookup(own.union(previous), days=F.collect_set("anomesdia"))
+    if not reads.is_empty:
+        nearby = raw.where(F.col("anomesdia").isin(reads.figures.days))
+        rows = lookup_join(nearby, reads, due.columns, spread_by="codigo")
+        marked = rows.withColumn("is_own", F.col("file_path") == F.col("published"))
+        refined = refine(marked, scope="published").where("is_own").withColumnRenamed("published", "file_path")
+        table.upsert(refined, INDEX_DAY, known_keys=due)
+
+
 def plan_runs(events: DataFrame, raw: DataFrame) -> DataFrame:
     """The two files that each valid message's run reads, and the run's ``status``.
 
     ``previous_file`` is the previous day's newest file as of ``sent_at``. The status is ``refined``,
     ``no_previous_file`` or ``failed``; then ``error`` is ``no_date``, ``bad_date`` or ``unknown_file``.
+    ``n_rows`` counts the rows of both files, and is 0 for a failed run.
     """
-    files = materialize(raw_files(raw))
-    day_before = files.select("file_path", "indice", F.date_sub("anomesdia", 1).alias("anomesdia"))
-    started = materialize(triggered_paths(distinct_messages(events)).join(day_before, "file_path", "left"))
+    files = materialize(counted_files(raw))
+    day_before = files.select("file_path", "indice", F.date_sub("anomesdia", 1).alias("anomesdia"), "n_rows")
+    started = materialize(lookup_join(triggered_paths(distinct_messages(events)), day_before, ["file_path"], "left"))
     known = F.col("indice").isNotNull()
     runs = with_newest_file(started.where(known), files, INDEX_DAY, "sent_at").unionByName(
         started.where(~known), allowMissingColumns=True
@@ -57,13 +115,16 @@ def plan_runs(events: DataFrame, raw: DataFrame) -> DataFrame:
     status = (
         F.when(error.isNotNull(), "failed").when(F.col("file_then").isNull(), "no_previous_file").otherwise("refined")
     )
-    return runs.select(
+    sizes = files.select("file_path", "n_rows").toDF("file_then", "n_previous_rows")
+    n_rows = F.when(error.isNull(), F.col("n_rows") + F.zeroifnull("n_previous_rows")).otherwise(0)
+    return lookup_join(runs, sizes, ["file_then"], "left").select(
         "event_id",
         "sent_at",
         "file_path",
         F.col("file_then").alias("previous_file"),
         status.alias("status"),
         error.alias("error"),
+        n_rows.alias("n_rows"),
     )
 
 

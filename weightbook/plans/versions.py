@@ -2,15 +2,16 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weightbook.functions.dates import within
+from weightbook.functions.dates import month_start, within
 from weightbook.operators.joins import lookup, lookup_join
 from weightbook.operators.snapshots import newest_files, raw_files
 from weightbook.operators.succession import stay_start, with_calendar
 from weightbook.schemas import HOLDING, INDEX_DAY
-from weightbook.sinks.folders import FolderTable, by_bucket
+from weightbook.scratch import materialize
+from weightbook.sinks.folders import FolderTable, Partitioning
 from weightbook.sinks.progress import Progress
 
 VERSIONS = (
@@ -18,6 +19,8 @@ VERSIONS = (
     "acao string, tipo string, qtde_teorica bigint"
 )
 TRACKED = ["acao", "tipo", "qtde_teorica"]
+# Versions are partitioned by the month in which they ended. Those that still last lie under this one.
+OPEN = dt.date(9999, 12, 1)
 
 
 def merge_versions(raw: DataFrame, lake: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
@@ -26,9 +29,11 @@ def merge_versions(raw: DataFrame, lake: str, first: dt.date | None = None, last
     ``valid_to`` is the day of the first snapshot without the version, or null while it lasts. Each
     index is wound back to its earliest snapshot that is new, and carried forward from there. So ranges
     may be loaded in any order, reruns and late files are honoured, and a repeated merge does nothing.
+    Months of versions that ended before that snapshot are not rewritten.
     """
     spark, day, restart = raw.sparkSession, F.col("anomesdia"), F.col("restart")
-    table = FolderTable(spark, f"{lake}/versions", VERSIONS, by_bucket())
+    by_end = Partitioning("ended_in", F.coalesce(month_start("valid_to"), F.lit(OPEN)), "valid_to")
+    table = FolderTable(spark, f"{lake}/versions", VERSIONS, by_end, bucketed=True)
     progress = Progress(spark, f"{lake}/versioned_files")
     pending = progress.pending(raw_files(raw.where(within(day, first, last))))
     if pending.is_empty:
@@ -39,21 +44,27 @@ def merge_versions(raw: DataFrame, lake: str, first: dt.date | None = None, last
     redone = lookup(newest_files(files.drop("restart")).select(*INDEX_DAY, "file_path"))
     later = raw.where(day >= min(pending.figures.days))
     rows = lookup_join(later, redone, ["file_path"], "left_semi", spread_by="codigo")
-    earlier = lookup_join(table.read(), restarts, ["indice"]).where(F.col("valid_from") < restart)
+    stored = lookup_join(table.read(), restarts, ["indice"])
     index_days = redone.rows.select(*INDEX_DAY).union(restarts.rows.select("indice", F.date_sub(restart, 1)))
-    table.upsert(_carry_forward(earlier, rows, index_days), ["indice"], known_keys=restarts.rows)
+    renewed = materialize(_carry_forward(stored, rows, index_days))
+    replaced = renewed.union(stored.where(~_is_settled()).select(*renewed.columns))
+    table.replace_groups(renewed, [*HOLDING, "valid_from"], scope=replaced)
     progress.append(pending.rows)
     return table.read()
 
 
-def _carry_forward(earlier: DataFrame, rows: DataFrame, index_days: DataFrame) -> DataFrame:
-    """Extend the versions begun before each index's ``restart`` by the snapshot rows from then on.
+def _is_settled() -> Column:
+    """Whether a version ended before its index's ``restart``, so that nothing about it can change."""
+    return F.coalesce(F.col("valid_to") < F.col("restart"), F.lit(False))
+
+
+def _carry_forward(stored: DataFrame, rows: DataFrame, index_days: DataFrame) -> DataFrame:
+    """The versions that are not settled, given the snapshot rows from each index's ``restart`` on.
 
     The versions that were open at that point stand in for a snapshot on the day before it.
     """
-    ended = F.coalesce(F.col("valid_to") < F.col("restart"), F.lit(False))
-    eve = F.date_sub("restart", 1).alias("anomesdia")
-    still_open = earlier.where(~ended).select(*HOLDING, *TRACKED, "valid_from", eve)
+    eve, was_open = F.date_sub("restart", 1), ~_is_settled() & (F.col("valid_from") < F.col("restart"))
+    still_open = stored.where(was_open).select(*HOLDING, *TRACKED, "valid_from", eve.alias("anomesdia")).distinct()
     observed = rows.withColumns({"ticker": F.col("codigo"), "valid_from": F.col("anomesdia")})
     continued = (
         with_calendar(still_open.union(observed.select(*still_open.columns)), index_days)
@@ -62,6 +73,6 @@ def _carry_forward(earlier: DataFrame, rows: DataFrame, index_days: DataFrame) -
         .agg(F.min("valid_from").alias("valid_from"), F.max_by("next_day", "anomesdia").alias("valid_to"))
         .drop("stay")
     )
-    in_order = Window.partitionBy(*HOLDING).orderBy("valid_from")
-    versions = continued.union(earlier.where(ended).select(*continued.columns))
-    return versions.withColumn("version_no", F.row_number().over(in_order))
+    settled = stored.where(_is_settled()).groupBy(*HOLDING).agg(F.max("version_no").alias("n_settled"))
+    number = F.zeroifnull("n_settled") + F.row_number().over(Window.partitionBy(*HOLDING).orderBy("valid_from"))
+    return continued.join(settled, HOLDING, "left").withColumn("version_no", number).drop("n_settled")

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that losing an executor loses nothing."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -7,13 +9,17 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one.
+
+    It then gets a temporary folder, which is made here and removed when the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="weightbook-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -31,7 +31,14 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Give a running session the jobs' defaults. A setting that its owner has chosen is left alone."""
+    """Give a session that was started elsewhere the `lacking_defaults`."""
+    for key, value in lacking_defaults(spark).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def lacking_defaults(spark: SparkSession) -> dict[str, object]:
+    """The jobs' defaults, for the settings that a session's owner has not chosen."""
     context = spark.sparkContext
     defaults = {
         # Split a hot join key even when the next stage then has to shuffle again.
@@ -43,7 +50,4 @@ def tune(spark: SparkSession) -> SparkSession:
     }
     if context.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = context.defaultParallelism
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -25,6 +25,8 @@ HOT_GROUP_ROWS = Limit("spark.weightbook.hotGroupRows", 200_000)
 JOIN_FAN_OUT = Limit("spark.weightbook.joinFanOut", 32)
 # A many-to-many join pairs about this many rows of a key, from each side, in one place.
 JOIN_BLOCK_ROWS = Limit("spark.weightbook.joinBlockRows", 1_000)
+# The indices of a new table are shared among this many buckets; 0 stands for one bucket per 16 cores.
+INDEX_BUCKETS = Limit("spark.weightbook.indexBuckets", 0)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 
 

@@ -3,14 +3,14 @@
 import datetime as dt
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from weightbook.schemas import REFINED
-from weightbook.scratch import new_folder
+from weightbook.scratch import measure, new_folder
 from weightbook.settings import SHUFFLE_PARTITIONS, overridden
-from weightbook.sinks.folders import FolderTable
+from weightbook.sinks.folders import FolderTable, partitions_of
 from weightbook.storage import matches, path_exists, qualified
 
 # The name under which the refined rows are published.
@@ -18,118 +18,141 @@ REFINED_TABLE = "acoes_refined"
 
 # Tickers that are safe as a folder name on any file system, even after Spark has escaped them.
 FOLDER_SAFE = r"\A(?!__HIVE_DEFAULT_PARTITION__)[ -~]{1,64}\z"
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 class CatalogTable(FolderTable):
-    """An external catalog table partitioned by ``anomesdia``.
+    """An external catalog table partitioned by ``anomesdia``, and then by bucket if it has more than one.
 
     Opening it creates the table, or adds the columns that it lacks. Old files are never rewritten for
     a new column; they read it as null. Columns that other jobs have added come after the declared ones.
     """
 
-    partition_columns = ["anomesdia"]
-    helper_fields: list[StructField] = []
-
     def __init__(self, spark: SparkSession, name: str, path: str, schema: str | StructType) -> None:
         # The catalog would resolve a relative path against its warehouse.
-        super().__init__(spark, qualified(spark, path), schema)
+        super().__init__(spark, qualified(spark, path), schema, bucketed=True)
         self.name = name
-        self.foreign_fields: list[StructField] = []
-        own = StructType([*self.schema.toNullable(), *self.helper_fields])
-        if spark.catalog.tableExists(name):
-            self._update(own)
-        else:
-            self._create(own)
+        self.foreign_fields = self._publish()
         self.schema = StructType([*self.schema, *self.foreign_fields])
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The published rows, by SQL."""
-        rows = self._select().select(*self.schema.names)
+        rows = self.spark.sql("SELECT * FROM IDENTIFIER(:name)", {"name": self.name}).select(*self.schema.names)
         return rows if partitions is None else rows.where(F.col("anomesdia").isin(list(partitions)))
 
-    def _select(self) -> DataFrame:
-        return self.spark.sql("SELECT * FROM IDENTIFIER(:name)", {"name": self.name})
+    def _publish(self) -> list[StructField]:
+        """Bring the catalog up to date, and return the columns that other jobs have added."""
+        buckets = [StructField(level.name, IntegerType()) for level in self.levels[1:]]
+        return self._register(self.name, buckets, [level.name for level in self.levels])
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         lacking = [field for field in self.foreign_fields if field.name not in rows.columns]
         return super()._conformed(rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking}))
 
-    def _write(self, rows: DataFrame, mode: str) -> set:
-        days = super()._write(rows, mode)
-        if days:
-            partitions = " ".join(f"PARTITION (anomesdia = DATE '{day}')" for day in sorted(days))
+    def _write(self, rows: DataFrame, mode: str) -> Row:
+        written = super()._write(rows, mode)
+        if written.leaves:
+            partitions = " ".join(f"PARTITION ({_partition_spec(leaf)})" for leaf in sorted(written.leaves))
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
         self.spark.catalog.refreshTable(self.name)
-        return days
+        return written
 
-    def _write_empty(self, partition: dt.date) -> None:
-        super()._write_empty(partition)
+    def _clear(self, leaf: str) -> None:
+        super()._clear(leaf)
         self.spark.catalog.refreshTable(self.name)
 
-    def _create(self, columns: StructType) -> None:
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(self.partition_columns)}) LOCATION {_literal(self.path)}"
-        )
-        if self.holds():
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def _update(self, columns: StructType) -> None:
-        self.spark.catalog.refreshTable(self.name)
-        described = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        partitioned_by = [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
-        if qualified(self.spark, described["Location"]) != self.path or partitioned_by != self.partition_columns:
+    def _register(self, name: str, helpers: list[StructField], partition_columns: list[str]) -> list[StructField]:
+        catalog, columns = self.spark.catalog, StructType([*self.schema.toNullable(), *helpers])
+        if not catalog.tableExists(name):
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet "
+                f"PARTITIONED BY ({', '.join(partition_columns)}) LOCATION {_literal(self.path)}"
+            )
+            if self.holds():
+                catalog.recoverPartitions(name)
+            return []
+
+        catalog.refreshTable(name)
+        location = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}.get("Location")
+        partitioned_by = [column.name for column in catalog.listColumns(name) if column.isPartition]
+        if partitioned_by != partition_columns or qualified(self.spark, location) != self.path:
             raise ValueError(
-                f"Table {self.name} lies in {described['Location']} and is partitioned by {partitioned_by}, "
-                f"but this job writes to {self.path} by {self.partition_columns}."
+                f"Table {name} lies in {location} and is partitioned by {partitioned_by}, "
+                f"but this job writes to {self.path} by {partition_columns}."
             )
-        published = self.spark.table(self.name).schema
-        self.foreign_fields = [field for field in published if field.name not in columns.names]
+        published = self.spark.table(name).schema
         added = [field for field in columns if field.name not in published.names]
         if added:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
+        return [field for field in published if field.name not in columns.names]
 
 
 class TickerCatalogTable(CatalogTable):
-    """A catalog table partitioned by ``anomesdia`` and then ``ticker``.
+    """Rows partitioned by ``anomesdia`` and then ``ticker``, in the table ``NAME_files`` behind the view ``NAME``.
 
-    A ticker that cannot be a folder name, such as ``""``, goes to the null partition and is kept as
-    it is in the column ``odd_ticker``. `read` puts the two columns together again.
+    A ticker that cannot be a folder name, such as ``""``, goes to the null partition and is kept as it is
+    in the column ``odd_ticker``. The view gives every row its true ticker, and a filter on it still prunes.
     """
 
-    partition_columns = ["anomesdia", "ticker"]
-    helper_fields = [StructField("odd_ticker", StringType())]
-
-    def _select(self) -> DataFrame:
-        return self.spark.sql(
-            "SELECT * EXCEPT (ticker, odd_ticker), coalesce(ticker, odd_ticker) AS ticker FROM IDENTIFIER(:name)",
-            {"name": self.name},
-        )
+    @property
+    def files_table(self) -> str:
+        return f"{self.name}_files"
 
-    def _write(self, rows: DataFrame, mode: str) -> set:
-        """Write day by day. A dynamic overwrite would leave the folders of dropped tickers behind."""
-        staged = FolderTable(self.spark, new_folder(self.spark, "staged"), self.schema)
-        days = staged.append(self._conformed(rows))
-        for day in sorted(days):
-            self._write_day(staged.read([day]), day, "OVERWRITE" if mode == "overwrite" else "INTO")
-        return days
-
-    def _write_empty(self, partition: dt.date) -> None:
-        self._write_day(self._no_rows(), partition, "OVERWRITE")
+    def replace_days(self, rows: DataFrame, first: dt.date | None, last: dt.date | None) -> None:
+        if first and first == last:
+            self._overwrite_day(rows, f"anomesdia={first}")
+        else:
+            super().replace_days(rows, first, last)
 
-    def _write_day(self, rows: DataFrame, day: dt.date, action: str) -> None:
+    def _publish(self) -> list[StructField]:
+        self.levels = [self.partitioning]
+        foreign = self._register(self.files_table, [StructField("odd_ticker", StringType())], ["anomesdia", "ticker"])
+        usual = [f"`{field.name}`" for field in [*self.schema, *foreign]]
+        odd = ["odd_ticker" if name == "`ticker`" else name for name in usual]
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name} AS "
+            f"SELECT {', '.join(usual)} FROM {self.files_table} WHERE ticker IS NOT NULL UNION ALL "
+            f"SELECT {', '.join(odd)} FROM {self.files_table} WHERE ticker IS NULL"
+        )
+        return foreign
+
+    def _read_leaves(self, leaves: Collection[str]) -> DataFrame:
+        return self.read([dt.date.fromisoformat(leaf.partition("=")[2]) for leaf in leaves])
+
+    def _write(self, rows: DataFrame, mode: str) -> Row:
+        """All days are written in one job, except those that lose a ticker, whose folder that would leave behind."""
+        if mode == "append" or not self.holds():
+            placed, seen = self._observed(self._in_folders(rows))
+            placed.write.insertInto(self.files_table)
+            return Row(**seen.get)
+
+        rows, written = measure(self._conformed(rows), partitions=self.partitioning.values, leaves=self._leaves())
+        day = F.col("anomesdia")
+        shrinking = partitions_of(self.read(written.partitions).join(rows, ["anomesdia", "ticker"], "left_anti"))
+        with overridden(self.spark, {OVERWRITE_MODE: "dynamic"}):
+            self._in_folders(rows.where(~day.isin(list(shrinking)))).write.insertInto(self.files_table, overwrite=True)
+        for each in sorted(shrinking):
+            self._overwrite_day(rows.where(day == each), f"anomesdia={each}")
+        return written
+
+    def _clear(self, leaf: str) -> None:
+        self._overwrite_day(self._no_rows(), leaf)
+
+    def _in_folders(self, rows: DataFrame) -> DataFrame:
         ticker = F.col("ticker")
         safe = ticker.rlike(FOLDER_SAFE)
-        stored = (
-            rows.withColumns({"ticker": F.when(safe, ticker), "odd_ticker": F.when(~safe, ticker)})
-            .select(*(name for name in self.spark.table(self.name).columns if name != "anomesdia"))
-            .repartition(SHUFFLE_PARTITIONS.of(self.spark), "ticker", "odd_ticker")
+        return (
+            self._conformed(rows)
+            .withColumns({"ticker": F.when(safe, ticker), "odd_ticker": F.when(~safe, ticker)})
+            .select(*self.spark.table(self.files_table).columns)
+            .repartition(SHUFFLE_PARTITIONS.of(self.spark), "anomesdia", "ticker", "odd_ticker")
         )
-        with overridden(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-            self.spark.sql(
-                f"INSERT {action} {self.name} PARTITION (anomesdia = DATE '{day}', ticker) SELECT * FROM {{stored}}",
-                stored=stored,
-            )
+
+    def _overwrite_day(self, rows: DataFrame, leaf: str) -> None:
+        target = f"{self.files_table} PARTITION ({_partition_spec(leaf)}, ticker)"
+        with overridden(self.spark, {OVERWRITE_MODE: "static"}):
+            stored = self._in_folders(rows).drop("anomesdia")
+            self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{stored}}", stored=stored)
 
 
 def open_refined(
@@ -158,3 +181,7 @@ def trial_lake(spark: SparkSession, label: str) -> tuple[str, str]:
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partition_spec(leaf: str) -> str:
+    return ", ".join(f"{name} = {_literal(value)}" for name, value in (part.split("=") for part in leaf.split("/")))

@@ -4,26 +4,36 @@ Everything is an ordinary Spark append or partition overwrite, so a lost executo
 Plain folders have no transactions: a table must have one writer at a time.
 """
 
-from collections.abc import Collection
+import datetime as dt
+import math
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weightbook.operators.joins import Lookup, lookup, lookup_join
 from weightbook.scratch import materialize, measure
+from weightbook.settings import INDEX_BUCKETS
 from weightbook.storage import any_folder, matches, path_exists
 
+# A bucket folder's name says how many there are, as in ``bucket_of_16=3``, so a table keeps its number for good.
+BUCKET = "bucket_of_"
+CORES_PER_BUCKET = 16
+# The fewest buckets of a table that has no other partitions.
+MIN_SOLE_BUCKETS = 16
+
 
 class Partitioning(NamedTuple):
-    """A partition column and how its value follows from a row.
+    """A partition column, and how its value follows from a ``column`` of the rows.
 
     Values are days, months or hash buckets, so a list of them is bounded whatever the data's size.
     """
 
     name: str
     value: Column
+    column: str
 
     @property
     def values(self) -> Column:
@@ -33,17 +43,31 @@ class Partitioning(NamedTuple):
 
 def by_day(column: str = "anomesdia") -> Partitioning:
     """One folder per value of a date column."""
-    return Partitioning(column, F.col(column))
+    return Partitioning(column, F.col(column), column)
 
 
 def by_month(column: str = "anomesdia") -> Partitioning:
     """One folder per month of a date or time column, for tables with few rows per day."""
-    return Partitioning("month", F.trunc(F.col(column).cast("date"), "month"))
+    return Partitioning("month", F.trunc(F.col(column).cast("date"), "month"), column)
 
 
-def by_bucket(column: str = "indice", buckets: int = 16) -> Partitioning:
+def by_bucket(buckets: int = MIN_SOLE_BUCKETS, column: str = "indice") -> Partitioning:
     """A fixed number of folders that share out the values of a key."""
-    return Partitioning("bucket", F.pmod(F.hash(column), F.lit(buckets)))
+    return Partitioning(f"{BUCKET}{buckets}", F.pmod(F.hash(column), F.lit(buckets)), column)
+
+
+def by_index(spark: SparkSession, path: str) -> Partitioning:
+    """The buckets of indices that the table at ``path`` was begun with, or else that the session gives a new one."""
+    return by_bucket(_stored_buckets(spark, path) or max(_new_buckets(spark), MIN_SOLE_BUCKETS))
+
+
+def _stored_buckets(spark: SparkSession, folder: str) -> int | None:
+    found = next(matches(spark, f"{folder}/{BUCKET}*=*"), None)
+    return found and int(found.rpartition(BUCKET)[2].partition("=")[0])
+
+
+def _new_buckets(spark: SparkSession) -> int:
+    return INDEX_BUCKETS.of(spark) or math.ceil(spark.sparkContext.defaultParallelism / CORES_PER_BUCKET)
 
 
 def partitions_of(rows: DataFrame, partitioning: Partitioning | None = None) -> set:
@@ -53,7 +77,11 @@ def partitions_of(rows: DataFrame, partitioning: Partitioning | None = None) ->
 
 
 class FolderTable:
-    """A folder of rows with a declared schema, partitioned by day unless told otherwise."""
+    """A folder of rows with a declared schema, partitioned by day unless told otherwise.
+
+    In a ``bucketed`` table each partition is divided further by index, so that a change to one index
+    rewrites only its bucket. The folders that hold the files, and are replaced as a whole, are its *leaves*.
+    """
 
     def __init__(
         self,
@@ -62,12 +90,18 @@ class FolderTable:
         schema: str | StructType,
         partitioning: Partitioning | None = None,
         file_format: str = "parquet",
+        bucketed: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partitioning = partitioning or by_day()
         self.file_format = file_format
+        self.levels = [self.partitioning]
+        if bucketed:
+            begun = next(matches(spark, f"{self.path}/{self.partitioning.name}=*"), None)
+            buckets = (_stored_buckets(spark, begun) or 1) if begun else _new_buckets(spark)
+            self.levels += [by_bucket(buckets)] if buckets > 1 else []
 
     def holds(self, partitions: Collection | None = None) -> bool:
         """Whether the table, or any of the given partitions, has been written."""
@@ -75,29 +109,43 @@ class FolderTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows; none before the first write. Only the given partitions are even listed."""
-        folders = list(matches(self.spark, self._folders(partitions)))
-        if not folders:
-            return self._no_rows()
-        reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", self.path)
-        return reader.load(folders).select(*self.schema.names)
+        return self._load(matches(self.spark, self._folders(partitions)))
 
     def append(self, rows: DataFrame) -> set:
         """Add rows, and return the partitions that they fell into."""
-        return self._write(rows, "append")
+        return set(self._write(rows, "append").partitions)
 
     def append_missing(self, rows: DataFrame, key: list[str]) -> None:
         """Add the rows whose key is not stored yet, which also completes an append that was cut off."""
         if self.holds():
             rows, found = measure(rows.select(*self.schema.names), partitions=self.partitioning.values)
+            if not found.partitions:
+                return
             rows = rows.join(self.read(found.partitions), key, "left_anti")
         self.append(rows)
 
     def replace_partitions(self, rows: DataFrame) -> set:
         """Make ``rows`` the whole content of the partitions that they fall into, and return those."""
-        return self._write(rows, "overwrite")
+        written = self._write(rows, "overwrite")
+        if len(self.levels) > 1:
+            for leaf in self._stored_leaves(written.partitions) - set(written.leaves):
+                self._clear(leaf)
+        return set(written.partitions)
+
+    def replace_days(self, rows: DataFrame, first: dt.date | None, last: dt.date | None) -> None:
+        """Make ``rows`` the whole content of a range of days, so that a day without rows is cleared.
+
+        An open end reaches as far as the rows do. ``rows`` must not be read from this table.
+        """
+        days = self.replace_partitions(rows)
+        first, last = first or min(days, default=dt.date.max), last or max(days, default=dt.date.min)
+        for leaf in self._stored_leaves(["*"]):
+            day = dt.date.fromisoformat(leaf.split("/")[0].partition("=")[2])
+            if first <= day <= last and day not in days:
+                self._clear(leaf)
 
     def upsert(self, rows: DataFrame, key: list[str], known_keys: DataFrame | None = None) -> None:
-        """Replace the stored rows of every key that occurs in ``rows``. Other partitions are not touched.
+        """Replace the stored rows of every key that occurs in ``rows``. Other leaves are not touched.
 
         A caller that has a cheaper source of exactly these keys and their partition column passes it as
         ``known_keys``, which saves storing ``rows`` on the way.
@@ -105,51 +153,82 @@ class FolderTable:
         if self.holds():
             if known_keys is None:
                 rows = known_keys = materialize(self._conformed(rows))
-            replaced = self._keys(known_keys, key)
-            rows = self._others(replaced, replaced.figures.partitions).union(self._conformed(rows))
-        self.replace_partitions(rows)
+            replaced, leaves = self._keys(known_keys, key)
+            rows = self._others(replaced, leaves).union(self._conformed(rows))
+        self._write(rows, "overwrite")
 
     def replace_groups(self, rows: DataFrame, key: list[str], scope: DataFrame) -> None:
         """As `upsert`, but every key in ``scope`` is replaced, so that one without new rows is deleted.
 
-        ``scope`` must include the keys of ``rows`` and hold the column that the table is partitioned on.
+        ``scope`` must include the keys of ``rows`` and hold the columns that the table is partitioned on.
         """
         if not self.holds():
-            self.replace_partitions(rows)
+            self._write(rows, "overwrite")
             return
-        rows, filled = measure(self._conformed(rows), partitions=self.partitioning.values)
-        replaced = self._keys(scope, key)
-        unfilled = {each for each in set(replaced.figures.partitions) - set(filled.partitions) if self.holds([each])}
-        emptied = unfilled and unfilled - partitions_of(self._others(replaced, unfilled), self.partitioning)
-        self.replace_partitions(self._others(replaced, replaced.figures.partitions).union(rows))
-        for partition in emptied:
-            self._write_empty(partition)
-
-    def _keys(self, rows: DataFrame, key: list[str]) -> Lookup:
-        keys = rows.select(*key, self.partitioning.value.alias("_partition")).distinct()
-        return lookup(keys, partitions=F.collect_set("_partition"))
-
-    def _others(self, keys: Lookup, partitions: Collection) -> DataFrame:
-        """The rows of some partitions that have none of the `_keys`."""
-        key = keys.rows.drop("_partition").columns
-        return self._conformed(lookup_join(self.read(partitions), keys, key, "left_anti"))
+        rows, filled = measure(self._conformed(rows), leaves=self._leaves())
+        replaced, leaves = self._keys(scope, key)
+        unfilled = leaves - set(filled.leaves)
+        still_used = unfilled and set(self._others(replaced, unfilled).agg(self._leaves()).first()[0])
+        self._write(self._others(replaced, leaves).union(rows), "overwrite")
+        for leaf in unfilled - still_used:
+            self._clear(leaf)
+
+    def _leaves(self) -> Column:
+        """Aggregate: the leaves that some rows fall into, as paths below the table's."""
+        pattern = "/".join(f"{level.name}=%s" for level in self.levels)
+        if len(self.levels) == 1:
+            return F.transform(self.partitioning.values, lambda value: F.format_string(pattern, value.cast("string")))
+        return F.transform(
+            F.collect_set(F.struct(*(level.value.alias(level.name) for level in self.levels))),
+            lambda leaf: F.format_string(pattern, *(leaf[level.name].cast("string") for level in self.levels)),
+        )
+
+    def _stored_leaves(self, partitions: Collection) -> set[str]:
+        pattern = "/".join([self._folders(partitions), *(f"{level.name}=*" for level in self.levels[1:])])
+        return {"/".join(path.split("/")[-len(self.levels) :]) for path in matches(self.spark, pattern)}
+
+    def _keys(self, rows: DataFrame, key: list[str]) -> tuple[Lookup, set[str]]:
+        """The distinct keys of some rows, and the stored leaves that they fall into."""
+        columns = dict.fromkeys([*key, *(level.column for level in self.levels)])
+        keys = lookup(rows.select(*columns).distinct(), partitions=self.partitioning.values, leaves=self._leaves())
+        leaves = self._stored_leaves(keys.figures.partitions) & set(keys.figures.leaves)
+        return keys._replace(rows=keys.rows.select(*key)), leaves
+
+    def _others(self, keys: Lookup, leaves: Collection[str]) -> DataFrame:
+        """The rows of some leaves that have none of the `_keys`."""
+        return self._conformed(lookup_join(self._read_leaves(leaves), keys, keys.rows.columns, "left_anti"))
+
+    def _read_leaves(self, leaves: Collection[str]) -> DataFrame:
+        return self._load(f"{self.path}/{leaf}" for leaf in sorted(leaves))
+
+    def _load(self, folders: Iterable[str]) -> DataFrame:
+        if not (folders := list(folders)):
+            return self._no_rows()
+        reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", self.path)
+        return reader.load(folders).select(*self.schema.names)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, mode: str) -> set:
-        """Rebalancing packs a small partition into one file and shares a hot one among many tasks."""
-        name, value = self.partitioning
-        written = Observation()
-        placed = self._conformed(rows).withColumn(name, value).hint("rebalance", name)
-        writer = placed.observe(written, F.collect_set(name).alias("partitions")).write.partitionBy(name)
-        writer.save(self.path, self.file_format, mode, partitionOverwriteMode="dynamic")
-        return set(written.get["partitions"])
-
-    def _write_empty(self, partition: object) -> None:
-        """A dynamic overwrite skips partitions that get no rows, so these are overwritten by name."""
+    def _observed(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        """The rows, and what tells their ``partitions`` and ``leaves`` once they have been written."""
+        seen = Observation()
+        return rows.observe(seen, self.partitioning.values.alias("partitions"), self._leaves().alias("leaves")), seen
+
+    def _write(self, rows: DataFrame, mode: str) -> Row:
+        """Add to or replace the leaves that ``rows`` fall into, and return those and their partitions.
+
+        Rebalancing packs a small leaf into one file and shares a hot one among many tasks.
+        """
+        values = {level.name: level.value for level in self.levels}
+        placed, seen = self._observed(self._conformed(rows).withColumns(values).hint("rebalance", *values))
+        placed.write.partitionBy(*values).save(self.path, self.file_format, mode, partitionOverwriteMode="dynamic")
+        return Row(**seen.get)
+
+    def _clear(self, leaf: str) -> None:
+        """A dynamic overwrite skips leaves that get no rows, so these are overwritten by name."""
         nothing = self._no_rows().drop(self.partitioning.name)
-        nothing.write.save(f"{self.path}/{self.partitioning.name}={partition}", self.file_format, "overwrite")
+        nothing.write.save(f"{self.path}/{leaf}", self.file_format, "overwrite")
 
     def _folders(self, partitions: Collection | None) -> str:
         return self.path if partitions is None else f"{self.path}/{any_folder(self.partitioning.name, partitions)}"

@@ -1,11 +1,11 @@
 """The portfolio service as a distributed source: a table of requests in, a table of answers out."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial, reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weightbook.functions.addresses import SERVICE_URL, page_url
@@ -13,7 +13,7 @@ from weightbook.functions.dates import zoneless
 from weightbook.operators.joins import lookup, lookup_join
 from weightbook.operators.pages import PAGE, dated_runs, decode_answers, is_good
 from weightbook.schemas import INDEX_DAY, RESPONSES
-from weightbook.scratch import materialize
+from weightbook.scratch import materialize, measure
 from weightbook.settings import SHUFFLE_PARTITIONS
 from weightbook.sinks.folders import FolderTable
 from weightbook.sources import transport
@@ -21,11 +21,12 @@ from weightbook.sources import transport
 cloudpickle.register_pickle_by_value(transport)
 
 ANSWERS = f"{RESPONSES}, error string"
+STORED_PAGES = f"{ANSWERS}, indice string, anomesdia date, outcome string, n_items int, is_end boolean"
 # How many consecutive pages of a run one task asks for, and how much longer each wave is than the last.
 STRETCH_PAGES = 32
 WAVE_GROWTH = 8
 
-# Takes requests (``run_id``, ``page``, ``url``) and returns their answers in `ANSWERS`.
+# Takes requests (``run_id``, ``indice``, ``page``, ``url``) and returns their answers in `ANSWERS`.
 Fetcher = Callable[[DataFrame], DataFrame]
 
 
@@ -37,34 +38,129 @@ def start_runs(feeds: DataFrame, started_at: dt.datetime) -> DataFrame:
 
 
 def page_requests(feeds: DataFrame, service_url: str = SERVICE_URL) -> DataFrame:
-    """Replace each feed's parameters by one row, with ``page`` and ``url``, per page up to ``max_pages``."""
+    """Replace each feed's parameters by one row, with ``page`` and ``url``, per page up to ``max_pages``.
+
+    The pages start at 1, or at ``next_page`` if there is such a column.
+    """
     url = page_url(F.col("indice"), F.col("page"), F.col("lang"), F.col("page_size"), F.col("segment"), service_url)
+    first = F.col("next_page") if "next_page" in feeds.columns else F.lit(1)
     last_of_stretch = F.least(F.col("_first") + (STRETCH_PAGES - 1), F.col("max_pages"))
     return (
-        feeds.where(F.col("max_pages") >= 1)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), "max_pages", F.lit(STRETCH_PAGES))))
+        feeds.where(F.col("max_pages") >= first)
+        .withColumn("_first", F.explode(F.sequence(first, "max_pages", F.lit(STRETCH_PAGES))))
         # The stretches of a very long feed are shared out before they are expanded to pages.
         .repartition("indice", "_first")
         .withColumn("page", F.explode(F.sequence("_first", last_of_stretch)))
         .withColumn("url", url)
-        .drop("lang", "segment", "page_size", "max_pages", "_first")
+        .drop("lang", "segment", "page_size", "next_page", "max_pages", "_first")
     )
 
 
+def page_table(spark: SparkSession, path: str) -> FolderTable:
+    """The service's answers by their run's day. ``is_end`` marks an empty array of items after the first page."""
+    return FolderTable(spark, path, STORED_PAGES, bucketed=True)
+
+
+class Collector:
+    """Asks the service for the pages that ``table`` lacks, for runs of the given ``days``, and stores the answers.
+
+    With ``retry_failed``, a page whose stored answer is a failure is asked for again and gets the new answer.
+    """
+
+    def __init__(
+        self, table: FolderTable, fetch: Fetcher, days: Collection[dt.date], service_url: str, retry_failed: bool
+    ) -> None:
+        self._table, self._fetch, self._days = table, fetch, days
+        self._service_url, self._retry_failed = service_url, retry_failed
+
+    def read_all(self, feeds: DataFrame) -> None:
+        """Get every page up to ``max_pages`` of some dated runs with their feeds, whatever becomes of the others."""
+        self._store(self._fetch_missing(feeds))
+
+    def read_on(self, feeds: DataFrame) -> DataFrame:
+        """Get each run's pages from its ``next_page`` through the first that is not good, or through ``max_pages``.
+
+        A null ``max_pages`` is no limit. Most runs end within their first stretch, which one task walks in order.
+        Those that fill it go on in ever longer waves of stretches that are walked side by side, so a huge index is
+        not tied to one task. Each wave is stored before the next. Returns the rows of ``feeds`` with ``next_page``
+        moved on to where the run stopped, and ``is_end`` if that page is the end.
+        """
+        stop, n_read = F.col("stop"), F.col("next_page") - 1
+        whole_stretches = n_read - n_read % STRETCH_PAGES
+        stopped, wave_pages, n_going = [], STRETCH_PAGES, None
+        while n_going != 0:
+            feeds = feeds.withColumn("wave_end", F.least(whole_stretches + wave_pages, "max_pages"))
+            moved = feeds.join(self._read_wave(feeds), "run_id", "left").withColumns(
+                {
+                    "goes_on": stop.isNull() & ~F.col("wave_end").eqNullSafe(F.col("max_pages")),
+                    "next_page": F.coalesce(stop["page"], F.col("wave_end") + 1),
+                    "is_end": F.coalesce(stop["is_end"], F.lit(False)),
+                }
+            )
+            moved, (n_going,) = measure(moved.drop("stop", "wave_end"), n_going=F.count_if("goes_on"))
+            stopped.append(moved.where(~F.col("goes_on")).drop("goes_on"))
+            feeds, wave_pages = moved.where("goes_on").drop("is_end"), wave_pages * WAVE_GROWTH
+        return reduce(DataFrame.unionByName, stopped)
+
+    def _read_wave(self, feeds: DataFrame) -> DataFrame:
+        """Get the pages through ``wave_end``. Returns the ``stop`` of each run that has one that is not good."""
+
+        def stops(pages: DataFrame) -> DataFrame:
+            return pages.where(~is_good()).groupBy("run_id").agg(F.min(F.struct("page", "is_end")).alias("stop"))
+
+        known = lookup_join(self._settled(), feeds, ["run_id"]).where("page BETWEEN next_page AND wave_end")
+        known_stops = stops(known)
+        wanted = feeds.join(known_stops, "run_id", "left").withColumn("max_pages", F.least("wave_end", "stop.page"))
+        answers = self._fetch_missing(wanted)
+        first_stops = lookup(known_stops.union(stops(answers)).groupBy("run_id").agg(F.min("stop").alias("stop")))
+        # What was asked for beyond a stop, by tasks that could not know of it, is discarded.
+        reached = F.coalesce(F.col("page") <= F.col("stop.page"), F.lit(True))
+        self._store(lookup_join(answers, first_stops, ["run_id"], "left", spread_by="page").where(reached))
+        return first_stops.hinted
+
+    def _settled(self) -> DataFrame:
+        stored = self._table.read(self._days).select(*PAGE, "outcome", "is_end")
+        return stored.where(F.col("outcome").isin("ok", "empty")) if self._retry_failed else stored
+
+    def _fetch_missing(self, feeds: DataFrame) -> DataFrame:
+        runs = lookup(feeds.select("run_id", *INDEX_DAY, "lang", "segment", "page_size", "next_page", "max_pages"))
+        answers = self._fetch(page_requests(runs.rows, self._service_url).join(self._settled(), PAGE, "left_anti"))
+        decoded = decode_answers(answers.withColumn("text", F.col("body"))).withColumnRenamed("text", "body")
+        is_end = (F.col("outcome") == "empty") & F.col("items").isNotNull() & (F.col("page") > 1)
+        dated = lookup_join(decoded.withColumn("is_end", is_end), runs, ["run_id"], spread_by="page")
+        return materialize(dated.select(*self._table.schema.names))
+
+    def _store(self, answers: DataFrame) -> None:
+        is_restart = self._retry_failed and self._table.holds(self._days)
+        if is_restart and not self._table.read(self._days).join(answers, PAGE, "left_semi").isEmpty():
+            self._table.upsert(answers, PAGE, known_keys=answers)
+        else:
+            self._table.append(answers)
+
+
 def collect_pages(
-    feeds: DataFrame, runs: DataFrame, fetch: Fetcher, pages_path: str, service_url: str = SERVICE_URL
+    feeds: DataFrame,
+    runs: DataFrame,
+    fetch: Fetcher,
+    pages_path: str,
+    service_url: str = SERVICE_URL,
+    all_pages: bool = False,
 ) -> DataFrame:
     """Request the pages of every run whose index has a feed, and store the answers for the extract job.
 
-    Returns the ``status``, ``outcome`` and ``n_items`` of each of these runs' stored pages. A failed
-    page is a row like any other. A page that is stored already keeps its first answer.
+    A run goes through its first failed or empty page or, with ``all_pages``, through its feed's ``max_pages``.
+    A failed page is a row like any other. A restart asks only for the pages that are missing or failed.
+    Returns the ``status``, ``outcome`` and ``n_items`` of each of these runs' stored pages. ``truncated`` marks
+    a good page after which ``max_pages`` let the run ask for no more.
     """
     wanted = lookup(dated_runs(runs).select("run_id", *INDEX_DAY), days=F.collect_set("anomesdia"))
-    answers = fetch(page_requests(lookup_join(wanted.rows, feeds, ["indice"]), service_url))
-    pages = FolderTable(runs.sparkSession, pages_path, f"{ANSWERS}, indice string, anomesdia date")
-    pages.append_missing(lookup_join(answers, wanted, ["run_id"], spread_by="page"), PAGE)
-    stored = lookup_join(pages.read(wanted.figures.days), wanted, ["run_id"], "left_semi", spread_by="page")
-    return decode_answers(stored).select(*PAGE, "indice", "status", "outcome", "n_items")
+    with_feeds = lookup(lookup_join(wanted.rows, feeds, ["indice"]).withColumn("next_page", F.lit(1)))
+    pages = page_table(runs.sparkSession, pages_path)
+    collector = Collector(pages, fetch, wanted.figures.days, service_url, retry_failed=True)
+    (collector.read_all if all_pages else collector.read_on)(with_feeds.rows)
+    stored = lookup_join(pages.read(wanted.figures.days), with_feeds, ["run_id", *INDEX_DAY], spread_by="page")
+    truncated = is_good() & F.col("page").eqNullSafe(F.col("max_pages"))
+    return stored.select(*PAGE, "indice", "status", "outcome", "n_items", truncated.alias("truncated"))
 
 
 def fetch_from_log(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -79,22 +175,8 @@ def fetch_all(requests: DataFrame, get: transport.Get = transport.http_get) -> D
 
 
 def fetch_until_end(requests: DataFrame, get: transport.Get = transport.http_get) -> DataFrame:
-    """Make each run's requests with ``get`` up to and including its first failed or empty page.
-
-    Most runs end within their first stretch, which one task walks in order. Runs that fill it go on in
-    ever longer waves of stretches that are walked side by side, so a huge index is not tied to one task.
-    Stretches that turn out to lie past the end stop at their own first empty page and are discarded.
-    """
-    waves, ends = [], []
-    last_page = STRETCH_PAGES
-    while not waves or not requests.isEmpty():
-        waves.append(_fetch(requests.where(F.col("page") <= last_page), get, stop_early=True))
-        unusable = decode_answers(waves[-1]).where(~is_good())
-        ends.append(materialize(unusable.groupBy("run_id").agg(F.min("page").alias("_end"))))
-        requests = requests.where(F.col("page") > last_page).join(ends[-1], "run_id", "left_anti")
-        last_page *= WAVE_GROWTH
-    answers = reduce(DataFrame.union, waves).join(reduce(DataFrame.union, ends), "run_id", "left")
-    return answers.where(F.col("_end").isNull() | (F.col("page") <= F.col("_end"))).drop("_end")
+    """Make the requests with ``get``, but none that a task finds to follow a failed or empty page of their run."""
+    return _fetch(requests, get, stop_early=True)
 
 
 def _fetch(requests: DataFrame, get: transport.Get, stop_early: bool) -> DataFrame:

@@ -18,4 +18,5 @@ def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every page that every run requests, with the logged responses as the service."""
     tables = Tables(spark, data_dir)
     fetch = partial(paged.fetch_from_log, responses=tables.responses)
-    return paged.collect_pages(tables.feeds, tables.runs, fetch, new_folder(spark, "pages"))
+    pages = paged.collect_pages(tables.feeds, tables.runs, fetch, new_folder(spark, "pages"), all_pages=True)
+    return pages.drop("truncated")

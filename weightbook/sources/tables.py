@@ -12,14 +12,16 @@ from weightbook import schemas
 from weightbook.functions.dates import zoneless
 from weightbook.functions.paths import decode_path, partition_index
 from weightbook.operators.snapshots import run_as_file
-from weightbook.session import tune
 from weightbook.storage import any_folder, matches, path_exists
 
 DEFAULT_INDEX = "default"
 # The folders in which the jobs themselves keep some of the tables.
-LAKE_FOLDERS = {"extract_runs": "runs", "page_responses": "pages", "raw_constituents": "raw"}
+LAKE_FOLDERS = {"extract_runs": "runs", "page_responses": "pages", "raw_constituents": "raw", "json_exports": "backup"}
 STORED_RAW = f"{schemas.RAW}, run_id bigint, started_at timestamp_ntz"
 
+# Reads a raw history as it is at that moment. It may leave out days other than those that it is given.
+History = Callable[[Collection[dt.date]], DataFrame]
+
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file or folder in exactly the declared columns, whatever it is partitioned by."""
@@ -31,16 +33,12 @@ class Tables:
     """The input tables in a folder, each stored as ``NAME.parquet`` or, in a lake, under `LAKE_FOLDERS`.
 
     ``scan`` is how a table is read; `streaming.job.replay` makes streams of them.
-    Opening them also applies `session.tune`, for sessions that were started elsewhere.
     """
 
     spark: SparkSession
     data_dir: str
     scan: Callable[[SparkSession, str, str], DataFrame] = read_table
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
     def path(self, name: str) -> str:
         """Where a table lies."""
         named, in_lake = f"{self.data_dir}/{name}.parquet", f"{self.data_dir}/{LAKE_FOLDERS.get(name, name)}"
@@ -100,8 +98,7 @@ def read_raw(
     With ``written_since``, files that the file system has had for longer are not opened.
     """
     reader = spark.read.schema(STORED_RAW).option("pathGlobFilter", "*.parquet")
-    layouts = [f"{path}/{above}{any_folder('anomesdia', days)}" for above in ("", "indice=*/") if days]
-    folders = [folder for pattern in layouts for folder in matches(spark, pattern)]
+    folders = day_folders(spark, path, days)
     stored = reader.option("basePath", path).parquet(*folders) if folders else reader.parquet(path)
     if days:
         stored = stored.where(F.col("anomesdia").isin(list(days)))
@@ -110,6 +107,12 @@ def read_raw(
     return as_raw(stored, index)
 
 
+def day_folders(spark: SparkSession, path: str, days: Collection[dt.date]) -> list[str]:
+    """The folders of some days in a history that is laid out by day, or by index and then day."""
+    layouts = [f"{path}/{above}{any_folder('anomesdia', days)}" for above in ("", "indice=*/") if days]
+    return [folder for pattern in layouts for folder in matches(spark, pattern)]
+
+
 def as_raw(stored: DataFrame, index: str) -> DataFrame:
     """Complete a scan or stream of files in `STORED_RAW` to `schemas.RAW`. It may mix three kinds of file:
 

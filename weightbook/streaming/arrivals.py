@@ -4,15 +4,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from weightbook.functions.dates import at_hour, slot_of, zoneless
 from weightbook.functions.paths import decode_path, is_data_file, partition_date, partition_index
 from weightbook.operators.arrivals import decode_messages, distinct_messages, triggered_paths
 from weightbook.operators.joins import lookup, lookup_join
-from weightbook.schemas import LISTING
+from weightbook.plans.trigger import publish_requests, record_requests
+from weightbook.schemas import EVENTS, LISTING
 from weightbook.scratch import materialize, measure
 from weightbook.sinks.folders import FolderTable, by_month
+from weightbook.sources.tables import History
 from weightbook.streaming.job import StreamJob, first_seen, for_each_batch
 
 HOURLY = "window_start timestamp_ntz, n_messages bigint, n_failed bigint, n_records bigint, total_bytes bigint"
@@ -20,27 +21,37 @@ BURSTS = "indice string, first_at timestamp_ntz, last_at timestamp_ntz, n_files
 ANNOUNCEMENTS = "file_path string, slot bigint, first_at timestamp_ntz, last_at timestamp_ntz"
 
 
-def _file_sink(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
-    return rows.writeStream.format("parquet").options(
-        path=f"{folder}/{name}", checkpointLocation=f"{folder}/checkpoint/{name}"
-    )
+def publish_on_notification(events: DataFrame, history: History, lake: str, table: FolderTable) -> StreamJob:
+    """Record each batch's refine requests in ``lake``, then carry out all that are open and publish to ``table``."""
+
+    def handle(batch: DataFrame, _: int) -> None:
+        record_requests(batch, lake)
+        publish_requests(history, lake, table)
+
+    return StreamJob(events.sparkSession, [for_each_batch(events, handle, f"{lake}/publishing/checkpoint")], table.read)
 
 
 def dispatch_once(events: DataFrame, folder: str) -> StreamJob:
     """Append one request per dated data file to ``folder/requests``, from any record of any message.
 
-    Messages without records, or with a record that names no object, go to ``folder/dead_letters``.
+    Messages without records, or with a record that names no object, go to ``folder/dead_letters``. The two
+    tables are the job's only state, and a batch is compared only with the months that it touches.
     """
     spark, path = events.sparkSession, F.col("input_file")
-    messages = decode_messages(events)
-    named = messages.select(F.explode(F.transform("records.uri", decode_path)).alias("input_file"))
-    dated = named.withColumn("anomesdia", partition_date(path))
-    requests = first_seen(dated.where(is_data_file(path) & F.col("anomesdia").isNotNull()), "input_file")
+    requests = FolderTable(spark, f"{folder}/requests", "input_file string, anomesdia date", by_month())
+    dead_letters = FolderTable(spark, f"{folder}/dead_letters", f"{EVENTS}, error string", by_month("sent_at"))
     incomplete = F.when(F.exists("records.uri", F.isnull), "a later record lacks a bucket name or an object key")
-    checked = messages.select("event_id", "sent_at", "payload", F.coalesce("error", incomplete).alias("error"))
-    dead_letters = first_seen(checked.where(F.col("error").isNotNull()), "event_id")
-    writers = [_file_sink(requests, folder, "requests"), _file_sink(dead_letters, folder, "dead_letters")]
-    return StreamJob(spark, writers, lambda: spark.read.schema(requests.schema).parquet(f"{folder}/requests"))
+    error = F.coalesce("error", incomplete)
+    kept = {"error": error, "payload": F.when(error.isNotNull(), F.col("payload"))}
+
+    def dispatch(batch: DataFrame, _: int) -> None:
+        messages = materialize(distinct_messages(batch).withColumns(kept))
+        named = messages.select(F.explode(F.transform("records.uri", decode_path)).alias("input_file"))
+        dated = named.where(is_data_file(path)).distinct().withColumn("anomesdia", partition_date(path))
+        requests.append_missing(dated.where(F.col("anomesdia").isNotNull()), ["input_file"])
+        dead_letters.append_missing(messages.where(F.col("error").isNotNull()), ["event_id"])
+
+    return StreamJob(spark, [for_each_batch(events, dispatch, f"{folder}/checkpoint")], requests.read)
 
 
 def hourly_traffic(events: DataFrame, folder: str) -> StreamJob:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import lookup, lookup_join
+from weightbook.operators.joins import lookup_join
 from weightbook.operators.pages import (
     ITEM,
     PAGE,
@@ -16,14 +16,13 @@ from weightbook.operators.pages import (
     page_items,
 )
 from weightbook.plans.extract import EXTRACTED_KEY, raw_folder
-from weightbook.scratch import materialize
-from weightbook.sinks.folders import FolderTable
+from weightbook.schemas import RUNS
+from weightbook.scratch import measure
+from weightbook.sinks.folders import FolderTable, by_bucket, by_month
 from weightbook.streaming.job import StreamJob, for_each_batch
 
-GOOD_PAGES = (
-    "run_id bigint, indice string, anomesdia date, started_at timestamp_ntz, "
-    f"page int, outcome string, items array<{ITEM}>"
-)
+DECODED_PAGE = f"run_id bigint, page int, outcome string, items array<{ITEM}>"
+GOOD_PAGES = f"{DECODED_PAGE}, indice string, anomesdia date, started_at timestamp_ntz"
 
 
 def extract_pages(responses: DataFrame, runs: DataFrame, folder: str) -> StreamJob:
@@ -31,19 +30,46 @@ def extract_pages(responses: DataFrame, runs: DataFrame, folder: str) -> StreamJ
 
     Good pages wait, already decoded, in ``folder/pages``. A batch can release only pages from its own
     lowest one on, and rows released earlier always come first in their run, so they win over later ones.
-    ``runs`` is read once, when the job starts, and the responses of any other run are passed over for good.
+
+    ``runs`` may be a stream too. The pages of a run that is not known yet are parked in ``folder/parked``
+    until it arrives, or until the job is started again with a table of runs that has it.
     """
-    spark, known_runs = responses.sparkSession, lookup(dated_runs(runs))
+    spark = responses.sparkSession
     pages, raw = FolderTable(spark, f"{folder}/pages", GOOD_PAGES), raw_folder(spark, folder)
+    parked = FolderTable(spark, f"{folder}/parked", DECODED_PAGE, by_bucket(column="run_id"))
+    arrived_runs = FolderTable(spark, f"{folder}/runs", RUNS, by_month("started_at"))
 
-    def release(batch: DataFrame, _: int) -> None:
-        of_known_runs = lookup_join(batch.dropDuplicates(PAGE), known_runs, ["run_id"], spread_by="page")
-        arrived = materialize(decode_answers(of_known_runs).where(is_good()))
-        days = pages.append(arrived)
-        lowest = arrived.groupBy("run_id").agg(F.min("page").alias("lowest_new"))
+    def release(good: DataFrame) -> None:
+        days = pages.append(good)
+        lowest = good.groupBy("run_id").agg(F.min("page").alias("lowest_new"))
         ready = leading_pages(lookup_join(pages.read(days), lowest, ["run_id"], spread_by="page"))
         # Dropping copies also shares out a long run's pages, which may all lie in one file.
         items = page_items(ready.where(F.col("page") >= F.col("lowest_new")).dropDuplicates(PAGE))
         raw.append_missing(keep_first(clean_items(items)), EXTRACTED_KEY)
 
-    return StreamJob(spark, [for_each_batch(responses, release, f"{folder}/checkpoint")], raw.read)
+    def release_parked(known: DataFrame) -> None:
+        if parked.holds():
+            owned = lookup_join(parked.read(), dated_runs(known), ["run_id"], spread_by="page")
+            claimed, found = measure(owned, n_pages=F.count("*"))
+            if found.n_pages:
+                release(claimed)
+                parked.replace_groups(claimed.where(F.lit(False)), ["run_id"], scope=claimed)
+
+    def absorb(batch: DataFrame, _: int) -> None:
+        known, is_unknown = runs, F.col("indice").isNull()
+        if runs.isStreaming:
+            new_runs = batch.where(F.col("page").isNull()).select(*runs.columns).distinct()
+            arrived_runs.append_missing(new_runs, ["run_id"])
+            release_parked(new_runs)
+            known, batch = arrived_runs.read(), batch.where(F.col("page").isNotNull()).select(*responses.columns)
+        located = lookup_join(batch.dropDuplicates(PAGE), dated_runs(known), ["run_id"], "left", spread_by="page")
+        good, found = measure(decode_answers(located).where(is_good()), n_unknown=F.count_if(is_unknown))
+        if found.n_unknown:
+            parked.append(good.where(is_unknown))
+        release(good.where(~is_unknown))
+
+    if runs.isStreaming:
+        both = responses.unionByName(runs, allowMissingColumns=True)
+        return StreamJob(spark, [for_each_batch(both, absorb, f"{folder}/checkpoint")], raw.read)
+    writer = for_each_batch(responses, absorb, f"{folder}/checkpoint")
+    return StreamJob(spark, [writer], raw.read, prepare=lambda: release_parked(runs))

@@ -1,7 +1,8 @@
 """Starting and feeding streaming jobs."""
 
+import datetime as dt
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,8 +12,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from weightbook.functions.paths import decode_path, partition_date, partition_index
 from weightbook.scratch import new_folder
+from weightbook.session import lacking_defaults
 from weightbook.settings import overridden
-from weightbook.sources.tables import DEFAULT_INDEX, STORED_RAW, as_raw, read_table
+from weightbook.sources.tables import DEFAULT_INDEX, STORED_RAW, as_raw, day_folders, read_table
 
 # Without watermarks state only grows, so it is kept on disk and not on the executors' heaps.
 STATE_SETTINGS = {
@@ -26,15 +28,20 @@ POLL_SECONDS = 10
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The streaming queries of a job, not yet started, and a way to read the table that they keep."""
+    """The streaming queries of a job, not yet started, and a way to read the table that they keep.
+
+    ``prepare`` is called before each start, for work that no new batch would prompt.
+    """
 
     spark: SparkSession
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
+    prepare: Callable[[], None] = lambda: None
 
     def start(self, **trigger: object) -> list[StreamingQuery]:
         """Start or resume with a trigger such as ``processingTime="1 minute"``."""
-        with overridden(self.spark, STATE_SETTINGS):
+        self.prepare()
+        with overridden(self.spark, STATE_SETTINGS | lacking_defaults(self.spark)):
             return [writer.trigger(**trigger).start() for writer in self.writers]
 
     def run_available(self) -> DataFrame:
@@ -90,13 +97,23 @@ def watch_raw(spark: SparkSession, inbox: str, index: str = DEFAULT_INDEX) -> Da
 
     A file with a date neither in its rows nor in its path is no snapshot and is passed over.
     """
+    return _dated_by_path(watch(spark, inbox, STORED_RAW), index)
+
+
+def arrived_raw(spark: SparkSession, inbox: str, index: str, days: Collection[dt.date]) -> DataFrame:
+    """The rows that `watch_raw` gives, as a table. If the history has day folders, only those of ``days`` are read."""
+    folders = day_folders(spark, inbox, days) or [inbox]
+    stored = spark.read.schema(STORED_RAW).parquet(*folders, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return _dated_by_path(stored, index)
+
+
+def _dated_by_path(stored: DataFrame, index: str) -> DataFrame:
     path = decode_path(F.col("_metadata.file_path"))
     from_folders = {
         "indice": F.coalesce("indice", decode_path(partition_index(path))),
         "anomesdia": F.coalesce("anomesdia", partition_date(path)),
     }
-    rows = as_raw(watch(spark, inbox, STORED_RAW).withColumns(from_folders), index)
-    return rows.where(F.col("anomesdia").isNotNull())
+    return as_raw(stored.withColumns(from_folders), index).where(F.col("anomesdia").isNotNull())
 
 
 def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:

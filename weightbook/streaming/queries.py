@@ -5,10 +5,12 @@ Every call keeps its state and tables in a fresh folder and returns the table af
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weightbook.plans.trigger import REFINED_WITH_FILE
 from weightbook.schemas import REFINED
 from weightbook.scratch import new_folder
+from weightbook.sinks.catalog import open_refined, trial_lake
 from weightbook.sinks.folders import FolderTable
-from weightbook.sources.tables import Tables
+from weightbook.sources.tables import History, Tables
 from weightbook.streaming import arrivals, extraction, refinement
 from weightbook.streaming.job import replay
 
@@ -16,13 +18,25 @@ from weightbook.streaming.job import replay
 def refine_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined table, kept up to date as the raw files arrive."""
     folder = new_folder(spark, "on_arrival")
-    table = FolderTable(spark, f"{folder}/refined", REFINED)
-    return refinement.refine_on_arrival(Tables(spark, data_dir, replay).raw, folder, table).run_available()
+    table = FolderTable(spark, f"{folder}/refined", REFINED, bucketed=True)
+    return refinement.refine_on_arrival(*_arriving_files(spark, data_dir), folder, table).run_available()
 
 
 def stream_tier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on changes of size tier that still stand after all reruns."""
-    return refinement.tier_alerts(Tables(spark, data_dir, replay).raw, new_folder(spark, "alerts")).run_available()
+    return refinement.tier_alerts(*_arriving_files(spark, data_dir), new_folder(spark, "alerts")).run_available()
+
+
+def _arriving_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, History]:
+    return Tables(spark, data_dir, replay).raw, lambda _: Tables(spark, data_dir).raw
+
+
+def publish_from_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog table, kept up to date by the refine requests that the arrival messages make."""
+    lake, name = trial_lake(spark, "publishing")
+    table = open_refined(spark, lake, name, REFINED_WITH_FILE)
+    events, raw = Tables(spark, data_dir, replay).events, Tables(spark, data_dir).raw
+    return arrivals.publish_on_notification(events, lambda _: raw, lake, table).run_available()
 
 
 def stream_current_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from weightbook.functions.tiers import size_tier
 from weightbook.operators.backlog import Backlog, days_around, is_due
-from weightbook.operators.refinement import PUBLISHED_NAMES, day_before, holding_history, refine
-from weightbook.operators.snapshots import FILE, portfolios
-from weightbook.schemas import HOLDING, INDEX_DAY, RAW
-from weightbook.sinks.folders import FolderTable, by_bucket, by_month, partitions_of
+from weightbook.operators.joins import lookup_join
+from weightbook.operators.refinement import PUBLISHED_NAMES, day_before, refine
+from weightbook.operators.snapshots import FILE, current_first, portfolios, raw_files
+from weightbook.schemas import HOLDING, INDEX_DAY
+from weightbook.scratch import measure
+from weightbook.sinks.folders import FolderTable, by_index
+from weightbook.sinks.progress import Progress
+from weightbook.sources.tables import History
 from weightbook.streaming.job import StreamJob, for_each_batch
 
 ALERTS = (
@@ -24,33 +28,35 @@ SERVED = (
 )
 
 
-def _refining(files: DataFrame, folder: str, publish: Callable[[DataFrame, DataFrame], None]) -> DataStreamWriter:
+def _refining(
+    files: DataFrame, history: History, folder: str, publish: Callable[[DataFrame, DataFrame], None]
+) -> DataStreamWriter:
     """After each batch, pass ``publish`` the refined rows of its `Backlog` and the index-days that are due.
 
-    The rows received so far are the job's state. Being a table by day, it is read only around the batch's
-    days and never held in memory. A batch that is run twice leaves its rows twice, and they count once.
+    The job's state is a manifest of the files that have arrived. Rows are not copied: those of a new file and of
+    its neighbouring days are read from ``history``, the store that ``files`` is a stream of.
     """
-    received = FolderTable(files.sparkSession, f"{folder}/received", f"{RAW}, batch_id bigint")
+    manifest = Progress(files.sparkSession, f"{folder}/manifest")
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        days = received.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        nearby = received.read(days_around(days))
-        backlog = Backlog(nearby.groupBy(*FILE).agg(F.bool_or(F.col("batch_id") == batch_id).alias("is_new")))
+    def absorb(batch: DataFrame, _: int) -> None:
+        arrived, found = measure(raw_files(batch), days=F.collect_set("anomesdia"))
+        known = manifest.on_days(days_around(found.days))
+        seen = arrived.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+        backlog = Backlog(seen.groupBy(*FILE).agg(F.bool_or("is_new").alias("is_new")))
         if backlog.days:
-            is_copy = F.lag("anomesdia").over(holding_history()).eqNullSafe(F.col("anomesdia"))
-            rows = backlog.inputs(nearby).withColumnsRenamed(PUBLISHED_NAMES).withColumn("is_copy", is_copy)
-            publish(refine(rows.where(~F.col("is_copy"))), backlog.due)
+            publish(refine(backlog.inputs(history(backlog.days))), backlog.due)
+        manifest.append(arrived)
 
-    return for_each_batch(files, absorb, f"{folder}/checkpoint")
+    return for_each_batch(files.select(*FILE), absorb, f"{folder}/checkpoint")
 
 
-def refine_on_arrival(files: DataFrame, folder: str, table: FolderTable) -> StreamJob:
+def refine_on_arrival(files: DataFrame, history: History, folder: str, table: FolderTable) -> StreamJob:
     """Keep a refined table current. A file replaces its own index-day and corrects the next day's changes."""
 
     def publish(refined: DataFrame, due: DataFrame) -> None:
         table.upsert(refined.where(is_due()), INDEX_DAY, known_keys=due)
 
-    return StreamJob(files.sparkSession, [_refining(files, folder, publish)], table.read)
+    return StreamJob(files.sparkSession, [_refining(files, history, folder, publish)], table.read)
 
 
 def tier_changes(refined: DataFrame) -> DataFrame:
@@ -62,29 +68,40 @@ def tier_changes(refined: DataFrame) -> DataFrame:
     )
 
 
-def tier_alerts(files: DataFrame, folder: str) -> StreamJob:
+def tier_alerts(files: DataFrame, history: History, folder: str) -> StreamJob:
     """Keep ``folder/alerts`` equal to `tier_changes`, withdrawing what reruns and late files disprove."""
-    alerts = FolderTable(files.sparkSession, f"{folder}/alerts", ALERTS, by_month())
+    alerts = FolderTable(files.sparkSession, f"{folder}/alerts", ALERTS, bucketed=True)
 
     def correct(refined: DataFrame, due: DataFrame) -> None:
         alerts.replace_groups(tier_changes(refined).where(is_due()), INDEX_DAY, scope=due)
 
-    return StreamJob(files.sparkSession, [_refining(files, folder, correct)], alerts.read)
+    return StreamJob(files.sparkSession, [_refining(files, history, folder, correct)], alerts.read)
 
 
 def current_portfolios(files: DataFrame, folder: str) -> StreamJob:
     """Keep each index's current file in the serving table ``folder/portfolios``.
 
     Served rows remember their file, so they simply compete with each batch. That also joins up a file
-    whose rows come in several batches, and needs no history.
+    whose rows come in several batches, and needs no history. Only the buckets that gain a row are rewritten.
     """
-    served = FolderTable(files.sparkSession, f"{folder}/portfolios", SERVED, by_bucket())
-    raw_names = {published: name for name, published in PUBLISHED_NAMES.items()}
+    path = f"{folder}/portfolios"
+    served = FolderTable(files.sparkSession, path, SERVED, by_index(files.sparkSession, path))
+
+    def stored(buckets: list[int]) -> DataFrame:
+        raw_names = {published: name for name, published in PUBLISHED_NAMES.items()}
+        return served.read(buckets).withColumnsRenamed(raw_names).drop("nivel_participacao")
 
     def serve(batch: DataFrame, _: int) -> None:
-        stored = served.read(partitions_of(batch, served.partitioning))
-        contenders = stored.withColumnsRenamed(raw_names).select(*batch.columns).union(batch)
-        current = portfolios(contenders).withColumnsRenamed(PUBLISHED_NAMES).dropDuplicates(HOLDING)
-        served.replace_partitions(current.withColumn("nivel_participacao", size_tier(F.col("part_pct"))))
+        offered, touched = measure(portfolios(batch), buckets=served.partitioning.values)
+        rivals = stored(touched.buckets)
+        standing = rivals.groupBy("indice").agg(F.min(current_first()).alias("standing"))
+        is_current = F.coalesce(current_first() <= F.col("standing"), F.lit(True))
+        winners = lookup_join(offered, standing, ["indice"], "left").where(is_current).drop("standing")
+        unserved = winners.join(rivals, [*FILE, "codigo"], "left_anti")
+        gained, changed = measure(unserved, buckets=served.partitioning.values)
+        if changed.buckets:
+            current = portfolios(stored(changed.buckets).unionByName(gained)).withColumnsRenamed(PUBLISHED_NAMES)
+            tiered = current.dropDuplicates(HOLDING).withColumn("nivel_participacao", size_tier(F.col("part_pct")))
+            served.replace_partitions(tiered)
 
     return StreamJob(files.sparkSession, [for_each_batch(files, serve, f"{folder}/checkpoint")], served.read)
