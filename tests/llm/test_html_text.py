@@ -31,6 +31,10 @@ LAYOUTS = {
     "title box": "<article>" + STORY.replace("<h1>Title</h1>", "<header><h1>Title</h1>By someone</header>"),
     "title outside": f"<nav>{LINKS}</nav>" + STORY.replace("</h1>", '</h1><div class="body">') + "</div><div>Ours</div>",
     "in parts": '<div class="part">' + STORY.replace("<p>Yes", '</div><div>Buy now</div><div class="part"><p>Yes'),
+    "wrapped paragraphs": f"<div>{LINKS}</div><div>{re.sub('<p>.*?</p>', lambda p: f'<div>{p[0]}</div>', STORY)}</div>",
+    "site title": f"<div><h1>Site</h1><p>Our motto</p></div>{LINKS}<div class='x'>{STORY.replace('h1', 'h2')}</div>",
+    "remarks inside": f"<div>{STORY}" + f'<div><a href="/reader">Reader</a><p>{prose(4, 20)}</p></div>' * 3 + "</div>",
+    "misnamed wrapper": f'<div class="sidebar-left"><div class="sidebar">Ours</div><div>{STORY}</div></div>',
     "divisions": f"<div>{LINKS}</div><div>{re.sub('(h1|p)>', 'div>', STORY)}</div><div>{LINKS}</div><div>Ours</div>",
 }
 

@@ -61,8 +61,10 @@ ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 KERNEL_RADIUS = 2
 KERNEL = np.exp(-0.5 * np.arange(-KERNEL_RADIUS, KERNEL_RADIUS + 1) ** 2)
-# A region that is built like the best one continues it if it has at least this share of its dense text.
+# A region that is built like the best one continues it if it has at least this share of its weight.
 SEQUEL_SHARE = 0.2
+# What a region's text counts for if it is not dense, and if the region holds the page's title too.
+SPARSE_WEIGHT, TITLED_WEIGHT = 0.25, 8
 
 
 class Element:
@@ -87,10 +89,33 @@ class Element:
         is_title_box = marks == {"header"} and bool(self.article or self.in_main or words & CONTENT_WORDS)
         self.in_title_box = is_title_box or bool(parent and parent.in_title_box)
         self.furniture = bool(marks) and not is_title_box
-        is_container = tag in CONTAINERS and not self.in_title_box and (tag != "section" or bool(attributes))
-        self.container = self if is_container or not parent else parent.container
+        self.may_contain = tag in CONTAINERS and not self.in_title_box and (tag != "section" or bool(attributes))
+        self.container = self
         self.holds_content = self.is_main or (tag == "h1" and self.article is not None)
-        self.n_lines = 0
+        self.holds_title = tag == "h1"
+        self.n_lines = self.n_paragraphs = self.n_wrapped = self.n_chars = 0
+
+    def report_to_parent(self) -> None:
+        """Pass on what has been found in this element. Its children must have done so already."""
+        parent = self.parent
+        parent.holds_content |= self.holds_content
+        parent.holds_title |= self.holds_title
+        parent.n_lines += self.n_lines
+        parent.n_paragraphs += self.n_paragraphs
+        parent.n_wrapped += self.may_contain and self.n_lines == self.n_paragraphs == 1
+        parent.n_chars += self.n_chars
+
+    def settle(self, page_chars: int) -> None:
+        """Decide what this element is, once all have reported and its parent is settled.
+
+        Whatever its name, a wrapper around the content is no furniture. Where most lines are paragraphs in
+        wrappers of their own, those wrappers are no containers.
+        """
+        parent = self.parent
+        holds_story = self.holds_title and self.n_paragraphs > 1 and 2 * self.n_chars > page_chars
+        self.furniture = (self.furniture or parent.furniture) and not (self.holds_content or holds_story)
+        is_wrapper = self.n_lines == 1 and parent.n_wrapped > 1 and 2 * parent.n_wrapped >= parent.n_lines
+        self.container = self if self.may_contain and not is_wrapper else parent.container
 
 
 def _is_invisible(attributes: dict[str, str | None]) -> bool:
@@ -127,10 +152,14 @@ class Line(NamedTuple):
         return 0.0 if self.is_furniture else (len(self.text) - 0.9 * self.link_chars) / max(self.n_tags, 1)
 
     @property
-    def region(self) -> Element:
-        """The article or container that the line belongs to. A block of just this line is no container."""
+    def container(self) -> Element:
+        """The nearest container around the line. A block of just this line is none."""
         block = self.element.block
-        return self.element.article or (block.parent if block.n_lines == 1 and block.parent else block).container
+        return (block.parent if block.n_lines == 1 and block.parent else block).container
+
+    @property
+    def region(self) -> Element:
+        return self.element.article or self.container
 
 
 class LineReader(HTMLParser):
@@ -150,11 +179,10 @@ class LineReader(HTMLParser):
         self.close()
         self._end_line()
         for element in reversed(self._elements):
-            element.parent.n_lines += element.n_lines
-            element.parent.holds_content |= element.holds_content
-        # Whatever its name, a wrapper around the declared content is no furniture.
+            element.report_to_parent()
+        page_chars = sum(len(line.text) for line in self._lines)
         for element in self._elements:
-            element.furniture = (element.furniture or element.parent.furniture) and not element.holds_content
+            element.settle(page_chars)
         return self._lines
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -202,8 +230,11 @@ class LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self._lines.append(Line(text, self._link_chars, self._n_tags, self._line_start))
-            self._line_start.n_lines += 1
+            element = self._line_start
+            self._lines.append(Line(text, self._link_chars, self._n_tags, element))
+            element.n_lines += 1
+            element.n_paragraphs += element.block.tag == "p"
+            element.n_chars += len(text)
             self._n_tags = 0
         self._parts, self._link_chars = [], 0
 
@@ -222,21 +253,40 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
 
 
 def _content_regions(lines: list[Line], dense: list[bool]) -> set[Element]:
-    """The region with a title and text of its own, or else with the most dense text, and those that continue it."""
+    """The article with a title or else the region with the most dense text, and the regions that continue it."""
     weights: Counter[Element] = Counter()
-    titled, worded = set(), set()
     for line, is_dense in zip(lines, dense):
-        region, tag = line.region, line.element.block.tag
-        weights[region] += len(line.text) * is_dense
-        if tag == "h1":
-            titled.add(region)
-        if region.article or (tag == "p" and region.parent):
-            worded.add(region)
-    best = max(weights, key=lambda region: (region in titled and region in worded, weights[region]))
+        weights[line.region] += len(line.text) * (1 if is_dense else SPARSE_WEIGHT)
+    titled = {line.region for line in lines if line.element.block.tag == "h1"}
+
+    def merit(region: Element) -> tuple[bool, float]:
+        is_titled = region in titled and region.parent is not None and region.n_lines > 1
+        return region in titled and region.article is not None, weights[region] * (TITLED_WEIGHT if is_titled else 1)
+
+    best = max(weights, key=merit)
     # Without a class, the same place in the page is weak evidence of being the same kind of thing.
-    least = 0 if best.classes else max(SEQUEL_SHARE * weights[best], 1)
+    least = 0 if best.classes else SEQUEL_SHARE * weights[best]
     alike = {region for region in weights if region.path == best.path and weights[region] >= least}
-    return {best} if best in titled and not best.classes else alike | {best}
+    return {best} if best in titled and not best.classes else alike
+
+
+def _trimmed(inside: dict[int, Line], dense: list[bool]) -> list[int]:
+    """The lines of the content regions, from the first to the last that is sure to be part of the article.
+
+    Smoothing wears down a region's edges, so sparse lines count if they are built like its text. A small box with a
+    paragraph or two under a name, which is how readers' remarks look, does not.
+    """
+    dense_paths = {line.element.block.path for at, line in inside.items() if dense[at]}
+    n_chars = sum(len(line.text) for line in inside.values())
+    n_prose = Counter(line.container for line in inside.values() if line.element.block.tag in PROSE)
+
+    def is_sure(line: Line) -> bool:
+        block, box = line.element.block, line.container
+        is_remark = 0 < box.n_paragraphs == n_prose[box] < min(box.n_lines, 3) and 2 * box.n_chars < n_chars
+        return bool(block.article or block.tag in PROSE or block.path in dense_paths) and not is_remark
+
+    sure = [at for at, line in inside.items() if is_sure(line)]
+    return [at for at in inside if not sure or sure[0] <= at <= sure[-1]]
 
 
 def _lies_in(element: Element | None, known: dict[Element | None, bool]) -> bool:
@@ -257,14 +307,10 @@ def main_text(html: str) -> str:
     lines = [line for line, ratio in zip(every_line, ratios) if ratio]
     dense = dense_lines(ratios)[ratios > 0].tolist()
     known = {None: False} | dict.fromkeys(_content_regions(lines, dense), True)
-    blocks = {at: line.element.block for at, line in enumerate(lines) if _lies_in(line.element, known)}
-
-    # Smoothing wears down a region's edges, so sparse lines there stay if they are built like its text.
-    dense_paths = {block.path for at, block in blocks.items() if dense[at]}
-    sure = [at for at, block in blocks.items() if block.article or block.tag in PROSE or block.path in dense_paths]
-    kept = [at for at in blocks if not sure or sure[0] <= at <= sure[-1]]
-    if kept[0] and lines[kept[0] - 1].element.block.tag == "h1" and all(blocks[at].tag != "h1" for at in kept):
-        kept.insert(0, kept[0] - 1)
+    kept = _trimmed({at: line for at, line in enumerate(lines) if _lies_in(line.element, known)}, dense)
+    if lines[kept[0]].element.block.tag not in HEADINGS:
+        # The title may stand just outside the region, perhaps with a byline after it.
+        kept[:0] = [at for at in range(max(kept[0] - 2, 0), kept[0]) if lines[at].element.block.tag == "h1"][-1:]
     return " ".join(lines[at].text for at in kept)
 
 
