@@ -13,7 +13,6 @@ from weightbook.sources.tables import read_table
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
 }
@@ -47,7 +46,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9 or more, and the group that they put it in."""
-    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    # Vectors are read in whichever precision they are stored.
+    return embedding_dedup.near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
