@@ -63,7 +63,8 @@ def test_two_days_from_the_service_to_sql(spark, run, lake, table_name, tmp_path
     assert tuples(spark.read.parquet(f"{lake}/run_alerts"), "started_at", "outcome") == [(at(3), "no_data")]
     (tmp_path / "1").write_text(body("A"))
     run(f"retry --lake {lake} --index IX --service-url {tmp_path}? --started-at {at(3, 4).isoformat()}")
-    assert tuples(spark.read.parquet(f"{lake}/retried/raw"), "anomesdia", "complete") == [(day(3), True)]
+    run(f"extract --lake {lake}")
+    assert f"|{day(3)}|succeeded|1|1|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_an_announced_file_is_all_that_refine_needs(spark, run, lake, table_name, plain_history):

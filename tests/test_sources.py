@@ -11,10 +11,12 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.builders import PLAIN_FILE, at, body, day, deliver, frame
 from tests.comparison import assert_rows, tuples
 from weightbook import schemas
+from weightbook.audits.extraction import retry_plan
 from weightbook.operators.refinement import refine_range
 from weightbook.plans import extract, retries
 from weightbook.sources import paged, transport
@@ -61,32 +63,43 @@ def test_each_index_is_fetched_up_to_its_first_failed_or_empty_page(spark, lake,
     ]
 
 
-def test_a_restart_asks_only_for_the_pages_that_are_missing_or_failed(any_session, lake, tmp_path):
+@pytest.fixture
+def outage(spark, tmp_path) -> tuple[DataFrame, paged.Fetcher, paged.Fetcher]:
+    """Two feeds, the service while one of them is down, and the service afterwards, which logs to ``retry``."""
     pages = {"SHORT": 2, "DOWN": 3}
-    feeds = frame(any_session, schemas.FEEDS, [(index, None, None, None, None) for index in pages])
-    for name in ("outage", "restart"):
-        fetch = partial(paged.fetch_until_end, get=service(tmp_path / name, pages, is_down=name == "outage"))
+    feeds = frame(spark, schemas.FEEDS, [(index, None, None, None, None) for index in pages])
+    states = service(tmp_path / "outage", pages), service(tmp_path / "retry", pages, is_down=False)
+    return feeds, *(partial(paged.fetch_until_end, get=get) for get in states)
+
+
+def test_a_restart_asks_only_for_the_pages_that_are_missing_or_failed(outage, lake, tmp_path):
+    feeds, *states = outage
+    for fetch in states:
         fetched = extract.collect(feeds, lake, fetch, "service/", at(1))
-    assert (tmp_path / "restart").read_text().splitlines() == ["DOWN 2", "DOWN 3", "DOWN 4"]
+    assert (tmp_path / "retry").read_text().splitlines() == ["DOWN 2", "DOWN 3", "DOWN 4"]
     outcomes = tuples(fetched.where("indice = 'DOWN'"), "page", "outcome")
     assert outcomes == [(1, "ok"), (2, "ok"), (3, "ok"), (4, "empty")]
 
 
-def test_a_retry_resumes_at_the_failed_page_and_leaves_complete_days_alone(spark, lake, tmp_path):
-    pages = {"SHORT": 2, "DOWN": 3}
-    feeds = frame(spark, schemas.FEEDS, [(index, None, None, None, None) for index in pages])
-    outage, recovered = (
-        partial(paged.fetch_until_end, get=service(tmp_path / name, pages, is_down=name == "outage"))
-        for name in ("outage", "retry")
-    )
-    incomplete = retries.retry_day(feeds, lake, outage, "service/", at(1))
+def test_a_further_attempt_resumes_at_the_failed_page_and_leaves_complete_days_alone(spark, outage, lake, tmp_path):
+    feeds, down, recovered = outage
+    first, second = (paged.start_runs(feeds, at(1, hour)) for hour in (3, 4))
+    incomplete = retries.collect_with_retry(first, down, f"{lake}/pages", lake, feeds, "service/")
     assert tuples(incomplete, "indice", "resume_page", "has_rows") == [("DOWN", 2, True)]
-    for _ in range(2):
-        assert retries.retry_day(feeds, lake, recovered, "service/", at(1, 4)).isEmpty()
+    assert retries.collect_with_retry(first.union(second), recovered, f"{lake}/pages", lake, None, "service/").isEmpty()
     assert (tmp_path / "retry").read_text().splitlines() == ["DOWN 2", "DOWN 3", "DOWN 4"]
-    rows = retries.assembled_folder(spark, f"{lake}/retried").read()
+    rows = retries.assembled_folder(spark, lake).read()
     assert tuples(rows, "indice", "page", "n_attempts", "complete") == [("DOWN", 1, 2, True), ("SHORT", 1, 1, True)]
-    assert refine_range(read_raw(spark, f"{lake}/retried/raw")).count() == 2
+    assert refine_range(read_raw(spark, f"{lake}/raw")).count() == 2
+
+
+def test_carrying_out_the_retry_plan_gives_a_complete_run(spark, outage, lake, tmp_path):
+    feeds, down, recovered = outage
+    extract.collect(feeds, lake, down, "service/", at(1))
+    retries.carry_out_plan(feeds, lake, recovered, "service/", at(1, 4))
+    assert (tmp_path / "retry").read_text().splitlines() == ["DOWN 2", "DOWN 3", "DOWN 4"]
+    tables = Tables(spark, lake)
+    assert tables.runs.count() == 3 and retry_plan(tables.runs, tables.responses).isEmpty()
 
 
 def test_a_failed_page_is_stored_like_any_other_and_only_once(spark, lake, tmp_path):

@@ -31,7 +31,6 @@ from weightbook.plans import trigger
 from weightbook.queries import QUERIES
 from weightbook.settings import INDEX_BUCKETS, overridden
 from weightbook.sinks.catalog import open_refined
-from weightbook.sources.tables import History
 from weightbook.streaming import arrivals, extraction, refinement
 from weightbook.streaming.job import StreamJob, arrived_raw, for_each_batch, replay, watch
 
@@ -66,14 +65,14 @@ def feeder(spark, tmp_path, lake) -> Callable[..., Feed]:
 
 
 @pytest.fixture
-def delivered(spark, tmp_path) -> History:
-    """The raw files that a `feeder` has delivered."""
-    return partial(arrived_raw, spark, str(tmp_path / "inbox0"), "IX")
+def delivered(spark, tmp_path) -> Callable[[DataFrame], refinement.Arrivals]:
+    """Pairs a stream with the raw files that a `feeder` has delivered."""
+    return partial(refinement.Arrivals, history=partial(arrived_raw, spark, str(tmp_path / "inbox0"), "IX"))
 
 
 def test_late_files_and_reruns_correct_the_refined_table(spark, feeder, delivered, lake, table_name):
     table = open_refined(spark, lake, table_name)
-    feed = feeder(lambda files, folder: refinement.refine_on_arrival(files, delivered, folder, table), schemas.RAW)
+    feed = feeder(lambda files, folder: refinement.refine_on_arrival(delivered(files), folder, table), schemas.RAW)
 
     def changes(rows: DataFrame) -> list[tuple]:
         return [(when.day, *rest) for when, *rest in tuples(rows, "anomesdia", "ticker", "diff_part_pct")]
@@ -92,7 +91,7 @@ def test_late_files_and_reruns_correct_the_refined_table(spark, feeder, delivere
 def test_a_late_file_rewrites_only_its_own_bucket_of_two_days(spark, feeder, delivered, lake, table_name):
     with overridden(spark, {INDEX_BUCKETS.key: 4}):
         table = open_refined(spark, lake, table_name)
-    feed = feeder(lambda files, folder: refinement.refine_on_arrival(files, delivered, folder, table), schemas.RAW)
+    feed = feeder(lambda files, folder: refinement.refine_on_arrival(delivered(files), folder, table), schemas.RAW)
     feed([row for nth in range(20) for number in (1, 2, 3) for row in raw_file(number, {"A": 1.0}, f"I{nth}")])
     before = data_files(f"{lake}/refined")
     rows = feed(raw_file(1, {"A": 3.0}, "I0", "b", at(9)))
@@ -119,7 +118,7 @@ def test_notifications_reach_the_catalog_table_once_even_after_a_stop(spark, fee
 
 
 def test_an_alert_is_raised_corrected_and_withdrawn(feeder, delivered):
-    feed = feeder(lambda files, folder: refinement.tier_alerts(files, delivered, folder), schemas.RAW)
+    feed = feeder(lambda files, folder: refinement.tier_alerts(delivered(files), folder), schemas.RAW)
     shown = "anomesdia", "from_tier", "to_tier"
     assert tuples(feed(raw_file(1, {"A": 0.1}) + raw_file(2, {"A": 2.0})), *shown) == [(day(2), "pequena", "grande")]
     corrected = feed(raw_file(1, {"A": 1.0}, name="b", written=at(3)), repeat_last_batch=True)

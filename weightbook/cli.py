@@ -16,7 +16,6 @@ from weightbook import schemas
 from weightbook.audits import reports
 from weightbook.functions.dates import within, zoneless
 from weightbook.models import exits, factors, file_anomalies, next_day, segments, training
-from weightbook.operators.pages import dated_runs
 from weightbook.operators.refinement import ONE_DAY, refine_range
 from weightbook.plans import daily, extract, recovery, refine, retraction, retries, trigger, upkeep, versions
 from weightbook.plans.run_log import RunLog
@@ -114,6 +113,11 @@ def _history(spark: SparkSession, args: Arguments) -> History:
     return lambda days: retraction.without_withdrawn(arrived_raw(spark, args.raw, args.index, days), args.lake)
 
 
+def _arrivals(spark: SparkSession, args: Arguments) -> refinement.Arrivals:
+    withdrawn = retraction.withdrawn_files(spark, args.lake)
+    return refinement.Arrivals(watch_raw(spark, args.raw, args.index), _history(spark, args), withdrawn)
+
+
 def _feeds(spark: SparkSession, args: Arguments, max_pages: int | None = None) -> DataFrame:
     if args.feeds:
         return read_table(spark, args.feeds, schemas.FEEDS)
@@ -125,6 +129,12 @@ def _rows_by_day(rows: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("anomesdia"))
 
 
+def _page_totals(pages: DataFrame) -> DataFrame:
+    if n_truncated := pages.where("truncated").count():
+        LOG.warning("%d of the runs are truncated: they reached max_pages before their last page.", n_truncated)
+    return pages.groupBy("outcome", "truncated").agg(F.count("*").alias("n_pages"), F.sum("n_items").alias("n_items"))
+
+
 def _judged(report: DataFrame, lake: str) -> DataFrame:
     """Log an extract report and sum up its latest day. The job has failed if an index got no rows on that day."""
     RunLog(report.sparkSession, lake).add_extract_runs(report)
@@ -145,18 +155,15 @@ def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
     get = transport.retrying(transport.http_get, args.attempts)
     fetch = partial(paged.fetch_all if args.all_pages else paged.fetch_until_end, get=get)
     feeds, started_at = _feeds(spark, args, args.max_pages), args.started_at or transport.utc_now()
-    pages = extract.collect(feeds, args.lake, fetch, args.service_url, started_at, args.all_pages)
-    if n_truncated := pages.where("truncated").count():
-        LOG.warning("%d of the runs are truncated: they reached max_pages before their last page.", n_truncated)
-    return pages.groupBy("outcome", "truncated").agg(F.count("*").alias("n_pages"), F.sum("n_items").alias("n_items"))
+    return _page_totals(extract.collect(feeds, args.lake, fetch, args.service_url, started_at, args.all_pages))
 
 
 @command("retry", "lake service-url", "feeds index attempts started-at")
 def _retry(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Resume today's incomplete indices where they failed, and keep the day's snapshots in LAKE/retried/raw."""
+    """Carry out today's retry plan: resume each incomplete index at the page where its last run stopped."""
     feeds, started_at = _feeds(spark, args), args.started_at or transport.utc_now()
     fetch = partial(paged.fetch_until_end, get=transport.retrying(transport.http_get, args.attempts))
-    return retries.retry_day(feeds, args.lake, fetch, args.service_url, started_at)
+    return _page_totals(retries.carry_out_plan(feeds, args.lake, fetch, args.service_url, started_at))
 
 
 @command("extract", "lake", "runs responses since")
@@ -323,8 +330,7 @@ def _stream_extract(spark: SparkSession, args: Arguments) -> StreamJob:
 @command("stream-refine", "lake raw", "index table by-ticker every")
 def _stream_refine(spark: SparkSession, args: Arguments) -> StreamJob:
     """Keep the refined table up to date as raw files arrive."""
-    files = watch_raw(spark, args.raw, args.index)
-    return refinement.refine_on_arrival(files, _history(spark, args), f"{args.lake}/on_arrival", _refined(spark, args))
+    return refinement.refine_on_arrival(_arrivals(spark, args), f"{args.lake}/on_arrival", _refined(spark, args))
 
 
 @command("stream-publish", "lake events raw", "index table by-ticker every")
@@ -337,7 +343,7 @@ def _stream_publish(spark: SparkSession, args: Arguments) -> StreamJob:
 @command("stream-alerts", "lake raw", "index every")
 def _stream_alerts(spark: SparkSession, args: Arguments) -> StreamJob:
     """Keep a table of the constituents that changed size tier."""
-    return refinement.tier_alerts(watch_raw(spark, args.raw, args.index), _history(spark, args), f"{args.lake}/tiers")
+    return refinement.tier_alerts(_arrivals(spark, args), f"{args.lake}/tiers")
 
 
 @command("stream-portfolios", "lake raw", "index every")

@@ -6,13 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weightbook.audits.extraction import retry_plan
 from weightbook.functions.addresses import SERVICE_URL
+from weightbook.functions.dates import zoneless
 from weightbook.operators.joins import lookup, lookup_join
-from weightbook.operators.pages import clean_items, dated_runs, decode_pages, is_good, keep_first, page_items
+from weightbook.operators.pages import PAGE, clean_items, dated_runs, decode_pages, is_good, keep_first, page_items
 from weightbook.operators.running import running_sums
 from weightbook.plans.extract import run_table, start_runs
-from weightbook.schemas import EXTRACTED, FEEDS, INDEX_DAY, RESPONSES
-from weightbook.scratch import measure
+from weightbook.schemas import EXTRACTED, FEEDS, INDEX_DAY
+from weightbook.scratch import materialize, measure
 from weightbook.sinks.folders import FolderTable, by_month, store
 from weightbook.sources import paged
 
@@ -56,7 +58,7 @@ def collect_with_retry(
     )
     of_attempts = lookup_join(pages.read(found.days).where(is_good()), used, ["run_id", *INDEX_DAY], spread_by="page")
     read = of_attempts.where("page >= first_page AND page < next_page")
-    items = clean_items(page_items(decode_pages(read.select("run_id", "page", *INDEX_DAY, "status", "body"))))
+    items = clean_items(page_items(decode_pages(read.select(*PAGE, *INDEX_DAY, "status", "body"))))
     rows = keep_first(items, INDEX_DAY).withColumnRenamed("run_id", "read_by")
     snapshots = lookup_join(rows, outcomes, INDEX_DAY, spread_by="codigo")
     assembled_folder(spark, folder).upsert(snapshots, INDEX_DAY, known_keys=outcomes.where("resume_page > 1"))
@@ -65,22 +67,21 @@ def collect_with_retry(
     return store(incomplete, f"{folder}/incomplete", INDEX_DAY, by_month(), scope=outcomes)
 
 
-def retry_day(feeds: DataFrame, lake: str, fetch: paged.Fetcher, service_url: str, now: dt.datetime) -> DataFrame:
-    """Make one more attempt at whatever today's runs of some feeds have left unread, which is their retry plan.
+def carry_out_plan(feeds: DataFrame, lake: str, fetch: paged.Fetcher, service_url: str, now: dt.datetime) -> DataFrame:
+    """Start a run for each of ``feeds`` that is in today's `retry_plan`. Returns what `paged.collect_pages` does.
 
-    Earlier runs and attempts are only replayed from ``lake/pages``. The new ones, which start in the middle, are
-    kept apart from the ordinary runs in ``lake/retried``, with the results of `collect_with_retry`.
+    A new run inherits the pages that the last one read and asks only for the rest. To the other jobs it is an
+    ordinary run, and the newest of its day. Earlier days cannot be retried, as the service knows only today.
     """
-    spark, folder = feeds.sparkSession, f"{lake}/retried"
-    new_runs, no_answers = start_runs(feeds, folder, now), spark.createDataFrame([], RESPONSES)
-
-    def fetch_new(requests: DataFrame) -> DataFrame:
-        past = paged.fetch_from_log(requests.join(new_runs, "run_id", "left_anti"), no_answers)
-        return fetch(requests.join(new_runs, "run_id", "left_semi")).unionByName(past)
-
-    runs = run_table(spark, lake).read().union(run_table(spark, folder).read())
-    todays = runs.where(F.col("started_at").cast("date") == now.date()).join(feeds, "indice", "left_semi")
-    return collect_with_retry(todays, fetch_new, f"{lake}/pages", folder, feeds, service_url)
+    spark, today = feeds.sparkSession, now.date()
+    pages, started = paged.page_table(spark, f"{lake}/pages"), F.col("started_at")
+    earlier = run_table(spark, lake).read().where((started.cast("date") == today) & (started < zoneless(now)))
+    plan = materialize(retry_plan(earlier, pages.read([today]).select(*PAGE, "status", "body")))
+    runs = start_runs(feeds.join(plan, "indice", "left_semi"), lake, now)
+    heirs = plan.join(runs, "indice").select("last_run_id", "run_id", "resume_page")
+    read = lookup_join(pages.read([today]).withColumnRenamed("run_id", "last_run_id"), heirs, ["last_run_id"])
+    pages.append_missing(read.where(F.col("page") < F.col("resume_page")), PAGE)
+    return paged.collect_pages(feeds, runs, fetch, pages.path, service_url)
 
 
 def _make_attempts(attempts: DataFrame, collector: paged.Collector) -> DataFrame:

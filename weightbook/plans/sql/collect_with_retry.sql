@@ -11,11 +11,13 @@ WITH RECURSIVE attempts AS (
     SELECT indice, anomesdia, attempt, 1 FROM attempts WHERE attempt = 1
     UNION ALL
     SELECT indice, anomesdia, attempt + if(is_good, 0, 1), page + if(is_good, 1, 0)
-    FROM steps JOIN attempts USING (indice, anomesdia, attempt) LEFT JOIN answers USING (indice, anomesdia, attempt, page)
+    FROM steps JOIN attempts USING (indice, anomesdia, attempt)
+    LEFT JOIN answers USING (indice, anomesdia, attempt, page)
     WHERE is_end IS NOT TRUE
 ), asked AS (
     SELECT *, max(attempt) OVER day AS n_attempts, bool_or(is_end IS TRUE) OVER day AS complete
-    FROM steps JOIN attempts USING (indice, anomesdia, attempt) LEFT JOIN answers USING (indice, anomesdia, attempt, page)
+    FROM steps JOIN attempts USING (indice, anomesdia, attempt)
+    LEFT JOIN answers USING (indice, anomesdia, attempt, page)
     WINDOW day AS (PARTITION BY indice, anomesdia)
 )
 SELECT indice, anomesdia, codigo, acao, tipo, coalesce(quantity, 0) AS qtde_teorica, coalesce(weight, 0) AS part_pct,

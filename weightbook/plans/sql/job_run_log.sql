@@ -1,6 +1,8 @@
 -- The runs of the three jobs, from what their own queries say of them.
 WITH refined AS (
-    SELECT event_id, count(*) AS n_rows, count(DISTINCT anomesdia) AS n_days FROM (${refine_triggered_runs}) GROUP BY ALL
+    SELECT event_id, count(*) AS n_rows, count(DISTINCT anomesdia) AS n_days
+    FROM (${refine_triggered_runs})
+    GROUP BY ALL
 ), runs(job, run_id, started_at, outcome, n_rows) AS (
     SELECT 'extract', run_id, started_at,
            CASE WHEN n_rows = 0 THEN 'no_data' WHEN stop_reason = 'empty' THEN 'ok' ELSE 'cut_short' END, n_rows

@@ -70,7 +70,7 @@ def publish_requests(history: History, lake: str, table: FolderTable) -> DataFra
         located = lookup_join(pending, files, ["file_path"], "left").withColumn("error", error)
         decided, found = measure(located, days=F.collect_set("anomesdia"))
         earlier = outcomes.read().where(F.col("anomesdia").isin(days_around(found.days)))
-        _publish_files(_due_files(decided, earlier), files, raw, table)
+        _publish_files(_due_files(decided, earlier.join(files, "file_path", "left_semi")), files, raw, table)
         outcomes.append(decided)
     return outcomes.read()
 

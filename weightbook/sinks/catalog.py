@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from weightbook.schemas import REFINED
 from weightbook.scratch import measure, new_folder
 from weightbook.settings import SHUFFLE_PARTITIONS, overridden
-from weightbook.sinks.folders import FolderTable, partitions_of
+from weightbook.sinks.folders import BUCKET, FolderTable, by_bucket, partitions_of
 from weightbook.storage import matches, path_exists, qualified
 
 # The name under which the refined rows are published.
@@ -42,6 +42,10 @@ class CatalogTable(FolderTable):
 
     def _publish(self) -> list[StructField]:
         """Bring the catalog up to date, and return the columns that other jobs have added."""
+        if self.spark.catalog.tableExists(self.name):
+            # A table that is still empty shows its number of buckets only here.
+            named = [column for column in self.spark.table(self.name).columns if column.startswith(BUCKET)]
+            self.levels[1:] = [by_bucket(int(column.removeprefix(BUCKET))) for column in named]
         buckets = [StructField(level.name, IntegerType()) for level in self.levels[1:]]
         return self._register(self.name, buckets, [level.name for level in self.levels])
 

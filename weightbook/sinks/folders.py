@@ -139,10 +139,9 @@ class FolderTable:
         """
         days = self.replace_partitions(rows)
         first, last = first or min(days, default=dt.date.max), last or max(days, default=dt.date.min)
-        for leaf in self._stored_leaves(["*"]):
-            day = dt.date.fromisoformat(leaf.split("/")[0].partition("=")[2])
-            if first <= day <= last and day not in days:
-                self._clear(leaf)
+        stored = {dt.date.fromisoformat(path.rpartition("=")[2]) for path in matches(self.spark, self._folders(["*"]))}
+        for leaf in self._stored_leaves([day for day in stored - days if first <= day <= last]):
+            self._clear(leaf)
 
     def upsert(self, rows: DataFrame, key: list[str], known_keys: DataFrame | None = None) -> None:
         """Replace the stored rows of every key that occurs in ``rows``. Other leaves are not touched.

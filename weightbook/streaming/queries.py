@@ -10,7 +10,7 @@ from weightbook.schemas import REFINED
 from weightbook.scratch import new_folder
 from weightbook.sinks.catalog import open_refined, trial_lake
 from weightbook.sinks.folders import FolderTable
-from weightbook.sources.tables import History, Tables
+from weightbook.sources.tables import Tables
 from weightbook.streaming import arrivals, extraction, refinement
 from weightbook.streaming.job import replay
 
@@ -19,16 +19,17 @@ def refine_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined table, kept up to date as the raw files arrive."""
     folder = new_folder(spark, "on_arrival")
     table = FolderTable(spark, f"{folder}/refined", REFINED, bucketed=True)
-    return refinement.refine_on_arrival(*_arriving_files(spark, data_dir), folder, table).run_available()
+    return refinement.refine_on_arrival(_arriving_files(spark, data_dir), folder, table).run_available()
 
 
 def stream_tier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on changes of size tier that still stand after all reruns."""
-    return refinement.tier_alerts(*_arriving_files(spark, data_dir), new_folder(spark, "alerts")).run_available()
+    return refinement.tier_alerts(_arriving_files(spark, data_dir), new_folder(spark, "alerts")).run_available()
 
 
-def _arriving_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, History]:
-    return Tables(spark, data_dir, replay).raw, lambda _: Tables(spark, data_dir).raw
+def _arriving_files(spark: SparkSession, data_dir: str) -> refinement.Arrivals:
+    raw = Tables(spark, data_dir).raw
+    return refinement.Arrivals(Tables(spark, data_dir, replay).raw, history=lambda _: raw)
 
 
 def publish_from_notifications(spark: SparkSession, data_dir: str) -> DataFrame:

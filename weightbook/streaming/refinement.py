@@ -1,6 +1,7 @@
 """Streams over arriving raw files: the refined table, tier alerts and each index's current portfolio."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,20 +29,29 @@ SERVED = (
 )
 
 
-def _refining(
-    files: DataFrame, history: History, folder: str, publish: Callable[[DataFrame, DataFrame], None]
-) -> DataStreamWriter:
+class Arrivals(NamedTuple):
+    """A raw store: the stream of its ``files``' rows, a way to read them again, and any files that do not count."""
+
+    files: DataFrame
+    history: History
+    withdrawn: FolderTable | None = None
+
+
+def _refining(arrivals: Arrivals, folder: str, publish: Callable[[DataFrame, DataFrame], None]) -> DataStreamWriter:
     """After each batch, pass ``publish`` the refined rows of its `Backlog` and the index-days that are due.
 
     The job's state is a manifest of the files that have arrived. Rows are not copied: those of a new file and of
-    its neighbouring days are read from ``history``, the store that ``files`` is a stream of.
+    its neighbouring days are read from the store.
     """
+    files, history, withdrawn = arrivals
     manifest = Progress(files.sparkSession, f"{folder}/manifest")
 
     def absorb(batch: DataFrame, _: int) -> None:
         arrived, found = measure(raw_files(batch), days=F.collect_set("anomesdia"))
         known = manifest.on_days(days_around(found.days))
         seen = arrived.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+        if withdrawn:
+            seen = seen.join(withdrawn.read(), "file_path", "left_anti")
         backlog = Backlog(seen.groupBy(*FILE).agg(F.bool_or("is_new").alias("is_new")))
         if backlog.days:
             publish(refine(backlog.inputs(history(backlog.days))), backlog.due)
@@ -50,13 +60,13 @@ def _refining(
     return for_each_batch(files.select(*FILE), absorb, f"{folder}/checkpoint")
 
 
-def refine_on_arrival(files: DataFrame, history: History, folder: str, table: FolderTable) -> StreamJob:
+def refine_on_arrival(arrivals: Arrivals, folder: str, table: FolderTable) -> StreamJob:
     """Keep a refined table current. A file replaces its own index-day and corrects the next day's changes."""
 
     def publish(refined: DataFrame, due: DataFrame) -> None:
         table.upsert(refined.where(is_due()), INDEX_DAY, known_keys=due)
 
-    return StreamJob(files.sparkSession, [_refining(files, history, folder, publish)], table.read)
+    return StreamJob(table.spark, [_refining(arrivals, folder, publish)], table.read)
 
 
 def tier_changes(refined: DataFrame) -> DataFrame:
@@ -68,14 +78,14 @@ def tier_changes(refined: DataFrame) -> DataFrame:
     )
 
 
-def tier_alerts(files: DataFrame, history: History, folder: str) -> StreamJob:
+def tier_alerts(arrivals: Arrivals, folder: str) -> StreamJob:
     """Keep ``folder/alerts`` equal to `tier_changes`, withdrawing what reruns and late files disprove."""
-    alerts = FolderTable(files.sparkSession, f"{folder}/alerts", ALERTS, bucketed=True)
+    alerts = FolderTable(arrivals.files.sparkSession, f"{folder}/alerts", ALERTS, bucketed=True)
 
     def correct(refined: DataFrame, due: DataFrame) -> None:
         alerts.replace_groups(tier_changes(refined).where(is_due()), INDEX_DAY, scope=due)
 
-    return StreamJob(files.sparkSession, [_refining(files, history, folder, correct)], alerts.read)
+    return StreamJob(alerts.spark, [_refining(arrivals, folder, correct)], alerts.read)
 
 
 def current_portfolios(files: DataFrame, folder: str) -> StreamJob:
