@@ -15,7 +15,7 @@ SYLLABLES = {
     "bb": ["sch", "ung", "berg", "heit", "zw", "öl", "st", "ach"],
     "cc": ["да", "ри", "мо", "ск", "ве", "лу", "ты", "же"],
 }
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", " two\x0bwords ", "123 456 !!!", "a b\x1fc \U0001f600 \x00 É é", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", " two\vwords ", "12 34 !!", "a\xa0b\x1fc \U0001f600 \0 É é", "x" * 70_000]
 # Names that the operators use for their own work or results, and some that are awkward anyway.
 CLASHING = (
     "row answer parse blocks rank slice slices draw size home bucket component node vector weight cell block "

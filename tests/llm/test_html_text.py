@@ -29,7 +29,7 @@ LAYOUTS = {
     + STORY.replace("<p>Yes", f'<div class="ad">{OTHER}</div><form>Name<button>Go</button></form>{LINKS}<p>Yes')
     + "<footer>Filed under</footer></article>",
     "title box": "<article>" + STORY.replace("<h1>Title</h1>", "<header><h1>Title</h1>By someone</header>"),
-    "title outside": f"<nav>{LINKS}</nav>" + STORY.replace("</h1>", '</h1><div class="body">') + "</div><div>Ours</div>",
+    "title outside": LINKS + STORY.replace("</h1>", '</h1><div class="body">') + "</div><div>Ours</div>",
     "in parts": '<div class="part">' + STORY.replace("<p>Yes", '</div><div>Buy now</div><div class="part"><p>Yes'),
     "wrapped paragraphs": f"<div>{LINKS}</div><div>{re.sub('<p>.*?</p>', lambda p: f'<div>{p[0]}</div>', STORY)}</div>",
     "site title": f"<div><h1>Site</h1><p>Our motto</p></div>{LINKS}<div class='x'>{STORY.replace('h1', 'h2')}</div>",
@@ -52,7 +52,7 @@ def test_the_article_is_found_whole_in_any_layout(layout):
         ("<p>un<b>bro</b>ken<br>line<p><b>open<p>next <a href=x>link</a>.", "unbroken line open next link."),
         ("<p>seen<!-- no --><span hidden>no</span><i style='display: none'>no</i><svg><text>no</text></svg>", "seen"),
         ("</div></p>plain <![odd[ x ]]>text", "plain text"),
-        ("<p>a&#" + "9" * 5000 + ";", "a�"),
+        ("<p>a&#" + "9" * 5000 + ";", "a\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 5000 + "deep", "deep"),
         (f"<nav>{LINKS}</nav><footer>Ours</footer>", ""),
     ],

@@ -44,7 +44,8 @@ class Formula:
 @pytest.mark.parametrize("order", [1, 2, 4])
 def test_scores_follow_the_formula_across_blocks_and_for_odd_rows(spark, order):
     chance = random.Random(order)
-    texts = [*ODD_TEXTS * 2, prose(1, 5_000), *(" ".join(chance.choices("abcdeAÉé", k=n % 300)) for n in range(0, 900, 7))]
+    texts = [*ODD_TEXTS * 2, prose(1, 5_000)]
+    texts += [" ".join(chance.choices("abcdeAÉé", k=n % 300)) for n in range(0, 900, 7)]
     rows = [*enumerate(texts), (4, texts[4]), (None, "a b new")]
     trained = [doc_id is not None and doc_id % 3 > 0 for doc_id, _ in rows]
     formula = Formula([text for (_, text), is_used in zip(rows, trained) if is_used], order, prior=2.0)
@@ -65,7 +66,7 @@ def test_without_rows_or_without_training_rows(spark):
 
 
 def test_the_query_follows_the_formula_and_beats_the_base_on_held_out_documents(spark, medium_tables):
-    texts = dict(zip(*pq.read_table(f"{medium_tables}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+    texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{medium_tables}/documents.parquet").to_pylist()}
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id in texts}
     formula = Formula([text for doc_id, text in texts.items() if not held_out[doc_id]], order=3, prior=32.0)
     columns = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "train_tokens"]

@@ -26,7 +26,8 @@ def ids_of(texts: list[str | None], file: str) -> list[list[int]]:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_fragments_gives_the_ids_of_the_whole_text(name):
     file, chance = Path(queries.default_tokenizer()).with_name(name), random.Random(1)
-    parts = [*"aZs1.,'<|>é中 \n\t\r\v\x1c\x85\xa0 \U0001f600", " ", " ", "'ll", "it", "<|endoftext|>", "endoftext"]
+    parts = [*"aZs1.,'<|>é中 \n\t\r\v\x1c\x85\xa0\N{EM SPACE}\U0001f600"]
+    parts += [" ", " ", "'ll", "it", "<|endoftext|>", "endoftext"]
     texts = ["", *("".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(3_000))]
     ids, bounds = packing.Encoder(file.read_text(encoding="utf-8")).encode(pa.array(texts))
     assert [ids[first:end].tolist() for first, end in pairwise(bounds)] == ids_of(texts, str(file))
@@ -34,7 +35,8 @@ def test_encoding_by_fragments_gives_the_ids_of_the_whole_text(name):
 
 def test_sequences_give_back_every_document_and_odd_rows_get_defined_results(any_session, monkeypatch):
     monkeypatch.setattr(packing, "RANK_SLICE", 40)
-    file, texts = queries.default_tokenizer(), [*ODD_TEXTS, " a" * 63, " a" * 64, *(prose(n, n % 50) for n in range(200))]
+    file = queries.default_tokenizer()
+    texts = [*ODD_TEXTS, " a" * 63, " a" * 64, *(prose(n, n % 50) for n in range(200))]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
     pieces = packing.cut_pieces(cluttered(documents(any_session, rows)), file, max_tokens=64, end_id=7)
     packed = packing.pack_pieces(cluttered(pieces), max_tokens=64)

@@ -12,7 +12,9 @@ WITH RECURSIVE split AS (
 ), sizes AS MATERIALIZED (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
-    SELECT a.doc_id, b.doc_id AS other, count(*) AS n_shared FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS n_shared
+    FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY ALL
 ), links AS MATERIALIZED (
     SELECT s.doc_id, other
     FROM shared s JOIN sizes a ON a.doc_id = s.doc_id JOIN sizes b ON b.doc_id = other
