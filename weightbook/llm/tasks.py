@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from weightbook.llm.arrays import byte_bounds, list_bounds, run_bounds
-from weightbook.operators.joins import lookup
+from weightbook.operators.joins import lookup_join
 from weightbook.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS, overridden
 
 # The input of one call of a batch function. Its working arrays take some tens of times as much.
@@ -96,8 +96,8 @@ def _size_bounds(column: pa.Array) -> np.ndarray:
 def with_slices(members: DataFrame, key: str, member: str, weight: Column, capacity: int) -> DataFrame:
     """Deal each key's members at random to a ``slice``, out of as many ``slices`` as hold ``capacity`` each."""
     sizes = members.groupBy(key).agg(F.ceil(F.sum(weight) / capacity).alias("slices"))
-    counted = members.join(lookup(sizes.where(F.col("slices") > 1)).hinted, key, "left").fillna(1, ["slices"])
-    return counted.withColumn("slice", F.pmod(F.xxhash64(key, member), "slices"))
+    counted = lookup_join(members, sizes.where(F.col("slices") > 1), [key], "left", spread_by=member)
+    return counted.fillna(1, ["slices"]).withColumn("slice", F.pmod(F.xxhash64(key, member), "slices"))
 
 
 def with_grid(members: DataFrame, key: str, member: str, weight: Column, capacity: int) -> DataFrame:
@@ -110,11 +110,10 @@ def with_grid(members: DataFrame, key: str, member: str, weight: Column, capacit
         F.ceil(F.sum(F.when(host, weight)) / capacity).alias("rows"),
         F.ceil(F.sum(F.when(~host, weight)) / capacity).alias("columns"),
     )
-    crowded = lookup(sizes.where(F.greatest("rows", "columns") > 1))
     rows, columns, across = F.col("rows"), F.col("columns"), F.col("across")
     own = F.pmod(F.xxhash64(member), F.when(host, rows).otherwise(columns))
     return (
-        members.join(crowded.hinted, key, "left")
+        lookup_join(members, sizes.where(F.greatest(rows, columns) > 1), [key], "left", spread_by=member)
         .fillna(1, ["rows", "columns"])
         .withColumn("across", F.explode(F.sequence(F.lit(0), F.when(host, columns).otherwise(rows) - 1)))
         .withColumn("cell", F.when(host, own * columns + across).otherwise(across * columns + own))
