@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose, words
-from weightbook.llm import queries
+from weightbook.llm import ngram_scoring, queries
 from weightbook.llm.ngram_scoring import score_texts
 
 END = " "
@@ -41,8 +41,9 @@ class Formula:
         return len(grams), sum(gram[-1:] in self.counts for gram in grams), base, full, self.total
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_follow_the_formula_across_blocks_and_for_odd_rows(spark, order):
+@pytest.mark.parametrize("order, fan_in", [(1, 1_000), (2, 3), (4, 1_000)])
+def test_scores_follow_the_formula_across_blocks_and_relays_and_for_odd_rows(spark, monkeypatch, order, fan_in):
+    monkeypatch.setattr(ngram_scoring, "FAN_IN", fan_in)
     chance = random.Random(order)
     texts = [*ODD_TEXTS * 2, prose(1, 5_000)]
     texts += [" ".join(chance.choices("abcdeAÉé", k=n % 300)) for n in range(0, 900, 7)]

@@ -8,6 +8,7 @@ from tests.comparison import assert_matches_sql, tuples
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, edited, prose, words
 from weightbook.llm import queries, substrings
 from weightbook.llm.substrings import remove_repeated_passages
+from weightbook.settings import overridden
 from weightbook.statements import statement
 
 
@@ -24,8 +25,10 @@ def every_window(texts: dict[int, str | None], window: int) -> dict[int, list[st
 
 
 @pytest.mark.parametrize("window", [7, 20])
-def test_exactly_the_words_in_repeated_windows_go(any_session, monkeypatch, window):
+@pytest.mark.parametrize("session, rows_per_batch", [("spark", 10_000), ("strained", 1)])
+def test_exactly_the_words_in_repeated_windows_go(request, monkeypatch, session, rows_per_batch, window):
     monkeypatch.setattr(substrings, "SHARD_TEXT_BYTES", 20_000)
+    monkeypatch.setattr(substrings, "BATCHES_AT_ONCE", 2)
     chance, passage, long = random.Random(window), words(prose(1, 300)), prose(2, 20_000)
     texts = [*ODD_TEXTS, long, edited(long, 0, 63, 64, 5_000, 5_020, 5_041), "echo " * 300, *[prose(3, 30)] * 40]
     for nth in range(60):
@@ -34,7 +37,9 @@ def test_exactly_the_words_in_repeated_windows_go(any_session, monkeypatch, wind
         texts.append(" ".join(chance.choices("abA", k=chance.randrange(120))))
     by_id = dict(zip(chance.sample(range(-(2**61), 2**61), len(texts)), texts))
 
-    rows = remove_repeated_passages(documents(any_session, by_id.items()), window).collect()
+    docs = documents(request.getfixturevalue(session), by_id.items(), partitions=5)
+    with overridden(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}):
+        rows = remove_repeated_passages(docs, window).collect()
     assert {row.doc_id: words(row.text) for row in rows} == every_window(by_id, window)
     for row in rows:
         original = words(by_id[row.doc_id])

@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 from weightbook.llm import arrays
 from weightbook.llm.columns import text_or_empty
 from weightbook.llm.tasks import frugally, map_batches
-from weightbook.scratch import measure
+from weightbook.scratch import materialize, measure
 
 # The hash of the token that ends a text. It also stands before a text's first word, as its history.
 END = np.uint64(1)
 ROOT = 0
 # A block's tokens are cut into lanes of this many, which step through the automaton side by side.
 LANE_TOKENS = 128
+# Every block asks for the commonest n-grams. One task answers no more blocks than about this many.
+FAN_IN = 500_000
 
 BLOCKS = "rows binary, size bigint"
 REQUESTS = "shard int, block bigint, hashes binary, small binary, large binary"
@@ -105,7 +107,7 @@ def score_texts(
     ``n_known`` (those seen in training), ``train_tokens``, and the text's decimal log-probability under the base
     distribution (``base_score``) and under the model (``score``). N-grams are told apart by 64-bit hashes.
 
-    A frequent n-gram reaches its shard once per block of ``block_bytes``; raise that where tasks have the memory.
+    Larger ``block_bytes`` shuffle less, and take some tens of times as much memory in a task.
     A null or empty text is just its end, and long texts are scored whole. Every row counts and is scored on its
     own, even if it is repeated or has no id. A null ``train`` is false. Without training rows every token is
     unknown and all scores are 0. Other columns are ignored, and no rows give no rows.
@@ -114,12 +116,13 @@ def score_texts(
     replies, totals = {}, {}
     with frugally(docs.sparkSession):
         packed = map_batches(texts.toDF("doc_id", "train", "text"), _pack_block, BLOCKS, block_bytes)
-        blocks, stored = measure(packed.withColumn("block", F.monotonically_increasing_id()), size=F.sum("size"))
+        numbered = packed.withColumn("block", F.monotonically_increasing_id())
+        blocks, stored = measure(numbered, size=F.sum("size"), n_blocks=F.count("*"))
         n_shards = (stored.size or 0) // (2 * block_bytes) + 1
         for n in range(order, 0, -1):
             asking = partial(_requests, n, n_shards)
             requests = map_batches(blocks.select("block", "rows"), asking, REQUESTS, max_bytes=1)
-            answered = requests.groupBy("shard").applyInArrow(_answer, REPLIES).withColumn("n", F.lit(n))
+            answered = _replies(requests, stored.n_blocks).withColumn("n", F.lit(n))
             replies[n], totals[n] = measure(answered, n_total=F.sum("n_total"), n_distinct=F.sum("n_distinct"))
 
     train_tokens = totals[1].n_total or 0
@@ -171,16 +174,50 @@ def _requests(n: int, n_shards: int, block: pa.Array, packed: pa.Array) -> tuple
     return *keys, arrays.to_binaries(distinct, bounds), *_pack_counts(counts, bounds)
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Add up one shard's counts and answer each request in its own order. The first answer has the totals."""
-    which, _ = pd.factorize(arrays.from_binaries(requests["hashes"], np.uint64))
-    counts = np.bincount(which, _unpack_counts(requests)).astype(np.int64)
-    small, large = _pack_counts(counts[which], arrays.byte_bounds(requests["small"]))
+def _replies(requests: DataFrame, n_blocks: int) -> DataFrame:
+    """Answer each request with the corpus counts of its n-grams. The totals of each shard are in one of its replies.
+
+    Beyond `FAN_IN` blocks, relays each merge the requests of some, ask in their place and hand the answers back.
+    """
+    if n_blocks <= FAN_IN:
+        return requests.groupBy("shard").applyInArrow(_answer, REPLIES)
+    n_relays = -(-n_blocks // FAN_IN)
+    relayed = materialize(requests.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(n_relays))))
+    by_relay = relayed.groupBy("shard", "relay")
+    answers = materialize(_replies(by_relay.applyInArrow(_merge, REQUESTS), n_relays))
+    return by_relay.cogroup(answers.groupBy("shard", "block")).applyInArrow(_hand_back, REPLIES)
+
+
+def _summed(requests: pa.Table, in_order: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of some requests, their summed counts, and which of them each entry is."""
+    which, distinct = pd.factorize(arrays.from_binaries(requests["hashes"], np.uint64), sort=in_order)
+    return distinct, np.bincount(which, _unpack_counts(requests)).astype(np.int64), which
+
+
+def _reply(requests: pa.Table, counts: np.ndarray, n_total: int, n_distinct: int) -> pa.Table:
+    small, large = _pack_counts(counts, arrays.byte_bounds(requests["small"]))
     is_first = np.arange(len(requests)) == 0
-    totals = {"n_total": is_first * counts.sum(), "n_distinct": is_first * np.count_nonzero(counts)}
+    totals = {"n_total": is_first * n_total, "n_distinct": is_first * n_distinct}
     return pa.table({"shard": requests["shard"], "block": requests["block"], "small": small, "large": large, **totals})
 
 
+def _answer(requests: pa.Table) -> pa.Table:
+    _, counts, which = _summed(requests, in_order=False)
+    return _reply(requests, counts[which], counts.sum(), np.count_nonzero(counts))
+
+
+def _merge(requests: pa.Table) -> pa.Table:
+    distinct, counts, _ = _summed(requests, in_order=True)
+    whole = np.array([0, len(distinct)])
+    columns = requests["shard"][:1], requests["relay"][:1], arrays.to_binaries(distinct, whole)
+    return pa.table([*columns, *_pack_counts(counts, whole)], names=["shard", "block", "hashes", "small", "large"])
+
+
+def _hand_back(requests: pa.Table, answer: pa.Table) -> pa.Table:
+    counts = _unpack_counts(answer)[_summed(requests, in_order=True)[2]]
+    return _reply(requests, counts, answer["n_total"][0].as_py(), answer["n_distinct"][0].as_py())
+
+
 def _automaton(
     tokens: Tokens, labels: np.ndarray, counts: list[np.ndarray], prior: float, base_mass: float
 ) -> Automaton:

@@ -5,7 +5,9 @@ the earlier blocks that have a window in common with a document; no other block
 The document is then factored greedily against those blocks and its own beginning, comparing the words themselves.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from weightbook.scratch import materialize
 BLOCK_WINDOWS = 64
 # The index has one shard for this much text.
 SHARD_TEXT_BYTES = 4 << 20
+# A shard takes in this many Arrow batches of postings at a time.
+BATCHES_AT_ONCE = 64
 
 POSTINGS = "shard int, hashes binary, doc_ids binary, blocks binary, resolved binary"
 REFERENCES = "doc_id bigint, source bigint, block bigint"
@@ -114,11 +118,16 @@ def _postings(window: int, n_shards: int, ids: pa.Array, texts: pa.Array) -> tup
     )
 
 
-def _resolve_shard(postings: pa.Table) -> pa.Table:
-    kinds = {"hashes": np.uint64, "doc_ids": np.int64, "blocks": np.int32}
-    found, _ = _references(*(arrays.from_binaries(postings[name], kind) for name, kind in kinds.items()))
-    passing = arrays.from_binaries(postings["resolved"], np.int64).reshape(-1, 3)
-    return pa.table(list(np.concatenate([found, passing]).T), names=["doc_id", "source", "block"])
+def _resolve_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Any earlier holder of a window will do, so only the earliest so far is kept, however many post it."""
+    held = {"hashes": np.zeros(0, np.uint64), "doc_ids": np.zeros(0, np.int64), "blocks": np.zeros(0, np.int32)}
+    while some := list(islice(batches, BATCHES_AT_ONCE)):
+        postings = pa.Table.from_batches(some)
+        held = {name: np.append(old, arrays.from_binaries(postings[name], old.dtype)) for name, old in held.items()}
+        found, resolved = _references(**held)
+        held = {name: np.delete(column, resolved) for name, column in held.items()}
+        passing = arrays.from_binaries(postings["resolved"], np.int64).reshape(-1, 3)
+        yield pa.record_batch(list(np.concatenate([found, passing]).T), names=["doc_id", "source", "block"])
 
 
 def _parse(window: int, texts: pa.Array, blocks: pa.Array) -> tuple:
