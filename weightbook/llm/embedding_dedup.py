@@ -24,8 +24,8 @@ from weightbook.scratch import materialize, measure
 # Hyperplanes cut the vectors into buckets of about this many. No more than about four times as many meet at once.
 BUCKET_VECTORS = 256
 SLICE_VECTORS = 4 * BUCKET_VECTORS
-# Besides its links, a vector takes this many suggestions from each meeting.
-SUGGESTIONS = 2
+# Besides its links, a vector's buckets together offer it this many lists' worth of first neighbours.
+FIRST_LISTS = 3
 # The descent ends with a step that adds no more than this share to the links in the lists.
 SETTLED = 0.001
 
@@ -50,11 +50,15 @@ class Descent:
     min_recall: float = 0.98
     max_passes: int = 3
 
-    def buckets(self, n_vectors: int, attempt: int, vectors: pa.Array) -> list[list[np.ndarray]]:
-        """Each vector's bucket under each set of hyperplanes. Vectors of different lengths never share one."""
+    def hyperplanes(self, n_vectors: int) -> tuple[int, int]:
+        """How many sets of hyperplanes a pass starts from, and how many each set has."""
         n_planes = max(math.ceil(math.log2(max(n_vectors, 1) / BUCKET_VECTORS)), 1)
         parted = 1 - (1 - math.acos(self.threshold) / math.pi) ** n_planes
-        n_sets = math.ceil(math.log(self.miss_rate, parted)) if parted else 1
+        return math.ceil(math.log(self.miss_rate, parted)) if parted else 1, n_planes
+
+    def buckets(self, n_vectors: int, attempt: int, vectors: pa.Array) -> list[list[np.ndarray]]:
+        """Each vector's bucket under each set of hyperplanes. Vectors of different lengths never share one."""
+        n_sets, n_planes = self.hyperplanes(n_vectors)
         rows, lengths = vectors.to_numpy(zero_copy_only=False), np.diff(arrays.list_bounds(vectors))
         buckets = np.empty((len(rows), n_sets), np.int64)
         for length in np.unique(lengths):
@@ -64,15 +68,19 @@ class Descent:
             buckets[lengths == length] = codes ^ random.integers(1 << 63, size=n_sets)
         return [list(buckets)]
 
-    def meet(self, nodes: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Compare some vectors. Each reports its nearest few, and as many links as its list has room for."""
+    def meet(self, nodes: np.ndarray, vectors: np.ndarray, bars: np.ndarray | None = None, n_nearest: int = 0) -> tuple:
+        """Compare some vectors. Each reports, as far as a list has room, its links and what would improve its list.
+
+        That is whatever beats its bar, the cosine of its farthest neighbour, or without bars the next ``n_nearest``.
+        """
         order = np.argsort(nodes)
         nodes, units = nodes[order], _unit_rows(vectors[order])
         cosines = units @ units.T
         np.fill_diagonal(cosines, -np.inf)
         is_link = cosines >= self.threshold
         n_links = is_link.sum(axis=1)
-        room = np.minimum(n_links + SUGGESTIONS, len(nodes) - 1)
+        n_better = n_links + n_nearest if bars is None else (cosines > bars[order, None]).sum(axis=1)
+        room = np.minimum(np.maximum(n_links, n_better), len(nodes) - 1)
         rows, ranks = np.nonzero(np.arange(self.neighbours) < room[:, None])
         columns = np.argsort(-cosines, axis=1)[rows, ranks]
         if n_links.max() > self.neighbours:
@@ -196,7 +204,8 @@ def _seed_pairs(nodes: Lookup, search: Descent, attempt: int) -> DataFrame:
     hashed = materialize(nodes.rows.select("node", "vector", found["ids"].alias("buckets")))
     members = hashed.select("node", "vector", F.explode("buckets").alias("bucket"))
     sliced = with_slices(members, "bucket", "node", F.lit(1), SLICE_VECTORS)
-    return map_cells(sliced, ["bucket", "slice"], ["node", "vector"], search.meet, PAIRS)
+    n_nearest = math.ceil(FIRST_LISTS * search.neighbours / search.hyperplanes(nodes.figures.n_nodes)[0])
+    return map_cells(sliced, ["bucket", "slice"], ["node", "vector"], partial(search.meet, n_nearest=n_nearest), PAIRS)
 
 
 def _neighbours_of_neighbours(graph: DataFrame, nodes: Lookup, search: Descent) -> DataFrame:
@@ -204,8 +213,10 @@ def _neighbours_of_neighbours(graph: DataFrame, nodes: Lookup, search: Descent)
     admirers = _nearest(graph, "other", "node", search.neighbours).select("other", "node", "is_new")
     around = graph.select("node", "other", "is_new").union(admirers).toDF("hub", "node", "is_new")
     circles = around.groupBy("hub").agg(F.collect_set("node").alias("nodes"), F.max("is_new").alias("is_new"))
-    members = materialize(circles.where("is_new").select("hub", F.explode("nodes").alias("node")))
-    return map_cells(lookup_join(members, nodes, ["node"]), ["hub"], ["node", "vector"], search.meet, PAIRS)
+    bar = F.when(F.count("*") == search.neighbours, F.min("cosine")).otherwise(-math.inf).alias("bar")
+    invited = circles.where("is_new").select("hub", F.explode("nodes").alias("node"))
+    members = materialize(lookup_join(invited, graph.groupBy("node").agg(bar), ["node"]))
+    return map_cells(lookup_join(members, nodes, ["node"]), ["hub"], ["node", "vector", "bar"], search.meet, PAIRS)
 
 
 def _link_counts(links: DataFrame, nodes: Lookup, search: Descent) -> DataFrame:
