@@ -174,11 +174,12 @@ def _links_within_buckets(members: DataFrame, texts: DataFrame, scheme: MinHash)
     candidates = texts.join(homes.hinted, "doc_id").select("doc_id", "home", "text")
     sets = materialize(map_batches(candidates, scheme.describe, schema).where("n_shingles > 0"))
 
-    # Every slice of a home also gets the home's own document and first slice, which tie the slices together.
+    # A home's own document joins those whose home it is. Where they fill several slices, each also visits a second
+    # one at random, which ties the slices together without any document going to all of them.
     sliced = with_slices(sets, "home", "doc_id", _weight(scheme), SLICE_VALUES)
     guests = sliced.select("doc_id", "home", "slice", "slices")
     hosts = sliced.select(F.col("home").alias("doc_id"), "home", F.lit(0), "slices")
-    visited = F.when(F.col("slice") == 0, F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array("slice"))
+    visited = F.array_distinct(F.array("slice", F.pmod(F.xxhash64("doc_id"), "slices")))
     seats = guests.union(hosts).distinct().join(sets.drop("home"), "doc_id").withColumn("cell", F.explode(visited))
     seated = seats.withColumnRenamed("doc_id", "component")
     groups = connected_components(map_cells(seated, ["home", "cell"], CELL_COLUMNS, scheme.link, LINKS))
