@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weightbook.llm import language, minhash, mixing, packing, substrings
 from weightbook.llm.columns import unwrap, wrap
-from weightbook.llm.queries import SEQUENCE_TOKENS, default_tokenizer, read_corpus_table
+from weightbook.llm.queries import SEQUENCE_TOKENS, default_tokenizer, read_spread
 from weightbook.scratch import new_folder
 
 # The share of the deduplicated words that is drawn. What is left out gives room to even out the sources.
@@ -80,7 +80,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Their results are kept in a new folder of the shared one."""
-    folder, docs = new_folder(spark, "corpus"), read_corpus_table(spark, sf_dir, "documents")
+    folder, docs = new_folder(spark, "corpus"), read_spread(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")

@@ -1,9 +1,11 @@
 """Small corpora for the tests. All words, languages and sources are made up."""
 
+import os
 import random
 import re
 from collections.abc import Iterable, Sequence
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ CLASHING = (
     "score accepted n_words epoch position offset fingerprint kept a.b `c`"
 ).split()
 
+needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder.")
+
 
 def prose(seed: int, n_words: int, lang: str = "aa") -> str:
     chance = random.Random(seed)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 import corpus_pipeline
 from tests.comparison import tuples
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, cluttered, documents, edited, prose
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, cluttered, documents, edited, needs_tokenizer, prose
 
 CLEAN = [(nth, prose(nth, 120, lang), lang, f"s{min(nth % 6, 2)}") for nth, lang in enumerate(list(SYLLABLES) * 20)]
 PASSAGE = prose(99, 60)
@@ -57,6 +57,7 @@ def test_the_largest_source_is_thinned_most(spark):
     assert sum(CLEAN[doc_id][3] == "s2" for doc_id in dropped[:-1]) >= 10
 
 
+@needs_tokenizer
 @pytest.mark.parametrize("rows", [[], [*CLEAN, *PLANTED, (300, prose(300, 50_000), "aa", "s0")]], ids=["empty", "full"])
 def test_the_stages_run_one_on_the_result_of_the_other(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")

@@ -32,15 +32,15 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to process, dealt out anew if it has too few files to keep the cores busy."""
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose rows are costly to process, dealt out anew if it is too small to keep the cores busy."""
     table, cores = read_corpus_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table.repartition(cores, table.columns[0]) if 4 * len(table.inputFiles()) <= cores else table
+    return table.repartition(cores, table.columns[0]) if table.rdd.getNumPartitions() < cores else table
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
-    extracted = html_text.extract_main_text(_for_all_cores(spark, data_dir, "pages"))
+    extracted = html_text.extract_main_text(read_spread(spark, data_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
@@ -54,13 +54,13 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen a third of them."""
     held_out = fold_of("doc_id", 3) == 1
     model = language.fit_language_identifier(read_corpus_table(spark, data_dir, "documents").where(~held_out))
-    identified = language.identify_language(_for_all_cores(spark, data_dir, "documents"), model)
+    identified = language.identify_language(read_spread(spark, data_dir, "documents"), model)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 20 words seen earlier, and a digest of those it keeps."""
-    cut = remove_repeated_passages(_for_all_cores(spark, data_dir, "documents").select("doc_id", "text"), window=20)
+    cut = remove_repeated_passages(read_spread(spark, data_dir, "documents").select("doc_id", "text"), window=20)
     kept = F.trim(F.regexp_replace(text_or_empty(), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
@@ -68,19 +68,19 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, which share 85 percent of their three-word shingles."""
     scheme = minhash.MinHash(shingle_words=3, min_percent=85)
-    return minhash.near_duplicates(_for_all_cores(spark, data_dir, "documents"), scheme)
+    return minhash.near_duplicates(read_spread(spark, data_dir, "documents"), scheme)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    pieces = packing.cut_pieces(_for_all_cores(spark, data_dir, "documents"), default_tokenizer(), SEQUENCE_TOKENS)
+    pieces = packing.cut_pieces(read_spread(spark, data_dir, "documents"), default_tokenizer(), SEQUENCE_TOKENS)
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack_pieces(digests, SEQUENCE_TOKENS)
 
 
 def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log-probability under a trigram model that has not seen a fifth of them."""
-    scores = ngram_scoring.score_texts(_for_all_cores(spark, data_dir, "documents"), train=fold_of("doc_id", 5) != 1)
+    scores = ngram_scoring.score_texts(read_spread(spark, data_dir, "documents"), train=fold_of("doc_id", 5) != 1)
     held_out = (~F.col("trained_on")).alias("held_out")
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
@@ -92,7 +92,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     drawn = lookup(labels.orderBy(F.xxhash64("doc_id")).limit(QUALITY_EXAMPLES))
     labelled = read_corpus_table(spark, data_dir, "documents").join(drawn.hinted, "doc_id")
     model = quality.fit_quality_classifier(labelled.withColumn("size", size_class), ["size"], QUALITY_EXAMPLES)
-    scored = quality.score_quality(_for_all_cores(spark, data_dir, "documents").withColumn("size", size_class), model)
+    scored = quality.score_quality(read_spread(spark, data_dir, "documents").withColumn("size", size_class), model)
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
