@@ -11,6 +11,7 @@ from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, edited, prose, shingles, smallest_reachable, words
 from weightbook.llm import minhash, queries
 from weightbook.llm.minhash import MinHash, near_duplicates
+from weightbook.llm.tasks import with_grid
 from weightbook.statements import statement
 
 
@@ -44,6 +45,16 @@ def test_groups_are_those_of_all_pairs_even_when_cut_into_slices(request, monkey
     assert_rows(near_duplicates(docs, scheme), all_pairs(by_id, scheme))
 
 
+def test_pages_of_one_template_crowd_a_bucket_but_are_not_all_compared(spark, monkeypatch):
+    paired = []
+    monkeypatch.setattr(minhash, "SLICE_VALUES", 8_000)
+    monkeypatch.setattr(minhash, "with_grid", lambda rows, *rest: paired.append(rows) or with_grid(rows, *rest))
+    texts = {nth: f"{prose(0, 100)} {prose(1 + nth, 20)}" for nth in range(400)}
+    texts |= {1_000 + nth: edited(texts[nth], 119) for nth in range(10)}
+    assert_rows(near_duplicates(documents(spark, texts.items())), all_pairs(texts, MinHash()))
+    assert paired[0].select("doc_id").distinct().count() <= 20
+
+
 def test_odd_rows_get_defined_results_and_a_pair_at_the_threshold_is_linked(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d e"), (3, "a b c f"), (None, "a b c d"), (4, None)]
     found = near_duplicates(cluttered(documents(spark, rows)), MinHash(shingle_words=1))

@@ -6,7 +6,8 @@ by alternating large-star and small-star steps.
 
 Pairs are never listed. Documents meet in cells of bounded size, which report only the links that join something
 new. A first pass, linear in the input, settles nearly all groups. Whatever a bucket then holds outside its
-largest component meets all the rest of that bucket, so that no link that matters is left untried.
+largest component meets all the rest of that bucket, so that no link that matters is left untried. Spared are only
+documents with so many shingles of their own that no link is possible, like the pages that fill in one template.
 """
 
 import math
@@ -32,8 +33,11 @@ SLICE_VALUES = 150_000
 CACHED_SHINGLES = 1 << 15
 # A pair goes on to the exact test unless its signatures fall this many standard deviations short.
 SIGNATURE_MARGIN = 6
+# Shingles are counted in shards of about this many.
+SHARD_SHINGLES = 1 << 20
 
 LINKS = "doc_id bigint, other bigint"
+POSTINGS = "shard int, hashes binary, owners binary"
 CELL_COLUMNS = ["component", "signature", "shingles"]
 
 
@@ -172,7 +176,8 @@ def _links_within_buckets(members: DataFrame, texts: DataFrame, scheme: MinHash)
     homes = lookup(members.groupBy("doc_id").agg(F.min("smallest").alias("home")))
     schema = "doc_id bigint, home bigint, n_shingles bigint, signature binary, shingles binary"
     candidates = texts.join(homes.hinted, "doc_id").select("doc_id", "home", "text")
-    sets = materialize(map_batches(candidates, scheme.describe, schema).where("n_shingles > 0"))
+    described = map_batches(candidates, scheme.describe, schema).where("n_shingles > 0")
+    sets = materialize(described.withColumn("set_id", F.monotonically_increasing_id()))
 
     # A home's own document joins those whose home it is. Where they fill several slices, each also visits a second
     # one at random, which ties the slices together without any document going to all of them.
@@ -185,7 +190,7 @@ def _links_within_buckets(members: DataFrame, texts: DataFrame, scheme: MinHash)
     groups = connected_components(map_cells(seated, ["home", "cell"], CELL_COLUMNS, scheme.link, LINKS))
 
     standing = sliced.join(groups.toDF("doc_id", "component"), "doc_id", "left").select(
-        "doc_id", "home", "slice", F.coalesce("component", "doc_id").alias("component")
+        "doc_id", "set_id", "n_shingles", "home", "slice", F.coalesce("component", "doc_id").alias("component")
     )
     return groups.union(_remaining_links(members, standing, sets.drop("home"), scheme))
 
@@ -194,11 +199,13 @@ def _remaining_links(members: DataFrame, standing: DataFrame, sets: DataFrame, s
     """Links between components, from the buckets whose members are not all connected and have not all met."""
     placed = members.select("bucket", "doc_id").join(lookup(standing).hinted, "doc_id")
     seat = F.xxhash64("home", "slice")
+    shortest = F.min("n_shingles").alias("n_shingles")
     parts = placed.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.min(seat).alias("low"), F.max(seat).alias("high")
+        F.count("*").alias("size"), F.min(seat).alias("low"), F.max(seat).alias("high"), shortest
     )
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", "size").alias("largest"),
+        shortest.alias("shortest"),
         ((F.count("*") > 1) & (F.min("low") != F.max("high"))).alias("is_open"),
     )
     open_buckets = lookup(buckets.where("is_open").drop("is_open"))
@@ -206,10 +213,42 @@ def _remaining_links(members: DataFrame, standing: DataFrame, sets: DataFrame, s
         return members.select("doc_id", "smallest").limit(0)
 
     # Outsiders stay at home and are visited there, once by each document however many buckets they share.
-    undecided = materialize(lookup_join(placed, open_buckets, ["bucket"]))
+    undecided = _within_reach(materialize(lookup_join(placed, open_buckets, ["bucket"])), sets, scheme)
     outsiders = undecided.where(F.col("component") != F.col("largest"))
     visitors = lookup_join(undecided.drop("home"), outsiders.select("bucket", "home").distinct(), ["bucket"])
     roles = outsiders.withColumn("host", F.lit(True)).unionByName(visitors.withColumn("host", F.lit(False)))
     present = materialize(roles.select("doc_id", "component", "home", "host").distinct()).join(sets, "doc_id")
     cells = with_grid(present, "home", "doc_id", _weight(scheme), SLICE_VALUES)
     return map_cells(cells, ["home", "cell"], CELL_COLUMNS, scheme.link, LINKS)
+
+
+def _within_reach(members: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
+    """The members that would be linked with their bucket's ``shortest`` if it had all that they share with any."""
+    involved = sets.join(lookup(members.select("set_id").distinct()).hinted, "set_id")
+    counted = members.join(lookup(_private_shingles(involved)).hinted, "set_id", "left")
+    n_private = F.zeroifnull("n_private")
+    shared = F.col("n_shingles") - n_private
+    return counted.where(100 * shared >= scheme.min_percent * (n_private + F.greatest("shortest", shared)))
+
+
+def _private_shingles(sets: DataFrame) -> DataFrame:
+    """For each ``set_id``, ``n_private``: how many of its shingles no other set has. A batch posts a shingle once."""
+    n_shards = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // SHARD_SHINGLES + 1
+
+    def sole_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+        return distinct, np.where(counts == 1, owners[first], -1)
+
+    def post(set_ids: pa.Array, sizes: pa.Array, shingles: pa.Array) -> tuple:
+        hashes, owners = sole_owners(arrays.from_binaries(shingles, np.uint64), np.repeat(set_ids, sizes))
+        shards = arrays.shard_of(hashes, n_shards).astype(np.int32)
+        bounds = arrays.run_bounds(shards)
+        return shards[bounds[:-1]], arrays.to_binaries(hashes, bounds), arrays.to_binaries(owners, bounds)
+
+    def count(posted: pa.Table) -> pa.Table:
+        _, owners = sole_owners(*(arrays.from_binaries(posted[name], np.int64) for name in ("hashes", "owners")))
+        return pa.table(arrays.tally(owners[owners >= 0]), names=["set_id", "n_private"])
+
+    postings = map_batches(sets.select("set_id", "n_shingles", "shingles"), post, POSTINGS)
+    by_shard = postings.groupBy("shard").applyInArrow(count, "set_id bigint, n_private bigint")
+    return by_shard.groupBy("set_id").agg(F.sum("n_private").alias("n_private"))
