@@ -101,7 +101,7 @@ def fit_language_identifier(
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
 
     The model is fitted on a sample of at most ``max_rows`` distinct texts and ``max_bytes``, to which all
-    languages contribute in turn. Every fifth text of a language is set aside to calibrate the scores and the
+    languages contribute evenly. Every fifth text of a language is set aside to calibrate the scores and the
     limit on unfamiliar subwords. Without any such row, the model knows no language and accepts nothing.
     """
     labelled = docs.select("text", F.col("lang").cast("string")).dropna().where(F.col("text").rlike(LETTER.pattern))

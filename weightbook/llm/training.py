@@ -2,26 +2,28 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.settings import overridden
+from weightbook.operators.joins import lookup_join
+from weightbook.scratch import materialize
 
 
 def bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int, balance: str | None = None) -> pa.Table:
     """Fetch a pseudo-random sample of at most ``max_rows`` distinct examples with ``max_bytes`` of ``text``.
 
     The sample and its order depend only on the examples' contents, not on how they are partitioned, and
-    copies of an example count once. With ``balance``, the values of that column take turns to be drawn.
-    Only hashes and sizes are ranked, so no text is shuffled but that of the sample.
+    copies of an example count once. With ``balance``, the values of that column get about equal shares, as far as
+    their rows go. Only hashes and sizes are ranked, so no text is shuffled but that of the sample.
     """
     drawn = examples.withColumn("draw", F.xxhash64(*examples.columns))
     lots = drawn.select("draw", F.octet_length("text").alias("size"), *filter(None, [balance])).distinct()
-    turn = F.row_number().over(Window.partitionBy(balance).orderBy("draw")) if balance else F.lit(1)
-    # Each task then passes on no more of a value than could be drawn, however common the value is.
-    with overridden(examples.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": max_rows}):
-        ranked = lots.withColumn("turn", turn).where(F.col("turn") <= max_rows)
-        best = ranked.orderBy("turn", "draw").limit(max_rows).collect()
+    turn = F.col("draw") / 2.0**64 + 0.5
+    if balance:
+        # The expected rank among the lots of one value. The true rank would take all of them to one task.
+        lots, turn = materialize(lots), turn * F.col("count")
+        lots = lookup_join(lots, lots.groupBy(balance).count(), [balance])
+    best = lots.orderBy(turn, "draw").limit(max_rows).collect()
 
     chosen, room = [], max_bytes
     for lot in best:
