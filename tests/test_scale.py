@@ -146,6 +146,14 @@ def test_intermediate_results_are_kept_in_the_shared_folder(spark):
     assert b"ReliableCheckpointRDD" in stored.rdd.toDebugString()
 
 
+def test_size_estimates_do_not_compound_from_checkpoint_to_checkpoint(spark):
+    rows = spark.range(100)
+    for _ in range(4):
+        rows = scratch.materialize(rows.join(rows, "id").join(rows, "id"))
+    assert rows.count() == 100 and b"ReliableCheckpointRDD" in rows.rdd.toDebugString()
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,6 +2,7 @@
 
 import atexit
 import shutil
+import sys
 import tempfile
 import uuid
 
@@ -31,9 +32,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, store them in the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, store them in the shared folder and cut their lineage.
+
+    A checkpoint inherits the estimate of its size, which for a join is the product of the sides' estimates. In a
+    loop that number soon has millions of digits and stalls the planner, so one that has lost all meaning is dropped.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    scan = stored._jdf.queryExecution().logical()
+    if scan.stats().sizeInBytes() <= sys.maxsize:
+        return stored
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(scan.rdd(), stored._jdf.schema(), False), spark)
 
 
 def measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Row]:
