@@ -14,9 +14,11 @@ from tokenizers import Tokenizer
 
 from tests.builders import frame
 from tests.comparison import tuples
-from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose
+from tests.llm.corpus import ODD_TEXTS, cluttered, documents, needs_tokenizer, prose
 from weightbook.llm import packing, queries
 
+pytestmark = needs_tokenizer
+
 
 def ids_of(texts: list[str | None], file: str) -> list[list[int]]:
     encodings = Tokenizer.from_file(file).encode_batch([text or "" for text in texts], add_special_tokens=False)
@@ -34,7 +36,7 @@ def test_encoding_by_fragments_gives_the_ids_of_the_whole_text(name):
 
 
 def test_sequences_give_back_every_document_and_odd_rows_get_defined_results(any_session, monkeypatch):
-    monkeypatch.setattr(packing, "RANK_SLICE", 40)
+    monkeypatch.setattr(packing, "SLICE_TOKENS", 40 * packing.LEAST_TOKENS)
     file = queries.default_tokenizer()
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, *(prose(n, n % 50) for n in range(200))]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]

@@ -32,8 +32,8 @@ SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "per_pack", "first_sequ
 # How many fragments of text a worker remembers the ids of, and how long they may be.
 CACHE_ENTRIES, CACHED_BYTES = 600_000, 32
 FRAGMENTS_PER_CALL = 4096
-# Pieces of one length are numbered in slices of about this many.
-RANK_SLICE = 256
+# Pieces of one length are numbered in slices of about this many tokens. A short piece counts as this long.
+SLICE_TOKENS, LEAST_TOKENS = 1 << 15, 128
 
 
 class Pattern(NamedTuple):
@@ -181,7 +181,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
     usable = F.when(length.between(1, max_tokens), length).otherwise(0).cast("bigint")
     with frugally(spark):
         stored = materialize(wrap(pieces, length=usable, draw=F.xxhash64("doc_id", "start")))
-        sliced = with_slices(stored, "length", "draw", F.lit(1), RANK_SLICE)
+        sliced = with_slices(stored, "length", "draw", F.greatest(length, F.lit(LEAST_TOKENS)), SLICE_TOKENS)
         sizes = materialize(sliced.groupBy("length", "slice").count())
         histogram = dict(sizes.where(length > 0).groupBy("length").sum("count").collect())
         counted = running_sums(sizes, ["length"], ["slice"], through=F.col("count"))
