@@ -83,6 +83,8 @@ def _portions(columns: Sequence[pa.Array], max_bytes: int) -> Iterator[list[pa.A
     starts = sum(map(_size_bounds, columns))[:-1]
     for first, end in pairwise(run_bounds(starts // max_bytes)):
         yield [column[first:end] for column in columns]
+    # Workers outlive their tasks, and Arrow would let each idle one keep all that it ever took.
+    pa.default_memory_pool().release_unused()
 
 
 def _size_bounds(column: pa.Array) -> np.ndarray:
