@@ -29,6 +29,8 @@ from weightbook.scratch import materialize
 
 # One side of a cell holds about this many shingles and signature values.
 SLICE_VALUES = 150_000
+# In the first pass it also holds about so few documents that all pairs are cheap, and so many that they find a partner.
+MOST_DOCUMENTS, FEWEST_DOCUMENTS = 24, 4
 # Shingles are hashed in runs that fit the processor's cache.
 CACHED_SHINGLES = 1 << 15
 # A pair goes on to the exact test unless its signatures fall this many standard deviations short.
@@ -181,7 +183,8 @@ def _links_within_buckets(members: DataFrame, texts: DataFrame, scheme: MinHash)
 
     # A home's own document joins those whose home it is. Where they fill several slices, each also visits a second
     # one at random, which ties the slices together without any document going to all of them.
-    sliced = with_slices(sets, "home", "doc_id", _weight(scheme), SLICE_VALUES)
+    room = F.greatest(F.least(_weight(scheme) / SLICE_VALUES, F.lit(1 / FEWEST_DOCUMENTS)), F.lit(1 / MOST_DOCUMENTS))
+    sliced = with_slices(sets, "home", "doc_id", F.ceil(room * SLICE_VALUES), SLICE_VALUES)
     guests = sliced.select("doc_id", "home", "slice", "slices")
     hosts = sliced.select(F.col("home").alias("doc_id"), "home", F.lit(0), "slices")
     visited = F.array_distinct(F.array("slice", F.pmod(F.xxhash64("doc_id"), "slices")))
