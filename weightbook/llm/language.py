@@ -1,6 +1,7 @@
 """Language identification by averaged embeddings of hashed subwords and a linear softmax (Joulin et al., 2017)."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -110,14 +111,14 @@ def fit_language_identifier(
     if not len(languages):
         return LanguageIdentifier([], np.zeros((0, 2)), np.zeros((0, 0)))
     words, random = arrays.split_words(sample["text"].combine_chunks()), np.random.default_rng(seed)
-    vocabulary = np.array(_decoded(words.vocabulary), object)
 
     def excerpts(texts: np.ndarray, n: int) -> tuple[list[str], np.ndarray]:
         chosen = random.choice(texts, n)
         first, end = words.bounds[chosen], words.bounds[chosen + 1]
         lengths = np.minimum(np.rint(LONGEST_EXCERPT ** random.random(n)).astype(int), end - first)
-        spans = zip(random.integers(first, end - lengths, endpoint=True), lengths)
-        return [" ".join(vocabulary[words.codes[at : at + length]]) for at, length in spans], labels[chosen]
+        places = arrays.ranges(random.integers(first, end - lengths, endpoint=True), lengths)
+        picked = _decoded(words.vocabulary.take(words.codes[places]))
+        return [" ".join(picked[start:stop]) for start, stop in pairwise(arrays.bounds_of(lengths))], labels[chosen]
 
     set_aside = np.concatenate([np.flatnonzero(labels == label)[4::5] for label in range(len(languages))])
     learnt_from = np.setdiff1d(np.arange(len(labels)), set_aside)

@@ -48,6 +48,8 @@ class _WithItsCode:
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Send an object of bounded size to each worker once, where it stays from task to task."""
+    # The sample that it was made from is gone by now, but Arrow would keep that memory for the whole job.
+    pa.default_memory_pool().release_unused()
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 

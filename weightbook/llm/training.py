@@ -39,7 +39,7 @@ class Weights:
     """Rows of parameters under stochastic gradient descent, each with its own AdaGrad step size."""
 
     def __init__(self, initial: np.ndarray, rate: float) -> None:
-        self.values = initial.astype(np.float32)
+        self.values = initial.astype(np.float32, copy=False)
         self._rate = rate
         self._squares = np.full((len(initial), 1), 1e-2, np.float32)
 
