@@ -5,13 +5,17 @@ last return the columns that they were given, whatever their names, and no rows
 stage's result as Parquet and reads it back.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weightbook.llm import language, minhash, mixing, packing, substrings
+from weightbook.llm import language, minhash, mixing, packing, stages, substrings
 from weightbook.llm.columns import unwrap, wrap
-from weightbook.llm.queries import SEQUENCE_TOKENS, default_tokenizer, read_spread
+from weightbook.llm.queries import SEQUENCE_TOKENS, default_tokenizer
 from weightbook.scratch import new_folder
+from weightbook.session import build_session
 
 # The share of the deduplicated words that is drawn. What is left out gives room to even out the sources.
 TOKEN_BUDGET = 0.8
@@ -78,11 +82,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Their results are kept in a new folder of the shared one."""
-    folder, docs = new_folder(spark, "corpus"), read_spread(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, and keep their results in ``folder`` or else a new shared one.
+
+    A run that is given the folder of an earlier one starts at the first stage that the earlier one did not finish.
+    """
+    return stages.run_stages(spark, STAGES, sf_dir, folder or new_folder(spark, "corpus"))
+
+
+def main() -> None:
+    """Run the pipeline as the process's command line says, and print the size of what it packed."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="where the stages' results go; name it again to resume")
+    parser.add_argument("--cores", type=int, help="run on this many local cores, and not where spark-submit says")
+    args = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    stages.LOG.setLevel(logging.INFO)
+    with build_session(args.cores) as spark:
+        run(spark, args.data, args.output).agg(
+            F.count_if(F.col("start") == 0).alias("n_documents"),
+            F.zeroifnull(F.sum("length")).alias("n_tokens"),
+            F.zeroifnull(F.max("sequence_id") + 1).alias("n_sequences"),
+        ).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -62,7 +62,7 @@ def test_the_largest_source_is_thinned_most(spark):
 def test_the_stages_run_one_on_the_result_of_the_other(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    folder = Path(packed.inputFiles()[0].removeprefix("file://")).parents[1]
-    kept = [set(tuples(spark.read.parquet(f"{folder}/{name}"), "doc_id")) for name, _ in corpus_pipeline.STAGES]
+    folder = Path(packed.inputFiles()[0].removeprefix("file://")).parents[2]
+    kept = [set(tuples(spark.read.parquet(f"{folder}/{name}/*"), "doc_id")) for name, _ in corpus_pipeline.STAGES]
     assert kept[0] >= kept[1] >= kept[2] >= kept[3] == kept[4] and bool(kept[4]) == bool(rows)
     assert not kept[2] & {(100,), (101,), (200,), (203,)}
