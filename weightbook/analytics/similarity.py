@@ -12,6 +12,7 @@ from weightbook.operators.neighbours import nearest_by_cosine
 from weightbook.operators.overlap import identical_sets, similar_representatives
 from weightbook.schemas import HOLDING
 from weightbook.scratch import materialize
+from weightbook.settings import JOIN_FAN_OUT
 
 
 def _members(portfolios: DataFrame) -> DataFrame:
@@ -26,11 +27,7 @@ def index_overlap(portfolios: DataFrame, threshold: float = 0.5) -> DataFrame:
     sets = identical_sets(members)
     with_copies = sets.where((F.col("copies") > 1) & (F.col("set_id") == F.col("representative")))
     self_links = with_copies.select("set_id", "set_id", "size", F.lit(1.0))
-    links = materialize(similar_representatives(members, sets, threshold).union(self_links))
-    copies = sets.select("representative", "set_id")
-    halves = materialize(blocked_join(links, copies.toDF("small", "one"), ["small"]))
-    is_listed = (F.col("small") != F.col("large")) | (F.col("one") < F.col("other"))
-    pairs = materialize(blocked_join(halves, copies.toDF("large", "other"), ["large"]).where(is_listed))
+    pairs = materialize(_between_copies(similar_representatives(members, sets, threshold).union(self_links), sets))
     return (
         blocked_join(pairs, members.toDF("one", "member", "one_weight"), ["one"])
         .join(members.toDF("other", "member", "other_weight"), ["other", "member"])
@@ -40,6 +37,21 @@ def index_overlap(portfolios: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
+def _between_copies(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Repeat each link of representatives for every pair of their copies, ``one`` and ``other``.
+
+    Only if some set has many copies does that multiply rows enough to be shared out in blocks.
+    """
+    copies = lookup(sets, most=F.zeroifnull(F.max("copies")))
+    for end, copy in (("small", "one"), ("large", "other")):
+        side = copies.rows.select("representative", "set_id").toDF(end, copy)
+        if copies.figures.most <= JOIN_FAN_OUT.of(sets.sparkSession):
+            links = lookup_join(links, copies._replace(rows=side), [end])
+        else:
+            links = blocked_join(materialize(links), side, [end])
+    return links.where((F.col("small") != F.col("large")) | (F.col("one") < F.col("other")))
+
+
 def index_families(portfolios: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Group indices that are connected by chains of overlaps. The smallest code names a family.
 

@@ -110,9 +110,11 @@ def blocked_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame
         )
         .where(F.col("_rows") + F.col("_columns") > 2)
     )
-    cell = [*key, "_row", "_column"]
+    cell = key if crowded.is_empty else [*key, "_row", "_column"]
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
+        if crowded.is_empty:
+            return side.repartition(SHUFFLE_PARTITIONS.of(spark), *cell)
         own_blocks, other_blocks = (F.greatest(F.col(f"{name}s"), F.lit(1)) for name in (own, other))
         return (
             side.join(crowded.hinted, key, "left")
