@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from weightbook.llm.html_text import dense_lines, extract_main_text, main_text
 FIRST, SECOND, OTHER = prose(1, 60), prose(2, 45), prose(3, 150)
 STORY, TEXT = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p><p>End.</p>", f"Title {FIRST} Yes. {SECOND} End."
 LINKS = "<ul>" + "".join(f'<li><a href="/{nth}">Section {nth}</a>' for nth in range(8)) + "</ul>"
+UNTITLED = STORY.replace("h1", "h2")
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><aside>{OTHER}</aside>",
     "named": f'<div id="cookieNotice"><p>{OTHER}</div><div class="x">{STORY}</div><div class="site-footer">Ours</div>',
@@ -35,6 +37,18 @@ LAYOUTS = {
     "site title": f"<div><h1>Site</h1><p>Our motto</p></div>{LINKS}<div class='x'>{STORY.replace('h1', 'h2')}</div>",
     "remarks inside": f"<div>{STORY}" + f'<div><a href="/reader">Reader</a><p>{prose(4, 20)}</p></div>' * 3 + "</div>",
     "misnamed wrapper": f'<div class="sidebar-left"><div class="sidebar">Ours</div><div>{STORY}</div></div>',
+    "open for comments": f'<nav>{LINKS}</nav><article class="post comments-open">{UNTITLED}</article>',
+    "shared wrapper": f'<div class="content-sidebar-wrap"><div>{UNTITLED}</div><div class="sidebar"><p>{OTHER}</div>',
+    "page in a form": f"<form><div>{LINKS}</div><div>{UNTITLED}</div></form>",
+    "long thread": f'<div>{UNTITLED}</div><div class="post-comments"><h3>Talk</h3><p>{OTHER}<p>{OTHER}</div>',
+    "nested articles": f"<article>{STORY}<section><h2>Comments</h2>" + f"<article><p>{OTHER}</article>" * 2,
+    "comment property": f'<article>{STORY}<div itemprop="comment"><p>{OTHER}</p></div></article>',
+    "comments heading": f"<div>{STORY}<h3>2 Comments</h3><ol><li><p>{OTHER}<li><p>{OTHER}</ol></div>",
+    "many bare comments": f"<div>{STORY}</div><div class='b'>" + f"<div><p>{OTHER}</p></div>" * 12,
+    "labelled advert": "<article>" + STORY.replace("<p>Yes", f'<div aria-label="Advertisement">{OTHER}</div><p>Yes'),
+    "advert data": "<article>" + STORY.replace("<p>Yes", f'<div data-ad-slot="1">{OTHER}</div><p data-added="1">Yes'),
+    "title named header": "<div>" + STORY.replace("<h1>", '<h1 class="page-header">'),
+    "header of a post": '<div class="post">' + STORY.replace("<h1>Title</h1>", "<header><h1>Title</h1></header>"),
     "divisions": f"<div>{LINKS}</div><div>{re.sub('(h1|p)>', 'div>', STORY)}</div><div>{LINKS}</div><div>Ours</div>",
 }
 
@@ -55,13 +69,24 @@ def test_the_article_is_found_whole_in_any_layout(layout):
         ("<p>a&#" + "9" * 5000 + ";", "a\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 5000 + "deep", "deep"),
         (f"<nav>{LINKS}</nav><footer>Ours</footer>", ""),
+        (f'<div class="sidebar">{UNTITLED}</div>', ""),
+        ('<p>a <span class="search-term">found</span> word <span class="ad">Buy</span>', "a found word"),
+        ("<p>fish &amp chips, 1 < 2 &amp", "fish & chips, 1 < 2 &"),
+        ("<article><h1>C</h1><h2>Comments</h2><p>Use //.<h2>Loops</h2><p>Use do.", "C Comments Use //. Loops Use do."),
     ],
-    ids=range(7),
+    ids=range(11),
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("opening", ["<!--", "<a b='", "<a ", "</", "<?", "<!["])
+def test_markup_that_never_ends_is_read_once(opening):
+    start = time.process_time()
+    assert main_text("<p>seen" + opening * 50_000) == "seen"
+    assert time.process_time() - start < 2
+
+
 def test_smoothing_carries_a_short_line_between_long_ones_but_not_a_lone_one():
     assert np.flatnonzero(dense_lines(np.array([0, 4, 0, 0, 0, 200, 4, 300, 0, 0]))).tolist() == [5, 6, 7]
 

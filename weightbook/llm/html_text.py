@@ -42,13 +42,17 @@ IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in a class, id or ARIA role by which pages mark what is not their content.
-FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer "
-    "gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+# The attributes that name an element, and the words in them by which pages mark what is not their content.
+NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
+ADVERT_WORDS = frozenset(
+    "ad adbox ads adsbygoogle adsense adslot adunit advert advertisement advertising adverts promo sponsor "
+    "sponsored".split()
+)
+FURNITURE_WORDS = ADVERT_WORDS.union(
+    "alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
+    "cookie cookies copyright dialog disclaimer disqus foot footer gdpr header login masthead menu menubar modal nav "
+    "navbar navigation newsletter notice pager pagination popup related replies reply respond search share sharing "
+    "side sidebar signup social subscribe toolbar topbar widget".split()
 )
 # Words after which a class describes the layout or the topic instead, as in "has-sidebar" or "tag-cookies".
 QUALIFIERS = frozenset("category has no tag with without".split())
@@ -58,6 +62,9 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read such a number, which is no code point anyway.
 ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+# Headings under which readers' comments follow.
+COMMENTS_HEADING = re.compile(r"(?i)(reader |user )?comments( \(\d+\))?:?|\d+ (comments?|responses|replies):?")
 
 KERNEL_RADIUS = 2
 KERNEL = np.exp(-0.5 * np.arange(-KERNEL_RADIUS, KERNEL_RADIUS + 1) ** 2)
@@ -65,12 +72,16 @@ KERNEL = np.exp(-0.5 * np.arange(-KERNEL_RADIUS, KERNEL_RADIUS + 1) ** 2)
 SEQUEL_SHARE = 0.2
 # What a region's text counts for if it is not dense, and if the region holds the page's title too.
 SPARSE_WEIGHT, TITLED_WEIGHT = 0.25, 8
+# A title and two paragraphs with this many characters per tag are a story, however long a thread follows it.
+STORY_RATIO = 50
 
 
 class Element:
     """An open or closed element, with what it inherits from those around it."""
 
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: "Element | None") -> None:
+    def __init__(
+        self, tag: str, attributes: dict[str, str | None], parent: "Element | None", follows_text: bool = False
+    ) -> None:
         self.tag, self.parent = tag, parent
         self.classes = attributes.get("class") or ""
         self.block = self if tag in BLOCKS or not parent else parent.block
@@ -84,15 +95,22 @@ class Element:
 
         is_named = attributes and tag not in ("html", "body") and self.block.tag != "pre"
         words = _name_words(attributes) if is_named else set()
-        marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE)
+        # In the middle of a sentence, a name such as "search-term" describes a word of that sentence.
+        telling = ADVERT_WORDS if follows_text and self.block.tag in PARAGRAPHS else FURNITURE_WORDS
+        marks = (words & telling) | ({tag} & FURNITURE)
+        # An article within another is a comment on it, or a teaser.
+        if tag == "article" and self.article is not self:
+            marks.add(tag)
+        self.claims_content = is_article or bool(words & CONTENT_WORDS)
         # The header of an article, unlike that of a site, holds the article's title.
-        is_title_box = marks == {"header"} and bool(self.article or self.in_main or words & CONTENT_WORDS)
+        is_in_content = self.article or self.in_main or self.claims_content or (parent and parent.claims_content)
+        is_title_box = marks == {"header"} and bool(is_in_content or tag in HEADINGS)
         self.in_title_box = is_title_box or bool(parent and parent.in_title_box)
-        self.furniture = bool(marks) and not is_title_box
+        self.is_marked = self.furniture = bool(marks) and not is_title_box
         self.may_contain = tag in CONTAINERS and not self.in_title_box and (tag != "section" or bool(attributes))
         self.container = self
         self.holds_content = self.is_main or (tag == "h1" and self.article is not None)
-        self.holds_title = tag == "h1"
+        self.holds_title, self.holds_heading = tag == "h1", tag in HEADINGS
         self.n_lines = self.n_paragraphs = self.n_wrapped = self.n_chars = 0
 
     def report_to_parent(self) -> None:
@@ -100,20 +118,23 @@ class Element:
         parent = self.parent
         parent.holds_content |= self.holds_content
         parent.holds_title |= self.holds_title
+        parent.holds_heading |= self.holds_heading
         parent.n_lines += self.n_lines
         parent.n_paragraphs += self.n_paragraphs
         parent.n_wrapped += self.may_contain and self.n_lines == self.n_paragraphs == 1
         parent.n_chars += self.n_chars
 
-    def settle(self, page_chars: int) -> None:
+    def settle(self, page_chars: int, lenient: bool) -> None:
         """Decide what this element is, once all have reported and its parent is settled.
 
-        Whatever its name, a wrapper around the content is no furniture. Where most lines are paragraphs in
-        wrappers of their own, those wrappers are no containers.
+        Whatever its name, a wrapper around the content is no furniture. If ``lenient``, any heading will do as the
+        title in a form or in an element that is also named as content. Where most lines are paragraphs in wrappers
+        of their own, those wrappers are no containers.
         """
         parent = self.parent
-        holds_story = self.holds_title and self.n_paragraphs > 1 and 2 * self.n_chars > page_chars
-        self.furniture = (self.furniture or parent.furniture) and not (self.holds_content or holds_story)
+        is_titled = self.holds_title or (lenient and self.holds_heading and (self.claims_content or self.tag == "form"))
+        holds_story = is_titled and self.n_paragraphs > 1 and 2 * self.n_chars > page_chars
+        self.furniture = (self.is_marked or parent.furniture) and not (self.holds_content or holds_story)
         is_wrapper = self.n_lines == 1 and parent.n_wrapped > 1 and 2 * parent.n_wrapped >= parent.n_lines
         self.container = self if self.may_contain and not is_wrapper else parent.container
 
@@ -123,8 +144,11 @@ def _is_invisible(attributes: dict[str, str | None]) -> bool:
 
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    words = set()
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+    """The words of an element's names, of a label of one word, and "ad" if it has the data of an advert."""
+    names = " ".join(attributes.get(key) or "" for key in NAMING_ATTRIBUTES).split()
+    label = (attributes.get("aria-label") or "").split()
+    words = {"ad" for key in attributes if f"{key}-".startswith("data-ad-")}
+    for name in names + label if len(label) == 1 else names:
         for word in map(str.lower, NAME_PARTS.findall(name)):
             if word in QUALIFIERS:
                 break
@@ -176,13 +200,18 @@ class LineReader(HTMLParser):
 
     def read(self, html: str) -> list[Line]:
         self.feed(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
-        self.close()
+        # Markup that never ends takes the rest of the page. The base class would rescan that from every "<" in it.
+        if not MARKUP_START.match(self.rawdata):
+            self.close()
         self._end_line()
         for element in reversed(self._elements):
             element.report_to_parent()
         page_chars = sum(len(line.text) for line in self._lines)
-        for element in self._elements:
-            element.settle(page_chars)
+        for lenient in (False, True):
+            for element in self._elements:
+                element.settle(page_chars, lenient)
+            if any(line.element.block.tag == "p" and not line.is_furniture for line in self._lines):
+                break
         return self._lines
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -193,7 +222,7 @@ class LineReader(HTMLParser):
                 self._close(block)
         self._n_tags += 1
         if tag not in VOID:
-            self._current = Element(tag, dict(attrs), self._current)
+            self._current = Element(tag, dict(attrs), self._current, follows_text=bool(self._parts))
             self._elements.append(self._current)
             self._open[tag] += 1
             if self._current.furniture:
@@ -253,15 +282,17 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
 
 
 def _content_regions(lines: list[Line], dense: list[bool]) -> set[Element]:
-    """The article with a title or else the region with the most dense text, and the regions that continue it."""
+    """The article or story with a title, or else the region with the most dense text, and those that continue it."""
     weights: Counter[Element] = Counter()
     for line, is_dense in zip(lines, dense):
         weights[line.region] += len(line.text) * (1 if is_dense else SPARSE_WEIGHT)
     titled = {line.region for line in lines if line.element.block.tag == "h1"}
+    n_full = Counter(line.region for line in lines if line.element.block.tag == "p" and line.ratio >= STORY_RATIO)
 
-    def merit(region: Element) -> tuple[bool, float]:
+    def merit(region: Element) -> tuple[bool, bool, float]:
         is_titled = region in titled and region.parent is not None and region.n_lines > 1
-        return region in titled and region.article is not None, weights[region] * (TITLED_WEIGHT if is_titled else 1)
+        is_article, is_story = region in titled and region.article is not None, is_titled and n_full[region] > 1
+        return is_article, is_story, weights[region] * (TITLED_WEIGHT if is_titled else 1)
 
     best = max(weights, key=merit)
     # Without a class, the same place in the page is weak evidence of being the same kind of thing.
@@ -289,6 +320,12 @@ def _trimmed(inside: dict[int, Line], dense: list[bool]) -> list[int]:
     return [at for at in inside if not sure or sure[0] <= at <= sure[-1]]
 
 
+def _before_comments(kept: list[int], lines: list[Line]) -> list[int]:
+    """The kept lines without their last section, if its heading announces readers' comments."""
+    last = next((at for at in reversed(kept[1:]) if lines[at].element.block.tag in HEADINGS), None)
+    return kept[: kept.index(last)] if last and COMMENTS_HEADING.fullmatch(lines[last].text) else kept
+
+
 def _lies_in(element: Element | None, known: dict[Element | None, bool]) -> bool:
     trail = []
     while element not in known:
@@ -311,7 +348,7 @@ def main_text(html: str) -> str:
     if lines[kept[0]].element.block.tag not in HEADINGS:
         # The title may stand just outside the region, perhaps with a byline after it.
         kept[:0] = [at for at in range(max(kept[0] - 2, 0), kept[0]) if lines[at].element.block.tag == "h1"][-1:]
-    return " ".join(lines[at].text for at in kept)
+    return " ".join(lines[at].text for at in _before_comments(kept, lines))
 
 
 def _main_texts(pages: pa.Array) -> list[list[str]]:
@@ -323,8 +360,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded and every run of white space becomes one space. Pages are read whole,
     however long or malformed, and nothing is shuffled. A null or empty page, or one with only furniture, gives
-    ``""``. Of equally good regions the first wins. Every row is kept, repeated or not, with all its columns
-    but an earlier ``text``.
+    ``""``. A tag or comment that never ends hides the rest of its page, as in a browser. Of equally good regions
+    the first wins. Every row is kept, repeated or not, with all its columns but an earlier ``text``.
     """
     extracted = batch_column(_main_texts, "text string", text_or_empty("html"))
     return unwrap(wrap(pages, extracted=extracted), text=F.col("extracted.text"))
