@@ -35,6 +35,17 @@ def test_encoding_by_fragments_gives_the_ids_of_the_whole_text(name):
     assert [ids[first:end].tolist() for first, end in pairwise(bounds)] == ids_of(texts, str(file))
 
 
+def test_rare_words_get_the_ids_of_the_tokenizer():
+    file, chance = queries.default_tokenizer(), random.Random(2)
+    alphabets = ["ab", "etaoinshr", "eéèêaàuüßçsStT", [chr(point) for point in range(0x41, 0x190)]]
+    texts = [
+        " ".join("".join(chance.choices(alphabet, k=chance.choice([1, 3, 8, 20, 101]))) for _ in range(20))
+        for alphabet in alphabets * 200
+    ]
+    ids, bounds = packing.Encoder(Path(file).read_text(encoding="utf-8")).encode(pa.array(texts))
+    assert [ids[first:end].tolist() for first, end in pairwise(bounds)] == ids_of(texts, file)
+
+
 def test_sequences_give_back_every_document_and_odd_rows_get_defined_results(any_session, monkeypatch):
     monkeypatch.setattr(packing, "SLICE_TOKENS", 40 * packing.LEAST_TOKENS)
     file = queries.default_tokenizer()

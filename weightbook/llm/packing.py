@@ -7,14 +7,17 @@ more entries than a sequence has tokens. Pieces then find their place in the pla
 import heapq
 import json
 import os
+import re
 import string
 from collections import Counter
 from collections.abc import Mapping
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,6 +35,8 @@ SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "per_pack", "first_sequ
 # How many fragments of text a worker remembers the ids of, and how long they may be.
 CACHE_ENTRIES, CACHED_BYTES = 600_000, 32
 FRAGMENTS_PER_CALL = 4096
+# A word that the byte-level pre-tokenizer leaves in one piece, whichever version of Unicode it knows.
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]{0,100}")
 # Pieces of one length are numbered in slices of about this many tokens. A short piece counts as this long.
 SLICE_TOKENS, LEAST_TOKENS = 1 << 15, 128
 
@@ -52,14 +57,16 @@ class Encoder:
     """Gives the ids that a ``tokenizers`` file gives, but encodes a fragment of text that recurs only once.
 
     Texts are cut only where the byte-level pre-tokenizer is sure to cut them too. For any other kind of
-    tokenizer they are encoded whole.
+    tokenizer they are encoded whole. Most new fragments are rare words, which need only the file's merges.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._cuts = _safe_cuts(json.loads(definition))
+        parsed = json.loads(definition)
+        self._cuts = _safe_cuts(parsed)
+        self._word_merger = _word_merger(parsed) if self._cuts.any() else None
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,14 +89,44 @@ class Encoder:
         missing = [at for at, ids in enumerate(found) if ids is None]
         for first in range(0, len(missing), FRAGMENTS_PER_CALL):
             part = missing[first : first + FRAGMENTS_PER_CALL]
-            texts = [fragment.decode(errors="replace") for fragment in fragments[part]]
-            for at, encoding in zip(part, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[at] = np.array(encoding.ids, TOKEN).tobytes()
+            new = fragments[part].tolist()
+            for at, fragment, ids in zip(part, new, self._encode_each(new)):
+                found[at] = ids
                 # Frequent fragments turn up early, so a full cache is simply left as it is.
-                if len(self._known) < CACHE_ENTRIES and len(fragments[at]) <= CACHED_BYTES:
-                    self._known[fragments[at]] = found[at]
+                if len(self._known) < CACHE_ENTRIES and len(fragment) <= CACHED_BYTES:
+                    self._known[fragment] = ids
         return found
 
+    def _encode_each(self, fragments: list[bytes]) -> list[bytes]:
+        texts = [fragment.decode(errors="replace") for fragment in fragments]
+        merger = self._word_merger
+        found = [merger.encode_ordinary(text) if merger and LATIN_WORD.fullmatch(text) else None for text in texts]
+        others = [at for at, ids in enumerate(found) if ids is None]
+        encodings = self._tokenizer.encode_batch_fast([texts[at] for at in others], add_special_tokens=False)
+        for at, encoding in zip(others, encodings):
+            found[at] = encoding.ids
+        packed = np.fromiter(chain.from_iterable(found), TOKEN).tobytes()
+        bounds = arrays.bounds_of(list(map(len, found))) * TOKEN.itemsize
+        return [packed[first:end] for first, end in pairwise(bounds.tolist())]
+
+
+def _word_merger(definition: dict) -> tiktoken.Encoding | None:
+    """A quicker way to apply a byte-level model's merges to one word, if its ids are in the order of its merges."""
+    model = definition["model"]
+    is_unusual = any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    splits_words = any(LATIN_WORD.fullmatch(token["content"]) for token in definition["added_tokens"])
+    if "merges" not in model or is_unusual or splits_words:
+        return None
+    # Such a vocabulary spells a visible byte as itself, and the others as the code points from 256 on.
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    byte_of = {256 + nth: byte for nth, byte in enumerate(hidden)}
+    alphabet = [chr(point) for point in range(256 + len(hidden)) if point not in hidden]
+    merged, vocabulary = ["".join(pair).replace(" ", "") for pair in model["merges"]], model["vocab"]
+    if set(alphabet) - vocabulary.keys() or any(vocabulary[a] >= vocabulary[b] for a, b in pairwise(merged)):
+        return None
+    ranks = {token.translate(byte_of).encode("latin-1"): vocabulary[token] for token in alphabet + merged}
+    return tiktoken.Encoding("word", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+
 
 def _safe_cuts(definition: dict) -> np.ndarray:
     """For each pair of bytes, whether a text can be cut between them without changing its ids."""
