@@ -48,6 +48,28 @@ def test_pairs_chains_copies_and_groups_far_larger_than_a_list_are_counted_exact
     assert_rows(found, [(*row, 1.0) for row in all_pairs(vectors)])
 
 
+def test_a_vector_linked_with_just_one_of_thousands_of_near_copies_joins_their_group(spark):
+    random, n_copies, n_edges = np.random.default_rng(3), 8_000, 40
+    centre = np.eye(64)[0]
+    copies = centre + 0.015 * random.normal(size=(n_copies, 64))
+    outwards = random.normal(size=(n_edges, 64)) * (1 - centre)
+    copies, outwards = (rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in (copies, outwards))
+    # Each edge vector is turned away from the centre until a single copy is still within the threshold.
+    along, across = copies @ centre, outwards @ copies.T
+    reach = np.arctan2(across, along) + np.arccos(0.9 / np.hypot(across, along))
+    angles = np.sort(reach)[:, -2:].mean(axis=1, keepdims=True)
+    vectors = np.vstack([copies, np.cos(angles) * centre + np.sin(angles) * outwards]).astype(np.float32)
+
+    found = near_duplicate_vectors(embeddings(spark, list(enumerate(vectors))))
+    _, n_links, components = np.array(tuples(found, "vec_id", "n_links", "component_id")).T
+    is_found, partners = components[n_copies:] == 0, reach.argmax(axis=1)
+    buckets = np.array(Descent().buckets(len(vectors), 0, pa.array(list(vectors)))[0])
+    shares_bucket = (buckets[n_copies:] == buckets[partners]).any(axis=1)
+    assert shares_bucket.mean() >= 0.95 and is_found[shares_bucket].sum() == shares_bucket.sum()
+    assert (n_links[n_copies:] == is_found).all() and not components[:n_copies].any()
+    assert (n_links[:n_copies] == n_copies - 1 + np.bincount(partners[is_found], minlength=n_copies)).all()
+
+
 def test_the_descent_finds_what_the_hyperplanes_part_and_the_audit_tells_what_is_missing(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BUCKET_VECTORS", 40)
     vectors = np.random.default_rng(2).normal(size=(600, 6)).astype(np.float32)

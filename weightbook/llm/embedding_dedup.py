@@ -3,7 +3,8 @@
 Random hyperplanes give each vector its first neighbours. In each step, a vector's neighbours are then compared
 with one another, and every vector keeps the nearest that it has met. All pairs met at or above the threshold are
 kept as links. A list that links have filled may hide more, so it is enlarged to all that it reaches through full
-lists. Finally, the links of some vectors are counted by brute force, and the search goes on if too many are missed.
+lists. In a bucket that was too large to meet at once, the pairs that no such list covers are compared in blocks.
+Finally, the links of some vectors are counted by brute force, and the search goes on if too many are missed.
 """
 
 import math
@@ -30,6 +31,7 @@ FIRST_LISTS = 3
 SETTLED = 0.001
 
 PAIRS = "node bigint, other bigint, cosine double"
+LINKS = "node bigint, other bigint"
 COUNTS = "node bigint, n_links bigint"
 
 
@@ -87,6 +89,20 @@ class Descent:
             rows, columns = np.hstack([(rows, columns), _spanning_forest(is_link)])
         return nodes[rows], nodes[columns], cosines[rows, columns]
 
+    def link(self, nodes: np.ndarray, vectors: np.ndarray, host: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The links of a cell's hosts to its visitors.
+
+        A host with more than a list holds reports a full list, and enough others to bring them all into its region.
+        """
+        units, hosts, visitors = _unit_rows(vectors), np.flatnonzero(host), np.flatnonzero(~host)
+        is_link = (units[hosts] @ units[visitors].T >= self.threshold) & (nodes[hosts, None] != nodes[visitors])
+        rows, columns = np.nonzero(is_link & (is_link.cumsum(axis=1) <= self.neighbours))
+        overflows = is_link.sum(axis=1) > self.neighbours
+        spokes = np.zeros((len(nodes), len(nodes)), bool)
+        spokes[np.ix_(hosts[overflows], visitors)] = is_link[overflows]
+        first, second = np.hstack([(hosts[rows], visitors[columns]), _spanning_forest(spokes | spokes.T)])
+        return nodes[first], nodes[second]
+
     def is_central(self, vectors: pa.Array, centres: pa.Array) -> list[list[bool]]:
         """Whether each vector is within half the threshold's angle of its centre. Any two such are linked."""
         least = math.cos(math.acos(self.threshold) / 2) + 1e-9
@@ -165,7 +181,8 @@ def _search(nodes: Lookup, search: Descent) -> tuple[DataFrame, DataFrame, float
     graph = nodes.rows.sparkSession.createDataFrame([], PAIRS).limit(0)
     links = graph.select("node", "other")
     for attempt in range(search.max_passes):
-        pairs, n_listed = _seed_pairs(nodes, search, attempt), None
+        members = _bucket_members(nodes, search, attempt)
+        pairs, n_listed = _seed_pairs(members, nodes, search), None
         for steps_left in range(search.max_steps, -1, -1):
             met = _both_ways(materialize(pairs))
             links = links.union(met.where(is_link).select("node", "other"))
@@ -174,7 +191,12 @@ def _search(nodes: Lookup, search: Descent) -> tuple[DataFrame, DataFrame, float
                 break
             pairs, n_listed = _neighbours_of_neighbours(graph, nodes, search), now.n_listed
         links = materialize(links.distinct())
-        counts = materialize(_link_counts(links, nodes, search))
+        regions, sliced = _regions(links, search), members.where("slices > 1")
+        if not sliced.isEmpty():
+            remaining = materialize(_remaining_links(sliced, regions, search))
+            links = materialize(links.union(remaining).union(remaining.select("other", "node")).distinct())
+            regions = _regions(links, search)
+        counts = materialize(_link_counts(links, regions, nodes, search))
         shares = counts.join(truth.hinted, "node").agg(F.sum(F.col("n_links") / F.col("n_true")))
         recall = 1.0 if truth.is_empty else (shares.first()[0] or 0.0) / truth.figures.n_linked
         if recall >= search.min_recall:
@@ -199,13 +221,17 @@ def _improved(graph: DataFrame, met: DataFrame, n: int) -> DataFrame:
     return _nearest(distinct, "node", "other", n)
 
 
-def _seed_pairs(nodes: Lookup, search: Descent, attempt: int) -> DataFrame:
+def _bucket_members(nodes: Lookup, search: Descent, attempt: int) -> DataFrame:
+    """Each node once for each ``bucket`` that it falls in, with its ``slice`` out of that bucket's ``slices``."""
     found = batch_column(partial(search.buckets, nodes.figures.n_nodes, attempt), "ids array<bigint>", F.col("vector"))
     hashed = materialize(nodes.rows.select("node", "vector", found["ids"].alias("buckets")))
     members = hashed.select("node", "vector", F.explode("buckets").alias("bucket"))
-    sliced = with_slices(members, "bucket", "node", F.lit(1), SLICE_VECTORS)
+    return with_slices(members, "bucket", "node", F.lit(1), SLICE_VECTORS)
+
+
+def _seed_pairs(members: DataFrame, nodes: Lookup, search: Descent) -> DataFrame:
     n_nearest = math.ceil(FIRST_LISTS * search.neighbours / search.hyperplanes(nodes.figures.n_nodes)[0])
-    return map_cells(sliced, ["bucket", "slice"], ["node", "vector"], partial(search.meet, n_nearest=n_nearest), PAIRS)
+    return map_cells(members, ["bucket", "slice"], ["node", "vector"], partial(search.meet, n_nearest=n_nearest), PAIRS)
 
 
 def _neighbours_of_neighbours(graph: DataFrame, nodes: Lookup, search: Descent) -> DataFrame:
@@ -219,14 +245,33 @@ def _neighbours_of_neighbours(graph: DataFrame, nodes: Lookup, search: Descent)
     return map_cells(lookup_join(members, nodes, ["node"]), ["hub"], ["node", "vector", "bar"], search.meet, PAIRS)
 
 
-def _link_counts(links: DataFrame, nodes: Lookup, search: Descent) -> DataFrame:
-    """Each linked node's ``n_links``, from ``links`` given both ways and from the enlarged lists.
-
-    Nodes with full lists, and their neighbours, form regions. A node's enlarged list is its whole region.
-    """
+def _regions(links: DataFrame, search: Descent) -> Lookup:
+    """Nodes with full lists, and their neighbours, form regions. A node's enlarged list is its whole ``region``."""
     saturated = links.groupBy("node").count().where(F.col("count") >= search.neighbours).select("node")
     spokes = connected_components(lookup_join(links, saturated, ["node"], "left_semi")).toDF("node", "region")
-    regions = lookup(spokes.union(spokes.select(F.col("region").alias("node"), "region").distinct()))
+    return lookup(spokes.union(spokes.select(F.col("region").alias("node"), "region").distinct()))
+
+
+def _remaining_links(sliced: DataFrame, regions: Lookup, search: Descent) -> DataFrame:
+    """The links that slices may have parted. Members outside a bucket's largest region meet the whole bucket.
+
+    Those inside need not meet one another, as all links within a region are counted anyway.
+    """
+    placed = materialize(sliced.select("bucket", "node", "vector").join(regions.hinted, "node", "left"))
+    placed = placed.withColumn("region", F.coalesce("region", "node"))
+    parts = placed.groupBy("bucket", "region").count()
+    largest = F.max(F.struct("count", "region"))["region"].alias("largest")
+    divided = parts.groupBy("bucket").agg(largest, F.count("*").alias("n_parts")).where("n_parts > 1")
+
+    is_inside = F.col("region") == F.col("largest")
+    roles = F.when(is_inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    present = lookup_join(placed, divided, ["bucket"], spread_by="node").withColumn("host", F.explode(roles))
+    cells = with_grid(present, "bucket", "node", F.lit(1), SLICE_VECTORS)
+    return map_cells(cells, ["bucket", "cell"], ["node", "vector", "host"], search.link, LINKS)
+
+
+def _link_counts(links: DataFrame, regions: Lookup, nodes: Lookup, search: Descent) -> DataFrame:
+    """Each linked node's ``n_links``, from ``links`` given both ways and from the enlarged lists."""
     ends = nodes.rows.select("node", "weight").join(regions.hinted, "node", "left").toDF("other", "n_links", "theirs")
     located = lookup_join(lookup_join(links, regions, ["node"], "left"), ends, ["other"])
     counts = located.where(F.coalesce(F.col("region") != F.col("theirs"), F.lit(True))).select("node", "n_links")
