@@ -59,6 +59,32 @@ def test_the_article_is_found_whole_in_any_layout(layout):
     assert main_text(head + LAYOUTS[layout]) == TEXT
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_teaser_in_an_aside_neither_displaces_nor_joins_the_story(layout):
+    teaser = "<aside><article><h1>Other</h1><p>Teaser</p></article></aside>"
+    assert main_text(LAYOUTS[layout] + teaser) == main_text(teaser + LAYOUTS[layout]) == TEXT
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{STORY}</div><article><h1>Other</h1><p>{prose(5, 80)}</p></article>",
+        f"<article><h1>Other</h1><p>Teaser</p></article><div>{UNTITLED}</div>",
+        f"<article><h1>Other</h1><p>{prose(5, 30)}<p>{prose(6, 30)}</article><div>{STORY}</div>",
+        f'<div>{UNTITLED}</div><div class="related"><article><h1>Other</h1><p>{prose(5, 30)}<p>{prose(6, 30)}',
+        f"<div>Hello</div><aside><article>{STORY}</article></aside>",
+    ],
+    ids=range(5),
+)
+def test_dense_text_and_not_the_article_tag_chooses_the_region(page):
+    assert main_text(page) == TEXT
+
+
+def test_a_title_gives_only_a_bounded_lead():
+    note = f"<article><h1>Other</h1><p>{prose(5, 30)}<p>{prose(6, 30)}</article>"
+    assert main_text(f"{note}<div><h2>Title</h2>" + f"<p>{OTHER}" * 6) == " ".join(["Title", *[OTHER] * 6])
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

@@ -6,8 +6,9 @@ the upper level is the content region. Lines that the page itself marks as furni
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -72,7 +73,7 @@ KERNEL = np.exp(-0.5 * np.arange(-KERNEL_RADIUS, KERNEL_RADIUS + 1) ** 2)
 SEQUEL_SHARE = 0.2
 # What a region's text counts for if it is not dense, and if the region holds the page's title too.
 SPARSE_WEIGHT, TITLED_WEIGHT = 0.25, 8
-# A title and two paragraphs with this many characters per tag are a story, however long a thread follows it.
+# A title and two paragraphs with this many characters per tag are a story, which a thread may follow.
 STORY_RATIO = 50
 
 
@@ -111,6 +112,7 @@ class Element:
         self.container = self
         self.holds_content = self.is_main or (tag == "h1" and self.article is not None)
         self.holds_title, self.holds_heading = tag == "h1", tag in HEADINGS
+        self.holds_article, self.in_teaser = is_article, False
         self.n_lines = self.n_paragraphs = self.n_wrapped = self.n_chars = 0
 
     def report_to_parent(self) -> None:
@@ -119,6 +121,7 @@ class Element:
         parent.holds_content |= self.holds_content
         parent.holds_title |= self.holds_title
         parent.holds_heading |= self.holds_heading
+        parent.holds_article |= self.holds_article
         parent.n_lines += self.n_lines
         parent.n_paragraphs += self.n_paragraphs
         parent.n_wrapped += self.may_contain and self.n_lines == self.n_paragraphs == 1
@@ -129,12 +132,16 @@ class Element:
 
         Whatever its name, a wrapper around the content is no furniture. If ``lenient``, any heading will do as the
         title in a form or in an element that is also named as content. Where most lines are paragraphs in wrappers
-        of their own, those wrappers are no containers.
+        of their own, those wrappers are no containers. An article in an aside, or in furniture with the lesser part
+        of the page, is likely a teaser: its text competes, but its heading is not the page's title.
         """
         parent = self.parent
         is_titled = self.holds_title or (lenient and self.holds_heading and (self.claims_content or self.tag == "form"))
         holds_story = is_titled and self.n_paragraphs > 1 and 2 * self.n_chars > page_chars
         self.furniture = (self.is_marked or parent.furniture) and not (self.holds_content or holds_story)
+        is_beside = self.tag == "aside" or (not self.claims_content and 2 * self.n_chars <= page_chars)
+        is_teaser = self.is_marked and self.holds_article and is_beside
+        self.in_teaser = (is_teaser or parent.in_teaser) and not self.is_main
         is_wrapper = self.n_lines == 1 and parent.n_wrapped > 1 and 2 * parent.n_wrapped >= parent.n_lines
         self.container = self if self.may_contain and not is_wrapper else parent.container
 
@@ -170,6 +177,10 @@ class Line(NamedTuple):
         is_link_list = 2 * self.link_chars > len(self.text) and tag not in PARAGRAPHS
         return self.element.furniture or is_link_list or (self.element.in_title_box and tag not in HEADINGS)
 
+    @property
+    def is_title(self) -> bool:
+        return self.element.block.tag == "h1" and not self.element.in_teaser
+
     @property
     def ratio(self) -> float:
         """Characters per tag. Text in links counts for a tenth."""
@@ -181,6 +192,12 @@ class Line(NamedTuple):
         block = self.element.block
         return (block.parent if block.n_lines == 1 and block.parent else block).container
 
+    @property
+    def box(self) -> Element:
+        """The list item that the line is, or else the block around its own."""
+        block = self.element.block
+        return block.parent.block if block.parent and block.tag != "li" else block
+
     @property
     def region(self) -> Element:
         return self.element.article or self.container
@@ -210,7 +227,8 @@ class LineReader(HTMLParser):
         for lenient in (False, True):
             for element in self._elements:
                 element.settle(page_chars, lenient)
-            if any(line.element.block.tag == "p" and not line.is_furniture for line in self._lines):
+            paragraphs = (line for line in self._lines if line.element.block.tag == "p")
+            if any(not (line.is_furniture or line.element.in_teaser) for line in paragraphs):
                 break
         return self._lines
 
@@ -282,17 +300,26 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
 
 
 def _content_regions(lines: list[Line], dense: list[bool]) -> set[Element]:
-    """The article or story with a title, or else the region with the most dense text, and those that continue it."""
-    weights: Counter[Element] = Counter()
+    """The region with the most dense text, and those that continue it.
+
+    A title multiplies a region's weight, and being an article only breaks a tie. After a story, the boxes of an
+    untitled region are taken for the posts of a thread, and each competes by itself.
+    """
+    boxes: defaultdict[Element, Counter[Element]] = defaultdict(Counter)
     for line, is_dense in zip(lines, dense):
-        weights[line.region] += len(line.text) * (1 if is_dense else SPARSE_WEIGHT)
-    titled = {line.region for line in lines if line.element.block.tag == "h1"}
+        boxes[line.region][line.box] += len(line.text) * (1 if is_dense else SPARSE_WEIGHT)
+    weights = {region: parts.total() for region, parts in boxes.items()}
+    titled = {line.region for line in lines if line.is_title}
     n_full = Counter(line.region for line in lines if line.element.block.tag == "p" and line.ratio >= STORY_RATIO)
 
-    def merit(region: Element) -> tuple[bool, bool, float]:
-        is_titled = region in titled and region.parent is not None and region.n_lines > 1
-        is_article, is_story = region in titled and region.article is not None, is_titled and n_full[region] > 1
-        return is_article, is_story, weights[region] * (TITLED_WEIGHT if is_titled else 1)
+    def is_titled(region: Element) -> bool:
+        return region in titled and region.parent is not None and region.n_lines > 1
+
+    before_story = set(takewhile(lambda region: not (is_titled(region) and n_full[region] > 1), weights))
+
+    def merit(region: Element) -> tuple[float, bool]:
+        weight = weights[region] if region in titled or region in before_story else max(boxes[region].values())
+        return weight * (TITLED_WEIGHT if is_titled(region) else 1), region.article is not None
 
     best = max(weights, key=merit)
     # Without a class, the same place in the page is weak evidence of being the same kind of thing.
@@ -343,11 +370,14 @@ def main_text(html: str) -> str:
         return ""
     lines = [line for line, ratio in zip(every_line, ratios) if ratio]
     dense = dense_lines(ratios)[ratios > 0].tolist()
-    known = {None: False} | dict.fromkeys(_content_regions(lines, dense), True)
+    regions = _content_regions(lines, dense)
+    known = {None: False} | dict.fromkeys(regions, True)
+    if not all(region.in_teaser for region in regions):
+        known |= {line.element: False for line in lines if line.element.in_teaser}
     kept = _trimmed({at: line for at, line in enumerate(lines) if _lies_in(line.element, known)}, dense)
     if lines[kept[0]].element.block.tag not in HEADINGS:
         # The title may stand just outside the region, perhaps with a byline after it.
-        kept[:0] = [at for at in range(max(kept[0] - 2, 0), kept[0]) if lines[at].element.block.tag == "h1"][-1:]
+        kept[:0] = [at for at in range(max(kept[0] - 2, 0), kept[0]) if lines[at].is_title][-1:]
     return " ".join(lines[at].text for at in _before_comments(kept, lines))
 
 
