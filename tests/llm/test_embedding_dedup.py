@@ -6,11 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, tuples
 from tests.llm.corpus import cluttered, smallest_reachable
 from weightbook.llm import embedding_dedup
 from weightbook.llm.embedding_dedup import Descent, near_duplicate_vectors
+from weightbook.operators.joins import lookup
 
 
 def embeddings(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -86,6 +88,20 @@ def test_the_descent_finds_what_the_hyperplanes_part_and_the_audit_tells_what_is
     assert recalls[0] < 0.8 and recalls[1] > 0.98
 
 
+def test_the_audit_grows_with_the_table(spark):
+    halves = np.random.default_rng(4).normal(size=(5_000, 48)).astype(np.float32)
+    twins = embeddings(spark, list(enumerate(np.vstack([halves, 2 * halves]))))
+    nodes = lookup(twins.toDF("node", "vector").withColumn("weight", F.lit(1).cast("bigint")), n_nodes=F.count("*"))
+    audited = tuples(embedding_dedup._true_counts(nodes, Descent(audit_queries=10)), "n_true")
+    assert len(audited) == pytest.approx(10_000 / 50, rel=0.25) and set(audited) == {(1,)}
+
+
+def test_an_audit_that_meets_no_link_claims_no_recall(spark):
+    found = near_duplicate_vectors(embeddings(spark, [(0, [1, 0]), (1, [0, 1])]))
+    assert_rows(found, [(0, 0, 0, True, None), (1, 0, 1, True, None)])
+    assert dict(found.dtypes)["audited_recall"] == "double"
+
+
 def test_odd_rows_get_defined_results(strained):
     unusable = [None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [1, math.inf], [1, math.inf]]
     usable = [(10, [1, 0]), (10, [1, 0]), (11, [3, 0.1]), (12, [1, 0, 0]), (13, [-1, 0]), (None, [1, 0])]

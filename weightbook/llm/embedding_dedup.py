@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.llm import arrays
-from weightbook.llm.tasks import batch_column, frugally, map_batches, map_cells, share, with_grid, with_slices
+from weightbook.llm.tasks import batch_column, frugally, map_cells, with_grid, with_slices
 from weightbook.operators.graphs import connected_components
 from weightbook.operators.joins import Lookup, lookup, lookup_join
 from weightbook.scratch import materialize, measure
@@ -33,6 +33,7 @@ SETTLED = 0.001
 PAIRS = "node bigint, other bigint, cosine double"
 LINKS = "node bigint, other bigint"
 COUNTS = "node bigint, n_links bigint"
+COUNTED_COLUMNS = ["node", "vector", "weight", "host", "central"]
 
 
 @dataclass(frozen=True)
@@ -40,8 +41,9 @@ class Descent:
     """How to search for pairs with a cosine of ``threshold`` or more, with lists of ``neighbours`` vectors.
 
     A pass starts from as many sets of hyperplanes as miss a pair at the threshold no more often than ``miss_rate``,
-    and descends for up to ``max_steps``. While ``audit_queries`` vectors, compared with all the others, show a
-    recall under ``min_recall``, another pass follows, up to ``max_passes`` in all.
+    and descends for up to ``max_steps``. One vector in ``audit_one_in``, or about ``audit_queries`` if that is more,
+    is compared with all the others. While those show a recall under ``min_recall``, another pass follows, up to
+    ``max_passes`` in all.
     """
 
     threshold: float = 0.9
@@ -51,6 +53,7 @@ class Descent:
     audit_queries: int = 1000
     min_recall: float = 0.98
     max_passes: int = 3
+    audit_one_in: int = 50
 
     def hyperplanes(self, n_vectors: int) -> tuple[int, int]:
         """How many sets of hyperplanes a pass starts from, and how many each set has."""
@@ -144,7 +147,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Descent = Descent()) -
 
     Returns for each row: ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest
     id that links lead to), ``kept`` (it is that one) and ``audited_recall``, the mean share of their true links
-    that the audited vectors were given. No pair below the threshold is ever linked.
+    that the audited vectors were given, or null if they have none. No pair below the threshold is ever linked.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither
     do vectors of different lengths. Equal vectors are searched once and counted in full. Rows that share an id are
@@ -170,12 +173,12 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Descent = Descent()) -
         (F.zeroifnull("n_links") + F.zeroifnull(F.col("weight") - 1)).alias("n_links"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
-def _search(nodes: Lookup, search: Descent) -> tuple[DataFrame, DataFrame, float]:
-    """Links that connect the groups, each linked node's number of links, and the audited recall."""
+def _search(nodes: Lookup, search: Descent) -> tuple[DataFrame, DataFrame, float | None]:
+    """Links that connect the groups, each linked node's number of links, and the audited recall if there is one."""
     is_link = F.col("cosine") >= search.threshold
     truth = lookup(_true_counts(nodes, search), n_linked=F.count("*"))
     graph = nodes.rows.sparkSession.createDataFrame([], PAIRS).limit(0)
@@ -198,8 +201,8 @@ def _search(nodes: Lookup, search: Descent) -> tuple[DataFrame, DataFrame, float
             regions = _regions(links, search)
         counts = materialize(_link_counts(links, regions, nodes, search))
         shares = counts.join(truth.hinted, "node").agg(F.sum(F.col("n_links") / F.col("n_true")))
-        recall = 1.0 if truth.is_empty else (shares.first()[0] or 0.0) / truth.figures.n_linked
-        if recall >= search.min_recall:
+        recall = None if truth.is_empty else (shares.first()[0] or 0.0) / truth.figures.n_linked
+        if recall is None or recall >= search.min_recall:
             break
     return links, counts, recall
 
@@ -298,29 +301,17 @@ def _counts_within_regions(members: DataFrame, search: Descent) -> DataFrame:
     roles = F.when(central, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
     present = sized.where("has_rim").withColumn("host", F.explode(roles))
     cells = with_grid(present, "region", "node", F.lit(1), SLICE_VECTORS)
-    columns = ["node", "vector", "weight", "host", "central"]
-    compared = map_cells(cells, ["region", "cell"], columns, search.count_links, COUNTS)
+    compared = map_cells(cells, ["region", "cell"], COUNTED_COLUMNS, search.count_links, COUNTS)
     return compared.union(sized.where(central).select("node", F.col("n_central") - F.col("weight")))
 
 
 def _true_counts(nodes: Lookup, search: Descent) -> DataFrame:
-    """``n_true``, the exact number of links, for those of a fixed number of pseudo-random nodes that have any."""
-    sample = nodes.rows.orderBy(F.xxhash64("node")).limit(search.audit_queries).toArrow()
-    ids, vectors = sample["node"].to_numpy(), sample["vector"].to_numpy()
-    sizes = np.array(list(map(len, vectors)))
-    by_length = {size: (ids[sizes == size], _unit_rows(vectors[sizes == size])) for size in set(sizes)}
-    queries = share(nodes.rows.sparkSession, by_length)
-
-    def count(*columns: pa.Array) -> tuple[list[int], list[int]]:
-        others, weights, rows = (column.to_numpy(zero_copy_only=False) for column in columns)
-        lengths, linked, counts = np.diff(arrays.list_bounds(columns[2])), [], []
-        for length in queries.value.keys() & set(lengths):
-            (asking, units), alike = queries.value[length], lengths == length
-            query, row = np.nonzero(units @ _unit_rows(rows[alike]).T >= search.threshold)
-            found = np.bincount(query, weights[alike][row] * (asking[query] != others[alike][row]), len(asking))
-            linked += asking[found > 0].tolist()
-            counts += found[found > 0].astype(np.int64).tolist()
-        return linked, counts
-
-    partial_counts = map_batches(nodes.rows.select("node", "weight", "vector"), count, COUNTS)
-    return partial_counts.groupBy("node").agg(F.sum("n_links").alias("n_true"))
+    """``n_true``, the exact number of links, for those of a pseudo-random share of the nodes that have any."""
+    one_in = max(min(search.audit_one_in, nodes.figures.n_nodes // max(search.audit_queries, 1)), 1)
+    # The grid deals by the plain hash of a node, so a sample drawn by that would crowd a few of its slices.
+    is_audited = F.pmod(F.xxhash64(F.lit("audit"), "node"), F.lit(one_in)) == 0
+    roles = F.when(is_audited, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    present = nodes.rows.withColumn("length", F.size("vector")).withColumn("host", F.explode(roles))
+    cells = with_grid(present, "length", "node", F.lit(1), SLICE_VECTORS).withColumn("central", F.lit(False))
+    compared = map_cells(cells, ["length", "cell"], COUNTED_COLUMNS, search.count_links, COUNTS)
+    return compared.groupBy("node").agg(F.sum("n_links").alias("n_true"))
