@@ -62,3 +62,10 @@ def test_odd_rows_get_defined_results(spark):
 def test_the_query_keeps_a_corpus_of_even_sources_as_it_is(spark, medium_tables):
     documents_table = queries.read_corpus_table(spark, medium_tables, "documents")
     assert tuples(queries.source_mixture(spark, medium_tables), "doc_id") == tuples(documents_table, "doc_id")
+
+
+def test_the_query_gives_the_whole_document_with_every_draw(spark, tmp_path):
+    docs = documents(spark, [(nth, prose(nth, 20), "aa", "small" if nth < 10 else "large") for nth in range(80)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    drawn = tuples(queries.source_mixture(spark, str(tmp_path)), *docs.columns)
+    assert len(set(drawn)) < len(drawn) == 80 and set(drawn) <= set(tuples(docs))

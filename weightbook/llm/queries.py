@@ -98,5 +98,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The draws of a corpus of the same size whose sources are more even, none of them read over four times."""
-    return mixing.mix_sources(read_corpus_table(spark, data_dir, "documents")).drop("text", "lang", "n_chars")
+    """A corpus of the same size, texts included, whose sources are more even, none of them read over four times."""
+    return mixing.mix_sources(read_corpus_table(spark, data_dir, "documents"))
