@@ -17,9 +17,6 @@ from weightbook.llm.queries import SEQUENCE_TOKENS, default_tokenizer
 from weightbook.scratch import new_folder
 from weightbook.session import build_session
 
-# The share of the deduplicated words that is drawn. What is left out gives room to even out the sources.
-TOKEN_BUDGET = 0.8
-
 
 def _only(docs: DataFrame, *needed: str) -> DataFrame:
     """The text and some other columns, with the rest put aside where an operator's results cannot replace them."""
@@ -59,11 +56,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw `TOKEN_BUDGET` of the words, thinning the largest sources most. No document is drawn twice.
+    """Draw as many words as the sources' target weights allow when no document is drawn twice.
 
+    The smallest source stays whole, and so do all if they are even enough. Otherwise the largest are thinned most.
     Documents without words go, and those without a source count as one source.
     """
-    drawn = mixing.mix_sources(_only(docs, "doc_id", "source"), budget=TOKEN_BUDGET, max_epochs=1)
+    drawn = mixing.mix_sources(_only(docs, "doc_id", "source"), budget=None, max_epochs=1)
     return unwrap(drawn, text=F.col("text"))
 
 

@@ -53,8 +53,15 @@ def test_later_occurrences_of_a_passage_are_cut(docs):
 
 def test_the_largest_source_is_thinned_most(spark):
     dropped, new = changes(cluttered(documents(spark, [*CLEAN, (200, None)])), "source_mixing")
-    assert not new and dropped[-1] == 200 and len(dropped[:-1]) == 12
-    assert sum(CLEAN[doc_id][3] == "s2" for doc_id in dropped[:-1]) >= 10
+    # Beside two sources of 10 documents, 95 percent of the greatest entropy leaves room for 19.5 of the third's 40.
+    assert not new and dropped[-1] == 200 and len(dropped[:-1]) == 20
+    assert {CLEAN[doc_id][3] for doc_id in dropped[:-1]} == {"s2"}
+
+
+@pytest.mark.parametrize("n_sources", [1, 7])
+def test_sources_that_are_even_enough_lose_nothing(spark, n_sources):
+    rows = [(nth, text, lang, f"s{nth % n_sources}") for nth, text, lang, _ in CLEAN]
+    assert changes(documents(spark, rows), "source_mixing") == ([], set())
 
 
 @needs_tokenizer

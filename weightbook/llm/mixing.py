@@ -22,7 +22,9 @@ class Temperature(NamedTuple):
     n_tokens: float
 
 
-def choose_temperature(sizes: Mapping[int, int], budget: float, min_entropy: float, max_epochs: float) -> Temperature:
+def choose_temperature(
+    sizes: Mapping[int, int], budget: float | None, min_entropy: float, max_epochs: float
+) -> Temperature:
     """The exponent for sources of the given sizes (tokens: how many sources have that many); see `mix_sources`.
 
     Both the entropy and the repetition of the smallest source fall as the exponent rises from 0 to 1.
@@ -30,7 +32,6 @@ def choose_temperature(sizes: Mapping[int, int], budget: float, min_entropy: flo
     if not sizes:
         return Temperature(1.0, 1.0, 0.0)
     tokens, n_sources = np.array(sorted(sizes.items()), np.float64).T
-    n_tokens = float(min(budget, max_epochs) * (n_sources @ tokens))
 
     def weights(exponent: float) -> np.ndarray:
         return tokens**exponent / (n_sources @ tokens**exponent)
@@ -39,10 +40,12 @@ def choose_temperature(sizes: Mapping[int, int], budget: float, min_entropy: flo
         shares = weights(exponent)
         return -(n_sources @ (shares * np.log(shares))) < min_entropy * np.log(n_sources.sum())
 
-    def repeats_little(exponent: float) -> bool:
-        return weights(exponent)[0] * n_tokens <= max_epochs * tokens[0]
-
-    exponent = max(_first_true(is_too_uneven), _first_true(repeats_little))
+    exponent = _first_true(is_too_uneven)
+    if budget is None:
+        n_tokens = float(max_epochs * tokens[0] / weights(exponent)[0])
+    else:
+        n_tokens = float(min(budget, max_epochs) * (n_sources @ tokens))
+        exponent = max(exponent, _first_true(lambda tried: weights(tried)[0] * n_tokens <= max_epochs * tokens[0]))
     return Temperature(exponent, float(n_sources @ tokens**exponent), n_tokens)
 
 
@@ -57,7 +60,7 @@ def _first_true(test: Callable[[float], bool]) -> float:
 
 def mix_sources(
     docs: DataFrame,
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     min_entropy: float = 0.95,
     max_epochs: float = 4.0,
     tokens: Column | None = None,
@@ -68,7 +71,8 @@ def mix_sources(
 
     The exponent is the largest, up to 1, that gives the weights ``min_entropy`` of the entropy of equal weights.
     It is raised again as far as needed for no source to be read more than ``max_epochs`` times, which also limits
-    the budget. ``tokens`` is a document's size, by default the words of its ``text``.
+    the budget. A ``budget`` of None is the largest that needs no such raise, so the smallest source is read exactly
+    ``max_epochs`` times. ``tokens`` is a document's size, by default the words of its ``text``.
 
     A source's documents are dealt to blocks of about ``block_docs``. Each epoch goes through the blocks in a new
     random order, until the source's quota is met to within half a document. So no document is drawn again before
