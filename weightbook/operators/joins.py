@@ -81,6 +81,71 @@ def lookup_join(
     return salted(rows, one_salt).join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def is_shuffled(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` takes a `COSTLY_STEP`, or a join to a lookup that does not fit."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return bool(COSTLY_STEP.search(plan)) or "strategy=merge" in plan
+
+
+def coded_join(
+    rows: DataFrame, side: DataFrame | Lookup, key: list[str], how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
+    """A `lookup_join` for keys that have many rows each, and of which most find the same values in the side.
+
+    If the side does not fit, only the distinct keys are joined to it, and the rows take their key's outcome where
+    they lie. ``rows`` is read once more for its keys, so it must give the same keys each time.
+    """
+    side = side if isinstance(side, Lookup) else lookup(side)
+    coded = None if side.fits else with_outcomes(rows, join_outcomes(rows.select(*key), side, key, how), key)
+    if coded is None:
+        return lookup_join(rows, side, key, how, spread_by)
+    return coded.select(*rows.join(side.rows, key, how).columns)
+
+
+def join_outcomes(probes: DataFrame, side: Lookup, key: list[str], how: str) -> DataFrame:
+    """The distinct ``probes``, each with the columns that a join would add and whether it would be ``_kept``."""
+    partners = side.hinted.select(*key) if how in ("left_semi", "left_anti") else side.hinted
+    found = F.col("_kept").isNotNull()
+    kept = {"inner": found, "left_semi": found, "left_anti": ~found, "left": F.lit(True)}[how]
+    return probes.distinct().join(partners.withColumn("_kept", F.lit(True)), key, "left").withColumn("_kept", kept)
+
+
+def with_outcomes(rows: DataFrame, outcomes: DataFrame, key: list[str]) -> DataFrame | None:
+    """Apply the `join_outcomes` of all the keys of ``rows`` without shuffling the rows.
+
+    The commonest outcome, of each day if the key holds a date, goes without saying. Each other key is broadcast as
+    a 64-bit digest and the number of its outcome. That is exact if no digest occurs twice, so the result is None if
+    one does, or if they do not fit.
+    """
+    if not BROADCAST_BYTES.of(rows.sparkSession):
+        return None
+    details, digest = [name for name in outcomes.columns if name not in (*key, "_kept")], F.xxhash64(*key)
+    outcome = F.struct("_kept", *(F.when(F.col("_kept"), F.col(name)).alias(name) for name in details))
+    day = F.xxhash64(F.lit(0), *(name for name, kind in rows.dtypes if name in key and kind == "date"))
+    digests = materialize(outcomes.select(digest.alias("_digest"), day.alias("_day"), outcome.alias("_outcome")))
+    numbered = digests.select("_outcome").distinct().withColumn("_code", F.monotonically_increasing_id())
+    legend = lookup(numbered, n_outcomes=F.count("*"), both_codes=F.bit_xor("_code"))
+    if legend.is_empty or not legend.fits or not digests.groupBy("_digest").count().where("count > 1").isEmpty():
+        return None
+    coded = digests.join(legend.hinted, "_outcome")
+    commonest = F.max(F.struct("count", "_code"))["_code"].alias("_usual")
+    usual = lookup(coded.groupBy("_day", "_code").count().groupBy("_day").agg(commonest))
+    unusual = coded.join(usual.hinted, "_day").where(F.col("_code") != F.col("_usual"))
+    # Of two outcomes, an exception can only have the other one.
+    is_twofold = legend.figures.n_outcomes <= 2
+    exceptions = lookup(unusual.select("_digest") if is_twofold else unusual.select("_digest", "_code"))
+    if not (usual.fits and exceptions.fits):
+        return None
+    other = F.col("_usual").bitwiseXOR(legend.figures.both_codes) if is_twofold else F.col("_code")
+    return (
+        rows.join(usual.hinted, day == F.col("_day"))
+        .join(exceptions.hinted, digest == F.col("_digest"), "left")
+        .withColumn("_code", F.when(F.col("_digest").isNull(), F.col("_usual")).otherwise(other))
+        .join(legend.hinted.where("_outcome._kept"), "_code")
+        .select(*rows.columns, *(f"_outcome.{name}" for name in details))
+    )
+
+
 def grid_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
     """Inner equi-join for keys that may have many rows on both sides.
 

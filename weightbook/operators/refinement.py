@@ -20,6 +20,8 @@ PUBLISHED_NAMES = {"codigo": "ticker", "qtde_teorica": "n_acoes_teoricas"}
 IDENTITY = ("acao", "tipo")
 
 ONE_DAY = dt.timedelta(days=1)
+# Rows that are refined for a table are shared among the tasks in periods of this many days.
+PERIOD_DAYS = 16
 
 
 def holding_history(scope: str = "indice") -> WindowSpec:
@@ -29,7 +31,10 @@ def holding_history(scope: str = "indice") -> WindowSpec:
 
 def day_before(column: str, same: Sequence[str] = IDENTITY, scope: str = "indice") -> Column:
     """A holding's ``column`` exactly one calendar day earlier, provided that ``same`` did not change."""
-    history = holding_history(scope)
+    return _day_before(column, same, holding_history(scope))
+
+
+def _day_before(column: str, same: Sequence[str], history: WindowSpec) -> Column:
     comparable = F.lag("anomesdia").over(history) == F.date_sub("anomesdia", 1)
     for name in same:
         comparable &= F.lag(name).over(history).eqNullSafe(F.col(name))
@@ -47,15 +52,50 @@ def refine(
     Weekends are ordinary days and gaps are never bridged: without a comparable row on the day before,
     the change is null. Rows are compared only within one value of ``scope``.
     """
+    return refine_over(snapshot_rows, holding_history(scope), identity, tiers)
+
+
+def refine_over(
+    snapshot_rows: DataFrame,
+    history: WindowSpec,
+    identity: Sequence[str] = IDENTITY,
+    tiers: Mapping[str, float] = TIERS,
+) -> DataFrame:
+    """`refine` over a window of one holding's days that suits the way in which the rows are partitioned."""
     weight = F.col("part_pct")
     return (
         snapshot_rows.drop("file_path", "modified_at")
         .withColumnsRenamed(PUBLISHED_NAMES)
-        .withColumn("diff_part_pct", weight - day_before("part_pct", identity, scope))
+        .withColumn("diff_part_pct", weight - _day_before("part_pct", identity, history))
         .withColumn("nivel_participacao", size_tier(weight, tiers))
     )
 
 
+def period_of(day: Column) -> Column:
+    """The number of the stretch of `PERIOD_DAYS` that a day lies in."""
+    return F.floor(F.unix_date(day) / PERIOD_DAYS)
+
+
+def in_periods(rows: DataFrame) -> DataFrame:
+    """Add each row's ``_period``. A period's last day is copied to the next, whose first day is compared with it."""
+    day = F.col("anomesdia")
+    return rows.withColumn("_period", F.explode_outer(F.sequence(period_of(day), period_of(F.date_add(day, 1)))))
+
+
+def refine_clustered(
+    snapshot_rows: DataFrame, buckets: Mapping[str, Column], holding: Sequence[str] = ("ticker", "indice")
+) -> DataFrame:
+    """`refine` so that a task is left with few days and ``buckets``, and can write them without another shuffle.
+
+    Rows are compared within one value of ``holding`` and are ordered by it. They are read once more to find
+    ranges of even size.
+    """
+    key = ["_period", *buckets, *holding]
+    placed = in_periods(snapshot_rows.withColumnsRenamed(PUBLISHED_NAMES)).withColumns(dict(buckets))
+    refined = refine_over(placed.repartitionByRange(*key), Window.partitionBy(*key).orderBy("anomesdia"))
+    return refined.where(F.col("_period").eqNullSafe(period_of(F.col("anomesdia")))).drop("_period", *buckets)
+
+
 def refine_range(raw: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """The refined rows of a date range. Only the range and the day before it are read."""
     day = F.col("anomesdia")

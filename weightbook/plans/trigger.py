@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from weightbook.functions.paths import decode_path, partition_date, partition_date_error
 from weightbook.operators.arrivals import distinct_messages, triggered_paths
 from weightbook.operators.backlog import days_around
-from weightbook.operators.joins import grid_join, lookup, lookup_join
-from weightbook.operators.refinement import refine
+from weightbook.operators.joins import coded_join, grid_join, lookup, lookup_join
+from weightbook.operators.refinement import refine, refine_clustered
 from weightbook.operators.snapshots import FILE, counted_files, newest_files, raw_files, with_newest_file
 from weightbook.schemas import INDEX_DAY, REFINED
 from weightbook.scratch import materialize, measure
@@ -69,8 +69,9 @@ def publish_requests(history: History, lake: str, table: FolderTable) -> DataFra
         error = F.coalesce(partition_date_error(path), F.when(F.col("indice").isNull(), "unknown_file"))
         located = lookup_join(pending, files, ["file_path"], "left").withColumn("error", error)
         decided, found = measure(located, days=F.collect_set("anomesdia"))
-        earlier = outcomes.read().where(F.col("anomesdia").isin(days_around(found.days)))
-        _publish_files(_due_files(decided, earlier.join(files, "file_path", "left_semi")), files, raw, table)
+        is_near = F.col("anomesdia").isin(days_around(found.days))
+        earlier = outcomes.read().where(is_near).join(files.where(is_near), "file_path", "left_semi")
+        _publish_files(_due_files(decided, earlier), files.where(is_near), raw, table)
         outcomes.append(decided)
     return outcomes.read()
 
@@ -85,16 +86,30 @@ def _due_files(decided: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _publish_files(due: DataFrame, files: DataFrame, raw: DataFrame, table: FolderTable) -> None:
-    own = due.withColumn("published", F.col("file_path"))
-    days_before = own.select("indice", F.date_sub("anomesdia", 1).alias("anomesdia"), "published")
-    previous = days_before.join(newest_files(files), INDEX_DAY).select(*own.columns)
-    reads = lookup(own.union(previous), days=F.collect_set("anomesdia"))
-    if not reads.is_empty:
-        nearby = raw.where(F.col("anomesdia").isin(reads.figures.days))
-        rows = lookup_join(nearby, reads, due.columns, spread_by="codigo")
-        marked = rows.withColumn("is_own", F.col("file_path") == F.col("published"))
-        refined = refine(marked, scope="published").where("is_own").withColumnRenamed("published", "file_path")
-        table.upsert(refined, INDEX_DAY, known_keys=due)
+    """Refine and publish the due files. A day's newest file is read once, for itself and for the day after.
+
+    A due file that is superseded is set ``aside`` with a copy of the day before, so that no other is compared with it.
+    """
+    path, is_own, is_aside = F.col("file_path"), F.col("is_own"), F.col("aside").isNotNull()
+    newest = newest_files(files).select(*INDEX_DAY, path.alias("newest"))
+    days = materialize(newest.join(due, INDEX_DAY, "left"))
+    aside = F.when(path != F.col("newest"), F.col("anomesdia")).alias("aside")
+    own = days.where(path.isNotNull()).select(*INDEX_DAY, aside, F.lit(True).alias("is_own"))
+    before = own.withColumns({"anomesdia": F.date_sub("anomesdia", 1), "is_own": F.lit(False)})
+    uses = own.union(before).groupBy(*INDEX_DAY, "aside").agg(F.max(is_own).alias("is_own"))
+    used_file = F.when(is_own, path).otherwise(F.col("newest")).alias("file_path")
+    reads, found = measure(
+        uses.join(days, INDEX_DAY).select(*uses.columns, used_file), days=F.collect_set("anomesdia")
+    )
+    if found.days:
+        nearby = raw.where(F.col("anomesdia").isin(found.days))
+        usual = coded_join(nearby, reads.where(~is_aside), due.columns, spread_by="codigo")
+        set_aside = lookup(reads.where(is_aside))
+        their_rows = coded_join(nearby, set_aside, due.columns, "left_semi", spread_by="codigo")
+        rows = usual.unionByName(lookup_join(their_rows, set_aside, due.columns, spread_by="codigo"))
+        refined = refine_clustered(rows.withColumn("published", path), table.buckets, ["indice", "ticker", "aside"])
+        published = refined.where(is_own).withColumnRenamed("published", "file_path")
+        table.upsert(published, INDEX_DAY, known_keys=due, clustered=True)
 
 
 def plan_runs(events: DataFrame, raw: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ JOIN_FAN_OUT = Limit("spark.weightbook.joinFanOut", 32)
 JOIN_BLOCK_ROWS = Limit("spark.weightbook.joinBlockRows", 1_000)
 # The indices of a new table are shared among this many buckets; 0 stands for one bucket per 16 cores.
 INDEX_BUCKETS = Limit("spark.weightbook.indexBuckets", 0)
+# Rows are written from the tasks that hold them, without a shuffle, if the files then average this many.
+FILE_ROWS = Limit("spark.weightbook.fileRows", 10_000)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 
 

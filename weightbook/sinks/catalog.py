@@ -53,8 +53,8 @@ class CatalogTable(FolderTable):
         lacking = [field for field in self.foreign_fields if field.name not in rows.columns]
         return super()._conformed(rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking}))
 
-    def _write(self, rows: DataFrame, mode: str) -> Row:
-        written = super()._write(rows, mode)
+    def _write(self, rows: DataFrame, mode: str, clustered: bool = False) -> Row:
+        written = super()._write(rows, mode, clustered)
         if written.leaves:
             partitions = " ".join(f"PARTITION ({_partition_spec(leaf)})" for leaf in sorted(written.leaves))
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
@@ -123,7 +123,7 @@ class TickerCatalogTable(CatalogTable):
     def _read_leaves(self, leaves: Collection[str]) -> DataFrame:
         return self.read([dt.date.fromisoformat(leaf.partition("=")[2]) for leaf in leaves])
 
-    def _write(self, rows: DataFrame, mode: str) -> Row:
+    def _write(self, rows: DataFrame, mode: str, clustered: bool = False) -> Row:
         """All days are written in one job, except those that lose a ticker, whose folder that would leave behind."""
         if mode == "append" or not self.holds():
             placed, seen = self._observed(self._in_folders(rows))

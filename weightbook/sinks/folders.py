@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weightbook.operators.joins import Lookup, lookup, lookup_join
+from weightbook.operators.joins import Lookup, coded_join, is_shuffled, lookup, lookup_join
+from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize, measure
-from weightbook.settings import INDEX_BUCKETS
+from weightbook.settings import FILE_ROWS, INDEX_BUCKETS, overridden
 from weightbook.storage import any_folder, matches, path_exists
 
 # A bucket folder's name says how many there are, as in ``bucket_of_16=3``, so a table keeps its number for good.
@@ -23,6 +24,8 @@ BUCKET = "bucket_of_"
 CORES_PER_BUCKET = 16
 # The fewest buckets of a table that has no other partitions.
 MIN_SOLE_BUCKETS = 16
+# A task with rows of only a few leaves keeps a file open for each, and need not sort them by leaf.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 20}
 
 
 class Partitioning(NamedTuple):
@@ -81,6 +84,9 @@ class FolderTable:
 
     In a ``bucketed`` table each partition is divided further by index, so that a change to one index
     rewrites only its bucket. The folders that hold the files, and are replaced as a whole, are its *leaves*.
+
+    Rows are shuffled by leaf before they are written, unless the caller says that they are ``clustered``: that
+    each task has rows of only a few leaves. This decides the number of files and never what the table holds.
     """
 
     def __init__(
@@ -103,6 +109,22 @@ class FolderTable:
             buckets = (_stored_buckets(spark, begun) or 1) if begun else _new_buckets(spark)
             self.levels += [by_bucket(buckets)] if buckets > 1 else []
 
+    @property
+    def buckets(self) -> dict[str, Column]:
+        """The column that divides a partition further, if there is one."""
+        return {level.name: level.value for level in self.levels[1:]}
+
+    def is_clustered(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` would make files of a fair size as they lie. They are read to find out.
+
+        Rows that take a shuffle to compute are not worth computing twice, and count as scattered.
+        """
+        if is_shuffled(rows):
+            return False
+        places = rows.select(F.spark_partition_id(), *(level.value.alias(level.name) for level in self.levels))
+        mean_rows = places.groupBy(*places.columns).count().agg(F.avg("count")).first()[0]
+        return (mean_rows or 0) >= FILE_ROWS.of(self.spark)
+
     def holds(self, partitions: Collection | None = None) -> bool:
         """Whether the table, or any of the given partitions, has been written."""
         return path_exists(self.spark, self._folders(partitions))
@@ -111,9 +133,9 @@ class FolderTable:
         """The stored rows; none before the first write. Only the given partitions are even listed."""
         return self._load(matches(self.spark, self._folders(partitions)))
 
-    def append(self, rows: DataFrame) -> set:
+    def append(self, rows: DataFrame, clustered: bool = False) -> set:
         """Add rows, and return the partitions that they fell into."""
-        return set(self._write(rows, "append").partitions)
+        return set(self._write(rows, "append", clustered).partitions)
 
     def append_missing(self, rows: DataFrame, key: list[str]) -> None:
         """Add the rows whose key is not stored yet, which also completes an append that was cut off."""
@@ -143,7 +165,9 @@ class FolderTable:
         for leaf in self._stored_leaves([day for day in stored - days if first <= day <= last]):
             self._clear(leaf)
 
-    def upsert(self, rows: DataFrame, key: list[str], known_keys: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, key: list[str], known_keys: DataFrame | None = None, clustered: bool = False
+    ) -> None:
         """Replace the stored rows of every key that occurs in ``rows``. Other leaves are not touched.
 
         A caller that has a cheaper source of exactly these keys and their partition column passes it as
@@ -153,8 +177,10 @@ class FolderTable:
             if known_keys is None:
                 rows = known_keys = materialize(self._conformed(rows))
             replaced, leaves = self._keys(known_keys, key)
-            rows = self._others(replaced, leaves).union(self._conformed(rows))
-        self._write(rows, "overwrite")
+            if leaves:
+                self._rewrite(self._others(replaced, leaves), self._conformed(rows), clustered)
+                return
+        self._write(rows, "overwrite", clustered)
 
     def replace_groups(self, rows: DataFrame, key: list[str], scope: DataFrame) -> None:
         """As `upsert`, but every key in ``scope`` is replaced, so that one without new rows is deleted.
@@ -168,10 +194,19 @@ class FolderTable:
         replaced, leaves = self._keys(scope, key)
         unfilled = leaves - set(filled.leaves)
         still_used = unfilled and set(self._others(replaced, unfilled).agg(self._leaves()).first()[0])
-        self._write(self._others(replaced, leaves).union(rows), "overwrite")
+        self._rewrite(self._others(replaced, leaves), rows)
         for leaf in unfilled - still_used:
             self._clear(leaf)
 
+    def _rewrite(self, kept: DataFrame, rows: DataFrame, clustered: bool = False) -> None:
+        """Replace leaves by their ``kept`` rows and some new ones. Kept rows are shuffled only to merge small files."""
+        if self.is_clustered(kept):
+            self._write(kept.union(rows if clustered else self._rebalanced(rows)), "overwrite", True)
+        elif clustered:
+            self._write(self._rebalanced(kept).union(rows), "overwrite", True)
+        else:
+            self._write(kept.union(rows), "overwrite")
+
     def _leaves(self) -> Column:
         """Aggregate: the leaves that some rows fall into, as paths below the table's."""
         pattern = "/".join(f"{level.name}=%s" for level in self.levels)
@@ -195,7 +230,8 @@ class FolderTable:
 
     def _others(self, keys: Lookup, leaves: Collection[str]) -> DataFrame:
         """The rows of some leaves that have none of the `_keys`."""
-        return self._conformed(lookup_join(self._read_leaves(leaves), keys, keys.rows.columns, "left_anti"))
+        join = coded_join if keys.rows.columns == INDEX_DAY else lookup_join
+        return self._conformed(join(self._read_leaves(leaves), keys, keys.rows.columns, "left_anti"))
 
     def _read_leaves(self, leaves: Collection[str]) -> DataFrame:
         return self._load(f"{self.path}/{leaf}" for leaf in sorted(leaves))
@@ -214,14 +250,18 @@ class FolderTable:
         seen = Observation()
         return rows.observe(seen, self.partitioning.values.alias("partitions"), self._leaves().alias("leaves")), seen
 
-    def _write(self, rows: DataFrame, mode: str) -> Row:
-        """Add to or replace the leaves that ``rows`` fall into, and return those and their partitions.
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Pack a small leaf into one task, and so into one file, and share a hot one among many."""
+        values = {level.name: level.value for level in self.levels}
+        return self._conformed(self._conformed(rows).withColumns(values).hint("rebalance", *values))
 
-        Rebalancing packs a small leaf into one file and shares a hot one among many tasks.
-        """
+    def _write(self, rows: DataFrame, mode: str, clustered: bool = False) -> Row:
+        """Add to or replace the leaves that ``rows`` fall into, and return those and their partitions."""
         values = {level.name: level.value for level in self.levels}
-        placed, seen = self._observed(self._conformed(rows).withColumns(values).hint("rebalance", *values))
-        placed.write.partitionBy(*values).save(self.path, self.file_format, mode, partitionOverwriteMode="dynamic")
+        rows = self._conformed(rows) if clustered else self._rebalanced(rows)
+        placed, seen = self._observed(rows.withColumns(values))
+        with overridden(rows.sparkSession, OPEN_FILES if clustered else {}):
+            placed.write.partitionBy(*values).save(self.path, self.file_format, mode, partitionOverwriteMode="dynamic")
         return Row(**seen.get)
 
     def _clear(self, leaf: str) -> None:
