@@ -16,6 +16,7 @@ from tests.comparison import assert_matches_sql, assert_rows
 from weightbook import schemas, settings
 from weightbook.operators.joins import coded_join, is_shuffled
 from weightbook.plans import trigger
+from weightbook.queries import QUERIES
 from weightbook.sinks.catalog import open_refined
 from weightbook.sources.tables import Tables
 from weightbook.statements import statement
@@ -73,6 +74,10 @@ def shuffles(spark: SparkSession, tmp_path: Path) -> Iterator[Callable[[], float
     log.stop()
 
 
+def check(spark: SparkSession, name: str, tables: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, tables), statement(name), tables)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_rows_stay_in_place_when_most_keys_find_the_same_values(spark, how):
     rows = spark.range(3_000).withColumn("key", F.nullif(F.col("id") % 300, F.lit(7)))
@@ -99,3 +104,8 @@ def test_requested_files_are_published_with_one_shuffle(spark, tables, shuffles,
     trigger.publish_requests(lambda _: Tables(spark, tables).raw, lake, table)
     assert_matches_sql(table.read(), statement("publish_from_notifications"), tables)
     assert 0 < shuffles() < 1.5
+
+
+def test_arriving_files_are_refined_with_one_shuffle(spark, tables, shuffles):
+    check(spark, "refine_on_arrival", tables)
+    assert 0 < shuffles() < 1.5

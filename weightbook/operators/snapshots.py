@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weightbook.functions.dates import elapsed
-from weightbook.operators.joins import Lookup, lookup, lookup_join
+from weightbook.operators.joins import Lookup, join_outcomes, lookup, lookup_join, with_outcomes
 from weightbook.operators.running import running_max
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize
@@ -49,7 +49,7 @@ def snapshots(raw: DataFrame) -> DataFrame:
     """The raw rows that no rerun has superseded.
 
     Only index-days with several files need a lookup, which keeps it small enough to broadcast long after
-    the list of all files has outgrown that. Beyond it, a large index-day is salted by security.
+    the list of all files has outgrown that.
     """
     reruns = newest_files(raw_files(raw)).where(F.col("n_files") > 1)
     return snapshots_in(raw, snapshot_lookup(reruns), "left")
@@ -77,9 +77,16 @@ def sized_snapshots(raw: DataFrame) -> tuple[DataFrame, Lookup]:
 def snapshots_in(raw: DataFrame, chosen: Lookup, how: str = "inner") -> DataFrame:
     """The raw rows of the snapshots in a `snapshot_lookup`, each with its snapshot's details.
 
-    A ``left`` join also keeps the rows of all index-days that the lookup does not mention.
+    A ``left`` join also keeps the rows of all index-days that the lookup does not mention. If the lookup is
+    too large to broadcast it is joined to the list of files, and the rows are chosen `with_outcomes`.
     """
     counts = F.col("_winner").isNull() | (F.col("file_path") == F.col("_winner"))
+    if not chosen.fits:
+        files = raw.select(*INDEX_DAY, "file_path")
+        outcomes = join_outcomes(files, chosen, INDEX_DAY, how).withColumn("_kept", F.col("_kept") & counts)
+        rows = with_outcomes(raw, outcomes.drop("_winner"), files.columns)
+        if rows is not None:
+            return rows.select(*INDEX_DAY, *rows.drop(*INDEX_DAY).columns)
     return lookup_join(raw, chosen, INDEX_DAY, how, spread_by="codigo").where(counts).drop("_winner")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from weightbook.functions.tiers import size_tier
 from weightbook.operators.backlog import Backlog, days_around, is_due
 from weightbook.operators.joins import lookup_join
-from weightbook.operators.refinement import PUBLISHED_NAMES, day_before, refine
+from weightbook.operators.refinement import PUBLISHED_NAMES, day_before, refine, refine_clustered
 from weightbook.operators.snapshots import FILE, current_first, portfolios, raw_files
 from weightbook.schemas import HOLDING, INDEX_DAY
 from weightbook.scratch import measure
@@ -38,7 +38,7 @@ class Arrivals(NamedTuple):
 
 
 def _refining(arrivals: Arrivals, folder: str, publish: Callable[[DataFrame, DataFrame], None]) -> DataStreamWriter:
-    """After each batch, pass ``publish`` the refined rows of its `Backlog` and the index-days that are due.
+    """After each batch, pass ``publish`` the snapshot rows of its `Backlog` and the index-days that are due.
 
     The job's state is a manifest of the files that have arrived. Rows are not copied: those of a new file and of
     its neighbouring days are read from the store.
@@ -54,7 +54,7 @@ def _refining(arrivals: Arrivals, folder: str, publish: Callable[[DataFrame, Dat
             seen = seen.join(withdrawn.read(), "file_path", "left_anti")
         backlog = Backlog(seen.groupBy(*FILE).agg(F.bool_or("is_new").alias("is_new")))
         if backlog.days:
-            publish(refine(backlog.inputs(history(backlog.days))), backlog.due)
+            publish(backlog.inputs(history(backlog.days)), backlog.due)
         manifest.append(arrived)
 
     return for_each_batch(files.select(*FILE), absorb, f"{folder}/checkpoint")
@@ -63,8 +63,8 @@ def _refining(arrivals: Arrivals, folder: str, publish: Callable[[DataFrame, Dat
 def refine_on_arrival(arrivals: Arrivals, folder: str, table: FolderTable) -> StreamJob:
     """Keep a refined table current. A file replaces its own index-day and corrects the next day's changes."""
 
-    def publish(refined: DataFrame, due: DataFrame) -> None:
-        table.upsert(refined.where(is_due()), INDEX_DAY, known_keys=due)
+    def publish(rows: DataFrame, due: DataFrame) -> None:
+        table.upsert(refine_clustered(rows, table.buckets).where(is_due()), INDEX_DAY, known_keys=due, clustered=True)
 
     return StreamJob(table.spark, [_refining(arrivals, folder, publish)], table.read)
 
@@ -82,8 +82,8 @@ def tier_alerts(arrivals: Arrivals, folder: str) -> StreamJob:
     """Keep ``folder/alerts`` equal to `tier_changes`, withdrawing what reruns and late files disprove."""
     alerts = FolderTable(arrivals.files.sparkSession, f"{folder}/alerts", ALERTS, bucketed=True)
 
-    def correct(refined: DataFrame, due: DataFrame) -> None:
-        alerts.replace_groups(tier_changes(refined).where(is_due()), INDEX_DAY, scope=due)
+    def correct(rows: DataFrame, due: DataFrame) -> None:
+        alerts.replace_groups(tier_changes(refine(rows)).where(is_due()), INDEX_DAY, scope=due)
 
     return StreamJob(alerts.spark, [_refining(arrivals, folder, correct)], alerts.read)
 
