@@ -109,3 +109,8 @@ def test_requested_files_are_published_with_one_shuffle(spark, tables, shuffles,
 def test_arriving_files_are_refined_with_one_shuffle(spark, tables, shuffles):
     check(spark, "refine_on_arrival", tables)
     assert 0 < shuffles() < 1.5
+
+
+def test_rows_are_shuffled_before_they_are_copied_to_their_runs(spark, tables, shuffles):
+    check(spark, "refine_triggered_runs", tables)
+    assert 0 < shuffles() < 1.5

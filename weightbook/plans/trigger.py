@@ -1,16 +1,19 @@
 """The trigger: each file-arrival message asks for one refinement of the file in its first record."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weightbook.functions.paths import decode_path, partition_date, partition_date_error
 from weightbook.operators.arrivals import distinct_messages, triggered_paths
 from weightbook.operators.backlog import days_around
-from weightbook.operators.joins import coded_join, grid_join, lookup, lookup_join
-from weightbook.operators.refinement import refine, refine_clustered
+from weightbook.operators.joins import coded_join, lookup, lookup_join
+from weightbook.operators.refinement import in_periods, period_of, refine_clustered, refine_over
 from weightbook.operators.snapshots import FILE, counted_files, newest_files, raw_files, with_newest_file
 from weightbook.schemas import INDEX_DAY, REFINED
 from weightbook.scratch import materialize, measure
+from weightbook.settings import HOT_GROUP_ROWS, overridden
 from weightbook.sinks.folders import FolderTable, by_month, store
 from weightbook.sinks.progress import PROCESSED_FILES
 from weightbook.sources.tables import History
@@ -19,6 +22,12 @@ ACCEPTED, REJECTED = 200, 500
 MESSAGE = "event_id bigint, sent_at timestamp_ntz, status_code int"
 REQUEST_OUTCOMES = f"event_id bigint, sent_at timestamp_ntz, {PROCESSED_FILES}, error string"
 REFINED_WITH_FILE = f"{REFINED}, file_path string"
+# Where the arrived file of a run belongs, and how many rows the run reads; null for an unknown file.
+RUN_PLACE = ["indice", "_period", "n_read"]
+# Lets a join use two sides that are partitioned alike by just a part of its key.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# Triggered runs are carried out in cells with about as many rows as this number of hot groups.
+GROUPS_PER_CELL = 2
 
 
 def _request_table(spark: SparkSession, lake: str) -> FolderTable:
@@ -112,12 +121,12 @@ def _publish_files(due: DataFrame, files: DataFrame, raw: DataFrame, table: Fold
         table.upsert(published, INDEX_DAY, known_keys=due, clustered=True)
 
 
-def plan_runs(events: DataFrame, raw: DataFrame) -> DataFrame:
+def plan_runs(events: DataFrame, raw: DataFrame, placed: bool = False) -> DataFrame:
     """The two files that each valid message's run reads, and the run's ``status``.
 
     ``previous_file`` is the previous day's newest file as of ``sent_at``. The status is ``refined``,
     ``no_previous_file`` or ``failed``; then ``error`` is ``no_date``, ``bad_date`` or ``unknown_file``.
-    ``n_rows`` counts the rows of both files, and is 0 for a failed run.
+    ``n_rows`` counts the rows of both files, and is 0 for a failed run. ``placed`` adds the `RUN_PLACE`.
     """
     files = materialize(counted_files(raw))
     day_before = files.select("file_path", "indice", F.date_sub("anomesdia", 1).alias("anomesdia"), "n_rows")
@@ -131,16 +140,20 @@ def plan_runs(events: DataFrame, raw: DataFrame) -> DataFrame:
         F.when(error.isNotNull(), "failed").when(F.col("file_then").isNull(), "no_previous_file").otherwise("refined")
     )
     sizes = files.select("file_path", "n_rows").toDF("file_then", "n_previous_rows")
-    n_rows = F.when(error.isNull(), F.col("n_rows") + F.zeroifnull("n_previous_rows")).otherwise(0)
-    return lookup_join(runs, sizes, ["file_then"], "left").select(
+    n_read = F.col("n_rows") + F.zeroifnull("n_previous_rows")
+    planned = lookup_join(runs, sizes, ["file_then"], "left").select(
         "event_id",
         "sent_at",
         "file_path",
         F.col("file_then").alias("previous_file"),
         status.alias("status"),
         error.alias("error"),
-        n_rows.alias("n_rows"),
+        F.when(error.isNull(), n_read).otherwise(0).alias("n_rows"),
+        "indice",
+        period_of(F.date_add("anomesdia", 1)).alias("_period"),
+        n_read.alias("n_read"),
     )
+    return planned if placed else planned.drop(*RUN_PLACE)
 
 
 def refine_each_arrival(events: DataFrame, raw: DataFrame, lake: str) -> DataFrame:
@@ -149,11 +162,38 @@ def refine_each_arrival(events: DataFrame, raw: DataFrame, lake: str) -> DataFra
     A run's two days are appended to ``lake/refined_runs``, whose rows are returned. This is a log of
     what each run saw, so a day occurs in it several times. ``lake/refine_report`` gets `plan_runs`.
     """
-    runs = materialize(plan_runs(events, raw))
-    both_files = F.array_compact(F.array("file_path", "previous_file"))
-    reads = runs.select("event_id", F.explode(both_files).alias("file_path"))
-    refined = refine(grid_join(reads, raw, ["file_path"]), scope="event_id")
+    runs = materialize(plan_runs(events, raw, placed=True))
+    refined = _refine_runs(runs, raw)
     log = FolderTable(raw.sparkSession, f"{lake}/refined_runs", f"event_id bigint, {REFINED}")
-    log.append_missing(refined, ["event_id", "anomesdia", "ticker"])
-    store(runs, f"{lake}/refine_report", ["event_id"], by_month("sent_at"))
+    with overridden(raw.sparkSession, JOIN_IN_PLACE):
+        log.append_missing(refined, ["event_id", "anomesdia", "ticker"], clustered=True)
+    store(runs.drop(*RUN_PLACE), f"{lake}/refine_report", ["event_id"], by_month("sent_at"))
     return log.read()
+
+
+def _refine_runs(runs: DataFrame, raw: DataFrame) -> DataFrame:
+    """Both days of every run, clustered by day. The raw rows are shuffled once, before they are copied to their runs.
+
+    Runs and rows meet in cells, each with some indices of one period. An index with much work in a period is
+    salted by security, and its runs are copied to each salt.
+    """
+    group, cell, hot_rows = ["_period", "indice"], ["_period", "_lane"], HOT_GROUP_ROWS.of(raw.sparkSession)
+    started = runs.where(F.col("indice").isNotNull())
+    n_salts = F.least(F.ceil(F.sum("n_read") / hot_rows), F.max("n_read")).alias("_salts")
+    hot = lookup(started.groupBy(*group).agg(n_salts).where(F.col("_salts") > 1))
+    periods = started.groupBy("_period").agg(F.sum("n_read").alias("n_read"))
+    n_periods, most_rows = periods.agg(F.count("*"), F.max("n_read")).first()
+    n_lanes = math.ceil((most_rows or 1) / (GROUPS_PER_CELL * hot_rows))
+
+    def in_cells(side: DataFrame, salt: Column) -> DataFrame:
+        salted = side.join(hot.hinted, group, "left").fillna(1, ["_salts"]).withColumn("_salt", salt).drop("_salts")
+        placed = salted.withColumn("_lane", F.pmod(F.xxhash64("indice", "_salt"), F.lit(n_lanes)))
+        return placed.repartition(max(n_periods, 1) * n_lanes, *cell)
+
+    both_files = F.array_compact(F.array("file_path", "previous_file"))
+    reads = started.select(*group, "event_id", F.explode(both_files).alias("file_path"))
+    rows = in_cells(in_periods(raw), F.pmod(F.xxhash64("codigo"), "_salts")).join(
+        in_cells(reads, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).hint("merge"),
+        ["indice", *cell, "_salt", "file_path"],
+    )
+    return refine_over(rows, Window.partitionBy("ticker", "indice", "event_id", *cell).orderBy("anomesdia"))

@@ -137,14 +137,14 @@ class FolderTable:
         """Add rows, and return the partitions that they fell into."""
         return set(self._write(rows, "append", clustered).partitions)
 
-    def append_missing(self, rows: DataFrame, key: list[str]) -> None:
+    def append_missing(self, rows: DataFrame, key: list[str], clustered: bool = False) -> None:
         """Add the rows whose key is not stored yet, which also completes an append that was cut off."""
         if self.holds():
             rows, found = measure(rows.select(*self.schema.names), partitions=self.partitioning.values)
             if not found.partitions:
                 return
-            rows = rows.join(self.read(found.partitions), key, "left_anti")
-        self.append(rows)
+            rows, clustered = rows.join(self.read(found.partitions), key, "left_anti"), False
+        self.append(rows, clustered)
 
     def replace_partitions(self, rows: DataFrame) -> set:
         """Make ``rows`` the whole content of the partitions that they fall into, and return those."""
