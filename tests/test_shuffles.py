@@ -114,3 +114,8 @@ def test_arriving_files_are_refined_with_one_shuffle(spark, tables, shuffles):
 def test_rows_are_shuffled_before_they_are_copied_to_their_runs(spark, tables, shuffles):
     check(spark, "refine_triggered_runs", tables)
     assert 0 < shuffles() < 1.5
+
+
+def test_merging_reruns_leaves_the_other_rows_in_place(spark, tables, shuffles):
+    check(spark, "rerun_merge", tables)
+    assert 0 < shuffles() < 1.5

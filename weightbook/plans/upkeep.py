@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import lookup, lookup_join
+from weightbook.operators.joins import coded_join, lookup, lookup_join
 from weightbook.operators.snapshots import (
     counted_files,
     newest_files,
@@ -90,7 +90,8 @@ def store_first_deliveries(raw: DataFrame, table: FolderTable) -> None:
     oldest = F.max(newest_first())["file_path"].alias("file_path")
     chosen = raw_files(raw).groupBy(*INDEX_DAY).agg(oldest, F.count("*").alias("n_files"))
     lacking = chosen.join(table.read().select(*INDEX_DAY).distinct(), INDEX_DAY, "left_anti")
-    table.append(snapshots_in(raw, snapshot_lookup(lacking)))
+    rows = snapshots_in(raw, snapshot_lookup(lacking))
+    table.append(rows, table.is_clustered(rows))
 
 
 def merge_reruns(raw: DataFrame, table: FolderTable) -> DataFrame:
@@ -103,12 +104,16 @@ def merge_reruns(raw: DataFrame, table: FolderTable) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     reruns = snapshot_lookup(newest_files(raw_files(raw)).where(F.col("n_files") > 1), days=table.partitioning.values)
     nearby = table.read(reruns.figures.days).select(*key, values.alias("old"))
-    stored = lookup_join(nearby, reruns, INDEX_DAY, "left_semi")
-    delivered = snapshots_in(raw, reruns).select(*key, values.alias("new"))
+    stored = coded_join(nearby, reruns, INDEX_DAY, "left_semi")
+    newest = snapshots_in(raw, reruns)
+    delivered = newest.select(*key, values.alias("new"))
     changes = materialize(
         stored.join(delivered, key, "full")
         .where(~old.eqNullSafe(new))
         .withColumn("action", F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update"))
     )
-    table.replace_groups(changes.where(new.isNotNull()).select(*key, "new.*"), key, scope=changes)
+    changed = lookup(changes.select(*INDEX_DAY).distinct())
+    if not changed.is_empty:
+        rows = coded_join(newest, changed, INDEX_DAY, "left_semi", spread_by="codigo")
+        table.upsert(rows, INDEX_DAY, known_keys=changed.rows)
     return changes
