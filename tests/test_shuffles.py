@@ -119,3 +119,8 @@ def test_rows_are_shuffled_before_they_are_copied_to_their_runs(spark, tables, s
 def test_merging_reruns_leaves_the_other_rows_in_place(spark, tables, shuffles):
     check(spark, "rerun_merge", tables)
     assert 0 < shuffles() < 1.5
+
+
+def test_tier_alerts_take_one_shuffle(spark, tables, shuffles):
+    check(spark, "stream_tier_alerts", tables)
+    assert 0 < shuffles() < 1.5
