@@ -124,3 +124,8 @@ def test_merging_reruns_leaves_the_other_rows_in_place(spark, tables, shuffles):
 def test_tier_alerts_take_one_shuffle(spark, tables, shuffles):
     check(spark, "stream_tier_alerts", tables)
     assert 0 < shuffles() < 1.5
+
+
+def test_versions_are_merged_with_one_shuffle(spark, tables, shuffles):
+    check(spark, "constituent_versions", tables)
+    assert 0 < shuffles() < 2

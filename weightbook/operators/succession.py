@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import lookup_join
+from weightbook.operators.joins import coded_join
 from weightbook.operators.refinement import holding_history
 from weightbook.operators.snapshots import newest_files, raw_files, snapshot_lookup, snapshots_in
 from weightbook.schemas import HOLDING, INDEX_DAY
 
+NEIGHBOURS = ("previous_day", "next_day")
+
 
 def _with_neighbours(index_days: DataFrame) -> DataFrame:
     days = Window.partitionBy("indice").orderBy("anomesdia")
@@ -18,6 +20,15 @@ def _with_neighbours(index_days: DataFrame) -> DataFrame:
     )
 
 
+def _as_gaps(calendar: DataFrame) -> DataFrame:
+    """Give the neighbouring days as distances, which are the same for most snapshots."""
+    return calendar.withColumns({name: F.datediff(name, "anomesdia") for name in NEIGHBOURS})
+
+
+def _as_days(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.date_add("anomesdia", name) for name in NEIGHBOURS})
+
+
 def snapshot_calendar(rows: DataFrame) -> DataFrame:
     """Each index's snapshot days, with the ``previous_day`` and ``next_day`` on which it has one."""
     return _with_neighbours(rows.select(*INDEX_DAY).distinct())
@@ -26,7 +37,7 @@ def snapshot_calendar(rows: DataFrame) -> DataFrame:
 def with_calendar(rows: DataFrame, index_days: DataFrame | None = None) -> DataFrame:
     """Add the days of the index's previous and next snapshot, among ``index_days`` or those of the rows."""
     calendar = snapshot_calendar(rows if index_days is None else index_days)
-    return lookup_join(rows, calendar, INDEX_DAY, spread_by="ticker")
+    return _as_days(coded_join(rows, _as_gaps(calendar), INDEX_DAY, spread_by="ticker"))
 
 
 def snapshots_with_calendar(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.functions.dates import month_start, within
-from weightbook.operators.joins import lookup, lookup_join
+from weightbook.operators.joins import coded_join, lookup, lookup_join
 from weightbook.operators.snapshots import newest_files, raw_files
 from weightbook.operators.succession import stay_start, with_calendar
 from weightbook.schemas import HOLDING, INDEX_DAY
@@ -43,7 +43,7 @@ def merge_versions(raw: DataFrame, lake: str, first: dt.date | None = None, last
     files = lookup_join(progress.read().unionByName(pending.rows), restarts, ["indice"]).where(day >= restart)
     redone = lookup(newest_files(files.drop("restart")).select(*INDEX_DAY, "file_path"))
     later = raw.where(day >= min(pending.figures.days))
-    rows = lookup_join(later, redone, ["file_path"], "left_semi", spread_by="codigo")
+    rows = coded_join(later, redone, ["file_path"], "left_semi", spread_by="codigo")
     stored = lookup_join(table.read(), restarts, ["indice"])
     index_days = redone.rows.select(*INDEX_DAY).union(restarts.rows.select("indice", F.date_sub(restart, 1)))
     renewed = materialize(_carry_forward(stored, rows, index_days))
