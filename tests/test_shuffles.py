@@ -129,3 +129,8 @@ def test_tier_alerts_take_one_shuffle(spark, tables, shuffles):
 def test_versions_are_merged_with_one_shuffle(spark, tables, shuffles):
     check(spark, "constituent_versions", tables)
     assert 0 < shuffles() < 2
+
+
+def test_catching_up_takes_one_shuffle(spark, tables, shuffles):
+    check(spark, "refine_catch_up", tables)
+    assert 0 < shuffles() < 1.5

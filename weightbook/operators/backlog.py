@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import lookup_join
+from weightbook.operators.joins import coded_join
 from weightbook.operators.refinement import ONE_DAY
 from weightbook.operators.snapshots import file_lookup, newest_files, snapshots_in
 from weightbook.schemas import INDEX_DAY
@@ -55,4 +55,5 @@ class Backlog:
 
     def with_reasons(self, rows: DataFrame) -> DataFrame:
         """The rows of the due index-days, with the ``reason``: ``new_file``, or a new ``previous_day``."""
-        return lookup_join(rows, self._snapshots, INDEX_DAY).where(is_due()).select(*rows.columns, "reason")
+        reasons = self._snapshots.rows.where(is_due()).select(*INDEX_DAY, "reason")
+        return coded_join(rows, reasons, INDEX_DAY).select(*rows.columns, "reason")

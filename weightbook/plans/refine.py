@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weightbook.functions.dates import iso_date
 from weightbook.functions.paths import decode_path, partition_date
 from weightbook.operators.backlog import Backlog, days_around, is_due
-from weightbook.operators.refinement import refine, refine_range
+from weightbook.operators.refinement import refine_clustered, refine_range
 from weightbook.operators.snapshots import raw_files
 from weightbook.schemas import INDEX_DAY
 from weightbook.sinks.folders import FolderTable
@@ -81,7 +81,8 @@ def catch_up(
     files = arrived.rows.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
     backlog = Backlog(files if withdrawn is None else files.join(withdrawn, "file_path", "left_anti"))
     if backlog.days:
-        table.upsert(refine(backlog.inputs(raw)).where(is_due()), INDEX_DAY, known_keys=backlog.due)
+        refined = refine_clustered(backlog.inputs(raw), table.buckets)
+        table.upsert(refined.where(is_due()), INDEX_DAY, known_keys=backlog.due, clustered=True)
     if not arrived.is_empty:
         progress.append(arrived.rows)
     return backlog.with_reasons(table.read(backlog.days))
