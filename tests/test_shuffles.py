@@ -134,3 +134,8 @@ def test_versions_are_merged_with_one_shuffle(spark, tables, shuffles):
 def test_catching_up_takes_one_shuffle(spark, tables, shuffles):
     check(spark, "refine_catch_up", tables)
     assert 0 < shuffles() < 1.5
+
+
+def test_a_backup_and_its_restore_take_one_shuffle(spark, tables, shuffles):
+    check(spark, "backup_and_restore", tables)
+    assert 0 < shuffles() < 1.5

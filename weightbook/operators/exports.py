@@ -18,20 +18,23 @@ def encode_exports(snapshot_rows: DataFrame) -> DataFrame:
     """One row of `schemas.EXPORTS`, with its ``anomesdia``, for each snapshot. Its rows carry ``exported_at``.
 
     Objects are ordered by code and nothing is cleaned, but an infinite weight, which JSON cannot hold, becomes
-    null. The format makes a snapshot one value, so it has to fit in a task.
+    null. The format makes a snapshot one value, so it has to fit in a task. The exports are clustered by day.
     """
     weight = F.when(F.abs("part_pct") < math.inf, F.col("part_pct")).alias("part_pct")
     fields = F.struct("codigo", "acao", "tipo", "qtde_teorica", weight, "anomesdia")
     content = F.to_json(F.sort_array(F.collect_list(fields)), {"ignoreNullFields": "false"})
-    exports = snapshot_rows.repartition(*INDEX_DAY).groupBy(*INDEX_DAY, "exported_at").agg(content.alias("content"))
+    by_day = snapshot_rows.repartitionByRange("anomesdia", "indice")
+    exports = by_day.groupBy(*INDEX_DAY, "exported_at").agg(content.alias("content"))
     return exports.withColumn("export_id", F.xxhash64("indice", "exported_at", "content"))
 
 
 def decode_exports(exports: DataFrame) -> DataFrame:
     """Add the array's ``elements``, and an ``error`` that is null if all of them are objects.
 
-    Exports are few and large, so they are shared out among the tasks before they are parsed.
+    Exports are large, so if they lie in too few tasks they are shared out before they are parsed.
     """
+    if exports.rdd.getNumPartitions() < exports.sparkSession.sparkContext.defaultParallelism:
+        exports = exports.repartition("export_id")
     content, objects = F.col("content"), F.col("objects")
     parsed = F.struct(parse_document(content, f"array<{EXPORTED_ROW}>").alias("objects"))
     salvaged = one_by_one(lambda kind: parse_document(content, f"array<{kind}>"), EXPORTED_ROW)
@@ -41,8 +44,7 @@ def decode_exports(exports: DataFrame) -> DataFrame:
         .when(objects.isNull() | F.exists(objects, F.isnull), "the array holds something other than objects")
     )
     return (
-        exports.repartition("export_id")
-        .select("*", unpack(parsed))
+        exports.select("*", unpack(parsed))
         .withColumn("elements", F.coalesce(objects, salvaged))
         .withColumn("error", error)
         .drop("objects")

@@ -31,7 +31,7 @@ def back_up(raw: DataFrame, path: str) -> DataFrame:
     """Keep one export per snapshot in the table at ``path``, in place of any earlier one, and return that table."""
     backup = FolderTable(raw.sparkSession, path, f"{EXPORTS}, anomesdia date", bucketed=True)
     exports = encode_exports(snapshots(raw).withColumnRenamed("modified_at", "exported_at"))
-    backup.upsert(exports, INDEX_DAY, known_keys=raw)
+    backup.upsert(exports, INDEX_DAY, known_keys=raw, clustered=True)
     return backup.read().drop("anomesdia")
 
 
@@ -42,7 +42,8 @@ def restore(exports: DataFrame, lake: str) -> tuple[DataFrame, DataFrame]:
     """
     readable, quarantined = _sift(exports, lake)
     restored = FolderTable(exports.sparkSession, f"{lake}/restored", RESTORED, bucketed=True)
-    restored.upsert(_as_files(exported_rows(readable)), INDEX_DAY)
+    rows = _as_files(exported_rows(readable))
+    restored.upsert(rows, INDEX_DAY, clustered=restored.is_clustered(rows))
     return restored.read(), quarantined
 
 
