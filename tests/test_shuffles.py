@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tests.builders import at, deliver, frame, key_of, message, raw_file
+from tests.builders import at, deliver, frame, key_of, message, path_of, raw_file
 from tests.comparison import assert_matches_sql, assert_rows
 from weightbook import schemas, settings
 from weightbook.operators.joins import coded_join, is_shuffled
-from weightbook.plans import trigger
+from weightbook.operators.refinement import refine_range
+from weightbook.plans import refine, retraction, trigger
 from weightbook.queries import QUERIES
 from weightbook.sinks.catalog import open_refined
 from weightbook.sources.tables import Tables
@@ -139,3 +140,11 @@ def test_catching_up_takes_one_shuffle(spark, tables, shuffles):
 def test_a_backup_and_its_restore_take_one_shuffle(spark, tables, shuffles):
     check(spark, "backup_and_restore", tables)
     assert 0 < shuffles() < 1.5
+
+
+def test_publishing_and_withdrawing_a_file_take_one_shuffle(spark, tables, shuffles, lake, table_name):
+    raw, table, bad = Tables(spark, tables).raw, open_refined(spark, lake, table_name), path_of("I1", 2)
+    refine.publish_range(raw, table)
+    retraction.retract(raw, frame(spark, "file_path string", [(bad,)]), table, lake)
+    assert 0 < shuffles() < 1.5
+    assert_rows(table.read(), refine_range(raw.where(F.col("file_path") != bad)))

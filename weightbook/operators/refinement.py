@@ -5,7 +5,7 @@ or however widely a security is held, a window is never longer than the calendar
 """
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -96,8 +96,13 @@ def refine_clustered(
     return refined.where(F.col("_period").eqNullSafe(period_of(F.col("anomesdia")))).drop("_period", *buckets)
 
 
-def refine_range(raw: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+def refine_range(
+    raw: DataFrame,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+    refine_rows: Callable[[DataFrame], DataFrame] = refine,
+) -> DataFrame:
     """The refined rows of a date range. Only the range and the day before it are read."""
     day = F.col("anomesdia")
     needed = raw.where(within(day, first and first - ONE_DAY, last))
-    return refine(snapshots(needed)).where(within(day, first, last))
+    return refine_rows(snapshots(needed)).where(within(day, first, last))

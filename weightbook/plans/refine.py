@@ -1,6 +1,7 @@
 """The refine job: publish weight changes and size tiers for a day, a date range, or whatever is new."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,8 @@ def publish_range(
     raw: DataFrame, table: FolderTable, first: dt.date | None = None, last: dt.date | None = None
 ) -> None:
     """Refine a date range, by default all days, and replace those days in the table, even by nothing."""
-    table.replace_days(refine_range(raw, first, last), first, last)
+    refined = refine_range(raw, first, last, partial(refine_clustered, buckets=table.buckets))
+    table.replace_days(refined, first, last, clustered=True)
 
 
 def catch_up(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weightbook.operators.backlog import days_around
-from weightbook.operators.joins import lookup, lookup_join
+from weightbook.operators.joins import coded_join, lookup, lookup_join
 from weightbook.operators.refinement import refine
 from weightbook.operators.snapshots import file_lookup, newest_files, raw_files, snapshots_in
 from weightbook.schemas import INDEX_DAY
@@ -59,8 +59,9 @@ def retract(raw: DataFrame, bad_files: DataFrame, table: FolderTable, lake: str)
 
     remaining = file_lookup(newest_files(files.where(is_bad.isNull())).join(around, INDEX_DAY, "left_semi"))
     rows = snapshots_in(raw.where(F.col("anomesdia").isin(days_around(withdrawal.days))), remaining)
-    new_rows = materialize(lookup_join(refine(rows), due, INDEX_DAY))
-    differences = _differences(lookup_join(table.read(due.figures.days), due, INDEX_DAY), new_rows)
+    new_rows = materialize(coded_join(refine(rows), due, INDEX_DAY, "left_semi"))
+    old_rows = coded_join(table.read(due.figures.days), due, INDEX_DAY, "left_semi")
+    differences = lookup_join(materialize(_differences(old_rows, new_rows).drop("old", "new")), due, INDEX_DAY)
     withdrawal_id = F.lit(withdrawal.digest).cast("bigint")
     changes.append_missing(differences.withColumn("withdrawal_id", withdrawal_id), [*ROW_KEY, "withdrawal_id"])
     table.replace_groups(new_rows, INDEX_DAY, scope=due.rows)
@@ -69,7 +70,7 @@ def retract(raw: DataFrame, bad_files: DataFrame, table: FolderTable, lake: str)
 
 
 def _differences(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    key, old, new = [*ROW_KEY, "reason"], F.col("old"), F.col("new")
+    key, old, new = ROW_KEY, F.col("old"), F.col("new")
     before = old_rows.select(*key, F.struct(*COMPARED).alias("old"))
     after = new_rows.select(*key, F.struct(*COMPARED).alias("new"))
     action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")

@@ -102,11 +102,13 @@ class TickerCatalogTable(CatalogTable):
     def files_table(self) -> str:
         return f"{self.name}_files"
 
-    def replace_days(self, rows: DataFrame, first: dt.date | None, last: dt.date | None) -> None:
+    def replace_days(
+        self, rows: DataFrame, first: dt.date | None, last: dt.date | None, clustered: bool = False
+    ) -> None:
         if first and first == last:
             self._overwrite_day(rows, f"anomesdia={first}")
         else:
-            super().replace_days(rows, first, last)
+            super().replace_days(rows, first, last, clustered)
 
     def _publish(self) -> list[StructField]:
         self.levels = [self.partitioning]

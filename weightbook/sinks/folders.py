@@ -146,20 +146,22 @@ class FolderTable:
             rows, clustered = rows.join(self.read(found.partitions), key, "left_anti"), False
         self.append(rows, clustered)
 
-    def replace_partitions(self, rows: DataFrame) -> set:
+    def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> set:
         """Make ``rows`` the whole content of the partitions that they fall into, and return those."""
-        written = self._write(rows, "overwrite")
+        written = self._write(rows, "overwrite", clustered)
         if len(self.levels) > 1:
             for leaf in self._stored_leaves(written.partitions) - set(written.leaves):
                 self._clear(leaf)
         return set(written.partitions)
 
-    def replace_days(self, rows: DataFrame, first: dt.date | None, last: dt.date | None) -> None:
+    def replace_days(
+        self, rows: DataFrame, first: dt.date | None, last: dt.date | None, clustered: bool = False
+    ) -> None:
         """Make ``rows`` the whole content of a range of days, so that a day without rows is cleared.
 
         An open end reaches as far as the rows do. ``rows`` must not be read from this table.
         """
-        days = self.replace_partitions(rows)
+        days = self.replace_partitions(rows, clustered)
         first, last = first or min(days, default=dt.date.max), last or max(days, default=dt.date.min)
         stored = {dt.date.fromisoformat(path.rpartition("=")[2]) for path in matches(self.spark, self._folders(["*"]))}
         for leaf in self._stored_leaves([day for day in stored - days if first <= day <= last]):
