@@ -148,3 +148,8 @@ def test_publishing_and_withdrawing_a_file_take_one_shuffle(spark, tables, shuff
     retraction.retract(raw, frame(spark, "file_path string", [(bad,)]), table, lake)
     assert 0 < shuffles() < 1.5
     assert_rows(table.read(), refine_range(raw.where(F.col("file_path") != bad)))
+
+
+def test_a_backfill_takes_one_shuffle(spark, tables, shuffles):
+    check(spark, "refine_history", tables)
+    assert 0 < shuffles() < 1.5

@@ -189,5 +189,6 @@ def retract_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _history_by_day(spark: SparkSession, data_dir: str, lake: str) -> FolderTable:
     history = FolderTable(spark, f"{lake}/history", schemas.RAW)
-    history.append(Tables(spark, data_dir).raw)
+    raw = Tables(spark, data_dir).raw
+    history.append(raw, history.is_clustered(raw))
     return history
