@@ -153,3 +153,8 @@ def test_publishing_and_withdrawing_a_file_take_one_shuffle(spark, tables, shuff
 def test_a_backfill_takes_one_shuffle(spark, tables, shuffles):
     check(spark, "refine_history", tables)
     assert 0 < shuffles() < 1.5
+
+
+def test_holdings_are_labelled_with_one_shuffle(spark, tables, shuffles):
+    assert QUERIES["exit_prediction"](spark, tables).count() == 8 * N_TICKERS
+    assert 0 < shuffles() < 1.5

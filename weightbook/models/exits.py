@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weightbook.models import training
-from weightbook.operators.joins import lookup_join
+from weightbook.operators.joins import coded_join
 from weightbook.operators.refinement import holding_history
 from weightbook.operators.running import running_sums
 from weightbook.operators.succession import snapshot_calendar
@@ -27,15 +27,17 @@ def _labelled_holdings(refined: DataFrame, as_of: dt.date, horizon_days: int) ->
         later = Window.partitionBy(*key).orderBy(F.unix_date("anomesdia")).rangeBetween(horizon_days, horizon_days)
         return F.count("*").over(later) > 0
 
-    calendar = snapshot_calendar(refined).withColumn("observed", exists_later("indice"))
+    calendar = snapshot_calendar(refined).select(
+        *INDEX_DAY, F.col("previous_day").isNotNull().alias("has_past"), exists_later("indice").alias("observed")
+    )
     return (
-        lookup_join(refined, calendar, INDEX_DAY, spread_by="ticker")
+        coded_join(refined.select(*INDEX_DAY, "ticker", "part_pct"), calendar, INDEX_DAY, spread_by="ticker")
         .select(
             *INDEX_DAY,
             "ticker",
             "part_pct",
             F.last(F.when(F.col("part_pct") > 0, F.col("part_pct")), ignorenulls=True).over(so_far).alias("weight"),
-            (F.lag("anomesdia").over(history).isNull() & F.col("previous_day").isNotNull()).alias("newcomer"),
+            (F.lag("anomesdia").over(history).isNull() & F.col("has_past")).alias("newcomer"),
             F.when(F.col("observed"), ~exists_later("ticker", "indice")).cast("double").alias("label"),
         )
         .where(F.col("anomesdia") <= as_of)
