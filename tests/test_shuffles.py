@@ -158,3 +158,8 @@ def test_a_backfill_takes_one_shuffle(spark, tables, shuffles):
 def test_holdings_are_labelled_with_one_shuffle(spark, tables, shuffles):
     assert QUERIES["exit_prediction"](spark, tables).count() == 8 * N_TICKERS
     assert 0 < shuffles() < 1.5
+
+
+def test_code_changes_are_found_with_one_shuffle(spark, tables, shuffles):
+    check(spark, "ticker_lineage", tables)
+    assert 0 < shuffles() < 1.5

@@ -43,7 +43,7 @@ def with_calendar(rows: DataFrame, index_days: DataFrame | None = None) -> DataF
 def snapshots_with_calendar(raw: DataFrame) -> DataFrame:
     """`with_calendar` of the raw history's snapshots. One look at the files serves for both steps."""
     calendar = _with_neighbours(newest_files(raw_files(raw)))
-    return snapshots_in(raw, snapshot_lookup(calendar, "previous_day", "next_day"))
+    return _as_days(snapshots_in(raw, snapshot_lookup(_as_gaps(calendar), *NEIGHBOURS)))
 
 
 def stay_start(same: Sequence[str] = ()) -> Column:
