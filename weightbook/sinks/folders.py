@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from weightbook.operators.joins import Lookup, coded_join, is_shuffled, lookup, lookup_join
 from weightbook.schemas import INDEX_DAY
 from weightbook.scratch import materialize, measure
-from weightbook.settings import FILE_ROWS, INDEX_BUCKETS, overridden
+from weightbook.settings import FILE_ROWS, INDEX_BUCKETS
 from weightbook.storage import any_folder, matches, path_exists
 
 # A bucket folder's name says how many there are, as in ``bucket_of_16=3``, so a table keeps its number for good.
@@ -24,8 +24,6 @@ BUCKET = "bucket_of_"
 CORES_PER_BUCKET = 16
 # The fewest buckets of a table that has no other partitions.
 MIN_SOLE_BUCKETS = 16
-# A task with rows of only a few leaves keeps a file open for each, and need not sort them by leaf.
-OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 20}
 
 
 class Partitioning(NamedTuple):
@@ -262,8 +260,7 @@ class FolderTable:
         values = {level.name: level.value for level in self.levels}
         rows = self._conformed(rows) if clustered else self._rebalanced(rows)
         placed, seen = self._observed(rows.withColumns(values))
-        with overridden(rows.sparkSession, OPEN_FILES if clustered else {}):
-            placed.write.partitionBy(*values).save(self.path, self.file_format, mode, partitionOverwriteMode="dynamic")
+        placed.write.partitionBy(*values).save(self.path, self.file_format, mode, partitionOverwriteMode="dynamic")
         return Row(**seen.get)
 
     def _clear(self, leaf: str) -> None:
