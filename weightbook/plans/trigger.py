@@ -13,7 +13,7 @@ from weightbook.operators.refinement import in_periods, period_of, refine_cluste
 from weightbook.operators.snapshots import FILE, counted_files, newest_files, raw_files, with_newest_file
 from weightbook.schemas import INDEX_DAY, REFINED
 from weightbook.scratch import materialize, measure
-from weightbook.settings import HOT_GROUP_ROWS, overridden
+from weightbook.settings import HOT_GROUP_ROWS, SHUFFLE_PARTITIONS, overridden
 from weightbook.sinks.folders import FolderTable, by_month, store
 from weightbook.sinks.progress import PROCESSED_FILES
 from weightbook.sources.tables import History
@@ -188,7 +188,8 @@ def _refine_runs(runs: DataFrame, raw: DataFrame) -> DataFrame:
     def in_cells(side: DataFrame, salt: Column) -> DataFrame:
         salted = side.join(hot.hinted, group, "left").fillna(1, ["_salts"]).withColumn("_salt", salt).drop("_salts")
         placed = salted.withColumn("_lane", F.pmod(F.xxhash64("indice", "_salt"), F.lit(n_lanes)))
-        return placed.repartition(max(n_periods, 1) * n_lanes, *cell)
+        # A join would shuffle anew sides that have fewer partitions than the session's number.
+        return placed.repartition(max(n_periods * n_lanes, SHUFFLE_PARTITIONS.of(raw.sparkSession)), *cell)
 
     both_files = F.array_compact(F.array("file_path", "previous_file"))
     reads = started.select(*group, "event_id", F.explode(both_files).alias("file_path"))
