@@ -163,3 +163,8 @@ def test_holdings_are_labelled_with_one_shuffle(spark, tables, shuffles):
 def test_code_changes_are_found_with_one_shuffle(spark, tables, shuffles):
     check(spark, "ticker_lineage", tables)
     assert 0 < shuffles() < 1.5
+
+
+def test_blank_changes_are_explained_with_one_shuffle(spark, tables, shuffles):
+    check(spark, "delta_null_reasons", tables)
+    assert 0 < shuffles() < 1.5
