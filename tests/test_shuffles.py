@@ -127,6 +127,12 @@ def test_tier_alerts_take_one_shuffle(spark, tables, shuffles):
     assert 0 < shuffles() < 1.5
 
 
+def test_tier_alerts_do_not_shuffle_the_rows_of_steady_holdings(spark, tables, shuffles):
+    with settings.overridden(spark, {settings.BROADCAST_BYTES.key: 1_000_000, "spark.sql.files.minPartitionNum": 1}):
+        check(spark, "stream_tier_alerts", tables)
+    assert 0 < shuffles() < 0.6
+
+
 def test_versions_are_merged_with_one_shuffle(spark, tables, shuffles):
     check(spark, "constituent_versions", tables)
     assert 0 < shuffles() < 2

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weightbook.operators.day_sets import sift
 from weightbook.operators.joins import coded_join
 from weightbook.operators.refinement import ONE_DAY
 from weightbook.operators.snapshots import file_lookup, newest_files, snapshots_in
@@ -26,7 +27,7 @@ class Backlog:
     """The snapshots that must be refined again, and those that they are compared with.
 
     ``files`` holds every known file of the `days_around` the new ones, which are marked ``is_new``. A
-    new file that is already superseded causes no work.
+    new file that is already superseded causes no work. One that is listed both as new and as known is new.
     """
 
     def __init__(self, files: DataFrame) -> None:
@@ -35,7 +36,10 @@ class Backlog:
         follows_new = F.lag(new_day).over(days) == F.date_sub("anomesdia", 1)
         precedes_new = F.lead(new_day).over(days) == F.date_add("anomesdia", 1)
         reason = F.when(F.col("is_new"), "new_file").when(follows_new, "previous_day")
-        marked = newest_files(files).withColumns({"reason": reason, "precedes_new": precedes_new})
+        # Of two entries for one file the smaller is chosen, which is the one that is not known.
+        newest = newest_files(files.withColumn("is_known", ~F.col("is_new")).drop("is_new"))
+        newest = newest.withColumn("is_new", ~F.col("is_known"))
+        marked = newest.withColumns({"reason": reason, "precedes_new": precedes_new})
         needed = marked.where(is_due() | F.col("precedes_new"))
         self._snapshots = file_lookup(needed, "reason", days=F.collect_set("anomesdia"))
 
@@ -49,9 +53,14 @@ class Backlog:
         """The index-days to publish."""
         return self._snapshots.rows.where(is_due()).select(*INDEX_DAY)
 
+    def candidates(self, raw: DataFrame) -> DataFrame:
+        """The raw rows that may be among the `inputs`. None is shuffled, however long the backlog is."""
+        return sift(raw.where(F.col("anomesdia").isin(self.days)), self._snapshots.rows, "indice")
+
     def inputs(self, raw: DataFrame) -> DataFrame:
         """The snapshot rows to refine, with a ``reason`` on those that are due."""
-        return snapshots_in(raw.where(F.col("anomesdia").isin(self.days)), self._snapshots)
+        rows = raw.where(F.col("anomesdia").isin(self.days)) if self._snapshots.fits else self.candidates(raw)
+        return snapshots_in(rows, self._snapshots)
 
     def with_reasons(self, rows: DataFrame) -> DataFrame:
         """The rows of the due index-days, with the ``reason``: ``new_file``, or a new ``previous_day``."""

@@ -1,19 +1,22 @@
 """Streams over arriving raw files: the refined table, tier alerts and each index's current portfolio."""
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import permutations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from weightbook.functions.tiers import size_tier
+from weightbook.functions.tiers import TIERS, size_tier
 from weightbook.operators.backlog import Backlog, days_around, is_due
+from weightbook.operators.day_sets import day_bit, days_of, sieve_slots, sift, span_start
 from weightbook.operators.joins import lookup_join
 from weightbook.operators.refinement import PUBLISHED_NAMES, day_before, refine, refine_clustered
 from weightbook.operators.snapshots import FILE, current_first, portfolios, raw_files
 from weightbook.schemas import HOLDING, INDEX_DAY
-from weightbook.scratch import measure
+from weightbook.scratch import materialize, measure
 from weightbook.sinks.folders import FolderTable, by_index
 from weightbook.sinks.progress import Progress
 from weightbook.sources.tables import History
@@ -27,6 +30,8 @@ SERVED = (
     "indice string, ticker string, anomesdia date, acao string, tipo string, n_acoes_teoricas bigint, "
     "part_pct double, nivel_participacao string, file_path string, modified_at timestamp_ntz"
 )
+# With more holdings than this to a slot, sifting would let too many rows pass to be worth its own pass.
+HOLDINGS_PER_SLOT = 16
 
 
 class Arrivals(NamedTuple):
@@ -37,8 +42,8 @@ class Arrivals(NamedTuple):
     withdrawn: FolderTable | None = None
 
 
-def _refining(arrivals: Arrivals, folder: str, publish: Callable[[DataFrame, DataFrame], None]) -> DataStreamWriter:
-    """After each batch, pass ``publish`` the snapshot rows of its `Backlog` and the index-days that are due.
+def _refining(arrivals: Arrivals, folder: str, publish: Callable[[Backlog, DataFrame], None]) -> DataStreamWriter:
+    """After each batch, pass ``publish`` its `Backlog` and the raw history that holds the backlog's inputs.
 
     The job's state is a manifest of the files that have arrived. Rows are not copied: those of a new file and of
     its neighbouring days are read from the store.
@@ -52,9 +57,9 @@ def _refining(arrivals: Arrivals, folder: str, publish: Callable[[DataFrame, Dat
         seen = arrived.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
         if withdrawn:
             seen = seen.join(withdrawn.read(), "file_path", "left_anti")
-        backlog = Backlog(seen.groupBy(*FILE).agg(F.bool_or("is_new").alias("is_new")))
+        backlog = Backlog(seen)
         if backlog.days:
-            publish(backlog.inputs(history(backlog.days)), backlog.due)
+            publish(backlog, history(backlog.days))
         manifest.append(arrived)
 
     return for_each_batch(files.select(*FILE), absorb, f"{folder}/checkpoint")
@@ -63,8 +68,9 @@ def _refining(arrivals: Arrivals, folder: str, publish: Callable[[DataFrame, Dat
 def refine_on_arrival(arrivals: Arrivals, folder: str, table: FolderTable) -> StreamJob:
     """Keep a refined table current. A file replaces its own index-day and corrects the next day's changes."""
 
-    def publish(rows: DataFrame, due: DataFrame) -> None:
-        table.upsert(refine_clustered(rows, table.buckets).where(is_due()), INDEX_DAY, known_keys=due, clustered=True)
+    def publish(backlog: Backlog, raw: DataFrame) -> None:
+        refined = refine_clustered(backlog.inputs(raw), table.buckets)
+        table.upsert(refined.where(is_due()), INDEX_DAY, known_keys=backlog.due, clustered=True)
 
     return StreamJob(table.spark, [_refining(arrivals, folder, publish)], table.read)
 
@@ -78,12 +84,39 @@ def tier_changes(refined: DataFrame) -> DataFrame:
     )
 
 
+def near_tier_changes(raw: DataFrame) -> DataFrame:
+    """The raw rows on both sides of every change of tier, whichever files count, and a few others.
+
+    Few holdings change their tier on any day. They are found from the days that each one spends in each tier,
+    so that only a short digest and those sets of days are shuffled. Holdings that share a digest only add rows.
+    """
+    day, eve = F.col("anomesdia"), F.date_sub("_span", 1)
+    n_holdings = raw.groupBy(day).count().agg(F.max("count")).first()[0] or 0
+    if n_holdings > HOLDINGS_PER_SLOT * sieve_slots(raw.sparkSession):
+        return raw
+    rows = raw.withColumn("_holding", F.shiftrightunsigned(F.xxhash64("indice", "codigo"), 24))
+    # A span's last day also counts for the next, whose first day is compared with it.
+    own, following = span_start(day), span_start(F.date_add(day, 1))
+    spans = F.when(own == following, F.array(own)).otherwise(F.array(own, following))
+    stays = (
+        rows.select("_holding", day, size_tier(F.col("part_pct")).alias("tier"), F.explode(spans).alias("_span"))
+        .groupBy("_holding", "_span")
+        .agg(*(F.bit_or(F.when(F.col("tier") == tier, day_bit(day, eve)).otherwise(0)).alias(tier) for tier in TIERS))
+    )
+    entries = [F.shiftleft(old, 1).bitwiseAND(F.col(new)) for old, new in permutations(TIERS, 2)]
+    moves = reduce(lambda some, others: some.bitwiseOR(others), entries)
+    both_sides = days_of(moves.bitwiseOR(F.shiftrightunsigned(moves, 1)), eve)
+    wanted = stays.where(moves != 0).select("_holding", F.explode(both_sides).alias("anomesdia"))
+    return sift(rows, wanted, "_holding").drop("_holding")
+
+
 def tier_alerts(arrivals: Arrivals, folder: str) -> StreamJob:
     """Keep ``folder/alerts`` equal to `tier_changes`, withdrawing what reruns and late files disprove."""
     alerts = FolderTable(arrivals.files.sparkSession, f"{folder}/alerts", ALERTS, bucketed=True)
 
-    def correct(rows: DataFrame, due: DataFrame) -> None:
-        alerts.replace_groups(tier_changes(refine(rows)).where(is_due()), INDEX_DAY, scope=due)
+    def correct(backlog: Backlog, raw: DataFrame) -> None:
+        rows = backlog.inputs(materialize(near_tier_changes(backlog.candidates(raw))))
+        alerts.replace_groups(tier_changes(refine(rows)).where(is_due()), INDEX_DAY, scope=backlog.due)
 
     return StreamJob(alerts.spark, [_refining(arrivals, folder, correct)], alerts.read)
 
