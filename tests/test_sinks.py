@@ -108,6 +108,23 @@ def test_a_table_keeps_its_buckets_and_replacing_a_day_clears_those_that_get_no_
     assert_rows(table.read(), rows[:1])
 
 
+def test_a_day_by_ticker_takes_one_file_per_folder_and_the_folders_of_other_writes(spark, tmp_path, table_name):
+    codes = [*(f"a{chr(code)}" for code in range(32, 127)), " ", "..", "007", "null", "a%2Fb", "${spark.master}"]
+    rows = [(index, day(1), code, nth) for nth, code in enumerate([*codes, ""]) for index in "XYZ"]
+    table = open_refined(spark, str(tmp_path / "Ana's 100% lake"), table_name, SCHEMA, by_ticker=True)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        table.replace_days(frame(spark, SCHEMA, rows), day(1), day(1))
+    assert_rows(table.read(), rows)
+    folders = set(tmp_path.rglob("ticker=*"))
+    assert [len(list(folder.iterdir())) for folder in folders] == [1] * (len(codes) + 1)
+
+    table.append(frame(spark, SCHEMA, rows))
+    assert set(tmp_path.rglob("ticker=*")) == folders
+    assert_rows(table.read(), rows * 2)
+    table.replace_days(frame(spark, SCHEMA, rows[:1]), day(1), day(1))
+    assert len(data_files(tmp_path)) == spark.sql(f"SHOW PARTITIONS {table.files_table}").count() == 1
+
+
 def test_a_filter_on_the_ticker_opens_only_its_folders(spark, lake, table_name):
     table = open_refined(spark, lake, table_name, SCHEMA, by_ticker=True)
     table.append(frame(spark, SCHEMA, [("X", day(1), "A", 1), ("X", day(1), "B", 2), ("X", day(1), "É", 3)]))

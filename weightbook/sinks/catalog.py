@@ -2,15 +2,17 @@
 
 import datetime as dt
 from collections.abc import Collection
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from weightbook.schemas import REFINED
-from weightbook.scratch import measure, new_folder
+from weightbook.scratch import materialize, measure, new_folder
 from weightbook.settings import SHUFFLE_PARTITIONS, overridden
 from weightbook.sinks.folders import BUCKET, FolderTable, by_bucket, partitions_of
+from weightbook.sinks.small_files import NULL_FOLDER, can_write_folders, write_folders
 from weightbook.storage import matches, path_exists, qualified
 
 # The name under which the refined rows are published.
@@ -19,6 +21,7 @@ REFINED_TABLE = "acoes_refined"
 # Tickers that are safe as a folder name on any file system, even after Spark has escaped them.
 FOLDER_SAFE = r"\A(?!__HIVE_DEFAULT_PARTITION__)[ -~]{1,64}\z"
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+PARTITIONS_PER_STATEMENT = 2_000
 
 
 class CatalogTable(FolderTable):
@@ -142,7 +145,7 @@ class TickerCatalogTable(CatalogTable):
         return written
 
     def _clear(self, leaf: str) -> None:
-        self._overwrite_day(self._no_rows(), leaf)
+        self._insert_day(self._no_rows(), leaf)
 
     def _in_folders(self, rows: DataFrame) -> DataFrame:
         ticker = F.col("ticker")
@@ -155,6 +158,20 @@ class TickerCatalogTable(CatalogTable):
         )
 
     def _overwrite_day(self, rows: DataFrame, leaf: str) -> None:
+        """The old day stands until its new rows are computed, and a ticker is catalogued once all are written."""
+        stored = self._in_folders(rows).drop("anomesdia")
+        if not can_write_folders(stored, self.path):
+            self._insert_day(rows, leaf)
+            return
+        stored = materialize(stored)
+        self._clear(leaf)
+        tickers, day = write_folders(stored, f"{self.path}/{leaf}", "ticker"), _partition_spec(leaf)
+        while some := list(islice(tickers, PARTITIONS_PER_STATEMENT)):
+            partitions = " ".join(f"PARTITION ({day}, ticker = {_literal(each or NULL_FOLDER)})" for each in some)
+            self.spark.sql(f"ALTER TABLE {self.files_table} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(self.files_table)
+
+    def _insert_day(self, rows: DataFrame, leaf: str) -> None:
         target = f"{self.files_table} PARTITION ({_partition_spec(leaf)}, ticker)"
         with overridden(self.spark, {OVERWRITE_MODE: "static"}):
             stored = self._in_folders(rows).drop("anomesdia")
@@ -186,7 +203,8 @@ def trial_lake(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Text as a SQL literal, in which Spark does not take ``${name}`` for a variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def _partition_spec(leaf: str) -> str:
