@@ -21,8 +21,8 @@ def _refined_and_hot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Loo
     return refine(rows), hot
 
 
-def _dated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refine(snapshots_with_calendar(Tables(spark, data_dir).raw))
+def _dated(spark: SparkSession, data_dir: str, by_holding: bool = True) -> DataFrame:
+    return refine(snapshots_with_calendar(Tables(spark, data_dir).raw, by_holding))
 
 
 def _portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def index_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily panel in which each index's last portfolio covers its missing days."""
-    return membership.calendar_fill(_dated(spark, data_dir))
+    return membership.calendar_fill(_dated(spark, data_dir, by_holding=False))
 
 
 def index_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +186,7 @@ def type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code that was changed, followed to its present one."""
-    return identity.ticker_lineage(_dated(spark, data_dir))
+    return identity.ticker_lineage(_dated(spark, data_dir, by_holding=False))
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

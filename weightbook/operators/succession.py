@@ -1,16 +1,18 @@
 """Comparing an index's successive snapshots, however many days lie between them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weightbook.operators.joins import coded_join
+from weightbook.operators.day_sets import day_bit, span_start
+from weightbook.operators.joins import lookup_join
 from weightbook.operators.refinement import holding_history
-from weightbook.operators.snapshots import newest_files, raw_files, snapshot_lookup, snapshots_in
+from weightbook.operators.snapshots import counted_files, newest_files, snapshot_lookup, snapshots_in
 from weightbook.schemas import HOLDING, INDEX_DAY
-
-NEIGHBOURS = ("previous_day", "next_day")
+from weightbook.scratch import measure
+from weightbook.settings import SHUFFLE_PARTITIONS, SORT_ROWS
 
 
 def _with_neighbours(index_days: DataFrame) -> DataFrame:
@@ -20,30 +22,58 @@ def _with_neighbours(index_days: DataFrame) -> DataFrame:
     )
 
 
-def _as_gaps(calendar: DataFrame) -> DataFrame:
-    """Give the neighbouring days as distances, which are the same for most snapshots."""
-    return calendar.withColumns({name: F.datediff(name, "anomesdia") for name in NEIGHBOURS})
-
-
-def _as_days(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.date_add("anomesdia", name) for name in NEIGHBOURS})
-
-
 def snapshot_calendar(rows: DataFrame) -> DataFrame:
     """Each index's snapshot days, with the ``previous_day`` and ``next_day`` on which it has one."""
     return _with_neighbours(rows.select(*INDEX_DAY).distinct())
 
 
-def with_calendar(rows: DataFrame, index_days: DataFrame | None = None) -> DataFrame:
-    """Add the days of the index's previous and next snapshot, among ``index_days`` or those of the rows."""
-    calendar = snapshot_calendar(rows if index_days is None else index_days)
-    return _as_days(coded_join(rows, _as_gaps(calendar), INDEX_DAY, spread_by="ticker"))
+def with_calendar(rows: DataFrame, index_days: DataFrame | None = None, spread_by: str = "ticker") -> DataFrame:
+    """Add the days of the index's previous and next snapshot, among ``index_days`` or those of the rows.
+
+    The calendar is looked up as one set of days per index and span, whose size does not depend on its gaps.
+    """
+    day, start, days = F.col("anomesdia"), F.col("_span"), F.col("_days")
+    own, spans = day_bit(day, start), Window.partitionBy("indice").orderBy("_span")
+    calendar = (
+        (rows if index_days is None else index_days)
+        .withColumn("_span", span_start(day))
+        .groupBy("indice", "_span")
+        .agg(F.bit_or(own).alias("_days"), F.min(day).alias("first"), F.max(day).alias("last"))
+        .withColumns({"_before": F.lag("last").over(spans), "_after": F.lead("first").over(spans)})
+        .drop("first", "last")
+    )
+
+    def latest(bits: Column, otherwise: str) -> Column:
+        return F.when(bits != 0, F.date_add(start, F.octet_length(F.bin(bits)) - 1)).otherwise(F.col(otherwise))
+
+    earlier = days.bitwiseAND(own - 1)
+    later = days - earlier - own
+    return (
+        lookup_join(rows.withColumn("_span", span_start(day)), calendar, ["indice", "_span"], spread_by=spread_by)
+        .where(days.bitwiseAND(own) != 0)
+        .select(
+            *INDEX_DAY,
+            *rows.drop(*INDEX_DAY).columns,
+            latest(earlier, "_before").alias("previous_day"),
+            latest(later.bitwiseAND(-later), "_after").alias("next_day"),
+        )
+    )
+
 
+def snapshots_with_calendar(raw: DataFrame, by_holding: bool = True) -> DataFrame:
+    """`with_calendar` of the raw history's snapshots. One look at the files serves for both steps.
 
-def snapshots_with_calendar(raw: DataFrame) -> DataFrame:
-    """`with_calendar` of the raw history's snapshots. One look at the files serves for both steps."""
-    calendar = _with_neighbours(newest_files(raw_files(raw)))
-    return _as_days(snapshots_in(raw, snapshot_lookup(_as_gaps(calendar), *NEIGHBOURS)))
+    It also tells the number of rows. If they are to be compared ``by_holding`` and are too many for the session's
+    shuffle partitions to sort in memory, that shuffle is made here, among as many tasks as it takes.
+    """
+    spark = raw.sparkSession
+    newest, found = measure(newest_files(counted_files(raw)), n_rows=F.sum("n_rows"))
+    rows = snapshots_in(raw, snapshot_lookup(newest.where(F.col("n_files") > 1)), "left")
+    dated = with_calendar(rows, newest, spread_by="codigo")
+    n_tasks = math.ceil((found.n_rows or 0) / SORT_ROWS.of(spark))
+    if by_holding and n_tasks > SHUFFLE_PARTITIONS.of(spark):
+        return dated.repartition(n_tasks, "codigo", "indice")
+    return dated
 
 
 def stay_start(same: Sequence[str] = ()) -> Column:

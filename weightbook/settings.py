@@ -29,6 +29,8 @@ JOIN_BLOCK_ROWS = Limit("spark.weightbook.joinBlockRows", 1_000)
 INDEX_BUCKETS = Limit("spark.weightbook.indexBuckets", 0)
 # Rows are written from the tasks that hold them, without a shuffle, if the files then average this many.
 FILE_ROWS = Limit("spark.weightbook.fileRows", 10_000)
+# A history is shared among more tasks than there are shuffle partitions if each would sort more rows than this.
+SORT_ROWS = Limit("spark.weightbook.sortRows", 500_000)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 
 
