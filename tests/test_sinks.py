@@ -7,7 +7,7 @@ import pytest
 from tests.builders import data_files, day, frame
 from tests.comparison import assert_rows, tuples
 from tests.odd_tables import ODD_CODES
-from weightbook.settings import INDEX_BUCKETS, overridden
+from weightbook.settings import INDEX_BUCKETS, SHUFFLE_PARTITIONS, overridden
 from weightbook.sinks.catalog import CatalogTable, open_refined
 from weightbook.sinks.folders import FolderTable, by_bucket, by_month
 
@@ -125,6 +125,17 @@ def test_a_day_by_ticker_takes_one_file_per_folder_and_the_folders_of_other_writ
     assert len(data_files(tmp_path)) == spark.sql(f"SHOW PARTITIONS {table.files_table}").count() == 1
 
 
+def test_more_tickers_do_not_take_more_tasks_to_read(spark, lake, table_name):
+    n_tasks = max(SHUFFLE_PARTITIONS.of(spark), spark.sparkContext.defaultParallelism)
+    rows = [("X", day(1), f"T{nth}", nth) for nth in range(5 * n_tasks)]
+    table = open_refined(spark, lake, table_name, SCHEMA, by_ticker=True)
+    table.replace_days(frame(spark, SCHEMA, rows), day(1), day(1))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        published = table.read([day(1)])
+        assert published.rdd.getNumPartitions() == n_tasks
+        assert_rows(published, rows)
+
+
 def test_a_filter_on_the_ticker_opens_only_its_folders(spark, lake, table_name):
     table = open_refined(spark, lake, table_name, SCHEMA, by_ticker=True)
     table.append(frame(spark, SCHEMA, [("X", day(1), "A", 1), ("X", day(1), "B", 2), ("X", day(1), "É", 3)]))

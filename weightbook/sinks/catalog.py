@@ -105,6 +105,11 @@ class TickerCatalogTable(CatalogTable):
     def files_table(self) -> str:
         return f"{self.name}_files"
 
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The published rows, by SQL. Spark would otherwise start a task for every few tickers, however small."""
+        n_tasks = max(SHUFFLE_PARTITIONS.of(self.spark), self.spark.sparkContext.defaultParallelism)
+        return super().read(partitions).coalesce(n_tasks)
+
     def replace_days(
         self, rows: DataFrame, first: dt.date | None, last: dt.date | None, clustered: bool = False
     ) -> None:
